@@ -73,7 +73,10 @@ def job_dir(spark: SparkSession, *parts: str) -> str:
     """A folder for a job's written tables under the shared checkpoint folder."""
     base = checkpoint_dir(spark)
     if not base:
-        raise RuntimeError(
-            f"{CHECKPOINT_CONF} is not set; configure a shared folder for written tables"
-        )
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError(
+                f"{CHECKPOINT_CONF} is not set; configure a shared folder for written tables"
+            )
+        # A single-machine session may keep its written tables in a local folder.
+        base = ensure_checkpoint_dir(spark)
     return os.path.join(base.rstrip("/"), "parcelframe", *parts)
