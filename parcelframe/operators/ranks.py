@@ -89,6 +89,18 @@ def with_rank_offsets(
     )
 
 
+def rank_distinct(
+    counts: DataFrame, value: str, weight: str = "_w", group_cols: list[str] = ()
+) -> DataFrame:
+    """Add ``_before`` to distinct (group, value) rows carrying a ``weight`` column."""
+    distinct = counts.count()
+    n_buckets = bucket_count(distinct)
+    bucketed = with_range_bucket(counts, value, n_buckets)
+    return with_rank_offsets(
+        bucketed, [F.col(value).asc()], weight, list(group_cols), BUCKET, n_buckets
+    ).drop(BUCKET)
+
+
 def value_counts_with_offsets(
     df: DataFrame, value: str, group_cols: list[str] = (), weight: str = "_w"
 ) -> tuple[DataFrame, int, int]:
