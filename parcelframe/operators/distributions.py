@@ -122,7 +122,8 @@ def _letter_schema(df, group_cols):
 
 def rate_by_class(df: DataFrame, group: str, flag: Column, z: float = 1.96) -> DataFrame:
     """(group, n, rate, ci_low, ci_high): mean of a 0/1 flag per group with a normal interval."""
-    g = present_double(df, group) if group in df.columns else F.col(group)
+    dtype = df.schema[group].dataType.simpleString()
+    g = present_double(df, group) if dtype in ("double", "float") else F.col(group)
     base = df.select(g.alias(group), flag.cast("double").alias("_f")).where(
         F.col(group).isNotNull())
     stats = base.groupBy(group).agg(
@@ -182,13 +183,16 @@ def scatter_bins(df: DataFrame, x: str, y: str, group: str, bins: int = 10,
     ).agg(F.count(F.lit(1)).alias("count"))
 
 
-def pair_bins(df: DataFrame, columns: list[str], bins: int = 10) -> DataFrame:
-    """(col_a, col_b, bin_a, bin_b, count) for every pair a before b and the diagonal.
+def pair_bins(df: DataFrame, columns: list[str], bins: int = 10,
+              group: str | None = None) -> DataFrame:
+    """(group?, col_a, col_b, bin_a, bin_b, count) for every pair a before b and the diagonal.
 
-    Each pair's bins are fitted on its own complete rows (one aggregate for all pairs); each
-    row then emits one cell per pair it completes and a single aggregate counts them.
+    Each pair's bins are fitted on its own complete rows (one aggregate for all pairs, over
+    all groups); each row then emits one cell per pair it completes and a single aggregate
+    counts them, per ``group`` when given.
     """
-    vals = df.select(*[present_double(df, c).alias(c) for c in columns])
+    keep = [group] if group else []
+    vals = df.select(*keep, *[present_double(df, c).alias(c) for c in columns])
     pairs = [(a, a) for a in columns] + list(itertools.combinations(columns, 2))
     aggs = []
     for i, (a, b) in enumerate(pairs):
@@ -212,9 +216,9 @@ def pair_bins(df: DataFrame, columns: list[str], bins: int = 10) -> DataFrame:
     if not cells:
         return df.sparkSession.createDataFrame(
             [], "col_a string, col_b string, bin_a int, bin_b int, count bigint")
-    exploded = vals.select(F.explode(F.filter(F.array(*cells), lambda c: c.isNotNull()))
+    exploded = vals.select(*keep, F.explode(F.filter(F.array(*cells), lambda c: c.isNotNull()))
                            .alias("_c"))
-    return exploded.groupBy("_c.col_a", "_c.col_b", "_c.bin_a", "_c.bin_b").agg(
+    return exploded.groupBy(*keep, "_c.col_a", "_c.col_b", "_c.bin_a", "_c.bin_b").agg(
         F.count(F.lit(1)).alias("count"))
 
 

@@ -28,6 +28,11 @@ def _nearest(columns: list[str], centroids: Centroids) -> Column:
     return F.array_min(F.array(*cands))
 
 
+def nearest_squared_distance(columns: list[str], centroids: Centroids) -> Column:
+    """Squared Euclidean distance to the nearest centroid."""
+    return _nearest(columns, centroids)["d2"]
+
+
 def assign(df: DataFrame, columns: list[str], centroids: Centroids,
            cluster: str = "cluster", distance: str | None = "distance") -> DataFrame:
     """Append the nearest centroid's id (and Euclidean distance); any missing feature gives NULL."""

@@ -85,6 +85,7 @@ def missing_mask(df: DataFrame, keys: list[str]) -> DataFrame:
 
 
 def _present_counts(df: DataFrame) -> tuple[int, dict[str, int]]:
+    """Row count and per-column count of present values, in one aggregate."""
     aggs = [F.count(F.lit(1)).alias("_rows")] + [
         F.count_if(~missing_flag(df, c)).alias(f"p{i}") for i, c in enumerate(df.columns)
     ]
@@ -92,31 +93,42 @@ def _present_counts(df: DataFrame) -> tuple[int, dict[str, int]]:
     return int(row["_rows"]), {c: int(row[f"p{i}"]) for i, c in enumerate(df.columns)}
 
 
-def _keep_rows(df: DataFrame, kept: list[str], min_present: float) -> DataFrame:
+def _keep_rows(df: DataFrame, keys: list[str], kept: list[str], min_present: float) -> DataFrame:
     present = F.lit(0)
     for c in kept:
         present = present + (~missing_flag(df, c)).cast("int")
-    return df.where(present.cast("double") >= F.lit(float(min_present))).select(*kept)
+    return df.where(present.cast("double") >= F.lit(float(min_present))).select(
+        *keys, *[c for c in kept if c not in keys])
 
 
 def drop_sparse_allowed(df: DataFrame, max_missing_col: float = 0.5,
-                        max_missing_row: float = 0.7) -> DataFrame:
+                        max_missing_row: float = 0.7, keys: list[str] = ()) -> DataFrame:
     """Keep columns with at least (1 - pc) * rows values, then rows with at least
-    (1 - pr) * kept-columns values; both products in IEEE double arithmetic."""
-    rows, present = _present_counts(df)
+    (1 - pr) * kept-columns values; both products in IEEE double arithmetic.
+
+    ``keys`` are always kept and are not counted as columns.
+    """
+    keys = list(keys)
+    counted = df.drop(*keys) if keys else df
+    rows, present = _present_counts(counted)
     col_need = (1 - max_missing_col) * rows
-    kept = [c for c in df.columns if present[c] >= col_need]
-    return _keep_rows(df, kept, (1 - max_missing_row) * len(kept))
+    kept = [c for c in counted.columns if present[c] >= col_need]
+    return _keep_rows(df, keys, kept, (1 - max_missing_row) * len(kept))
 
 
 def drop_sparse_required(df: DataFrame, min_present_col: float = 0.5,
-                         min_present_row: float = 0.7) -> DataFrame:
+                         min_present_row: float = 0.7, keys: list[str] = ()) -> DataFrame:
     """Keep columns with at least round(rc * rows) values, then rows with at least
-    round(rr * kept columns) values; rounding is half-to-even."""
-    rows, present = _present_counts(df)
+    round(rr * kept columns) values; rounding is half-to-even.
+
+    ``keys`` are always kept and are not counted as columns.
+    """
+    keys = list(keys)
+    counted = df.drop(*keys) if keys else df
+    rows, present = _present_counts(counted)
     col_need = round(min_present_col * rows)
-    kept = [c for c in df.columns if present[c] >= col_need]
-    return _keep_rows(df, kept, round(min_present_row * len(kept)))
+    kept = [c for c in counted.columns if present[c] >= col_need]
+    return _keep_rows(df, keys, kept, round(min_present_row * len(kept)))
 
 
 def drop_incomplete_rows(df: DataFrame, columns: list[str] | None = None) -> DataFrame:

@@ -80,3 +80,18 @@ def job_dir(spark: SparkSession, *parts: str) -> str:
         # A single-machine session may keep its written tables in a local folder.
         base = ensure_checkpoint_dir(spark)
     return os.path.join(base.rstrip("/"), "parcelframe", *parts)
+
+
+def materialize(df):
+    """Write ``df`` to the shared checkpoint folder and return the reloaded copy.
+
+    Used before multi-pass steps (fit, then transform) so later passes read the written rows
+    instead of recomputing the whole lineage, and a lost executor costs a re-read, not a
+    recomputation.
+    """
+    spark = df.sparkSession
+    if not checkpoint_dir(spark):
+        job_dir(spark)
+    else:
+        ensure_checkpoint_dir(spark)
+    return df.checkpoint(eager=True)
