@@ -2,13 +2,17 @@
 
 Centroids are tiny (k x d numbers), so each step ships them as literals inside the plan:
 assignment is a per-row expression and the centroid update is one ``groupBy`` over k keys
-with map-side partial aggregation.  Fitting starts from MLlib's k-means|| initialization and
-finishes with exact Lloyd steps until no centroid moves, so the result is a true local
-optimum: every row is nearest its own centroid and each centroid is the mean of its rows.
+with map-side partial aggregation.  Fitting seeds each start with k-means++ on a bounded
+sample, then runs exact Lloyd steps over all rows until no centroid moves, so the result is
+a true local optimum: every row is nearest its own centroid and each centroid is the mean of
+its rows.  Many fits (restarts, an elbow sweep over k) share one aggregate per step.
+MLlib's k-means|| is available as :func:`fit_mllib`.
 """
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame
@@ -58,15 +62,8 @@ def lloyd_step(df: DataFrame, columns: list[str], centroids: Centroids):
 
     Returns (new centroids, sizes in this step's assignment).
     """
-    near = df.select(_nearest(columns, centroids)["id"].alias("_k"), *columns)
-    rows = near.groupBy("_k").agg(F.count(F.lit(1)).alias("_n"),
-                                  *[F.avg(c).alias(c) for c in columns]).collect()
-    new = list(centroids)
-    sizes = [0] * len(centroids)
-    for r in rows:
-        new[r["_k"]] = tuple(float(r[c]) for c in columns)
-        sizes[r["_k"]] = int(r["_n"])
-    return new, sizes
+    cents, sizes, _ = _batched_step(df, columns, {0: list(centroids)})[0]
+    return cents, sizes
 
 
 def lloyd(df: DataFrame, columns: list[str], centroids: Centroids, steps: int | None = None,
@@ -90,14 +87,191 @@ def lloyd(df: DataFrame, columns: list[str], centroids: Centroids, steps: int |
         feats.unpersist()
 
 
-def fit(df: DataFrame, columns: list[str], k: int, seed: int = 42, restarts: int = 1,
-        max_iter: int = 100) -> tuple[Centroids, list[int], float]:
-    """Fit k-means on the complete rows of ``columns``.
+# Rows collected to seed k-means++ starting centroids (a bounded sample, not the fit data).
+INIT_SAMPLE_ROWS = 5_000
+# Relative centroid movement below which a configuration counts as converged.
+TOLERANCE = 1e-12
+
+
+def _kmeanspp(points: np.ndarray, k: int, rng: np.random.Generator) -> np.ndarray:
+    """k-means++ seeding: each next centre drawn with probability proportional to d^2."""
+    n = len(points)
+    centers = [points[rng.integers(n)]]
+    d2 = ((points - centers[0]) ** 2).sum(axis=1)
+    for _ in range(1, k):
+        total = d2.sum()
+        idx = rng.integers(n) if total <= 0 else rng.choice(n, p=d2 / total)
+        centers.append(points[idx])
+        d2 = np.minimum(d2, ((points - points[idx]) ** 2).sum(axis=1))
+    return np.array(centers, dtype=float)
+
+
+def _refine_on_sample(points: np.ndarray, centers: np.ndarray, steps: int = 100):
+    """Lloyd iterations on the in-memory sample; returns (centers, sample inertia)."""
+    k, dims = centers.shape
+    for _ in range(steps):
+        d2 = ((points[:, None, :] - centers[None, :, :]) ** 2).sum(axis=2)
+        labels = d2.argmin(axis=1)
+        counts = np.bincount(labels, minlength=k)
+        new = centers.copy()
+        filled = counts > 0
+        for d in range(dims):
+            sums = np.bincount(labels, weights=points[:, d], minlength=k)
+            new[filled, d] = sums[filled] / counts[filled]
+        if np.allclose(new, centers, rtol=1e-9, atol=1e-12):
+            centers = new
+            break
+        centers = new
+    d2 = ((points[:, None, :] - centers[None, :, :]) ** 2).sum(axis=2)
+    return centers, float(d2.min(axis=1).sum())
+
+
+def init_sample(feats: DataFrame, columns: list[str], seed: int) -> np.ndarray:
+    """A bounded sample of complete rows (at most INIT_SAMPLE_ROWS) for seeding."""
+    n = feats.count()
+    fraction = min(1.0, INIT_SAMPLE_ROWS / max(n, 1))
+    rows = feats.sample(False, fraction, seed=seed).limit(INIT_SAMPLE_ROWS).collect()
+    if len(rows) < min(n, 2 * len(columns) + 11):
+        rows = feats.limit(INIT_SAMPLE_ROWS).collect()
+    return np.array([[float(r[c]) for c in columns] for r in rows], dtype=float)
+
+
+def initial_centroids(points: np.ndarray, k: int, seeds: list[int]) -> np.ndarray:
+    """Starting centroids: k-means++ per seed, run to convergence on the sample, and the
+    start with the least sample inertia kept."""
+    best = None
+    for seed in seeds:
+        rng = np.random.default_rng(seed)
+        cents, cost = _refine_on_sample(points, _kmeanspp(points, min(k, len(points)), rng))
+        if best is None or cost < best[1]:
+            best = (cents, cost)
+    return best[0]
+
 
-    MLlib's k-means|| initializes and iterates (best of ``restarts`` seeds by cost), then
-    exact Lloyd steps run to convergence.  Returns (centroids, sizes, inertia).
+def _partial_sums(columns: list[str], configs: dict[int, Centroids]):
+    """Per-partition Lloyd sums for every centroid set: (cfg, k, n, d2, sum of each column).
+
+    Runs vectorized over Arrow batches; ties go to the lower centroid id.  Only
+    configs x k rows leave each task.
+    """
+    sets = [(j, np.asarray(c, dtype=float)) for j, c in configs.items()]
+    dims = len(columns)
+
+    def run(batches):
+        acc = {j: (np.zeros(len(c)), np.zeros(len(c)), np.zeros((len(c), dims)))
+               for j, c in sets}
+        for pdf in batches:
+            x = pdf[columns].to_numpy(dtype=float)
+            if not len(x):
+                continue
+            for j, cents in sets:
+                d2 = ((x[:, None, :] - cents[None, :, :]) ** 2).sum(axis=2)
+                lab = d2.argmin(axis=1)
+                near = d2[np.arange(len(x)), lab]
+                n, cost, sums = acc[j]
+                n += np.bincount(lab, minlength=len(cents))
+                cost += np.bincount(lab, weights=near, minlength=len(cents))
+                for d in range(dims):
+                    sums[:, d] += np.bincount(lab, weights=x[:, d], minlength=len(cents))
+        rows = []
+        for j, cents in sets:
+            n, cost, sums = acc[j]
+            for k in range(len(cents)):
+                if n[k] > 0:
+                    rows.append([j, k, int(n[k]), float(cost[k]), *sums[k].tolist()])
+        yield pd.DataFrame(rows, columns=["cfg", "k", "n", "d2", *[f"s{d}" for d in range(dims)]])
+
+    schema = "cfg int, k int, n long, d2 double, " + ", ".join(f"s{d} double"
+                                                                 for d in range(dims))
+    return run, schema
+
+
+def _batched_step(feats: DataFrame, columns: list[str], configs: dict[int, Centroids]):
+    """One Lloyd step for many centroid sets in a single job.
+
+    Tasks emit per-partition sums; one small aggregate combines them.  Empty clusters keep
+    their centroid.  Returns {config: (new centroids, sizes, inertia before moving)}.
+    """
+    run, schema = _partial_sums(columns, configs)
+    dims = len(columns)
+    rows = feats.mapInPandas(run, schema).groupBy("cfg", "k").agg(
+        F.sum("n").alias("n"), F.sum("d2").alias("d2"),
+        *[F.sum(f"s{d}").alias(f"s{d}") for d in range(dims)]).collect()
+    out = {j: (list(c), [0] * len(c), 0.0) for j, c in configs.items()}
+    for r in rows:
+        cents, sizes, cost = out[r["cfg"]]
+        cents[r["k"]] = tuple(float(r[f"s{d}"]) / r["n"] for d in range(dims))
+        sizes[r["k"]] = int(r["n"])
+        out[r["cfg"]] = (cents, sizes, cost + float(r["d2"]))
+    return out
+
+
+def _moved(old: Centroids, new: Centroids) -> bool:
+    for a, b in zip(old, new):
+        for x, y in zip(a, b):
+            if abs(x - y) > TOLERANCE * max(1.0, abs(x), abs(y)):
+                return True
+    return False
+
+
+def fit_many(df: DataFrame, columns: list[str], ks: list[int], restarts: int = 10,
+             seed: int = 42, max_steps: int = 300):
+    """Fit k-means for every k in ``ks``, all at once.
+
+    Each k gets ``restarts`` k-means++ starts run to convergence on a bounded sample; the
+    best is then refined over all rows.  Every full-data Lloyd step of every k is one shared
+    job over one persisted feature table, so a whole elbow sweep costs about as many jobs as
+    its slowest fit.  Runs until no centroid moves.  Returns {k: (centroids, sizes, inertia)}.
     """
     feats = df.select(*[F.col(c).cast("double").alias(c) for c in columns]).dropna()
+    feats = feats.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        configs, owner = {}, {}
+        points = init_sample(feats, columns, seed)
+        if not len(points):
+            raise ValueError("no complete rows to cluster")
+        for k in ks:
+            start = initial_centroids(points, k, [seed + r for r in range(restarts)])
+            j = len(configs)
+            configs[j] = [tuple(float(v) for v in c) for c in start]
+            owner[j] = k
+        active = dict(configs)
+        final = {}
+        for _ in range(max_steps):
+            if not active:
+                break
+            stepped = _batched_step(feats, columns, active)
+            nxt = {}
+            for j, (cents, sizes, cost) in stepped.items():
+                if _moved(active[j], cents):
+                    nxt[j] = cents
+                else:
+                    final[j] = (active[j], sizes, cost)
+            active = nxt
+        if active:
+            last = _batched_step(feats, columns, active)
+            for j, (_, sizes, cost) in last.items():
+                final[j] = (active[j], sizes, cost)
+        return {owner[j]: result for j, result in final.items()}
+    finally:
+        feats.unpersist()
+
+
+def fit(df: DataFrame, columns: list[str], k: int, seed: int = 42, restarts: int = 10,
+        max_steps: int = 300) -> tuple[Centroids, list[int], float]:
+    """Fit k-means on the complete rows of ``columns``: (centroids, sizes, inertia).
+
+    The result is a local optimum: every row is nearest its own centroid and each centroid
+    is the mean of its rows.
+    """
+    return fit_many(df, columns, [k], restarts, seed, max_steps)[k]
+
+
+def fit_mllib(df: DataFrame, columns: list[str], k: int, seed: int = 42, restarts: int = 1,
+              max_iter: int = 100) -> tuple[Centroids, list[int], float]:
+    """Fit with MLlib's k-means|| (best of ``restarts`` seeds), then exact Lloyd steps to
+    convergence.  Returns (centroids, sizes, inertia)."""
+    feats = df.select(*[F.col(c).cast("double").alias(c) for c in columns]).dropna()
     vec = VectorAssembler(inputCols=columns, outputCol="_features").transform(feats)
     vec = vec.persist(StorageLevel.MEMORY_AND_DISK)
     try:
@@ -133,10 +307,7 @@ def label_column(cluster: str, prefix: str = "cluster_") -> Column:
 
 
 def elbow(df: DataFrame, columns: list[str], ks: list[int], seed: int = 42,
-          restarts: int = 3) -> list[tuple[int, float]]:
-    """(k, inertia) for each k, over one persisted feature table."""
-    feats = df.select(*columns).dropna().persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        return [(k, fit(feats, columns, k, seed=seed, restarts=restarts)[2]) for k in ks]
-    finally:
-        feats.unpersist()
+          restarts: int = 10) -> list[tuple[int, float]]:
+    """(k, inertia) for each k, all fitted in one batched sweep."""
+    fits = fit_many(df, columns, ks, restarts, seed)
+    return [(k, fits[k][2]) for k in ks]

@@ -117,7 +117,7 @@ def segments(spark: SparkSession, base_dir: str, k: int = 3) -> DataFrame:
     score) fitted on z-scored age and spending score."""
     scaled, _, zcols = _standardized_features(_shoppers(spark, base_dir), SEGMENT_FEATURES)
     scaled = materialize(scaled)
-    cents, sizes, _ = kmeans.fit(scaled, zcols, k, seed=SEED, restarts=3)
+    cents, sizes, _ = kmeans.fit(scaled, zcols, k, seed=SEED, restarts=10)
     ordered, _, _ = kmeans.order_centroids(cents, sizes)
     return kmeans.assign(scaled, zcols, ordered, "cluster_id", distance=None)
 
@@ -140,7 +140,7 @@ def cluster_profile(spark: SparkSession, base_dir: str) -> DataFrame:
 def kmeans_elbow(spark: SparkSession, base_dir: str) -> DataFrame:
     scaled, _, zcols = _standardized_features(_shoppers(spark, base_dir), SEGMENT_FEATURES)
     scaled = materialize(scaled.select(*zcols))
-    curve = kmeans.elbow(scaled, zcols, ELBOW_KS, seed=SEED, restarts=3)
+    curve = kmeans.elbow(scaled, zcols, ELBOW_KS, seed=SEED, restarts=10)
     return spark.createDataFrame([(int(k), float(v)) for k, v in curve], "k int, inertia double")
 
 
@@ -151,7 +151,7 @@ def kmeans_scaling_effect(spark: SparkSession, base_dir: str) -> DataFrame:
         *zcols, *[F.col(c).cast("double").alias(c) for c in SEGMENT_FEATURES]))
     labels = feats
     for cols, name in [(zcols, "scaled_cluster"), (SEGMENT_FEATURES, "raw_cluster")]:
-        cents, sizes, _ = kmeans.fit(feats, cols, 3, seed=SEED, restarts=3)
+        cents, sizes, _ = kmeans.fit(feats, cols, 3, seed=SEED, restarts=10)
         ordered, _, _ = kmeans.order_centroids(cents, sizes)
         labels = kmeans.assign(labels, cols, ordered, name, distance=None)
     return labels.groupBy("scaled_cluster", "raw_cluster").agg(

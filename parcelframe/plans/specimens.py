@@ -93,7 +93,7 @@ def kmeans_centroids(spark: SparkSession, base_dir: str) -> DataFrame:
     feats = ["petal_width", "sepal_width"]
     scaled, zcols = _scaled(_specimens(spark, base_dir).select("sample_id", *feats), feats)
     scaled = materialize(scaled)
-    cents, sizes, _ = kmeans.fit(scaled, zcols, 4, seed=SEED, restarts=3)
+    cents, sizes, _ = kmeans.fit(scaled, zcols, 4, seed=SEED, restarts=10)
     ordered, osizes, _ = kmeans.order_centroids(cents, sizes)
     return spark.createDataFrame(
         [(i, c[0], c[1], osizes[i]) for i, c in enumerate(ordered)],
@@ -104,7 +104,7 @@ def cluster_specimens(spark: SparkSession, base_dir: str) -> DataFrame:
     feats = ["petal_width", "sepal_length", "petal_length"]
     scaled, zcols = _scaled(_specimens(spark, base_dir).select("sample_id", *feats), feats)
     scaled = materialize(scaled)
-    cents, sizes, _ = kmeans.fit(scaled, zcols, 3, seed=SEED, restarts=3)
+    cents, sizes, _ = kmeans.fit(scaled, zcols, 3, seed=SEED, restarts=10)
     ordered, _, _ = kmeans.order_centroids(cents, sizes)
     labelled = kmeans.assign(scaled, zcols, ordered, "cluster_id", distance=None)
     return labelled.select("sample_id", *feats,
