@@ -142,9 +142,9 @@ def rate_by_class(spark: SparkSession, base_dir: str) -> DataFrame:
 COLUMN_QUANTILES_SQL = """
 SELECT 'mean' AS statistic, avg(logerror) AS value FROM estimate_errors
 UNION ALL SELECT 'median', quantile_cont(logerror, 0.5) FROM estimate_errors
-UNION ALL SELECT 'q' || p::VARCHAR, quantile_cont(logerror, p)
-FROM estimate_errors, (SELECT unnest([0.01, 0.05, 0.25, 0.5, 0.75, 0.95, 0.99]) AS p) GROUP BY p
-"""
+""" + "".join(
+    f"UNION ALL SELECT 'q{p}', quantile_cont(logerror, {p}) FROM estimate_errors\n"
+    for p in COLUMN_QUANTILE_PROBS)
 
 DESCRIBE_BY_GROUP_SQL = """
 WITH b AS (SELECT fips, CASE WHEN isnan(taxvaluedollarcnt) THEN NULL ELSE taxvaluedollarcnt END

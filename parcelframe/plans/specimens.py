@@ -112,13 +112,9 @@ def cluster_specimens(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 # Reference SQL for the specimen jobs (DuckDB).
-UNPIVOT_MEASURES_SQL = """
-SELECT sample_id, species, measurement, value FROM (
-  UNPIVOT (SELECT sample_id, species, sepal_length, sepal_width, petal_length, petal_width
-           FROM specimens)
-  ON sepal_length, sepal_width, petal_length, petal_width INCLUDE NULLS
-  INTO NAME measurement VALUE value)
-"""
+UNPIVOT_MEASURES_SQL = " UNION ALL ".join(
+    f"SELECT sample_id, species, '{m}' AS measurement, {m} AS value FROM specimens"
+    for m in SPECIMEN_MEASURES)
 
 STANDARDIZE_SQL = "SELECT sample_id, " + ", ".join(
     f"CASE WHEN stddev_pop({c}) OVER () = 0 THEN {c} - avg({c}) OVER () "
@@ -127,7 +123,7 @@ STANDARDIZE_SQL = "SELECT sample_id, " + ", ".join(
 
 CORRELATION_MATRIX_SQL = " UNION ALL ".join(
     f"SELECT '{a}' AS col_a, '{b}' AS col_b, "
-    + ("CASE WHEN count({a}) >= 2 AND stddev_pop({a}) > 0 THEN 1.0 END" if a == b else
+    + (f"CASE WHEN count({a}) >= 2 AND stddev_pop({a}) > 0 THEN 1.0 END" if a == b else
        f"corr({a}, {b}) FILTER (WHERE {a} IS NOT NULL AND {b} IS NOT NULL)")
     + " AS r FROM specimens"
     for a in SPECIMEN_MEASURES for b in SPECIMEN_MEASURES)
