@@ -1,9 +1,11 @@
 """Headed CSV snapshots that read back to the exact rows that were saved.
 
-The writer and reader agree on every choice that could change a value: NULL is an empty
-unquoted field while an empty string is quoted, surrounding spaces are kept, quotes are
-doubled, NaN is spelled ``NaN``, and doubles are written in their shortest exact form.  The
-reader applies the declared schema instead of inferring one.
+The writer and reader agree on every choice that could change a value: NULL is spelled
+``\\N`` while an empty string is written as a quoted empty field (so text spelled exactly
+``\\N`` would read back as NULL),
+surrounding spaces are kept, quotes are doubled, NaN is spelled ``NaN``, and doubles are
+written in a form that parses back to the same value.  The reader applies the declared
+schema instead of inferring one.
 """
 
 from __future__ import annotations
@@ -15,8 +17,7 @@ _OPTIONS = {
     "header": "true",
     "quote": '"',
     "escape": '"',
-    "nullValue": "",
-    "emptyValue": '""',
+    "nullValue": "\\N",
     "nanValue": "NaN",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
