@@ -1,8 +1,9 @@
 """Join helpers: size-checked broadcast of small dimension tables.
 
-A dimension is broadcast only after its row count has been measured below a limit; larger
-ones fall back to a shuffle join, so a lookup that grows with the data never floods the
-executors' memory.
+A dimension is broadcast only when its size is known to be below a limit -- from the
+optimizer's statistics of the plan (file sizes and row counts, no job needed) or, when no
+statistics are available, from a bounded row count.  Larger ones fall back to a shuffle join,
+so a lookup that grows with the data never floods the executors' memory.
 """
 
 from __future__ import annotations
@@ -12,10 +13,30 @@ from pyspark.sql import functions as F
 
 # Largest dimension (in rows) that is shipped whole to every executor.
 BROADCAST_ROW_LIMIT = 1_000_000
+# Largest estimated size (bytes) of a dimension that is shipped whole to every executor.
+BROADCAST_BYTE_LIMIT = 64 * 1024 * 1024
 
 
-def broadcast_if_small(df: DataFrame, row_limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Mark ``df`` for broadcast when its measured row count is within ``row_limit``."""
+def estimated_bytes(df: DataFrame) -> int | None:
+    """The optimizer's size estimate of ``df`` in bytes, or None when unknown."""
+    try:
+        size = df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+        return int(str(size))
+    except Exception:
+        return None
+
+
+def broadcast_if_small(df: DataFrame, row_limit: int = BROADCAST_ROW_LIMIT,
+                       byte_limit: int = BROADCAST_BYTE_LIMIT) -> DataFrame:
+    """Mark ``df`` for broadcast when its size is known to be small.
+
+    The optimizer's estimate is an upper bound for scans of files (it assumes every byte is
+    read), so a small estimate proves a small table without running a job.  Otherwise the
+    rows are counted, stopping at ``row_limit`` + 1.
+    """
+    size = estimated_bytes(df)
+    if size is not None and size <= byte_limit:
+        return F.broadcast(df)
     n = df.limit(row_limit + 1).count()
     return F.broadcast(df) if n <= row_limit else df
 

@@ -8,8 +8,6 @@ nor the whole column ever has to fit in one task.
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,65 +15,33 @@ from parcelframe.functions.missing import present_double
 from parcelframe.operators.ranks import BEFORE, value_counts_with_offsets
 
 
-def _positions(n, p):
-    pos = (n - 1) * p
-    lo = math.floor(pos)
-    return lo, math.ceil(pos), pos - lo
-
-
 def exact_quantiles(
     df: DataFrame, value: str, probs: list[float], group_cols: list[str] = ()
 ) -> DataFrame:
     """Rows (group..., p, value): the exact interpolated quantiles of ``value``.
 
-    NULL and NaN are skipped; groups without present values give no rows.
+    NULL and NaN are skipped; groups without present values give no rows.  The target
+    positions (n - 1) * p are expressions of each group's size, which the rank window
+    computes alongside the running counts, so the plan needs no separate size job.
     """
     group_cols = list(group_cols)
     probs = [float(p) for p in probs]
     vals = df.select(*group_cols, present_double(df, value).alias("_v")).where(
         F.col("_v").isNotNull()
     )
-    ranked, _, total = value_counts_with_offsets(vals, "_v", group_cols)
-    lo_end = F.col(BEFORE) + F.col("_w")
-
-    if not group_cols:
-        if total == 0:
-            return _empty(df, group_cols)
-        hits = []
-        for p in probs:
-            lo, hi, frac = _positions(total, p)
-            for kind, r in (("lo", lo), ("hi", hi)):
-                hit = (F.col(BEFORE) <= F.lit(r)) & (F.lit(r) < lo_end)
-                hits.append(F.when(hit, F.struct(F.lit(p).alias("p"), F.lit(kind).alias("k"),
-                                                 F.lit(frac).alias("f"))))
-        any_hit = None
-        for p in probs:
-            lo, hi, _ = _positions(total, p)
-            for r in (lo, hi):
-                cond = (F.col(BEFORE) <= F.lit(r)) & (F.lit(r) < lo_end)
-                any_hit = cond if any_hit is None else (any_hit | cond)
-        picked = ranked.where(any_hit)
-    else:
-        sizes = ranked.groupBy(*group_cols).agg(F.sum("_w").alias("_n"))
-        picked = ranked.join(sizes, on=group_cols, how="inner")
-        hits = []
-        pos_cols = []
-        for i, p in enumerate(probs):
-            pos = (F.col("_n") - 1).cast("double") * F.lit(p)
-            lo, hi = F.floor(pos), F.ceil(pos)
-            frac = pos - lo
-            pos_cols.append((lo, hi))
-            for kind, r in (("lo", lo), ("hi", hi)):
-                hit = (F.col(BEFORE) <= r) & (r < lo_end)
-                hits.append(F.when(hit, F.struct(F.lit(p).alias("p"), F.lit(kind).alias("k"),
-                                                 frac.alias("f"))))
-        any_hit = None
-        for lo, hi in pos_cols:
-            for r in (lo, hi):
-                cond = (F.col(BEFORE) <= r) & (r < lo_end)
-                any_hit = cond if any_hit is None else (any_hit | cond)
-        picked = picked.where(any_hit)
-
+    ranked = value_counts_with_offsets(vals, "_v", group_cols, total="_n")
+    end = F.col(BEFORE) + F.col("_w")
+    hits, any_hit = [], None
+    for p in probs:
+        pos = (F.col("_n") - 1).cast("double") * F.lit(p)
+        lo, hi = F.floor(pos), F.ceil(pos)
+        frac = pos - lo
+        for kind, r in (("lo", lo), ("hi", hi)):
+            cond = (F.col(BEFORE) <= r) & (r < end)
+            hits.append(F.when(cond, F.struct(F.lit(p).alias("p"), F.lit(kind).alias("k"),
+                                              frac.alias("f"))))
+            any_hit = cond if any_hit is None else (any_hit | cond)
+    picked = ranked.where(any_hit)
     exploded = picked.select(
         *group_cols, "_v", F.explode(F.filter(F.array(*hits), lambda h: h.isNotNull())).alias("h")
     )

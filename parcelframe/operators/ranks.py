@@ -17,9 +17,10 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Distinct rows handled by one window task before the input is split into ranges.
-ROWS_PER_BUCKET = 2_000_000
-MAX_BUCKETS = 8192
+# Rows (an upper bound on distinct values) one window task may rank before the input is
+# split into value ranges.
+ROWS_PER_BUCKET = 8_000_000
+MAX_BUCKETS = 65_536
 
 BUCKET = "_bucket"
 BEFORE = "_before"
@@ -60,12 +61,13 @@ def with_rank_offsets(
     bucket: str = BUCKET,
     n_buckets: int = 1,
     out: str = BEFORE,
+    total: str | None = None,
 ) -> DataFrame:
     """Add ``out``: total weight of the rows ordered strictly before each row in its group.
 
     ``order`` must be a total order within each group (no ties), and ``bucket`` a column
     that is non-decreasing along it.  Positions of a row's copies are ``out + 1 ..
-    out + weight`` (1-based).
+    out + weight`` (1-based).  With ``total``, also add the group's whole weight.
     """
     group_cols = list(group_cols)
     within = Window.partitionBy(*group_cols, bucket).orderBy(*order).rowsBetween(
@@ -73,15 +75,20 @@ def with_rank_offsets(
     )
     local = df.withColumn(out, F.coalesce(F.sum(weight).over(within), F.lit(0)).cast("long"))
     if n_buckets <= 1:
+        if total:
+            local = local.withColumn(
+                total, F.sum(weight).over(Window.partitionBy(*group_cols, bucket)).cast("long"))
         return local
     totals = df.groupBy(*group_cols, bucket).agg(F.sum(weight).alias("_bucket_weight"))
     earlier = Window.partitionBy(*group_cols).orderBy(bucket).rowsBetween(
         Window.unboundedPreceding, -1
     )
-    offsets = totals.select(
-        *group_cols, bucket,
-        F.coalesce(F.sum("_bucket_weight").over(earlier), F.lit(0)).cast("long").alias("_off"),
-    )
+    cols = [*group_cols, bucket,
+            F.coalesce(F.sum("_bucket_weight").over(earlier), F.lit(0)).cast("long").alias("_off")]
+    if total:
+        cols.append(F.sum("_bucket_weight").over(Window.partitionBy(*group_cols))
+                    .cast("long").alias(total))
+    offsets = totals.select(*cols)
     return (
         local.join(offsets, on=[*group_cols, bucket], how="inner")
         .withColumn(out, F.col(out) + F.col("_off"))
@@ -90,41 +97,44 @@ def with_rank_offsets(
 
 
 def rank_distinct(
-    counts: DataFrame, value: str, weight: str = "_w", group_cols: list[str] = ()
+    counts: DataFrame, value: str, weight: str = "_w", group_cols: list[str] = (),
+    row_bound: int | None = None, total: str | None = None,
 ) -> DataFrame:
-    """Add ``_before`` to distinct (group, value) rows carrying a ``weight`` column."""
-    distinct = counts.count()
-    n_buckets = bucket_count(distinct)
+    """Add ``_before`` (and optionally the group ``total``) to distinct (group, value) rows
+    carrying a ``weight`` column.
+
+    ``row_bound`` is any upper bound on the number of distinct rows (such as the row count
+    before grouping); it only sizes the value ranges.  Without it the rows are counted.
+    """
+    bound = counts.count() if row_bound is None else row_bound
+    n_buckets = bucket_count(bound)
     bucketed = with_range_bucket(counts, value, n_buckets)
     return with_rank_offsets(
-        bucketed, [F.col(value).asc()], weight, list(group_cols), BUCKET, n_buckets
+        bucketed, [F.col(value).asc()], weight, list(group_cols), BUCKET, n_buckets, total=total
     ).drop(BUCKET)
 
 
 def value_counts_with_offsets(
-    df: DataFrame, value: str, group_cols: list[str] = (), weight: str = "_w"
-) -> tuple[DataFrame, int, int]:
-    """Distinct (group, value) rows with their counts and the weight before them.
+    df: DataFrame, value: str, group_cols: list[str] = (), weight: str = "_w",
+    total: str | None = None,
+) -> DataFrame:
+    """Distinct (group, value) rows with their counts, the weight before them and, with
+    ``total``, the group's whole weight.  NULL values must be removed first.
 
-    Returns (frame, distinct row count, total weight).  NULL values must be removed first.
+    The ungrouped rows are counted once (a pass without aggregation) to size the value
+    ranges; the distinct-value aggregation itself runs once, inside the returned plan.
     """
     group_cols = list(group_cols)
+    bound = df.count()
     counts = df.groupBy(*group_cols, value).agg(F.count(F.lit(1)).alias(weight))
-    summary = counts.agg(F.count(F.lit(1)), F.sum(weight)).first()
-    distinct, total = int(summary[0]), int(summary[1] or 0)
-    n_buckets = bucket_count(distinct)
-    bucketed = with_range_bucket(counts, value, n_buckets)
-    ranked = with_rank_offsets(
-        bucketed, [F.col(value).asc()], weight, group_cols, BUCKET, n_buckets
-    ).drop(BUCKET)
-    return ranked, distinct, total
+    return rank_distinct(counts, value, weight, group_cols, row_bound=bound, total=total)
 
 
 def midranks(
     df: DataFrame, value: str, group_cols: list[str] = (), out: str = "midrank"
 ) -> DataFrame:
     """Distinct (group, value) rows with count ``_w`` and midrank: rows below + (ties + 1) / 2."""
-    ranked, _, _ = value_counts_with_offsets(df, value, group_cols)
+    ranked = value_counts_with_offsets(df, value, group_cols)
     return ranked.withColumn(
         out, F.col(BEFORE).cast("double") + (F.col("_w").cast("double") + F.lit(1.0)) / 2.0
     )

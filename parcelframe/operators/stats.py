@@ -87,7 +87,7 @@ def mann_whitney(df: DataFrame, value: str, group: str) -> DataFrame:
     counts = base.groupBy("_v").agg(
         F.count(F.lit(1)).alias("_w"), F.count_if(F.col("_g") == 0).alias("_c0")
     )
-    ranked = rank_distinct(counts, "_v", "_w")
+    ranked = rank_distinct(counts, "_v", "_w", row_bound=base.count())
     t = F.col("_w").cast("double")
     mid = F.col(BEFORE).cast("double") + (t + 1.0) / 2.0
     row = ranked.agg(
@@ -115,9 +115,9 @@ def mann_whitney(df: DataFrame, value: str, group: str) -> DataFrame:
     )
 
 
-def _rank_column(pairs: DataFrame, col: str) -> DataFrame:
+def _rank_column(pairs: DataFrame, col: str, bound: int) -> DataFrame:
     counts = pairs.groupBy(col).agg(F.count(F.lit(1)).alias("_w"))
-    ranked = rank_distinct(counts, col, "_w")
+    ranked = rank_distinct(counts, col, "_w", row_bound=bound)
     return ranked.select(
         col, (F.col(BEFORE).cast("double") + (F.col("_w").cast("double") + 1.0) / 2.0)
         .alias(f"_r_{col}")
@@ -129,8 +129,9 @@ def spearman(df: DataFrame, x: str, y: str) -> DataFrame:
     pairs = df.select(present_double(df, x).alias("_x"), present_double(df, y).alias("_y")).where(
         F.col("_x").isNotNull() & F.col("_y").isNotNull()
     )
-    ranked = pairs.join(_rank_column(pairs, "_x"), on="_x").join(_rank_column(pairs, "_y"),
-                                                                    on="_y")
+    bound = pairs.count()
+    ranked = pairs.join(_rank_column(pairs, "_x", bound), on="_x").join(
+        _rank_column(pairs, "_y", bound), on="_y")
     row = ranked.agg(F.count(F.lit(1)).alias("n"),
                      pearson(F.col("_r__x"), F.col("_r__y")).alias("rho")).first()
     n, rho = int(row["n"]), row["rho"]

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from parcelframe.session import job_dir
 from parcelframe.sources import ingest
 from parcelframe.sources.csv_snapshot import csv_round_trip
-from parcelframe.sources.tables import table_path
+from parcelframe.sources.tables import read_table, table_path
 
 
 def ingest_property_records(spark: SparkSession, base_dir: str,
@@ -27,5 +27,5 @@ def ingest_estimate_errors(spark: SparkSession, base_dir: str,
 def entity_csv_snapshot(spark: SparkSession, base_dir: str,
                         out_path: str | None = None) -> DataFrame:
     """Save property records as a headed CSV folder and read them back with their schema."""
-    props = spark.read.parquet(table_path(base_dir, "property_records"))
+    props = read_table(spark, base_dir, "property_records")
     return csv_round_trip(props, out_path or job_dir(spark, "snapshots", "property_records_csv"))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from parcelframe.functions.dates import parse_sale_date
 from parcelframe.functions.missing import nan_to_null
-from parcelframe.sources.tables import ESTIMATE_COLUMNS, PROPERTY_COLUMNS
+from parcelframe.sources.tables import ESTIMATE_COLUMNS, PROPERTY_COLUMNS, spread_small_scan
 
 
 class SchemaMismatch(ValueError):
@@ -41,7 +41,7 @@ def normalize_properties(raw: DataFrame) -> DataFrame:
 
 def ingest_properties(spark: SparkSession, raw_path: str, out_path: str) -> DataFrame:
     """Validate raw property records, normalize NaN to NULL, write (overwrite), read back."""
-    normalized = normalize_properties(spark.read.parquet(raw_path))
+    normalized = normalize_properties(spread_small_scan(spark.read.parquet(raw_path)))
     normalized.write.mode("overwrite").parquet(out_path)
     return spark.read.parquet(out_path)
 

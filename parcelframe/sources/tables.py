@@ -78,9 +78,30 @@ def table_path(base_dir: str, name: str) -> str:
     return os.path.join(base_dir, f"{name}.parquet")
 
 
+# Inputs smaller than this (estimated bytes) are cheaper to process in one task.
+SPREAD_MIN_BYTES = 4 * 1024 * 1024
+
+
+def spread_small_scan(df: DataFrame) -> DataFrame:
+    """Spread a scan that yields fewer partitions than the session has cores.
+
+    A file with one row group is read by a single task, which would then run every
+    following narrow step (reshapes, partial aggregates) alone.  Inputs that already split
+    into many partitions -- any large input -- and tiny ones are returned unchanged, so no
+    shuffle is added at scale.
+    """
+    from parcelframe.operators.joins import estimated_bytes
+
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    size = estimated_bytes(df) or 0
+    if size >= SPREAD_MIN_BYTES and df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     """Load one named table of a dataset folder."""
-    return spark.read.parquet(table_path(base_dir, name))
+    return spread_small_scan(spark.read.parquet(table_path(base_dir, name)))
 
 
 def read_lookups(spark: SparkSession, base_dir: str) -> list[tuple[DataFrame, str, str]]:
