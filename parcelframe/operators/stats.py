@@ -154,6 +154,38 @@ def pearson(x, y):
     return F.when((F.count(xs) >= 2) & r.isNotNull(), clamped)
 
 
+def grouped_spearman(pairs: DataFrame, x: str, y: str, group_cols: list[str]) -> DataFrame:
+    """(group..., n, rho, p_value): Spearman correlation per group of complete pairs.
+
+    Midranks are computed per group with distributed ranks and joined back on
+    (group, value); p-values are computed on the driver from the per-group (n, rho).
+    """
+    group_cols = list(group_cols)
+    bound = pairs.count()
+
+    def ranks(col):
+        counts = pairs.groupBy(*group_cols, col).agg(F.count(F.lit(1)).alias("_w"))
+        ranked = rank_distinct(counts, col, "_w", group_cols, row_bound=bound)
+        return ranked.select(*group_cols, col, (F.col(BEFORE).cast("double") + (
+            F.col("_w").cast("double") + 1.0) / 2.0).alias(f"_r{col}"))
+
+    joined = pairs.join(ranks(x), on=[*group_cols, x]).join(ranks(y), on=[*group_cols, y])
+    rows = joined.groupBy(*group_cols).agg(
+        F.count(F.lit(1)).alias("n"), pearson(F.col(f"_r{x}"), F.col(f"_r{y}")).alias("rho")
+    ).collect()
+    out = []
+    for r in rows:
+        n, rho = int(r["n"]), r["rho"]
+        p = None
+        if rho is not None and n > 2:
+            p = 0.0 if abs(rho) >= 1.0 else t_two_sided(
+                rho * math.sqrt((n - 2) / (1 - rho * rho)), n - 2)
+        out.append((*[r[g] for g in group_cols], n, rho, p))
+    fields = [f"`{g}` {pairs.schema[g].dataType.simpleString()}" for g in group_cols]
+    return pairs.sparkSession.createDataFrame(
+        out, ", ".join(fields + ["n bigint", "rho double", "p_value double"]))
+
+
 def correlation_matrix(df: DataFrame, columns: list[str]) -> DataFrame:
     """(col_a, col_b, r) for every ordered pair: pairwise-complete Pearson correlation.
 

@@ -8,6 +8,7 @@ many parts read it instead of recomputing the joins.
 
 from __future__ import annotations
 
+import math
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -18,6 +19,7 @@ from parcelframe.operators import distributions as dist
 from parcelframe.operators import encode, stats, summary
 from parcelframe.operators.assemble import parcel_maxima, with_sale_date
 from parcelframe.operators.columns import unpivot_measures
+from parcelframe.operators.quantiles import exact_quantiles
 from parcelframe.session import materialize
 from parcelframe.sources.tables import read_table
 
@@ -149,27 +151,98 @@ def bivariate_binary(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def bivariate_numeric(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per numeric measure against the class and the error: describe statistics by class,
-    Spearman correlation with the error, letter values by class and scatter bins."""
+    Spearman correlation with the error, letter values by class and scatter bins.
+
+    All measures are reshaped to long form first, so each part is one grouped plan over
+    (measurement, class) rather than a job per measure.
+    """
     base = labelled_properties(spark, base_dir)
+    long = unpivot_measures(base, [CLASS, TARGET], NUMERIC_VARIABLES).where(
+        F.col("value").isNotNull() & F.col(CLASS).isNotNull())
+    long = materialize(long)
+    keys = ["measurement", CLASS]
     parts = []
-    for v in NUMERIC_VARIABLES:
-        described = summary.describe_by_group(base, CLASS, v)
-        parts.append(described.select(
-            F.lit(v).alias("variable"), F.lit("describe").alias("section"),
-            F.col(CLASS).alias("label"), "statistic", "value"))
-        parts.append(long_part(stats.spearman(base, v, TARGET), v, "spearman", F.lit(""),
-                               ["n", "rho", "p_value"]))
-        lv = dist.letter_values(base, v, [CLASS])
-        parts.append(long_part(lv, v, "letter_values",
-                               F.concat_ws("|", F.col(CLASS), F.col("level").cast("string")),
-                               ["lower", "upper"]))
-        sb = dist.scatter_bins(base, v, TARGET, CLASS, 10)
-        parts.append(long_part(sb, v, "scatter", F.concat_ws(
-            "|", F.col(CLASS), F.col("x_bin").cast("string"), F.col("y_bin").cast("string")),
-            ["count"]))
+
+    moments = long.groupBy(*keys).agg(
+        F.count("value").cast("double").alias("count"), F.avg("value").alias("mean"),
+        F.stddev_samp("value").alias("std"), F.min("value").alias("min"),
+        F.max("value").alias("max"))
+    sizes = long.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
+    n_max = sizes.agg(F.max("_n")).first()[0] or 1
+    depth = max(1, int(math.floor(math.log2(n_max))) - 3)
+    tails = []
+    for i in range(1, depth + 1):
+        tails += [2.0 ** -(i + 1), 1 - 2.0 ** -(i + 1)]
+    qs = exact_quantiles(long, "value", sorted({0.25, 0.5, 0.75, *tails}), keys)
+    qs = materialize(qs)
+    quart = qs.groupBy(*keys).agg(*[
+        F.max(F.when(F.col("p") == p, F.col("value"))).alias(name)
+        for p, name in [(0.25, "25%"), (0.5, "50%"), (0.75, "75%")]])
+    described = moments.join(quart, on=keys, how="left")
+    parts.append(described.select(
+        F.col("measurement").alias("variable"), F.lit("describe").alias("section"),
+        F.col(CLASS).alias("label"), F.explode(F.array(*[
+            F.struct(F.lit(st).alias("statistic"), F.col(f"`{st}`").alias("value"))
+            for st in summary.DESCRIBE_STATS])).alias("_s")).select(
+        "variable", "section", "label", "_s.statistic", "_s.value"))
+
+    level_of = F.create_map(*[x for i, p in enumerate(tails)
+                              for x in (F.lit(p), F.lit(i // 2 + 1))])
+    lv = qs.where(F.col("p").isin(tails)).select(
+        *keys, level_of[F.col("p")].alias("level"), (F.col("p") < 0.5).alias("_low"), "value")
+    lv = lv.groupBy(*keys, "level").agg(
+        F.max(F.when(F.col("_low"), F.col("value"))).alias("lower"),
+        F.max(F.when(~F.col("_low"), F.col("value"))).alias("upper"))
+    grp_depth = F.greatest(F.lit(1), F.floor(F.log2(F.col("_n"))).cast("int") - 3)
+    lv = lv.join(sizes, on=keys).where(F.col("level") <= grp_depth)
+    parts.append(lv.select(
+        F.col("measurement").alias("variable"), F.lit("letter_values").alias("section"),
+        F.concat_ws("|", F.col(CLASS), F.col("level").cast("string")).alias("label"),
+        F.explode(F.array(F.struct(F.lit("lower").alias("s"), F.col("lower").alias("v")),
+                          F.struct(F.lit("upper").alias("s"), F.col("upper").alias("v"))))
+        .alias("_x")).select("variable", "section", "label", F.col("_x.s").alias("statistic"),
+                             F.col("_x.v").alias("value")))
+
+    pairs = long.select("measurement", F.col("value").alias("_x"),
+                        F.col(TARGET).alias("_y")).where(F.col("_y").isNotNull())
+    rho = stats.grouped_spearman(pairs, "_x", "_y", ["measurement"])
+    parts.append(_spearman_rows(rho))
+
+    ranges = {r["measurement"]: r for r in pairs.groupBy("measurement").agg(
+        F.min("_x").alias("xlo"), F.max("_x").alias("xhi"), F.min("_y").alias("ylo"),
+        F.max("_y").alias("yhi")).collect()}
+    if ranges:
+        m = F.col("measurement")
+        maps = {}
+        for name in ["xlo", "xhi", "ylo", "yhi"]:
+            maps[name] = {}
+        for meas, r in ranges.items():
+            maps["xlo"][meas], maps["xhi"][meas] = dist.bin_range(r["xlo"], r["xhi"])
+            maps["ylo"][meas], maps["yhi"][meas] = dist.bin_range(r["ylo"], r["yhi"])
+        lit_map = {k: F.create_map(*[x for meas, v in d.items() for x in (F.lit(meas), F.lit(v))])
+                   for k, d in maps.items()}
+        scat = long.where(F.col(TARGET).isNotNull()).groupBy(
+            "measurement", CLASS,
+            dist.bin_index(F.col("value"), lit_map["xlo"][m], lit_map["xhi"][m], 10).alias("xb"),
+            dist.bin_index(F.col(TARGET), lit_map["ylo"][m], lit_map["yhi"][m], 10).alias("yb"),
+        ).agg(F.count(F.lit(1)).cast("double").alias("value"))
+        parts.append(scat.select(
+            F.col("measurement").alias("variable"), F.lit("scatter").alias("section"),
+            F.concat_ws("|", F.col(CLASS), F.col("xb").cast("string"),
+                        F.col("yb").cast("string")).alias("label"),
+            F.lit("count").alias("statistic"), "value"))
     return stack(parts)
 
 
+def _spearman_rows(rho: DataFrame) -> DataFrame:
+    return rho.select(
+        F.col("measurement").alias("variable"), F.lit("spearman").alias("section"),
+        F.lit("").alias("label"), F.explode(F.array(*[
+            F.struct(F.lit(st).alias("statistic"), F.col(st).cast("double").alias("value"))
+            for st in ["n", "rho", "p_value"]])).alias("_s")).select(
+        "variable", "section", "label", "_s.statistic", "_s.value")
+
+
 def multivariate_profile(spark: SparkSession, base_dir: str) -> DataFrame:
     """Pair grid of joint bins for every measure pair by class (bins fitted over all rows),
     with long-form letter values of every measure by class."""

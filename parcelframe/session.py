@@ -82,16 +82,17 @@ def job_dir(spark: SparkSession, *parts: str) -> str:
     return os.path.join(base.rstrip("/"), "parcelframe", *parts)
 
 
-def materialize(df):
-    """Write ``df`` to the shared checkpoint folder and return the reloaded copy.
+def materialize(df, name: str = "stage"):
+    """Write ``df`` as Parquet under the shared checkpoint folder and return the reloaded copy.
 
     Used before multi-pass steps (fit, then transform) so later passes read the written rows
     instead of recomputing the whole lineage, and a lost executor costs a re-read, not a
-    recomputation.
+    recomputation.  Unlike ``DataFrame.checkpoint``, the rows are computed once.  Each call
+    writes a fresh folder, so concurrent jobs never share one.
     """
+    import uuid
+
     spark = df.sparkSession
-    if not checkpoint_dir(spark):
-        job_dir(spark)
-    else:
-        ensure_checkpoint_dir(spark)
-    return df.checkpoint(eager=True)
+    path = job_dir(spark, "stages", f"{name}-{uuid.uuid4().hex}")
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
