@@ -33,26 +33,29 @@ def seeded_hash(seed: int, columns: list[str]) -> Column:
     return F.xxhash64(F.lit(int(seed)), *[F.col(c) for c in columns])
 
 
-def expand_weights(df: DataFrame, weight: str) -> DataFrame:
-    """Turn each row with weight w into w identical rows.
+def expand_weights(df: DataFrame, weight: str, index: str | None = None) -> DataFrame:
+    """Turn each row with weight w into w identical rows (with ``index`` = 1..w when given).
 
     Rows heavier than one chunk are first cut into chunks that are spread over the cluster,
     so a hot row with a third of all copies is not expanded by one task.
     """
     light = df.where(F.col(weight) <= EXPAND_CHUNK).withColumn(
-        "_copy", F.explode(F.sequence(F.lit(1), F.col(weight).cast("int")))
+        "_copy", F.explode(F.sequence(F.lit(1).cast("long"), F.col(weight).cast("long")))
     )
     heavy = (
         df.where(F.col(weight) > EXPAND_CHUNK)
-        .withColumn("_chunk", F.explode(F.sequence(F.lit(0), ((F.col(weight) - 1) / EXPAND_CHUNK)
+        .withColumn("_chunk", F.explode(F.sequence(F.lit(0).cast("long"),
+                                                   ((F.col(weight) - 1) / EXPAND_CHUNK)
                                                    .cast("long"))))
         .withColumn("_m", F.least(F.lit(EXPAND_CHUNK).cast("long"),
                                   F.col(weight) - F.col("_chunk") * EXPAND_CHUNK))
         .repartition("_chunk")
-        .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_m").cast("int"))))
+        .withColumn("_copy", F.explode(F.sequence(F.lit(1).cast("long"), F.col("_m").cast("long"))))
+        .withColumn("_copy", F.col("_chunk") * EXPAND_CHUNK + F.col("_copy"))
         .drop("_chunk", "_m")
     )
-    return light.unionByName(heavy).drop("_copy", weight)
+    out = light.unionByName(heavy).drop(weight)
+    return out.withColumnRenamed("_copy", index) if index else out.drop("_copy")
 
 
 def exact_split(

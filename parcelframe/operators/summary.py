@@ -13,6 +13,7 @@ from pyspark.sql import types as T
 
 from parcelframe.functions.missing import missing_flag, present_double, present_value
 from parcelframe.operators.quantiles import exact_quantiles
+from parcelframe.operators.split import expand_weights
 from parcelframe.operators.ranks import (
     BEFORE, BUCKET, bucket_count, with_range_bucket, with_rank_offsets,
 )
@@ -212,7 +213,7 @@ def sort_positions(df: DataFrame, value: str, key: str, columns: list[str]) -> D
         both, [F.col("_v").asc_nulls_last(), F.col(key).asc()], "_w", [], BUCKET,
         b_val + b_null,
     )
-    copies = ranked.withColumn("_i", F.explode(F.sequence(F.lit(1), F.col("_w").cast("int"))))
+    copies = expand_weights(ranked, "_w", index="_i")
     return copies.select(
         (F.col(BEFORE) + F.col("_i")).alias("position"), *columns,
     )

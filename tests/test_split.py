@@ -48,3 +48,13 @@ def test_seeded_split_is_per_row(spark):
     assert all(a[k] == v for k, v in sub.items())
     share = sum(1 for v in a.values() if v == "train") / 5000
     assert abs(share - 0.56) < 4 * (0.56 * 0.44 / 5000) ** 0.5
+
+
+def test_expand_weights_chunks_heavy_rows(spark, monkeypatch):
+    from parcelframe.operators import split as split_mod
+    monkeypatch.setattr(split_mod, "EXPAND_CHUNK", 3)
+    df = spark.createDataFrame([("a", 7), ("b", 2), ("c", 3)], "k string, w long")
+    out = split_mod.expand_weights(df, "w", index="i")
+    got = sorted((r["k"], r["i"]) for r in out.collect())
+    assert got == sorted([("a", i) for i in range(1, 8)] + [("b", 1), ("b", 2)]
+                         + [("c", i) for i in range(1, 4)])
