@@ -37,15 +37,18 @@ def filter_below_upper(df: DataFrame, column: str, k: float = 1.5) -> DataFrame:
     return df.where(~missing_flag(df, column) & (F.col(column) < F.lit(upper)))
 
 
-def filter_iqr_columns(df: DataFrame, columns: list[str], k: float = 1.5) -> DataFrame:
+def filter_iqr_columns(df: DataFrame, columns: list[str], k: float = 1.5,
+                       bounds_from: str | None = None) -> DataFrame:
     """Remove outliers column by column with strict two-sided fences.
 
     Each column's fences are fitted on the rows that survived the previous columns.  A row
-    whose value is missing is dropped, and when iqr is 0 no row survives.
+    whose value is missing is dropped, and when iqr is 0 no row survives.  With
+    ``bounds_from``, every column is filtered with fences fitted on that one column instead
+    of its own quartiles.
     """
     out = df
     for c in columns:
-        q1, q3 = quartiles(out, c)
+        q1, q3 = quartiles(out, bounds_from or c)
         if q1 is None:
             return out.where(F.lit(False))
         iqr = q3 - q1

@@ -75,8 +75,11 @@ def chi_square(df: DataFrame, a: str, b: str) -> DataFrame:
     )
 
 
-def mann_whitney(df: DataFrame, value: str, group: str) -> DataFrame:
-    """Two-sided rank-sum test of group 0 against group 1, tie- and continuity-corrected.
+def mann_whitney(df: DataFrame, value: str, group: str,
+                 alternative: str = "two-sided") -> DataFrame:
+    """Rank-sum test of group 0 against group 1, tie- and continuity-corrected.
+
+    ``alternative`` is 'two-sided', 'less' (group 0 tends to be smaller) or 'greater'.
 
     One row (n0, n1, u, sigma, z, p_value).  Midranks come from distributed ranks of the
     distinct values, so ties are exact and no global sort is needed.
@@ -104,9 +107,17 @@ def mann_whitney(df: DataFrame, value: str, group: str) -> DataFrame:
         u = float(row["r0"]) - n0 * (n0 + 1) / 2.0
         var = n0 * n1 / 12.0 * ((n + 1) - float(row["ties"]) / (n * (n - 1.0)))
         sigma = math.sqrt(var) if var > 0 else 0.0
-        if sigma > 0:
+        if sigma > 0 and alternative == "two-sided":
             z = (abs(u - n0 * n1 / 2.0) - 0.5) / sigma
             p = min(1.0, 2.0 * normal_sf(z))
+        elif sigma > 0 and alternative == "greater":
+            z = (u - n0 * n1 / 2.0 - 0.5) / sigma
+            p = normal_sf(z)
+        elif sigma > 0 and alternative == "less":
+            z = (u - n0 * n1 / 2.0 + 0.5) / sigma
+            p = 1.0 - normal_sf(z)
+        elif sigma > 0:
+            raise ValueError(f"unknown alternative {alternative!r}")
         else:
             z = p = None
     return df.sparkSession.createDataFrame(

@@ -63,3 +63,13 @@ def test_correlation_and_regression_match_numpy(spark):
     assert reg[("x", "y")]["slope"] == pytest.approx(slope, rel=1e-9)
     assert reg[("x", "y")]["intercept"] == pytest.approx(icpt, rel=1e-9, abs=1e-12)
     assert reg[("c", "x")]["slope"] is None
+
+
+def test_mann_whitney_one_sided(spark):
+    rows = [(float(v), 0) for v in [1, 2, 2, 4]] + [(float(v), 1) for v in [2, 3, 5, 6, 7]]
+    df = spark.createDataFrame(rows, "x double, g int")
+    less = stats.mann_whitney(df, "x", "g", "less").first()["p_value"]
+    greater = stats.mann_whitney(df, "x", "g", "greater").first()["p_value"]
+    two = stats.mann_whitney(df, "x", "g").first()["p_value"]
+    assert less == pytest.approx(two / 2, rel=1e-9)
+    assert greater > 0.5
