@@ -6,11 +6,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from parcelframe.functions.dates import parse_sale_date
 from parcelframe.functions.missing import present_double
 from parcelframe.operators import distributions as dist
 from parcelframe.operators import missing, stats, summary
 from parcelframe.operators.columns import numeric_columns
 from parcelframe.operators.quantiles import exact_quantiles
+from parcelframe.plans.assembly import SALE_DATE_SQL
 from parcelframe.sources.tables import read_table
 
 COLUMN_QUANTILE_PROBS = [0.01, 0.05, 0.25, 0.5, 0.75, 0.95, 0.99]
@@ -228,3 +230,33 @@ SELECT rl.r AS row_label, cl.c AS col_label,
                                  AND (cl.c = 'All' OR b.c = cl.c)) AS count
 FROM rl, cl
 """
+
+
+def error_by_sale_month(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Estimate-error summary per sale month: rows, mean, exact median and mean absolute
+    error, so drift of the valuation model over the sale year is visible.
+
+    Rows without a readable sale date are left out; duplicate submissions count.
+    """
+    est = _estimates(spark, base_dir)
+    dated = est.select(
+        F.trunc(parse_sale_date("transactiondate"), "month").alias("sale_month"),
+        present_double(est, "logerror").alias("logerror"),
+    ).where(F.col("sale_month").isNotNull() & F.col("logerror").isNotNull())
+    moments = dated.groupBy("sale_month").agg(
+        F.count(F.lit(1)).alias("n"), F.avg("logerror").alias("mean_error"),
+        F.avg(F.abs("logerror")).alias("mean_abs_error"))
+    medians = exact_quantiles(dated, "logerror", [0.5], ["sale_month"]).select(
+        "sale_month", F.col("value").alias("median_error"))
+    return moments.join(medians, on="sale_month", how="left").select(
+        "sale_month", "n", "mean_error", "median_error", "mean_abs_error")
+
+
+# Reference SQL: per-month error summary (DuckDB), sale dates parsed as in assembly.
+ERROR_BY_SALE_MONTH_SQL = """
+WITH d AS (SELECT date_trunc('month', {date}) AS sale_month, logerror FROM estimate_errors)
+SELECT CAST(sale_month AS DATE) AS sale_month, count(*) AS n, avg(logerror) AS mean_error,
+       quantile_cont(logerror, 0.5) AS median_error, avg(abs(logerror)) AS mean_abs_error
+FROM d WHERE sale_month IS NOT NULL AND logerror IS NOT NULL AND NOT isnan(logerror)
+GROUP BY sale_month
+""".replace("{date}", SALE_DATE_SQL)

@@ -25,6 +25,7 @@ CASES = [
     (property_profile.histogram, property_profile.HISTOGRAM_SQL),
     (property_profile.box_summary, property_profile.BOX_SUMMARY_SQL),
     (property_profile.rate_by_class, property_profile.RATE_BY_CLASS_SQL),
+    (property_profile.error_by_sale_month, property_profile.ERROR_BY_SALE_MONTH_SQL),
     (shoppers.iqr_bounds, shoppers.IQR_BOUNDS_SQL),
     (shoppers.iqr_filter_upper, shoppers.IQR_FILTER_UPPER_SQL),
     (shoppers.frequency_table, shoppers.FREQUENCY_TABLE_SQL),
