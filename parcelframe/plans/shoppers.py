@@ -6,7 +6,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from parcelframe.functions.missing import present_double
 from parcelframe.operators import distributions as dist
 from parcelframe.operators import encode, kmeans, outliers, split, stats, summary
 from parcelframe.operators.columns import unpivot_measures

@@ -2,8 +2,8 @@
 
 Estimate rows are read as a file stream.  A stateful aggregation per parcel keeps the
 running result in Spark's checkpointed state store, and every micro-batch upserts the
-touched parcels into a versioned result table (see :mod:`parcelframe.streaming.upsert`).
-Offsets, state and the result version are all tied to the batch id, so a restarted query
+touched parcels into a merge-on-read result table (see :mod:`parcelframe.streaming.upsert`).
+Offsets, state and the result folders are all tied to the batch id, so a restarted query
 resumes from its saved progress and never counts a row twice.  Both results are max/count
 aggregates, so they do not depend on arrival order or batch sizes.
 """
@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from parcelframe.functions.dates import parse_sale_date
 from parcelframe.session import job_dir
 from parcelframe.sources.tables import ESTIMATE_SCHEMA
-from parcelframe.streaming.upsert import is_file, read_latest, upsert_batch
+from parcelframe.streaming.upsert import COMPACT_EVERY, is_file, read_latest, upsert_batch
 
 MAXIMA_SCHEMA = ("parcelid bigint, zestimateerror double, transactiondate date, "
                  "estimate_rows bigint")
@@ -60,10 +60,11 @@ def latest_transaction_updates(stream: DataFrame) -> DataFrame:
 
 
 def run_upsert_stream(updates: DataFrame, result_path: str, checkpoint_path: str,
-                      schema: str, keys: list[str], available_now: bool = True):
+                      schema: str, keys: list[str], available_now: bool = True,
+                      compact_every: int = COMPACT_EVERY):
     """Start the stream; each micro-batch upserts its updated keys into the result table."""
     def sink(batch: DataFrame, batch_id: int) -> None:
-        upsert_batch(batch, batch_id, result_path, keys, schema)
+        upsert_batch(batch, batch_id, result_path, keys, schema, compact_every)
 
     writer = (updates.writeStream.outputMode("update").foreachBatch(sink)
               .option("checkpointLocation", checkpoint_path))
@@ -74,7 +75,8 @@ def run_upsert_stream(updates: DataFrame, result_path: str, checkpoint_path: str
 
 def _paths(spark: SparkSession, name: str, source: str) -> tuple[str, str]:
     tag = hashlib.sha1(os.path.abspath(source).encode()).hexdigest()[:12]
-    base = job_dir(spark, "streams", name, tag)
+    # The folder names the result layout, so a query never resumes into another layout.
+    base = job_dir(spark, "streams", f"{name}-merge-on-read", tag)
     return os.path.join(base, "result"), os.path.join(base, "checkpoint")
 
 
@@ -84,7 +86,7 @@ def _run(spark: SparkSession, source: str, name: str, build, schema: str,
     query = run_upsert_stream(build(read_estimate_stream(spark, source, max_files_per_trigger)),
                               result, checkpoint, schema, ["parcelid"])
     query.awaitTermination()
-    return read_latest(spark, result, schema)
+    return read_latest(spark, result, schema, ["parcelid"])
 
 
 def stream_parcel_maxima(spark: SparkSession, base_dir: str,

@@ -1,14 +1,14 @@
-"""An upsert table for streaming results, built on plain Parquet.
+"""An upsert table for streaming results, built on plain Parquet (merge on read).
 
 Each micro-batch carries the complete current row of every key it touched (the stateful
-aggregation emits updated keys in full).  The batch is merged into the latest committed
-version -- untouched keys kept, touched keys replaced -- and written as version
-``v=<batch id>``.  Readers take the highest committed version.  A replayed batch rewrites the
-same version from the same inputs, so retries never apply an update twice.
-
-Each version is written hash-partitioned by key in parallel tasks.  A table format with
-MERGE support would let a batch rewrite only the files its keys fall in instead of the whole
-table.
+aggregation emits updated keys in full).  A batch writes only those rows, as the delta
+folder ``delta-<batch id>``; the table's current content is, per key, the row of the latest
+delta at or after the latest compacted base.  Every ``compact_every`` batches the current
+content is written as a new base ``base-<batch id>``, so reads stay cheap.
+
+Writes cost the size of the batch, not of the table.  A replayed batch rewrites the same
+folders from the same inputs, so retries never apply an update twice, and a folder counts
+only once its write has finished (a ``_SUCCESS`` marker is present).
 """
 
 from __future__ import annotations
@@ -16,8 +16,11 @@ from __future__ import annotations
 import re
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-_VERSION = re.compile(r"^v=(\d+)$")
+_FOLDER = re.compile(r"^(base|delta)-(\d+)$")
+# Batches between two compactions of the deltas into a new base.
+COMPACT_EVERY = 20
 
 
 def _fs_and_path(spark: SparkSession, path: str):
@@ -33,40 +36,57 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return fs.exists(hpath) and fs.getFileStatus(hpath).isFile()
 
 
-def committed_versions(spark: SparkSession, table_path: str) -> list[int]:
-    """Batch ids of the versions whose write finished (a ``_SUCCESS`` marker is present)."""
+def committed(spark: SparkSession, table_path: str) -> dict[str, list[int]]:
+    """Batch ids of finished base and delta folders: {'base': [...], 'delta': [...]}."""
     fs, root, jvm = _fs_and_path(spark, table_path)
+    out = {"base": [], "delta": []}
     if not fs.exists(root):
-        return []
-    out = []
+        return out
     for status in fs.listStatus(root):
-        m = _VERSION.match(status.getPath().getName())
+        m = _FOLDER.match(status.getPath().getName())
         if m and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-            out.append(int(m.group(1)))
-    return sorted(out)
-
-
-def version_path(table_path: str, version: int) -> str:
-    return f"{table_path.rstrip('/')}/v={version}"
-
-
-def read_latest(spark: SparkSession, table_path: str, schema: str) -> DataFrame:
-    """The latest committed version, or an empty table with ``schema``."""
-    versions = committed_versions(spark, table_path)
-    if not versions:
+            out[m.group(1)].append(int(m.group(2)))
+    return {k: sorted(v) for k, v in out.items()}
+
+
+def folder(table_path: str, kind: str, batch_id: int) -> str:
+    return f"{table_path.rstrip('/')}/{kind}-{batch_id}"
+
+
+def read_latest(spark: SparkSession, table_path: str, schema: str, keys: list[str],
+                up_to: int | None = None) -> DataFrame:
+    """The table's current content (optionally as of batch ``up_to``), or an empty table."""
+    done = committed(spark, table_path)
+    bases = [b for b in done["base"] if up_to is None or b <= up_to]
+    base_id = bases[-1] if bases else -1
+    deltas = [d for d in done["delta"] if d > base_id and (up_to is None or d <= up_to)]
+    parts = []
+    if bases:
+        parts.append(spark.read.parquet(folder(table_path, "base", base_id))
+                     .withColumn("_batch", F.lit(base_id)))
+    for d in deltas:
+        parts.append(spark.read.parquet(folder(table_path, "delta", d))
+                     .withColumn("_batch", F.lit(d)))
+    if not parts:
         return spark.createDataFrame([], schema)
-    return spark.read.parquet(version_path(table_path, versions[-1]))
+    rows = parts[0]
+    for p in parts[1:]:
+        rows = rows.unionByName(p)
+    if not deltas:
+        return rows.drop("_batch")
+    value_cols = [c for c in rows.columns if c not in keys and c != "_batch"]
+    latest = rows.groupBy(*keys).agg(
+        F.max_by(F.struct(*value_cols), F.col("_batch")).alias("_row"))
+    return latest.select(*keys, *[F.col(f"_row.{c}").alias(c) for c in value_cols])
 
 
 def upsert_batch(updates: DataFrame, batch_id: int, table_path: str, keys: list[str],
-                 schema: str) -> None:
-    """Merge ``updates`` (full rows of touched keys) into the table as version ``batch_id``."""
+                 schema: str, compact_every: int = COMPACT_EVERY) -> None:
+    """Record ``updates`` (full rows of touched keys) as batch ``batch_id``; compact the
+    deltas into a new base every ``compact_every`` batches."""
     spark = updates.sparkSession
-    earlier = [v for v in committed_versions(spark, table_path) if v < batch_id]
-    if earlier:
-        current = spark.read.parquet(version_path(table_path, earlier[-1]))
-        merged = current.join(updates.select(*keys), on=keys, how="left_anti").unionByName(
-            updates.select(*current.columns))
-    else:
-        merged = updates
-    merged.repartition(*keys).write.mode("overwrite").parquet(version_path(table_path, batch_id))
+    updates.write.mode("overwrite").parquet(folder(table_path, "delta", batch_id))
+    if compact_every and (batch_id + 1) % compact_every == 0:
+        current = read_latest(spark, table_path, schema, keys, up_to=batch_id)
+        current.repartition(*keys).write.mode("overwrite").parquet(
+            folder(table_path, "base", batch_id))

@@ -104,16 +104,18 @@ def test_stream_in_batches_and_out_of_order(spark, odd_dir, tmp_path):
         str(src))
     maxima = parcels.parcel_maxima_updates(parcels.read_estimate_stream(spark, str(src), 1))
     result, ckpt = str(tmp_path / "result"), str(tmp_path / "ckpt")
-    q = parcels.run_upsert_stream(maxima, result, ckpt, parcels.MAXIMA_SCHEMA, ["parcelid"])
+    q = parcels.run_upsert_stream(maxima, result, ckpt, parcels.MAXIMA_SCHEMA, ["parcelid"],
+                                  compact_every=2)
     q.awaitTermination()
-    got = parcels.read_latest(spark, result, parcels.MAXIMA_SCHEMA)
+    got = parcels.read_latest(spark, result, parcels.MAXIMA_SCHEMA, ["parcelid"])
     batch = parcels.parcel_maxima_updates(est)
     assert_same_rows(spark_rows(got), spark_rows(batch))
     latest = parcels.latest_transaction_updates(parcels.read_estimate_stream(spark, str(src), 1))
     q = parcels.run_upsert_stream(latest, str(tmp_path / "r2"), str(tmp_path / "c2"),
                                   parcels.LATEST_SCHEMA, ["parcelid"])
     q.awaitTermination()
-    got2 = parcels.read_latest(spark, str(tmp_path / "r2"), parcels.LATEST_SCHEMA)
+    got2 = parcels.read_latest(spark, str(tmp_path / "r2"), parcels.LATEST_SCHEMA,
+                               ["parcelid"])
     exp2 = assembly.latest_transaction_table(spark, odd_dir)
     assert_same_rows(spark_rows(got2), spark_rows(exp2))
 
