@@ -15,11 +15,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parcelframe.functions.missing import present_double
+from parcelframe.functions.special import chi2_sf, normal_sf
 from parcelframe.operators import distributions as dist
 from parcelframe.operators import encode, stats, summary
 from parcelframe.operators.assemble import parcel_maxima, with_sale_date
 from parcelframe.operators.columns import unpivot_measures
 from parcelframe.operators.quantiles import exact_quantiles
+from parcelframe.operators.ranks import BEFORE, rank_distinct
 from parcelframe.session import materialize
 from parcelframe.sources.tables import read_table
 
@@ -131,21 +133,89 @@ def profile_numeric(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def bivariate_binary(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per binary flag against the error-quartile class: crosstab cells with expected counts,
-    chi-square test, rank-sum test of the error by flag, and flag rate per class."""
+    chi-square test, rank-sum test of the error by flag, and flag rate per class.
+
+    All flags are handled together: one long-form contingency table, one ranking of the error
+    (the ranks are the same whichever flag splits the rows) and one aggregate of rank sums.
+    """
     base = labelled_properties(spark, base_dir)
+    flags = list(binary_flags(read_table(spark, base_dir, "property_records")))
+    base = base.where(F.col(CLASS).isNotNull())
+    long = base.select(CLASS, TARGET, F.explode(F.array(*[
+        F.struct(F.lit(f).alias("flag"), F.col(f).alias("v")) for f in flags])).alias("_f")
+    ).select(CLASS, TARGET, "_f.flag", "_f.v")
     parts = []
-    for flag in binary_flags(read_table(spark, base_dir, "property_records")):
-        cells = stats.contingency_cells(base, flag, CLASS)
-        parts.append(long_part(cells, flag, "crosstab",
-                               F.concat_ws("|", F.col(flag).cast("string"), F.col(CLASS)),
-                               ["observed", "expected"]))
-        parts.append(long_part(stats.chi_square(base, flag, CLASS), flag, "chi_square",
-                               F.lit(""), ["statistic", "p_value", "dof"]))
-        parts.append(long_part(stats.mann_whitney(base, TARGET, flag), flag, "mann_whitney",
-                               F.lit(""), ["n0", "n1", "u", "sigma", "z", "p_value"]))
-        rates = dist.rate_by_class(base, CLASS, F.col(flag))
-        parts.append(long_part(rates, flag, "rate", F.col(CLASS),
-                               ["n", "rate", "ci_low", "ci_high"]))
+
+    counts = long.groupBy("flag", "v", CLASS).agg(F.count(F.lit(1)).alias("observed")).collect()
+    cells = {}
+    for r in counts:
+        cells.setdefault(r["flag"], {})[(r["v"], r[CLASS])] = int(r["observed"])
+    cell_rows, test_rows = [], []
+    for flag in flags:
+        table = cells.get(flag, {})
+        vs = sorted({v for v, _ in table})
+        cs = sorted({c for _, c in table})
+        n = sum(table.values())
+        row_t = {v: sum(table.get((v, c), 0) for c in cs) for v in vs}
+        col_t = {c: sum(table.get((v, c), 0) for v in vs) for c in cs}
+        dof = (len(vs) - 1) * (len(cs) - 1)
+        stat = 0.0
+        for v in vs:
+            for c in cs:
+                o = table.get((v, c), 0)
+                e = row_t[v] * col_t[c] / n
+                d = abs(o - e)
+                if dof == 1:
+                    d -= min(0.5, d)
+                stat += d * d / e
+                cell_rows += [(flag, "crosstab", f"{v}|{c}", "observed", float(o)),
+                              (flag, "crosstab", f"{v}|{c}", "expected", e)]
+        p = chi2_sf(stat, dof) if dof > 0 else None
+        test_rows += [(flag, "chi_square", "", "statistic", stat if dof > 0 else None),
+                      (flag, "chi_square", "", "p_value", p),
+                      (flag, "chi_square", "", "dof", float(dof))]
+
+    errors = base.select(TARGET).where(F.col(TARGET).isNotNull())
+    ranked = rank_distinct(errors.groupBy(TARGET).agg(F.count(F.lit(1)).alias("_w")), TARGET,
+                           "_w", row_bound=errors.count())
+    mids = ranked.select(TARGET, (F.col(BEFORE).cast("double") + (
+        F.col("_w").cast("double") + 1.0) / 2.0).alias("_rank"), "_w")
+    ties = mids.agg(F.sum(F.pow(F.col("_w").cast("double"), 3) - F.col("_w"))).first()[0] or 0.0
+    sums = base.where(F.col(TARGET).isNotNull()).join(mids.drop("_w"), on=TARGET).agg(
+        F.count(F.lit(1)).alias("n"),
+        *[F.count_if(F.col(f) == 0).alias(f"n0_{f}") for f in flags],
+        *[F.sum(F.when(F.col(f) == 0, F.col("_rank"))).alias(f"r0_{f}") for f in flags],
+    ).first()
+    n = int(sums["n"] or 0)
+    for flag in flags:
+        n0 = int(sums[f"n0_{flag}"] or 0)
+        n1 = n - n0
+        u = sigma = z = p = None
+        if n0 and n1:
+            u = float(sums[f"r0_{flag}"]) - n0 * (n0 + 1) / 2.0
+            var = n0 * n1 / 12.0 * ((n + 1) - float(ties) / (n * (n - 1.0)))
+            sigma = math.sqrt(var) if var > 0 else 0.0
+            if sigma > 0:
+                z = (abs(u - n0 * n1 / 2.0) - 0.5) / sigma
+                p = min(1.0, 2.0 * normal_sf(z))
+        for name, val in [("n0", n0), ("n1", n1), ("u", u), ("sigma", sigma), ("z", z),
+                          ("p_value", p)]:
+            test_rows.append((flag, "mann_whitney", "", name,
+                              None if val is None else float(val)))
+    parts.append(spark.createDataFrame(cell_rows + test_rows, REPORT_SCHEMA))
+
+    rates = long.groupBy("flag", CLASS).agg(
+        F.count(F.lit(1)).alias("n"), F.avg(F.col("v").cast("double")).alias("rate"),
+        F.stddev_samp(F.col("v").cast("double")).alias("_s"))
+    half = F.when(F.col("n") >= 2, F.lit(1.96) * F.col("_s") / F.sqrt(F.col("n").cast("double")))
+    rates = rates.select("flag", CLASS, "n", "rate", (F.col("rate") - half).alias("ci_low"),
+                         (F.col("rate") + half).alias("ci_high"))
+    parts.append(rates.select(
+        F.col("flag").alias("variable"), F.lit("rate").alias("section"),
+        F.col(CLASS).alias("label"), F.explode(F.array(*[
+            F.struct(F.lit(st).alias("statistic"), F.col(st).cast("double").alias("value"))
+            for st in ["n", "rate", "ci_low", "ci_high"]])).alias("_s")).select(
+        "variable", "section", "label", "_s.statistic", "_s.value"))
     return stack(parts)
 
 

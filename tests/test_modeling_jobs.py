@@ -231,3 +231,23 @@ def test_split_and_standardize_laws(spark, odd_dir):
         z = tr[f"{c}_scaled"]
         assert abs(z.mean()) < 1e-9
         assert z.std(ddof=0) == pytest.approx(1.0, abs=1e-9) or z.std(ddof=0) == 0
+
+
+def test_bivariate_binary_agrees_with_single_tests(spark, odd_dir):
+    from pyspark.sql import functions as F
+
+    from parcelframe.operators import stats as st
+    from parcelframe.plans import reports
+
+    got = spark_rows(reports.bivariate_binary(spark, odd_dir))
+    base = reports.labelled_properties(spark, odd_dir)
+    one = st.mann_whitney(base, reports.TARGET, "has_pool").first()
+    mw = got[(got.variable == "has_pool") & (got.section == "mann_whitney")].set_index(
+        "statistic")["value"]
+    assert mw["u"] == pytest.approx(one["u"]) and mw["p_value"] == pytest.approx(one["p_value"])
+    chi = st.chi_square(base.where(F.col(reports.CLASS).isNotNull()), "has_pool",
+                        reports.CLASS).first()
+    cs = got[(got.variable == "has_pool") & (got.section == "chi_square")].set_index(
+        "statistic")["value"]
+    assert cs["statistic"] == pytest.approx(chi["statistic"])
+    assert cs["dof"] == chi["dof"]
