@@ -62,3 +62,19 @@ def decode_lookups(
 def restrict_to_keys(df: DataFrame, keys: DataFrame, key: str) -> DataFrame:
     """Keep rows of ``df`` whose ``key`` is listed in ``keys`` (a semi join: never multiplies)."""
     return df.join(keys.select(key).where(F.col(key).isNotNull()), on=key, how="left_semi")
+
+
+def join_null_safe(left: DataFrame, right: DataFrame, keys: list[str],
+                   how: str = "inner") -> DataFrame:
+    """Equi-join on ``keys`` where NULL matches NULL (group keys may be NULL).
+
+    The key columns of ``left`` are kept; for semi and anti joins only ``left``'s columns
+    are returned, as usual.
+    """
+    renamed = right.select(*[F.col(k).alias(f"_rk_{k}") for k in keys],
+                           *[c for c in right.columns if c not in keys])
+    cond = [left[k].eqNullSafe(renamed[f"_rk_{k}"]) for k in keys]
+    out = left.join(renamed, on=cond, how=how)
+    if how in ("left_semi", "left_anti", "semi", "anti"):
+        return out
+    return out.drop(*[f"_rk_{k}" for k in keys])

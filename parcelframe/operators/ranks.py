@@ -89,8 +89,10 @@ def with_rank_offsets(
         cols.append(F.sum("_bucket_weight").over(Window.partitionBy(*group_cols))
                     .cast("long").alias(total))
     offsets = totals.select(*cols)
+    from parcelframe.operators.joins import join_null_safe
+
     return (
-        local.join(offsets, on=[*group_cols, bucket], how="inner")
+        join_null_safe(local, offsets, [*group_cols, bucket])
         .withColumn(out, F.col(out) + F.col("_off"))
         .drop("_off")
     )

@@ -39,6 +39,6 @@ def test_profiles_stay_in_the_jvm(spark, sf_dir, job):
 
 def test_quantile_ranks_have_no_global_single_partition_sort(spark, sf_dir):
     df = spark.read.parquet(f"{sf_dir}/estimate_errors.parquet")
-    plan = _plan(quantiles.exact_quantiles(df, "logerror", [0.5], ["parcelid"]))
+    plan = _plan(quantiles.exact_quantiles_by_rank(df, "logerror", [0.5], ["parcelid"]))
     assert "SinglePartition" not in plan
     assert "Window" in plan

@@ -41,3 +41,46 @@ def test_midranks_with_ties(spark, monkeypatch):
     df = spark.createDataFrame([(v,) for v in [1.0, 2.0, 2.0, 4.0, 2.0, 3.0, 5.0]], "x double")
     got = {r["x"]: r["midrank"] for r in ranks.midranks(df, "x").collect()}
     assert got == {1.0: 1.0, 2.0: 3.0, 3.0: 5.0, 4.0: 6.0, 5.0: 7.0}
+
+
+def test_brackets_find_every_target_without_full_ranking(spark, sf_dir, monkeypatch):
+    from parcelframe.operators import quantiles
+
+    def no_fallback(*args, **kwargs):
+        raise AssertionError("bracketed selection missed a target")
+
+    monkeypatch.setattr(quantiles, "exact_quantiles_by_rank", no_fallback)
+    props = spark.read.parquet(f"{sf_dir}/property_records.parquet")
+    est = spark.read.parquet(f"{sf_dir}/estimate_errors.parquet")
+    probs = [0.01, 0.25, 0.5, 0.75, 0.99]
+    got = {r["p"]: r["value"] for r in exact_quantiles(est, "logerror", probs).collect()}
+    arr = np.array([r[0] for r in est.select("logerror").collect()])
+    for p in probs:
+        assert got[p] == pytest.approx(np.quantile(arr, p), rel=1e-12)
+    assert len(exact_quantiles(props, "taxvaluedollarcnt", probs)
+               .collect()) == len(probs)
+
+
+def test_full_ranking_agrees_with_brackets(spark, sf_dir):
+    from parcelframe.operators.quantiles import exact_quantiles_by_rank
+
+    props = spark.read.parquet(f"{sf_dir}/property_records.parquet")
+    probs = [0.0, 0.3, 0.5, 1.0]
+    a = {(r["fips"], r["p"]): r["value"]
+         for r in exact_quantiles(props, "lotsizesquarefeet", probs, ["fips"]).collect()}
+    b = {(r["fips"], r["p"]): r["value"]
+         for r in exact_quantiles_by_rank(props, "lotsizesquarefeet", probs, ["fips"]).collect()}
+    assert a.keys() == b.keys()
+    assert all(a[k] == pytest.approx(b[k], rel=1e-12) for k in a)
+
+
+def test_null_group_is_its_own_group(spark, monkeypatch):
+    monkeypatch.setattr(ranks, "ROWS_PER_BUCKET", 3)
+    rows = [(None, float(v)) for v in range(9)] + [(1, float(v)) for v in range(5)]
+    df = spark.createDataFrame(rows, "g int, x double")
+    got = {(r["g"], r["p"]): r["value"] for r in exact_quantiles(df, "x", [0.5], ["g"]).collect()}
+    assert got == {(None, 0.5): 4.0, (1, 0.5): 2.0}
+    from parcelframe.operators.quantiles import exact_quantiles_by_rank
+    got2 = {(r["g"], r["p"]): r["value"]
+            for r in exact_quantiles_by_rank(df, "x", [0.5], ["g"]).collect()}
+    assert got2 == got
