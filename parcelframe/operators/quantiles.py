@@ -17,7 +17,8 @@ from parcelframe.session import materialize
 
 
 def exact_quantiles_by_rank(
-    df: DataFrame, value: str, probs: list[float], group_cols: list[str] = ()
+    df: DataFrame, value: str, probs: list[float], group_cols: list[str] = (),
+    row_bound: int | None = None,
 ) -> DataFrame:
     """Rows (group..., p, value): exact interpolated quantiles from a ranking of every
     distinct value.
@@ -31,7 +32,7 @@ def exact_quantiles_by_rank(
     vals = df.select(*group_cols, present_double(df, value).alias("_v")).where(
         F.col("_v").isNotNull()
     )
-    ranked = value_counts_with_offsets(vals, "_v", group_cols, total="_n")
+    ranked = value_counts_with_offsets(vals, "_v", group_cols, total="_n", row_bound=row_bound)
     end = F.col(BEFORE) + F.col("_w")
     hits, any_hit = [], None
     for p in probs:
@@ -63,6 +64,9 @@ MIN_ACCURACY = 10_000
 MAX_ACCURACY = 10_000_000
 # Values a bracket may hold before the sketch is made more accurate.
 BAND_ROWS = 2_000_000
+# Inputs up to this many present values are ranked in full (one plan, fewest jobs); larger
+# ones use bracketed selection, which avoids sorting every distinct value.
+BRACKET_MIN_ROWS = 8_000_000
 
 
 def exact_quantiles(
@@ -70,7 +74,9 @@ def exact_quantiles(
 ) -> DataFrame:
     """Rows (group..., p, value): the exact interpolated quantiles of ``value``.
 
-    Two passes, without sorting the whole column: a mergeable quantile sketch
+    Inputs of up to ``BRACKET_MIN_ROWS`` present values are ranked in full
+    (:func:`exact_quantiles_by_rank`).  Larger ones take two passes without sorting the
+    whole column: a mergeable quantile sketch
     (``percentile_approx``) brackets each target rank between two values per group, then
     only the values inside the brackets are counted and ranked exactly, offset by the number
     of values below each bracket.  Groups whose bracket misses a target (small groups, where
@@ -87,6 +93,8 @@ def exact_quantiles(
     n_rows = vals.count()
     if n_rows == 0:
         return _empty(df, group_cols)
+    if n_rows <= BRACKET_MIN_ROWS:
+        return exact_quantiles_by_rank(df, value, probs, group_cols, row_bound=n_rows)
     accuracy = int(min(MAX_ACCURACY, max(MIN_ACCURACY, 4 * n_rows // BAND_ROWS)))
     # Half-width of each bracket in probability: twice the sketch's rank error, plus a few
     # ranks for the gap between the sketch's rank rule and the (n - 1) * p position.

@@ -118,7 +118,7 @@ def rank_distinct(
 
 def value_counts_with_offsets(
     df: DataFrame, value: str, group_cols: list[str] = (), weight: str = "_w",
-    total: str | None = None,
+    total: str | None = None, row_bound: int | None = None,
 ) -> DataFrame:
     """Distinct (group, value) rows with their counts, the weight before them and, with
     ``total``, the group's whole weight.  NULL values must be removed first.
@@ -127,7 +127,7 @@ def value_counts_with_offsets(
     ranges; the distinct-value aggregation itself runs once, inside the returned plan.
     """
     group_cols = list(group_cols)
-    bound = df.count()
+    bound = df.count() if row_bound is None else row_bound
     counts = df.groupBy(*group_cols, value).agg(F.count(F.lit(1)).alias(weight))
     return rank_distinct(counts, value, weight, group_cols, row_bound=bound, total=total)
 

@@ -18,9 +18,13 @@ values = st.lists(st.one_of(st.integers(-5, 5).map(float), st.floats(-1e3, 1e3),
 
 
 @SETTINGS
-@given(vals=values, groups=st.integers(1, 3), per_bucket=st.integers(1, 20))
-def test_exact_quantiles_match_numpy(spark, monkeypatch, vals, groups, per_bucket):
+@given(vals=values, groups=st.integers(1, 3), per_bucket=st.integers(1, 20),
+       bracketed=st.booleans())
+def test_exact_quantiles_match_numpy(spark, monkeypatch, vals, groups, per_bucket, bracketed):
+    from parcelframe.operators import quantiles
+
     monkeypatch.setattr(ranks, "ROWS_PER_BUCKET", per_bucket)
+    monkeypatch.setattr(quantiles, "BRACKET_MIN_ROWS", 0 if bracketed else 10 ** 9)
     rows = [(i % groups, v) for i, v in enumerate(vals)]
     df = spark.createDataFrame(rows, "g int, x double")
     probs = [0.0, 0.1, 0.25, 0.5, 0.9, 1.0]

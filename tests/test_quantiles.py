@@ -50,6 +50,7 @@ def test_brackets_find_every_target_without_full_ranking(spark, sf_dir, monkeypa
         raise AssertionError("bracketed selection missed a target")
 
     monkeypatch.setattr(quantiles, "exact_quantiles_by_rank", no_fallback)
+    monkeypatch.setattr(quantiles, "BRACKET_MIN_ROWS", 0)
     props = spark.read.parquet(f"{sf_dir}/property_records.parquet")
     est = spark.read.parquet(f"{sf_dir}/estimate_errors.parquet")
     probs = [0.01, 0.25, 0.5, 0.75, 0.99]
@@ -61,9 +62,11 @@ def test_brackets_find_every_target_without_full_ranking(spark, sf_dir, monkeypa
                .collect()) == len(probs)
 
 
-def test_full_ranking_agrees_with_brackets(spark, sf_dir):
+def test_full_ranking_agrees_with_brackets(spark, sf_dir, monkeypatch):
+    from parcelframe.operators import quantiles
     from parcelframe.operators.quantiles import exact_quantiles_by_rank
 
+    monkeypatch.setattr(quantiles, "BRACKET_MIN_ROWS", 0)
     props = spark.read.parquet(f"{sf_dir}/property_records.parquet")
     probs = [0.0, 0.3, 0.5, 1.0]
     a = {(r["fips"], r["p"]): r["value"]
@@ -75,7 +78,10 @@ def test_full_ranking_agrees_with_brackets(spark, sf_dir):
 
 
 def test_null_group_is_its_own_group(spark, monkeypatch):
+    from parcelframe.operators import quantiles
+
     monkeypatch.setattr(ranks, "ROWS_PER_BUCKET", 3)
+    monkeypatch.setattr(quantiles, "BRACKET_MIN_ROWS", 0)
     rows = [(None, float(v)) for v in range(9)] + [(1, float(v)) for v in range(5)]
     df = spark.createDataFrame(rows, "g int, x double")
     got = {(r["g"], r["p"]): r["value"] for r in exact_quantiles(df, "x", [0.5], ["g"]).collect()}
