@@ -19,6 +19,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark import StorageLevel
 
+from parcelframe.functions.labels import prefix_label
+
 Centroids = list[tuple[float, ...]]
 
 
@@ -303,7 +305,8 @@ def order_centroids(centroids: Centroids, sizes: list[int] | None = None):
 
 
 def label_column(cluster: str, prefix: str = "cluster_") -> Column:
-    return F.concat(F.lit(prefix), F.col(cluster).cast("string"))
+    """'cluster_<id>' labels from an integer cluster column."""
+    return prefix_label(F.col(cluster), prefix)
 
 
 def elbow(df: DataFrame, columns: list[str], ks: list[int], seed: int = 42,

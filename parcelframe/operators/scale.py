@@ -100,3 +100,11 @@ def fit_minmax(df: DataFrame, columns: list[str]) -> MinMaxModel:
         {c: row[f"lo{i}"] for i, c in enumerate(columns)},
         {c: row[f"hi{i}"] for i, c in enumerate(columns)},
     )
+
+
+def fit_minmax_numeric(train: DataFrame, exclude: list[str] = ()) -> MinMaxModel:
+    """Min-max model over every numeric column of ``train`` except ``exclude`` (keys are
+    never scaled)."""
+    from parcelframe.operators.columns import numeric_columns
+
+    return fit_minmax(train, numeric_columns(train, exclude=list(exclude)))

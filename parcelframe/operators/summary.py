@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from parcelframe.functions.labels import percent
 from parcelframe.functions.missing import missing_flag, present_double, present_value
 from parcelframe.operators.quantiles import exact_quantiles
 from parcelframe.operators.split import expand_weights
@@ -124,10 +125,7 @@ def frequency_table(df: DataFrame, column: str, label: str = "label") -> DataFra
         F.count(F.lit(1)).alias("count")
     )
     total = df.where(F.col(column).isNotNull()).count()
-    return counts.select(
-        label, "count",
-        F.bround(F.col("count") * 100.0 / F.lit(max(total, 1)), 2).alias("percent"),
-    )
+    return counts.select(label, "count", percent(F.col("count"), F.lit(total)).alias("percent"))
 
 
 def whole_number_text(col) -> F.Column:

@@ -14,6 +14,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from parcelframe.functions.labels import percent
 from parcelframe.functions.missing import present_double
 from parcelframe.functions.special import chi2_sf, normal_sf
 from parcelframe.operators import distributions as dist
@@ -82,8 +83,7 @@ def profile_categorical(spark: SparkSession, base_dir: str) -> DataFrame:
     counts = long.groupBy("variable", "label").agg(F.count(F.lit(1)).alias("count"))
     totals = counts.groupBy("variable").agg(F.sum("count").alias("_total"))
     return counts.join(F.broadcast(totals), on="variable").select(
-        "variable", "label", "count",
-        F.bround(F.col("count") * 100.0 / F.col("_total"), 2).alias("percent"))
+        "variable", "label", "count", percent(F.col("count"), F.col("_total")).alias("percent"))
 
 
 def profile_numeric(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from parcelframe.operators import distributions as dist
 from parcelframe.operators import encode, kmeans, outliers, split, stats, summary
 from parcelframe.operators.columns import unpivot_measures
-from parcelframe.operators.scale import fit_minmax, fit_standard
+from parcelframe.operators.scale import fit_minmax_numeric, fit_standard
 from parcelframe.session import materialize
 from parcelframe.sources.tables import read_table
 
@@ -100,7 +100,8 @@ def prepare_customers(spark: SparkSession, base_dir: str) -> DataFrame:
     df = outliers.filter_below_upper(_shoppers(spark, base_dir), "annual_income", 1.5)
     df = df.withColumn("male", encode.male_flag("gender")).drop("gender")
     parted = materialize(split.exact_split(df, key=None, seed=3210))
-    model = fit_minmax(parted.where(F.col("split") == "train"), MEASURES)
+    model = fit_minmax_numeric(parted.where(F.col("split") == "train"),
+                               exclude=["customer_id", "male"])
     return model.transform(parted).select("customer_id", *MEASURES, "male", "split")
 
 
