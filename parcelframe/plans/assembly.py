@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from parcelframe.operators import assemble
-from parcelframe.session import job_dir
+from parcelframe.session import job_dir, source_tag
 from parcelframe.sources.snapshots import write_parquet_snapshot
 from parcelframe.sources.tables import read_lookups, read_table
 
@@ -76,7 +76,7 @@ def assemble_entities_snapshot(
     spark: SparkSession, base_dir: str, out_path: str | None = None
 ) -> DataFrame:
     """Assemble 2017-sold entities and write them as a snapshot table, replaced on rerun."""
-    path = out_path or job_dir(spark, "entities")
+    path = out_path or job_dir(spark, "entities", source_tag(base_dir))
     return write_parquet_snapshot(build_entities(spark, base_dir), path)
 
 

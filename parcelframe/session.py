@@ -37,6 +37,9 @@ def build_session(
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
+        # Per-key streaming state (one entry per parcel) lives in RocksDB, off the JVM heap.
+        .config("spark.sql.streaming.stateStore.providerClass",
+                "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
     )
     if driver_memory:
         builder = builder.config("spark.driver.memory", driver_memory)
@@ -69,6 +72,13 @@ def ensure_checkpoint_dir(spark: SparkSession, default: str | None = None) -> st
     return path
 
 
+def source_tag(path: str) -> str:
+    """A short stable tag of a source path, so outputs of different datasets never collide."""
+    import hashlib
+
+    return hashlib.sha1(os.path.abspath(path).encode()).hexdigest()[:12]
+
+
 def job_dir(spark: SparkSession, *parts: str) -> str:
     """A folder for a job's written tables under the shared checkpoint folder."""
     base = checkpoint_dir(spark)

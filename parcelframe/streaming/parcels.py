@@ -10,14 +10,13 @@ aggregates, so they do not depend on arrival order or batch sizes.
 
 from __future__ import annotations
 
-import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parcelframe.functions.dates import parse_sale_date
-from parcelframe.session import job_dir
+from parcelframe.session import job_dir, source_tag
 from parcelframe.sources.tables import ESTIMATE_SCHEMA
 from parcelframe.streaming.upsert import COMPACT_EVERY, is_file, read_latest, upsert_batch
 
@@ -74,7 +73,7 @@ def run_upsert_stream(updates: DataFrame, result_path: str, checkpoint_path: str
 
 
 def _paths(spark: SparkSession, name: str, source: str) -> tuple[str, str]:
-    tag = hashlib.sha1(os.path.abspath(source).encode()).hexdigest()[:12]
+    tag = source_tag(source)
     # The folder names the result layout, so a query never resumes into another layout.
     base = job_dir(spark, "streams", f"{name}-merge-on-read", tag)
     return os.path.join(base, "result"), os.path.join(base, "checkpoint")
