@@ -233,8 +233,10 @@ def sample_by_group(df: DataFrame, group_cols: list[str], k: int = 50,
     cols = df.columns
     h = F.xxhash64(F.lit(seed), *[F.col(c) for c in cols])
     keyed = df.withColumn("_h", h).withColumn("_salt", F.pmod(F.col("_h"), F.lit(SAMPLE_SALTS)))
-    first = Window.partitionBy(*group_cols, "_salt").orderBy("_h")
+    # Ties on the hash fall back to the row's own values, so the pick depends only on data.
+    order = ["_h", *[c for c in cols if c not in group_cols]]
+    first = Window.partitionBy(*group_cols, "_salt").orderBy(*order)
     survivors = keyed.withColumn("_r", F.row_number().over(first)).where(F.col("_r") <= k)
-    second = Window.partitionBy(*group_cols).orderBy("_h", "_salt", "_r")
+    second = Window.partitionBy(*group_cols).orderBy(*order, "_r")
     return survivors.withColumn("_r2", F.row_number().over(second)).where(
         F.col("_r2") <= k).drop("_h", "_salt", "_r", "_r2")
