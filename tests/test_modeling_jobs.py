@@ -251,3 +251,31 @@ def test_bivariate_binary_agrees_with_single_tests(spark, odd_dir):
         "statistic")["value"]
     assert cs["statistic"] == pytest.approx(chi["statistic"])
     assert cs["dof"] == chi["dof"]
+
+
+def test_clean_entities_laws(spark, odd_dir):
+    got = spark_rows(property_prep.clean_entities(spark, odd_dir))
+    assert len(got) > 0
+    assert not got.drop(columns=["zerror_qrtls"]).isna().any().any()
+    assert (got["home_value"] < 5_000_000).all()
+    assert set(got["county"]) <= {0, 1, 2}
+    assert set(got["zerror_qrtls"]) == {"q1", "q2", "q3", "q4"}
+    assert "id" not in got.columns and "propertyzoningdesc" not in got.columns
+    assert (got["home_age"] == 2021 - got["yearbuilt"]).all()
+    q = got["zestimateerror"].quantile([0.25, 0.5, 0.75]).tolist()
+    first = got[got["zerror_qrtls"] == "q1"]["zestimateerror"]
+    assert first.max() <= q[0]
+
+
+def test_multivariate_pair_counts_cover_complete_rows(spark, odd_dir):
+    from parcelframe.plans import reports
+
+    got = spark_rows(reports.multivariate_profile(spark, odd_dir))
+    base = spark_rows(reports.labelled_properties(spark, odd_dir))
+    pairs = got[(got.section == "pair_bins") & (got.variable == "bedroomcnt|yearbuilt")]
+    complete = base.dropna(subset=["bedroomcnt", "yearbuilt"])
+    for cls, grp in complete.groupby(reports.CLASS):
+        sub = pairs[pairs["label"].str.startswith(f"{cls}|")]
+        assert sub["value"].sum() == len(grp)
+    lv = got[got.section == "letter_values"]
+    assert set(lv["variable"]) == set(reports.NUMERIC_VARIABLES)
