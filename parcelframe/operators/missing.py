@@ -9,8 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from parcelframe.functions.missing import is_floating, missing_flag
-from parcelframe.operators.quantiles import quantile_map
+from parcelframe.functions.missing import is_floating, missing_flag, present_double
 
 
 def missing_by_column(df: DataFrame) -> DataFrame:
@@ -152,14 +151,16 @@ def fill_constants(df: DataFrame, values: dict[str, object]) -> DataFrame:
 def fill_median(df: DataFrame, columns: list[str]) -> DataFrame:
     """Fill missing values with each column's exact median over its present values.
 
-    The medians are fitted once and pasted in as constants; a column with no present value
-    stays missing.  Integer columns are widened to double.
+    All medians come from one grouped quantile plan over the columns in long form; they are
+    pasted in as constants.  A column with no present value stays missing.  Integer columns
+    are widened to double.
     """
-    fills = {}
-    for c in columns:
-        med = quantile_map(df, c, [0.5]).get(0.5)
-        if med is not None:
-            fills[c] = med
+    from parcelframe.operators.quantiles import exact_quantiles
+
+    long = df.select(*[present_double(df, c).alias(c) for c in columns]).unpivot(
+        [], list(columns), "_column", "_x")
+    fills = {r["_column"]: r["value"]
+             for r in exact_quantiles(long, "_x", [0.5], ["_column"]).collect()}
     out = {}
     for c in columns:
         col = F.col(c) if is_floating(df.schema[c].dataType) else F.col(c).cast("double")
