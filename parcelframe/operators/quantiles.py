@@ -70,7 +70,8 @@ BRACKET_MIN_ROWS = 8_000_000
 
 
 def exact_quantiles(
-    df: DataFrame, value: str, probs: list[float], group_cols: list[str] = ()
+    df: DataFrame, value: str, probs: list[float], group_cols: list[str] = (),
+    row_bound: int | None = None,
 ) -> DataFrame:
     """Rows (group..., p, value): the exact interpolated quantiles of ``value``.
 
@@ -82,7 +83,8 @@ def exact_quantiles(
     of values below each bracket.  Groups whose bracket misses a target (small groups, where
     the sketch's rank rule and the (n - 1) * p position differ by more than the padding) are
     re-ranked in full with :func:`exact_quantiles_by_rank`, so the result is always exact.
-    NULL and NaN are skipped; groups without present values give no rows.
+    NULL and NaN are skipped; groups without present values give no rows.  ``row_bound``,
+    an upper bound on the present values known to the caller, saves a counting pass.
     """
     from parcelframe.operators.joins import broadcast_if_small, join_null_safe
 
@@ -90,7 +92,7 @@ def exact_quantiles(
     probs = sorted({float(p) for p in probs})
     vals = df.select(*group_cols, present_double(df, value).alias("_v")).where(
         F.col("_v").isNotNull())
-    n_rows = vals.count()
+    n_rows = vals.count() if row_bound is None else int(row_bound)
     if n_rows == 0:
         return _empty(df, group_cols)
     if n_rows <= BRACKET_MIN_ROWS:

@@ -48,22 +48,26 @@ def _long_values(df: DataFrame, columns: list[str], group_cols: list[str] = ())
 
 
 def describe_long(df: DataFrame, columns: list[str]) -> DataFrame:
-    """(column_name, statistic, value) with count, mean, std, min, 25%, 50%, 75%, max."""
+    """(column_name, statistic, value) with count, mean, std, min, 25%, 50%, 75%, max.
+
+    One wide aggregate gives every column's moments (a few numbers per column, collected);
+    their present counts bound the long-form quantile input, so the grouped quantile plan
+    needs no counting pass of its own.
+    """
     aggs = []
     for i, c in enumerate(columns):
         x = present_double(df, c)
         aggs += [F.count(x).alias(f"n{i}"), F.avg(x).alias(f"a{i}"),
                  F.stddev_samp(x).alias(f"s{i}"), F.min(x).alias(f"lo{i}"),
                  F.max(x).alias(f"hi{i}")]
-    parts = []
-    for i, c in enumerate(columns):
-        parts.append(
-            f"'{c}', CAST(n{i} AS DOUBLE), a{i}, s{i}, lo{i}, hi{i}"
-        )
-    moments = df.agg(*aggs).selectExpr(
-        f"stack({len(columns)}, {', '.join(parts)}) AS (column_name, n, a, s, lo, hi)"
-    )
-    quart = exact_quantiles(_long_values(df, columns), "value", list(_QUARTILES), ["column_name"])
+    row = df.agg(*aggs).first()
+    moments = df.sparkSession.createDataFrame(
+        [(c, float(row[f"n{i}"]), row[f"a{i}"], row[f"s{i}"], row[f"lo{i}"], row[f"hi{i}"])
+         for i, c in enumerate(columns)],
+        "column_name string, n double, a double, s double, lo double, hi double")
+    present = sum(int(row[f"n{i}"]) for i in range(len(columns)))
+    quart = exact_quantiles(_long_values(df, columns), "value", list(_QUARTILES), ["column_name"],
+                            row_bound=present)
     qwide = quart.groupBy("column_name").agg(
         *[F.max(F.when(F.col("p") == p, F.col("value"))).alias(f"q{int(p * 100)}")
           for p in _QUARTILES]
