@@ -92,14 +92,14 @@ def letter_values(df: DataFrame, value: str, group_cols: list[str]) -> DataFrame
     for g in group_cols:
         base = base.where(F.col(g).isNotNull())
     sizes = base.groupBy(*group_cols).agg(F.count(F.lit(1)).alias("_n"))
-    n_max = sizes.agg(F.max("_n")).first()[0]
+    n_max, n_all = sizes.agg(F.max("_n"), F.sum("_n")).first()
     if not n_max:
         return df.sparkSession.createDataFrame([], _letter_schema(df, group_cols))
     max_depth = max(1, int(math.floor(math.log2(n_max))) - 3)
     probs = []
     for i in range(1, max_depth + 1):
         probs += [2.0 ** -(i + 1), 1 - 2.0 ** -(i + 1)]
-    qs = exact_quantiles(base, "_x", probs, group_cols)
+    qs = exact_quantiles(base, "_x", probs, group_cols, row_bound=int(n_all))
     level_of = F.create_map(*itertools.chain.from_iterable(
         (F.lit(p), F.lit(i // 2 + 1)) for i, p in enumerate(probs)))
     is_low = F.col("p") < 0.5
