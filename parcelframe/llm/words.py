@@ -46,6 +46,13 @@ def _byte_values() -> np.ndarray:
 
 
 _VALUES = _byte_values()
+
+
+def byte_values(data: np.ndarray) -> np.ndarray:
+    """The polynomial's coefficients for an array of bytes."""
+    return _VALUES[data]
+
+
 _powers: dict[int, tuple[np.ndarray, np.ndarray]] = {}
 
 
