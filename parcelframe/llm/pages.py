@@ -52,7 +52,8 @@ GROUPS = 16
 def text_slots(page: str) -> list[tuple[str, str]]:
     """A page's blocks of text in order, each with the path of the elements around it.
 
-    A path has a mark before each element that holds no part of an article.  Character references
+    An element is named with its classes and id.  A mark stands before each that holds no part of
+    an article.  Character references
     are decoded, and white space within a block is one blank.
     """
     blocks: list[tuple[str, str]] = []
@@ -88,7 +89,8 @@ def text_slots(page: str) -> list[tuple[str, str]]:
         inside = any(n in ARTICLE for n, _ in stack)
         aside = name in ASIDE or (name == "header" and not inside) or (
             name not in ("html", "body", *ARTICLE) and words & ASIDE_NAMES)
-        stack.append((name, ("!" if aside else "") + name))
+        named = "." + "-".join(sorted(words - {""})) if words - {""} and name not in ARTICLE else ""
+        stack.append((name, ("!" if aside else "") + name + named))
     said.append(page[at:])
     close()
     return blocks
@@ -135,7 +137,7 @@ def article_element(wrapper: list[tuple[str, int, str]]) -> str:
         if depth is not None:
             place = "/".join(parts[:depth + 1])
             marked[place] = marked.get(place, 0) + size
-        place = "/".join(parts[:-1] if parts[-1] not in ("body", "div", "section", "td") else parts)
+        place = "/".join(parts[:-1] if parts[-1].split(".")[0] not in ("body", "div", "section", "td") else parts)
         plain[place] = plain.get(place, 0) + size
     held = marked or plain
     return max(sorted(held), key=lambda p: held[p]) if held else ""
