@@ -8,10 +8,6 @@ from pyspark.sql import functions as F
 from parcelframe.functions.missing import is_floating, missing_flag
 from parcelframe.operators.quantiles import quantile_map
 
-# Largest number of distinct levels an indicator encoding will expand into columns.
-MAX_LEVELS = 1000
-
-
 def recode_values(col: str | Column, mapping: dict, default) -> Column:
     """Map listed codes to new values; anything else, missing included, takes ``default``."""
     c = F.col(col) if isinstance(col, str) else col
@@ -69,15 +65,9 @@ def quantile_bins(df: DataFrame, column: str, out: str, q: int = 4,
     return df.withColumn(out, quantile_label(column, edges, labels))
 
 
-def distinct_levels(df: DataFrame, column: str, max_levels: int = MAX_LEVELS) -> list[str]:
-    """Sorted distinct non-null values, refusing to expand more than ``max_levels``."""
-    levels = (
-        df.select(column).where(F.col(column).isNotNull()).distinct()
-        .limit(max_levels + 1).collect()
-    )
-    if len(levels) > max_levels:
-        raise ValueError(f"{column!r} has more than {max_levels} levels")
-    return sorted(r[0] for r in levels)
+def distinct_levels(df: DataFrame, column: str) -> list[str]:
+    """Sorted distinct non-null values."""
+    return sorted(r[0] for r in df.select(column).where(F.col(column).isNotNull()).distinct().collect())
 
 
 def one_hot_map(df: DataFrame, column: str, out: str = "dummies",
@@ -89,11 +79,11 @@ def one_hot_map(df: DataFrame, column: str, out: str = "dummies",
     levels = distinct_levels(df, column)
     if drop_first:
         levels = levels[1:]
-    pairs = []
-    for lv in levels:
-        pairs += [F.lit(lv), F.coalesce((F.col(column) == F.lit(lv)).cast("int"), F.lit(0))]
-    mapping = F.create_map(*pairs) if pairs else F.create_map().cast("map<string,int>")
-    return df.withColumn(out, mapping)
+    if not levels:
+        return df.withColumn(out, F.create_map().cast("map<string,int>"))
+    keys = F.array(*[F.lit(level) for level in levels])
+    return df.withColumn(out, F.map_from_arrays(keys, F.transform(
+        keys, lambda level: F.coalesce((F.col(column) == level).cast("int"), F.lit(0)))))
 
 
 def male_flag(col: str = "gender") -> Column:

@@ -129,12 +129,8 @@ def _refine_on_sample(points: np.ndarray, centers: np.ndarray, steps: int = 100)
 
 
 def init_sample(feats: DataFrame, columns: list[str], seed: int) -> np.ndarray:
-    """A bounded sample of complete rows (at most INIT_SAMPLE_ROWS) for seeding."""
-    n = feats.count()
-    fraction = min(1.0, INIT_SAMPLE_ROWS / max(n, 1))
-    rows = feats.sample(False, fraction, seed=seed).limit(INIT_SAMPLE_ROWS).collect()
-    if len(rows) < min(n, 2 * len(columns) + 11):
-        rows = feats.limit(INIT_SAMPLE_ROWS).collect()
+    """At most INIT_SAMPLE_ROWS complete rows for seeding, drawn from all rows alike."""
+    rows = feats.orderBy(F.rand(seed)).limit(INIT_SAMPLE_ROWS).collect()
     return np.array([[float(r[c]) for c in columns] for r in rows], dtype=float)
 
 
@@ -217,13 +213,14 @@ def _moved(old: Centroids, new: Centroids) -> bool:
 
 
 def fit_many(df: DataFrame, columns: list[str], ks: list[int], restarts: int = 10,
-             seed: int = 42, max_steps: int = 300):
+             seed: int = 42, max_steps: int = 10_000):
     """Fit k-means for every k in ``ks``, all at once.
 
     Each k gets ``restarts`` k-means++ starts run to convergence on a bounded sample; the
     best is then refined over all rows.  Every full-data Lloyd step of every k is one shared
     job over one persisted feature table, so a whole elbow sweep costs about as many jobs as
-    its slowest fit.  Runs until no centroid moves.  Returns {k: (centroids, sizes, inertia)}.
+    its slowest fit.  Runs until no centroid moves, and fails if one still does after
+    ``max_steps``.  Returns {k: (centroids, sizes, inertia)}.
     """
     feats = df.select(*[F.col(c).cast("double").alias(c) for c in columns]).dropna()
     feats = feats.persist(StorageLevel.MEMORY_AND_DISK)
@@ -251,16 +248,14 @@ def fit_many(df: DataFrame, columns: list[str], ks: list[int], restarts: int = 1
                     final[j] = (active[j], sizes, cost)
             active = nxt
         if active:
-            last = _batched_step(feats, columns, active)
-            for j, (_, sizes, cost) in last.items():
-                final[j] = (active[j], sizes, cost)
+            raise RuntimeError(f"centroids still move after {max_steps} steps; allow more with max_steps")
         return {owner[j]: result for j, result in final.items()}
     finally:
         feats.unpersist()
 
 
 def fit(df: DataFrame, columns: list[str], k: int, seed: int = 42, restarts: int = 10,
-        max_steps: int = 300) -> tuple[Centroids, list[int], float]:
+        max_steps: int = 10_000) -> tuple[Centroids, list[int], float]:
     """Fit k-means on the complete rows of ``columns``: (centroids, sizes, inertia).
 
     The result is a local optimum: every row is nearest its own centroid and each centroid

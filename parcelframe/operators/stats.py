@@ -16,44 +16,21 @@ from parcelframe.functions.missing import present_double
 from parcelframe.functions.special import chi2_sf, normal_sf, t_two_sided
 from parcelframe.operators.ranks import BEFORE, rank_distinct
 
-# Largest number of levels of the column variable of a contingency table.
-MAX_LEVELS = 10_000
-
 
 def contingency_cells(df: DataFrame, a: str, b: str) -> DataFrame:
     """(a, b, observed, expected) for every pair of values seen in each variable.
 
-    Empty cells appear with observed 0: the column levels (bounded) are pivoted, which fills
-    zeros without a cross join.  expected = row total * column total / n.
+    Every row total meets every column total, as the result has one row per pair; pairs that
+    never occur have observed 0.  expected = row total * column total / n.
     """
-    base = df.select(a, b).where(F.col(a).isNotNull() & F.col(b).isNotNull())
-    counts = base.groupBy(a, b).agg(F.count(F.lit(1)).alias("_o"))
-    col_totals = {r[0]: int(r[1]) for r in
-                  counts.groupBy(b).agg(F.sum("_o")).limit(MAX_LEVELS + 1).collect()}
-    if len(col_totals) > MAX_LEVELS:
-        raise ValueError(f"{b!r} has more than {MAX_LEVELS} levels")
-    levels = sorted(col_totals)
-    n = sum(col_totals.values())
-    btype = df.schema[b].dataType
-    if not levels:
-        return df.sparkSession.createDataFrame(
-            [], f"`{a}` {df.schema[a].dataType.simpleString()}, `{b}` {btype.simpleString()}, "
-                "observed bigint, expected double")
-    names = [f"_c{i}" for i in range(len(levels))]
-    wide = counts.groupBy(a).pivot(b, levels).agg(F.sum("_o"))
-    wide = wide.select(a, *[F.coalesce(F.col(f"`{lv}`"), F.lit(0)).cast("long").alias(nm)
-                            for lv, nm in zip(levels, names)])
-    row_total = sum((F.col(nm) for nm in names), F.lit(0).cast("long"))
-    cells = F.array(*[
-        F.struct(F.lit(lv).cast(btype).alias("b"), F.col(nm).alias("o"),
-                 (row_total.cast("double") * F.lit(float(col_totals[lv])) / F.lit(float(n)))
-                 .alias("e"))
-        for lv, nm in zip(levels, names)
-    ])
-    return wide.select(a, F.explode(cells).alias("_cell")).select(
-        a, F.col("_cell.b").alias(b), F.col("_cell.o").alias("observed"),
-        F.col("_cell.e").alias("expected"),
-    )
+    counts = df.select(a, b).where(F.col(a).isNotNull() & F.col(b).isNotNull()).groupBy(a, b).agg(
+        F.count(F.lit(1)).alias("observed"))
+    rows = counts.groupBy(a).agg(F.sum("observed").alias("_row"))
+    columns = counts.groupBy(b).agg(F.sum("observed").alias("_column"))
+    n = counts.agg(F.sum("observed")).first()[0] or 1
+    return rows.crossJoin(columns).join(counts, [a, b], "left").select(
+        a, b, F.coalesce("observed", F.lit(0)).cast("long").alias("observed"),
+        (F.col("_row").cast("double") * F.col("_column") / F.lit(float(n))).alias("expected"))
 
 
 def chi_square(df: DataFrame, a: str, b: str) -> DataFrame:

@@ -21,8 +21,6 @@ from parcelframe.operators.ranks import (
 
 DESCRIBE_STATS = ["count", "mean", "std", "min", "25%", "50%", "75%", "max"]
 _QUARTILES = {0.25: "25%", 0.5: "50%", 0.75: "75%"}
-# Largest number of column labels a crosstab expands into cells.
-MAX_CROSSTAB_LEVELS = 10_000
 
 
 def table_info(df: DataFrame) -> DataFrame:
@@ -151,39 +149,25 @@ def crosstab(df: DataFrame, row: str, col: str, margins: bool = True,
              all_label: str = "All") -> DataFrame:
     """Zero-filled long crosstab (row_label, col_label, count) with optional 'All' margins.
 
-    Rows missing either variable are left out.  The column labels (bounded) are collected
-    once and pivoted, which zero-fills every (row, column) cell without a cross join.
+    Rows missing either variable are left out.  Every row label meets every column label, as
+    the result has one row per pair.
     """
-    base = df.select(label_text(df, row).alias("r"), label_text(df, col).alias("c")).where(
-        F.col("r").isNotNull() & F.col("c").isNotNull()
+    base = df.select(label_text(df, row).alias("row_label"), label_text(df, col).alias("col_label")).where(
+        F.col("row_label").isNotNull() & F.col("col_label").isNotNull()
     )
-    counts = base.groupBy("r", "c").agg(F.count(F.lit(1)).alias("n"))
-    levels = [r[0] for r in counts.select("c").distinct().limit(MAX_CROSSTAB_LEVELS + 1)
-              .collect()]
-    if len(levels) > MAX_CROSSTAB_LEVELS:
-        raise ValueError(f"{col!r} has more than {MAX_CROSSTAB_LEVELS} labels")
-    levels = sorted(levels)
-    if not levels:
-        return df.sparkSession.createDataFrame(
-            [], "row_label string, col_label string, count bigint")
-    names = [f"_c{i}" for i in range(len(levels))]
-    wide = counts.groupBy("r").pivot("c", levels).agg(F.sum("n"))
-    wide = wide.select("r", *[F.coalesce(F.col(f"`{lv}`"), F.lit(0)).cast("long").alias(nm)
-                              for lv, nm in zip(levels, names)])
-    if margins:
-        total = F.lit(0).cast("long")
-        for nm in names:
-            total = total + F.col(nm)
-        wide = wide.withColumn("_all", total)
-        sums = wide.agg(*[F.sum(nm).cast("long").alias(nm) for nm in names + ["_all"]])
-        wide = wide.unionByName(sums.withColumn("r", F.lit(all_label)))
-        names = names + ["_all"]
-        levels = levels + [all_label]
-    stack = ", ".join(f"'{lv.replace(chr(39), chr(39) * 2)}', {nm}"
-                      for lv, nm in zip(levels, names))
-    return wide.selectExpr(
-        "r AS row_label", f"stack({len(names)}, {stack}) AS (col_label, count)"
-    ).select("row_label", "col_label", F.col("count").cast("long"))
+    counts = base.groupBy("row_label", "col_label").agg(F.count(F.lit(1)).alias("count"))
+    cells = counts.select("row_label").distinct().crossJoin(counts.select("col_label").distinct()).join(
+        counts, ["row_label", "col_label"], "left").select(
+        "row_label", "col_label", F.coalesce("count", F.lit(0)).cast("long").alias("count"))
+    if not margins:
+        return cells
+    everything = F.lit(all_label)
+    total = F.sum("count").cast("long").alias("count")
+    return cells.unionByName(
+        counts.groupBy("row_label").agg(total).withColumn("col_label", everything)).unionByName(
+        counts.groupBy("col_label").agg(total).withColumn("row_label", everything)).unionByName(
+        counts.agg(total).where("count is not null").withColumn("row_label", everything)
+        .withColumn("col_label", everything))
 
 
 def group_means(df: DataFrame, group: str, columns: list[str]) -> DataFrame:

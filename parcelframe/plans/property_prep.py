@@ -172,14 +172,13 @@ def clean_entities(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def split_and_standardize(spark: SparkSession, base_dir: str, seed: int = 123) -> DataFrame:
-    """Split complete records about 56/24/20 (seeded per row) and z-score sixteen measures
+    """Split complete records 56/24/20 by exact counts and z-score sixteen measures
     with train mean and population deviation."""
     df = _props(spark, base_dir)
     df = df.withColumn("home_age", encode.derive_age(df, "yearbuilt", AS_OF_YEAR))
     df = missing.drop_incomplete_rows(df, STANDARDIZED_MEASURES)
     df = df.select("id", "parcelid", *STANDARDIZED_MEASURES)
-    # Copies of a record share an id, so the draw uses the row's values: copies land together.
-    parted = split.seeded_split(df, key=["id", "parcelid"], seed=seed)
+    parted = split.exact_split(df, seed=seed)
     parted = materialize(parted.drop("parcelid"))
     model = fit_standard(parted.where(F.col("split") == "train"), STANDARDIZED_MEASURES)
     scaled = model.transform(parted, suffix="_scaled")

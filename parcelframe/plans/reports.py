@@ -228,7 +228,7 @@ def bivariate_numeric(spark: SparkSession, base_dir: str) -> DataFrame:
     """
     base = labelled_properties(spark, base_dir)
     long = unpivot_measures(base, [CLASS, TARGET], NUMERIC_VARIABLES).where(
-        F.col("value").isNotNull() & F.col(CLASS).isNotNull())
+        F.col("value").isNotNull() & ~F.isnan("value") & F.col(CLASS).isNotNull())
     long = materialize(long)
     keys = ["measurement", CLASS]
     parts = []

@@ -20,6 +20,7 @@ def build_session(
     shuffle_partitions: int = 8,
     app_name: str = "parcelframe",
     driver_memory: str | None = None,
+    checkpoint_dir: str | None = None,
 ) -> SparkSession:
     """Create (or reuse) a session configured for the library's jobs.
 
@@ -41,6 +42,8 @@ def build_session(
         .config("spark.sql.streaming.stateStore.providerClass",
                 "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
     )
+    if checkpoint_dir:
+        builder = builder.config(CHECKPOINT_CONF, checkpoint_dir)
     if driver_memory:
         builder = builder.config("spark.driver.memory", driver_memory)
     spark = builder.getOrCreate()
@@ -59,50 +62,64 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
 def ensure_checkpoint_dir(spark: SparkSession, default: str | None = None) -> str:
     """Return the session's checkpoint folder, setting one only when none is configured.
 
-    On a cluster the setting is always present and is returned unchanged.  A local session
-    without it gets ``default``, or a fresh temporary folder.
+    A local session without one gets ``default``, or a fresh temporary folder; a cluster session
+    needs the setting or a ``default``.
     """
     current = checkpoint_dir(spark)
     if current:
         spark.sparkContext.setCheckpointDir(current)
         return current
-    path = default or tempfile.mkdtemp(prefix="parcelframe-ckpt-")
-    spark.conf.set(CHECKPOINT_CONF, path)
-    spark.sparkContext.setCheckpointDir(path)
-    return path
+    if not default and not spark.sparkContext.master.startswith("local"):
+        raise RuntimeError(f"{CHECKPOINT_CONF} is not set; configure a folder that all executors share")
+    # A single-machine session may keep its written tables in a local folder.
+    spark.sparkContext.setCheckpointDir(default or tempfile.mkdtemp(prefix="parcelframe-ckpt-"))
+    return spark.sparkContext.getCheckpointDir()
 
 
 def source_tag(path: str) -> str:
     """A short stable tag of a source path, so outputs of different datasets never collide."""
     import hashlib
 
-    return hashlib.sha1(os.path.abspath(path).encode()).hexdigest()[:12]
+    place = path if "://" in path else os.path.abspath(path)
+    return hashlib.sha1(place.encode()).hexdigest()[:12]
 
 
 def job_dir(spark: SparkSession, *parts: str) -> str:
     """A folder for a job's written tables under the shared checkpoint folder."""
-    base = checkpoint_dir(spark)
-    if not base:
-        if not spark.sparkContext.master.startswith("local"):
-            raise RuntimeError(
-                f"{CHECKPOINT_CONF} is not set; configure a shared folder for written tables"
-            )
-        # A single-machine session may keep its written tables in a local folder.
-        base = ensure_checkpoint_dir(spark)
+    base = checkpoint_dir(spark) or ensure_checkpoint_dir(spark)
     return os.path.join(base.rstrip("/"), "parcelframe", *parts)
 
 
+# Folders that this process has written for intermediate results.
+_stages: list[str] = []
+
+
+def delete_stages(spark: SparkSession) -> int:
+    """Delete the intermediate tables that this process wrote, and return their number.
+
+    Results are read from them lazily, so call this only after all results in use are saved.
+    """
+    jvm = spark.sparkContext._jvm
+    done = 0
+    while _stages:
+        path = jvm.org.apache.hadoop.fs.Path(_stages.pop())
+        done += path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+    return done
+
+
 def materialize(df, name: str = "stage"):
     """Write ``df`` as Parquet under the shared checkpoint folder and return the reloaded copy.
 
     Used before multi-pass steps (fit, then transform) so later passes read the written rows
     instead of recomputing the whole lineage, and a lost executor costs a re-read, not a
     recomputation.  Unlike ``DataFrame.checkpoint``, the rows are computed once.  Each call
-    writes a fresh folder, so concurrent jobs never share one.
+    writes a fresh folder, so concurrent jobs never share one; :func:`delete_stages` removes
+    them once results are saved.
     """
     import uuid
 
     spark = df.sparkSession
     path = job_dir(spark, "stages", f"{name}-{uuid.uuid4().hex}")
+    _stages.append(path)
     df.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)

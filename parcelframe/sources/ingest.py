@@ -6,14 +6,12 @@ rerun replaces the previous output, and returns the table read back from storage
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parcelframe.functions.dates import parse_sale_date
 from parcelframe.functions.missing import nan_to_null
-from parcelframe.sources.tables import ESTIMATE_COLUMNS, PROPERTY_COLUMNS, spread_small_scan
+from parcelframe.sources.tables import ESTIMATE_COLUMNS, PROPERTY_COLUMNS
 
 
 class SchemaMismatch(ValueError):
@@ -41,7 +39,7 @@ def normalize_properties(raw: DataFrame) -> DataFrame:
 
 def ingest_properties(spark: SparkSession, raw_path: str, out_path: str) -> DataFrame:
     """Validate raw property records, normalize NaN to NULL, write (overwrite), read back."""
-    normalized = normalize_properties(spread_small_scan(spark.read.parquet(raw_path)))
+    normalized = normalize_properties(spark.read.parquet(raw_path))
     normalized.write.mode("overwrite").parquet(out_path)
     return spark.read.parquet(out_path)
 
@@ -67,17 +65,19 @@ def ingest_estimates(spark: SparkSession, raw_path: str, out_path: str) -> DataF
     return read_parsed(spark, out_path)
 
 
+# Declared, as an empty table has no file to take a schema from.
+INGESTED_ESTIMATES = ("id bigint, parcelid bigint, logerror double, transactiondate date, "
+                      "transactiondate_text string, status string")
+
+
 def read_parsed(spark: SparkSession, out_path: str) -> DataFrame:
-    written = spark.read.parquet(out_path)
+    written = spark.read.schema(INGESTED_ESTIMATES).parquet(out_path)
     return written.where(F.col("status") == PARSED).select(
         "id", "parcelid", "logerror", "transactiondate")
 
 
 def read_quarantine(spark: SparkSession, out_path: str) -> DataFrame:
-    written = spark.read.parquet(out_path)
+    written = spark.read.schema(INGESTED_ESTIMATES).parquet(out_path)
     return written.where(F.col("status") == QUARANTINED).select(
         "id", "parcelid", "logerror", F.col("transactiondate_text").alias("transactiondate"))
 
-
-def status_path(out_path: str, status: str) -> str:
-    return os.path.join(out_path, f"status={status}")

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from parcelframe.functions.dates import parse_sale_date
 from parcelframe.session import job_dir, source_tag
 from parcelframe.sources.tables import ESTIMATE_SCHEMA
-from parcelframe.streaming.upsert import COMPACT_EVERY, is_file, read_latest, upsert_batch
+from parcelframe.streaming.upsert import COMPACT_EVERY, file_version, is_file, read_latest, upsert_batch
 
 MAXIMA_SCHEMA = ("parcelid bigint, zestimateerror double, transactiondate date, "
                  "estimate_rows bigint")
@@ -73,7 +73,8 @@ def run_upsert_stream(updates: DataFrame, result_path: str, checkpoint_path: str
 
 
 def _paths(spark: SparkSession, name: str, source: str) -> tuple[str, str]:
-    tag = source_tag(source)
+    # A folder's new files continue its stream; a file that was replaced begins a new one.
+    tag = source_tag(f"{source}#{file_version(spark, source)}")
     # The folder names the result layout, so a query never resumes into another layout.
     base = job_dir(spark, "streams", f"{name}-merge-on-read", tag)
     return os.path.join(base, "result"), os.path.join(base, "checkpoint")

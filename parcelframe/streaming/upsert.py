@@ -36,6 +36,15 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return fs.exists(hpath) and fs.getFileStatus(hpath).isFile()
 
 
+def file_version(spark: SparkSession, path: str) -> str:
+    """A single file's length and time of change, or an empty text for a folder."""
+    fs, hpath, _ = _fs_and_path(spark, path)
+    if not fs.exists(hpath) or not fs.getFileStatus(hpath).isFile():
+        return ""
+    status = fs.getFileStatus(hpath)
+    return f"{status.getLen()}-{status.getModificationTime()}"
+
+
 def committed(spark: SparkSession, table_path: str) -> dict[str, list[int]]:
     """Batch ids of finished base and delta folders: {'base': [...], 'delta': [...]}."""
     fs, root, jvm = _fs_and_path(spark, table_path)

@@ -10,7 +10,7 @@ import duckdb
 import pandas as pd
 import pytest
 
-from parcelframe.session import build_session, ensure_checkpoint_dir
+from parcelframe.session import build_session
 
 TABLES = [
     "property_records", "estimate_errors", "unique_parcels", "aircon_types", "arch_style_types",
@@ -21,8 +21,9 @@ TABLES = [
 
 @pytest.fixture(scope="session")
 def spark():
-    session = build_session("local[4]", shuffle_partitions=8, app_name="parcelframe-tests")
-    ensure_checkpoint_dir(session, tempfile.mkdtemp(prefix="pf-test-ckpt-"))
+    # A folder of its own, so that no stream resumes what an earlier run left.
+    session = build_session("local[4]", shuffle_partitions=8, app_name="parcelframe-tests",
+                            checkpoint_dir=tempfile.mkdtemp(prefix="pf-test-ckpt-"))
     yield session
     session.stop()
 

@@ -37,8 +37,9 @@ def test_csv_round_trip_is_exact(spark, odd_dir, tmp_path):
 
 
 def test_csv_keeps_edge_text(spark, tmp_path):
-    # made-up text values for the test: empty, blanks, quotes, commas, NULL
-    rows = [(1, ""), (2, "  padded  "), (3, 'say "hi", ok'), (4, None), (5, "lower")]
+    # made-up text values for the test: empty, blanks, quotes, commas, NULL, escapes, line breaks
+    rows = [(1, ""), (2, "  padded  "), (3, 'say "hi", ok'), (4, None), (5, "lower"), (6, "\\N"),
+            (7, "two\nlines\r\n"), (8, "\\n \\\\ \\\n\\"), (9, "\n\\")]
     df = spark.createDataFrame(rows, "k bigint, t string")
     back = csv_round_trip(df, str(tmp_path / "t"))
     assert sorted(back.collect(), key=str) == sorted(df.collect(), key=str)
@@ -124,3 +125,20 @@ def test_stream_latest_transaction_job(spark, odd_dir):
     got = parcels.stream_latest_transaction(spark, odd_dir)
     assert_same_rows(spark_rows(got), spark_rows(assembly.latest_transaction_table(spark,
                                                                                     odd_dir)))
+
+
+def test_ingest_accepts_an_empty_table(spark, small_dir, tmp_path):
+    source = str(tmp_path / "none")
+    spark.read.parquet(f"{small_dir}/estimate_errors.parquet").limit(0).write.parquet(source)
+    out = str(tmp_path / "out")
+    assert ingest.ingest_estimates(spark, source, out).count() == 0
+    assert ingest.read_quarantine(spark, out).count() == 0
+
+
+def test_stream_notices_a_replaced_file(spark, small_dir, tmp_path):
+    rows = pd.read_parquet(f"{small_dir}/estimate_errors.parquet")
+    path = tmp_path / "estimate_errors.parquet"
+    for part in (rows.head(5), rows.tail(9)):
+        part.to_parquet(path)
+        found = parcels.stream_parcel_maxima(spark, str(tmp_path))
+        assert {r["parcelid"] for r in found.collect()} == set(part["parcelid"])
