@@ -35,6 +35,6 @@ def test_numeric_report_leaves_out_nan(spark, sf_dir):
     base = reports.labelled_properties(spark, sf_dir).select(reports.CLASS, "lotsizesquarefeet").toPandas()
     expected = base.dropna().groupby(reports.CLASS)["lotsizesquarefeet"].agg(["count", "mean", "std", "max"])
     found = reports.bivariate_numeric(spark, sf_dir).where(
-        "variable = 'lotsizesquarefeet' and statistic in ('count', 'mean', 'std', 'max')").toPandas()
+        "variable = 'lotsizesquarefeet' and section = 'describe' and statistic in ('count', 'mean', 'std', 'max')").toPandas()
     table = found.pivot_table(index="label", columns="statistic", values="value")[["count", "mean", "std", "max"]]
     pd.testing.assert_frame_equal(table, expected, check_names=False, check_dtype=False)
