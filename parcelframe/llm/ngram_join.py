@@ -15,6 +15,9 @@ so only documents with a common n-gram in their prefixes are compared.
    way without comparing all their pairs.
 6. Where an n-gram still joins nodes of different components, all pairs across those
    components are compared.  So no link between components is lost.
+
+Before two sets are fetched, short bitmaps of them are compared: the bits that differ are never
+more than the n-grams that do.
 """
 
 from __future__ import annotations
@@ -23,7 +26,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parcelframe.llm.components import connected_components
@@ -35,6 +38,8 @@ from parcelframe.sources.tables import table_path
 ORDERED_GRAMS = 1 << 18
 # An n-gram counts as repeated once this many documents of one block of texts hold it.
 REPEATS = 8
+# 64-bit words in a set's bitmap.
+BITMAP_WORDS = 16
 
 
 def document_sets(column: pa.Array, words: int) -> list[np.ndarray]:
@@ -58,6 +63,22 @@ def node_ids(sets: list[np.ndarray]) -> np.ndarray:
                     dtype=np.uint64).view(np.int64)
 
 
+def bitmaps(sets: list[np.ndarray]) -> np.ndarray:
+    """For each set, which of some hash classes hold an odd number of its n-grams, as 64-bit words."""
+    counts = np.zeros((len(sets), BITMAP_WORDS * 64), dtype=np.uint8)
+    for row, s in zip(counts, sets, strict=True):
+        row[:] = np.bincount((s % np.uint64(len(row))).astype(np.int64), minlength=len(row)) & 1
+    return np.packbits(counts, axis=1).view(np.int64)
+
+
+def _may_link(percent: int) -> Column:
+    """Whether two sets can be similar enough, by ``n_a, n_b`` and their bitmaps."""
+    apart = sum((F.bit_count(F.get("bits_a", F.lit(i)).bitwiseXOR(F.get("bits_b", F.lit(i))))
+                 for i in range(BITMAP_WORDS)), F.lit(0))
+    return (F.least("n_a", "n_b") * 100 >= F.greatest("n_a", "n_b") * percent) & (
+        apart * (100 + percent) <= (F.col("n_a") + F.col("n_b")) * (100 - percent))
+
+
 def _slices(batches: Iterator[pa.RecordBatch], size: int = 2000) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for at in range(0, batch.num_rows, size):
@@ -130,18 +151,20 @@ def similar_documents(
                     seen.add(group)
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(node_ids(sets)), pa.array([len(s) for s in sets], pa.int64()),
-                 pa.array(groups, pa.int64()), pa.array(firsts, pa.list_(pa.int64()))],
-                ["id", "node", "n", "grp", "prefix"])
+                 pa.array(groups, pa.int64()), pa.array(firsts, pa.list_(pa.int64())),
+                 pa.array(list(bitmaps(sets)), pa.list_(pa.int64()))],
+                ["id", "node", "n", "grp", "prefix", "bits"])
 
     id_type = source.schema["id"].dataType.simpleString()
     rows = materialize(source.mapInArrow(
-        prefixes, f"id {id_type}, node bigint, n bigint, grp bigint, prefix array<bigint>"),
+        prefixes, f"id {id_type}, node bigint, n bigint, grp bigint, prefix array<bigint>, "
+        "bits array<bigint>"),
         "prefixes")
 
     postings = materialize(_shared_postings(rows), "postings")
     nodes = materialize(
         rows.where("n > 0").join(postings.select("grp").distinct(), "grp", "left_semi")
-        .unionByName(_uneven_groups(rows)).select("grp", "node", "n").distinct(), "nodes")
+        .unionByName(_uneven_groups(rows)).groupBy("grp", "node", "n").agg(F.first("bits").alias("bits")), "nodes")
     heads = nodes.groupBy("grp").agg(F.min("node").alias("head"))
     sets = materialize(_sets_of(source, nodes, words), "sets")
 
@@ -150,7 +173,11 @@ def similar_documents(
               .join(heads.withColumnRenamed("head", "a"), "grp")
               .join(heads.select(F.col("grp").alias("first"), F.col("head").alias("b")), "first")
               .select("a", "b"))
-    stars = materialize(_links(inside.unionByName(across), sets, percent), "stars")
+    sides = [nodes.groupBy("node").agg(F.first("n").alias(f"n_{s}"), F.first("bits").alias(f"bits_{s}"))
+             .withColumnRenamed("node", s) for s in "ab"]
+    near = inside.unionByName(across).where("a <> b").distinct().join(sides[0], "a").join(
+        sides[1], "b").where(_may_link(percent)).select("a", "b")
+    stars = materialize(_links(near, sets, percent), "stars")
     members = connected_components(stars)
 
     rest = materialize(_links(_open_pairs(postings, nodes, members, percent), sets, percent), "rest")
@@ -284,35 +311,32 @@ def _links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 
 
 def _open_pairs(postings: DataFrame, nodes: DataFrame, members: DataFrame, percent: int) -> DataFrame:
-    """All pairs of nodes that share a prefix n-gram but lie in different components."""
+    """All pairs of nodes that share a prefix n-gram, or a group, but lie in different components."""
     placed = nodes.join(members, "node", "left").select(
-        "grp", "node", F.coalesce("component", "node").alias("component"))
+        "grp", "node", "n", "bits", F.coalesce("component", "node").alias("component"))
     held = placed.groupBy("grp").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-    mixed = (postings.join(held, "grp").groupBy("gram").agg(
+    # Members of one group share their whole prefix, so the group counts as an n-gram, too.
+    shared = postings.select("gram", "grp").unionByName(
+        held.where("low <> high").select(F.col("grp").alias("gram"), "grp"))
+    mixed = (shared.join(held, "grp").groupBy("gram").agg(
         F.min("low").alias("low"), F.max("high").alias("high")).where("low <> high").select("gram"))
     open_postings = materialize(
-        postings.select("gram", "grp", "n").join(mixed, "gram", "left_semi").join(placed, "grp")
-        .select("gram", "component", "node", "n"), "open")
+        shared.join(mixed, "gram", "left_semi").join(placed, "grp")
+        .select("gram", "component", "node", "n", "bits"), "open")
     # Components that share an n-gram first, then their nodes: pairs within one never arise.
-    sides = open_postings.groupBy("gram", "component").agg(
+    spans = open_postings.groupBy("gram", "component").agg(
         F.min("n").alias("low"), F.max("n").alias("high"))
-    left, right = (sides.select("gram", *(F.col(c).alias(f"{c}_{s}") for c in ("component", "low", "high")))
+    left, right = (spans.select("gram", *(F.col(c).alias(f"{c}_{s}") for c in ("component", "low", "high")))
                    for s in "ab")
     couples = left.join(right, "gram").where(
         (F.col("component_a") < F.col("component_b"))
         & (F.col("high_a") * 100 >= F.col("low_b") * percent)
         & (F.col("high_b") * 100 >= F.col("low_a") * percent)).select(
         "gram", "component_a", "component_b")
-    a, b = (open_postings.select("gram", F.col("component").alias(f"component_{s}"),
-                                 F.col("node").alias(s), F.col("n").alias(f"n_{s}")) for s in "ab")
-    shared = couples.join(a, ["gram", "component_a"]).join(b, ["gram", "component_b"]).where(
-        F.least("n_a", "n_b") * 100 >= F.greatest("n_a", "n_b") * percent).select("a", "b")
-    # Members of one group share no n-gram with another group, perhaps, but with each other.
-    own = placed.join(held.where("low <> high"), "grp", "left_semi")
-    same = own.select("grp", F.col("node").alias("a"), F.col("component").alias("x")).join(
-        own.select("grp", F.col("node").alias("b"), F.col("component").alias("y")), "grp").where(
-        "x < y").select("a", "b")
-    return shared.unionByName(same)
+    a, b = (open_postings.select("gram", *(F.col(c).alias(f"{c}_{s}") for c in ("component", "n", "bits")),
+                                 F.col("node").alias(s)) for s in "ab")
+    return couples.join(a, ["gram", "component_a"]).join(b, ["gram", "component_b"]).where(
+        _may_link(percent)).select("a", "b")
 
 
 def linked_documents(spark: SparkSession, folder: str) -> DataFrame:
