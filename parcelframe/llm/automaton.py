@@ -16,7 +16,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from parcelframe.llm.language import held_out
@@ -27,9 +27,9 @@ from parcelframe.sources.tables import table_path
 # Symbols in a run: a state remembers one less.
 ORDER = 6
 # Arcs that the model keeps, the most used first: some 50 bytes each in every task.
-ARCS = 600_000
+ARCS = 500_000
 # Frequent words that tasks look up themselves, 16 bytes each.
-COMMON_WORDS = 500_000
+COMMON_WORDS = 300_000
 # Texts are read side by side in stretches of this many symbols.
 STRETCH = 192
 BLANK, END = 0x20, 0x0A
@@ -229,7 +229,14 @@ def _count_training(texts: DataFrame) -> DataFrame:
 
 
 def _most(counts: DataFrame, kind: int, most: int) -> tuple[np.ndarray, np.ndarray]:
-    rows = counts.where(F.col("kind") == kind).orderBy(F.desc("n"), "key").limit(most).select("key", "n").toPandas()
+    """The keys with the highest counts, as many whole classes of equal counts as ``most`` admits."""
+    own = counts.where(F.col("kind") == kind)
+    classes = own.groupBy("n").agg(F.count("*").alias("keys"))
+    held = Window.orderBy(F.desc("n")).rowsBetween(Window.unboundedPreceding, 0)
+    # One row per distinct count, which are few.
+    least = classes.withColumn("held", F.sum("keys").over(held)).where(F.col("held") <= most).agg(
+        F.min("n")).first()[0]
+    rows = own.where(F.col("n") >= F.lit(least)).select("key", "n").toPandas()
     return rows["key"].to_numpy(np.int64).view(np.uint64), rows["n"].to_numpy(np.float64)
 
 

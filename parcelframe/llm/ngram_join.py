@@ -13,8 +13,9 @@ so only documents with a common n-gram in their prefixes are compared.
 5. First each group is compared with the smallest group that holds the same n-gram, and each
    member with its group's smallest member.  Groups of near copies become components this
    way without comparing all their pairs.
-6. Where an n-gram still joins nodes of different components, all pairs across those
-   components are compared.  So no link between components is lost.
+   Where an n-gram still joins nodes of different components, other hubs are tried.
+6. If it joins different components even then, all pairs across those components are compared.
+   So no link between components is lost.
 
 Before two sets are fetched, short bitmaps of them are compared: the bits that differ are never
 more than the n-grams that do.
@@ -37,9 +38,11 @@ from parcelframe.sources.tables import table_path
 # The most frequent n-grams kept for ordering: 8 bytes each in every task.
 ORDERED_GRAMS = 1 << 18
 # An n-gram counts as repeated once this many documents of one block of texts hold it.
-REPEATS = 8
+REPEATS = 2
 # 64-bit words in a set's bitmap.
 BITMAP_WORDS = 16
+# Times that another hub is tried for n-grams that join several components.
+HUB_TURNS = 4
 
 
 def document_sets(column: pa.Array, words: int) -> list[np.ndarray]:
@@ -179,8 +182,16 @@ def similar_documents(
         sides[1], "b").where(_may_link(percent)).select("a", "b")
     stars = materialize(_links(near, sets, percent), "stars")
     members = connected_components(stars)
-
-    rest = materialize(_links(_open_pairs(postings, nodes, members, percent), sets, percent), "rest")
+    for turn in range(HUB_TURNS):
+        more = materialize(_links(_hub_pairs(
+            _open_postings(postings, nodes, members), turn, percent), sets, percent), "hubs")
+        if more.isEmpty():
+            break
+        stars = stars.unionByName(more)
+        members = connected_components(stars)
+
+    rest = materialize(_links(_open_pairs(
+        _open_postings(postings, nodes, members), percent), sets, percent), "rest")
     if not rest.isEmpty():
         members = connected_components(stars.unionByName(rest))
 
@@ -310,8 +321,8 @@ def _links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
             .select("a", "b", "x", "y").mapInArrow(compare, "a bigint, b bigint"))
 
 
-def _open_pairs(postings: DataFrame, nodes: DataFrame, members: DataFrame, percent: int) -> DataFrame:
-    """All pairs of nodes that share a prefix n-gram, or a group, but lie in different components."""
+def _open_postings(postings: DataFrame, nodes: DataFrame, members: DataFrame) -> DataFrame:
+    """The nodes of each prefix n-gram, or group, that joins several components."""
     placed = nodes.join(members, "node", "left").select(
         "grp", "node", "n", "bits", F.coalesce("component", "node").alias("component"))
     held = placed.groupBy("grp").agg(F.min("component").alias("low"), F.max("component").alias("high"))
@@ -320,9 +331,23 @@ def _open_pairs(postings: DataFrame, nodes: DataFrame, members: DataFrame, perce
         held.where("low <> high").select(F.col("grp").alias("gram"), "grp"))
     mixed = (shared.join(held, "grp").groupBy("gram").agg(
         F.min("low").alias("low"), F.max("high").alias("high")).where("low <> high").select("gram"))
-    open_postings = materialize(
+    return materialize(
         shared.join(mixed, "gram", "left_semi").join(placed, "grp")
         .select("gram", "component", "node", "n", "bits"), "open")
+
+
+def _hub_pairs(open_postings: DataFrame, turn: int, percent: int) -> DataFrame:
+    """Each node with one node of another component that shares an n-gram, another one each turn."""
+    hubs = open_postings.groupBy("gram").agg(F.min(F.struct(
+        F.xxhash64("node", F.lit(turn)).alias("draw"), "component", "node", "n", "bits")).alias("hub"))
+    return open_postings.join(hubs, "gram").where(F.col("component") != F.col("hub.component")).select(
+        F.col("node").alias("a"), F.col("n").alias("n_a"), F.col("bits").alias("bits_a"),
+        F.col("hub.node").alias("b"), F.col("hub.n").alias("n_b"), F.col("hub.bits").alias("bits_b")).where(
+        _may_link(percent)).select("a", "b")
+
+
+def _open_pairs(open_postings: DataFrame, percent: int) -> DataFrame:
+    """All pairs of nodes that share an n-gram but lie in different components."""
     # Components that share an n-gram first, then their nodes: pairs within one never arise.
     spans = open_postings.groupBy("gram", "component").agg(
         F.min("n").alias("low"), F.max("n").alias("high"))
