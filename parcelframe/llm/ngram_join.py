@@ -13,7 +13,7 @@ so only documents with a common n-gram in their prefixes are compared.
 5. First each group is compared with the smallest group that holds the same n-gram, and each
    member with its group's smallest member.  Groups of near copies become components this
    way without comparing all their pairs.
-   Where an n-gram still joins nodes of different components, other hubs are tried.
+   Where an n-gram still joins nodes of different components, another hub is tried.
 6. If it joins different components even then, all pairs across those components are compared.
    So no link between components is lost.
 
@@ -30,7 +30,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from parcelframe.llm.components import connected_components
+from parcelframe.llm.components import connected_components, merge_components
 from parcelframe.llm.words import WHITE_SPACE, gram_hashes, mix, word_hashes
 from parcelframe.session import materialize
 from parcelframe.sources.tables import table_path
@@ -42,7 +42,7 @@ REPEATS = 2
 # 64-bit words in a set's bitmap.
 BITMAP_WORDS = 16
 # Times that another hub is tried for n-grams that join several components.
-HUB_TURNS = 4
+HUB_TURNS = 1
 
 
 def document_sets(column: pa.Array, words: int) -> list[np.ndarray]:
@@ -180,20 +180,18 @@ def similar_documents(
              .withColumnRenamed("node", s) for s in "ab"]
     near = inside.unionByName(across).where("a <> b").distinct().join(sides[0], "a").join(
         sides[1], "b").where(_may_link(percent)).select("a", "b")
-    stars = materialize(_links(near, sets, percent), "stars")
-    members = connected_components(stars)
+    members = materialize(connected_components(_links(near, sets, percent)), "members")
     for turn in range(HUB_TURNS):
         more = materialize(_links(_hub_pairs(
             _open_postings(postings, nodes, members), turn, percent), sets, percent), "hubs")
         if more.isEmpty():
             break
-        stars = stars.unionByName(more)
-        members = connected_components(stars)
+        members = merge_components(members, more)
 
     rest = materialize(_links(_open_pairs(
         _open_postings(postings, nodes, members), percent), sets, percent), "rest")
     if not rest.isEmpty():
-        members = connected_components(stars.unionByName(rest))
+        members = merge_components(members, rest)
 
     # A component's smallest document id; nodes without links are their own component.
     labelled = rows.select("id", "n", "node").join(
