@@ -1,17 +1,19 @@
 """Tail probabilities of the normal, chi-square and Student-t distributions.
 
 Spark computes each test statistic over the full data; only the last step, one number to a
-p-value, runs here.  The regularized incomplete gamma and beta functions use the classic
-series and continued-fraction expansions (Lentz's method), accurate to about 1e-14.
+p-value, runs here.  The incomplete gamma and beta functions are those of Apache Commons Math,
+which Spark ships, so an active session is needed.
 """
 
 from __future__ import annotations
 
 import math
 
-_EPS = 1e-16
-_TINY = 1e-300
-_MAX_ITER = 10_000
+from pyspark.sql import SparkSession
+
+
+def _functions():
+    return SparkSession.active().sparkContext._jvm.org.apache.commons.math3.special
 
 
 def normal_sf(z: float) -> float:
@@ -19,103 +21,15 @@ def normal_sf(z: float) -> float:
     return 0.5 * math.erfc(z / math.sqrt(2.0))
 
 
-def _gamma_series(a: float, x: float) -> float:
-    """Regularized lower incomplete gamma P(a, x) by its power series (x < a + 1)."""
-    term = total = 1.0 / a
-    ap = a
-    for _ in range(_MAX_ITER):
-        ap += 1.0
-        term *= x / ap
-        total += term
-        if abs(term) < abs(total) * _EPS:
-            break
-    return total * math.exp(-x + a * math.log(x) - math.lgamma(a))
-
-
-def _gamma_fraction(a: float, x: float) -> float:
-    """Regularized upper incomplete gamma Q(a, x) by its continued fraction (x >= a + 1)."""
-    b = x + 1.0 - a
-    c = 1.0 / _TINY
-    d = 1.0 / b
-    h = d
-    for i in range(1, _MAX_ITER):
-        an = -i * (i - a)
-        b += 2.0
-        d = an * d + b
-        d = _TINY if abs(d) < _TINY else d
-        c = b + an / c
-        c = _TINY if abs(c) < _TINY else c
-        d = 1.0 / d
-        delta = d * c
-        h *= delta
-        if abs(delta - 1.0) < _EPS:
-            break
-    return math.exp(-x + a * math.log(x) - math.lgamma(a)) * h
-
-
-def gamma_q(a: float, x: float) -> float:
-    """Regularized upper incomplete gamma function Q(a, x)."""
-    if x <= 0:
-        return 1.0
-    if x < a + 1.0:
-        return 1.0 - _gamma_series(a, x)
-    return _gamma_fraction(a, x)
-
-
 def chi2_sf(x: float, dof: float) -> float:
     """Upper tail of the chi-square distribution with ``dof`` degrees of freedom."""
     if dof <= 0 or x is None or math.isnan(x):
         return float("nan")
-    return gamma_q(dof / 2.0, x / 2.0)
-
-
-def _beta_fraction(a: float, b: float, x: float) -> float:
-    qab, qap, qam = a + b, a + 1.0, a - 1.0
-    c, d = 1.0, 1.0 - qab * x / qap
-    d = _TINY if abs(d) < _TINY else d
-    d = 1.0 / d
-    h = d
-    for m in range(1, _MAX_ITER):
-        m2 = 2 * m
-        aa = m * (b - m) * x / ((qam + m2) * (a + m2))
-        d = 1.0 + aa * d
-        d = _TINY if abs(d) < _TINY else d
-        c = 1.0 + aa / c
-        c = _TINY if abs(c) < _TINY else c
-        d = 1.0 / d
-        h *= d * c
-        aa = -(a + m) * (qab + m) * x / ((a + m2) * (qap + m2))
-        d = 1.0 + aa * d
-        d = _TINY if abs(d) < _TINY else d
-        c = 1.0 + aa / c
-        c = _TINY if abs(c) < _TINY else c
-        d = 1.0 / d
-        delta = d * c
-        h *= delta
-        if abs(delta - 1.0) < _EPS:
-            break
-    return h
-
-
-def beta_inc(a: float, b: float, x: float) -> float:
-    """Regularized incomplete beta function I_x(a, b)."""
-    if x <= 0:
-        return 0.0
-    if x >= 1:
-        return 1.0
-    front = math.exp(
-        math.lgamma(a + b) - math.lgamma(a) - math.lgamma(b) + a * math.log(x)
-        + b * math.log1p(-x)
-    )
-    if x < (a + 1.0) / (a + b + 2.0):
-        return front * _beta_fraction(a, b, x) / a
-    return 1.0 - front * _beta_fraction(b, a, 1.0 - x) / b
+    return _functions().Gamma.regularizedGammaQ(dof / 2.0, max(float(x), 0.0) / 2.0)
 
 
 def t_two_sided(t: float, dof: float) -> float:
     """Two-sided tail P(|T| > |t|) of Student's t with ``dof`` degrees of freedom."""
     if dof <= 0 or t is None or math.isnan(t):
         return float("nan")
-    if math.isinf(t):
-        return 0.0
-    return beta_inc(dof / 2.0, 0.5, dof / (dof + t * t))
+    return _functions().Beta.regularizedBeta(dof / (dof + t * t), dof / 2.0, 0.5)

@@ -103,33 +103,12 @@ def mann_whitney(df: DataFrame, value: str, group: str,
     )
 
 
-def _rank_column(pairs: DataFrame, col: str, bound: int) -> DataFrame:
-    counts = pairs.groupBy(col).agg(F.count(F.lit(1)).alias("_w"))
-    ranked = rank_distinct(counts, col, "_w", row_bound=bound)
-    return ranked.select(
-        col, (F.col(BEFORE).cast("double") + (F.col("_w").cast("double") + 1.0) / 2.0)
-        .alias(f"_r_{col}")
-    )
-
-
 def spearman(df: DataFrame, x: str, y: str) -> DataFrame:
     """One row (n, rho, p_value): Pearson correlation of midranks over complete pairs."""
     pairs = df.select(present_double(df, x).alias("_x"), present_double(df, y).alias("_y")).where(
         F.col("_x").isNotNull() & F.col("_y").isNotNull()
     )
-    bound = pairs.count()
-    ranked = pairs.join(_rank_column(pairs, "_x", bound), on="_x").join(
-        _rank_column(pairs, "_y", bound), on="_y")
-    row = ranked.agg(F.count(F.lit(1)).alias("n"),
-                     pearson(F.col("_r__x"), F.col("_r__y")).alias("rho")).first()
-    n, rho = int(row["n"]), row["rho"]
-    p = None
-    if rho is not None and n > 2:
-        if abs(rho) >= 1.0:
-            p = 0.0
-        else:
-            p = t_two_sided(rho * math.sqrt((n - 2) / (1 - rho * rho)), n - 2)
-    return df.sparkSession.createDataFrame([(n, rho, p)], "n bigint, rho double, p_value double")
+    return grouped_spearman(pairs, "_x", "_y", [])
 
 
 def pearson(x, y):
@@ -145,22 +124,27 @@ def pearson(x, y):
 def grouped_spearman(pairs: DataFrame, x: str, y: str, group_cols: list[str]) -> DataFrame:
     """(group..., n, rho, p_value): Spearman correlation per group of complete pairs.
 
-    Midranks are computed per group with distributed ranks and joined back on
-    (group, value); p-values are computed on the driver from the per-group (n, rho).
+    Equal pairs are counted first, so a frequent value joins its rank once for each value it
+    occurs with, not once per row.  p-values are computed on the driver from each group's
+    (n, rho).
     """
     group_cols = list(group_cols)
     bound = pairs.count()
+    cells = pairs.groupBy(*group_cols, x, y).agg(F.count(F.lit(1)).alias("_pairs"))
 
     def ranks(col):
-        counts = pairs.groupBy(*group_cols, col).agg(F.count(F.lit(1)).alias("_w"))
-        ranked = rank_distinct(counts, col, "_w", group_cols, row_bound=bound)
-        return ranked.select(*group_cols, col, (F.col(BEFORE).cast("double") + (
-            F.col("_w").cast("double") + 1.0) / 2.0).alias(f"_r{col}"))
-
-    joined = pairs.join(ranks(x), on=[*group_cols, x]).join(ranks(y), on=[*group_cols, y])
+        """Each value's midrank less the mean rank, (n + 1) / 2."""
+        counts = cells.groupBy(*group_cols, col).agg(F.sum("_pairs").alias("_w"))
+        ranked = rank_distinct(counts, col, "_w", group_cols, row_bound=bound, total="_n")
+        return ranked.select(*group_cols, col, (
+            F.col(BEFORE) + (F.col("_w") - F.col("_n")) / 2.0).alias(f"_r{col}"))
+
+    joined = cells.join(ranks(x), on=[*group_cols, x]).join(ranks(y), on=[*group_cols, y])
+    w, rx, ry = F.col("_pairs"), F.col(f"_r{x}"), F.col(f"_r{y}")
+    r = F.try_divide(F.sum(w * rx * ry), F.sqrt(F.sum(w * rx * rx)) * F.sqrt(F.sum(w * ry * ry)))
     rows = joined.groupBy(*group_cols).agg(
-        F.count(F.lit(1)).alias("n"), pearson(F.col(f"_r{x}"), F.col(f"_r{y}")).alias("rho")
-    ).collect()
+        F.coalesce(F.sum(w), F.lit(0)).alias("n"),
+        F.when(r.isNotNull(), F.greatest(F.lit(-1.0), F.least(F.lit(1.0), r))).alias("rho")).collect()
     out = []
     for r in rows:
         n, rho = int(r["n"]), r["rho"]
