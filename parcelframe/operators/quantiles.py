@@ -1,6 +1,6 @@
-"""Exact and approximate quantiles.
+"""Exact quantiles.
 
-Exact quantiles interpolate linearly at position (n - 1) * p among the n sorted present
+They interpolate linearly at position (n - 1) * p among the n sorted present
 values (the rule of pandas, NumPy's default and DuckDB's ``quantile_cont``).  They are
 computed from distributed ranks (see :mod:`parcelframe.operators.ranks`), so neither a group
 nor the whole column ever has to fit in one task.
@@ -12,27 +12,26 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from parcelframe.functions.missing import present_double
-from parcelframe.operators.ranks import BEFORE, rank_distinct, value_counts_with_offsets
-from parcelframe.session import materialize
+from parcelframe.operators.ranks import BEFORE, rank_distinct
 
 
-def exact_quantiles_by_rank(
+def exact_quantiles(
     df: DataFrame, value: str, probs: list[float], group_cols: list[str] = (),
-    row_bound: int | None = None,
 ) -> DataFrame:
-    """Rows (group..., p, value): exact interpolated quantiles from a ranking of every
-    distinct value.
+    """Rows (group..., p, value): the exact interpolated quantiles of ``value``.
+
+    Distinct values are counted, then ranked; only those at a target position go on.
 
     NULL and NaN are skipped; groups without present values give no rows.  The target
-    positions (n - 1) * p are expressions of each group's size, which the rank window
-    computes alongside the running counts, so the plan needs no separate size job.
+    positions (n - 1) * p are expressions of each group's size, which the ranking adds.
     """
     group_cols = list(group_cols)
-    probs = [float(p) for p in probs]
+    probs = sorted({float(p) for p in probs})
     vals = df.select(*group_cols, present_double(df, value).alias("_v")).where(
         F.col("_v").isNotNull()
     )
-    ranked = value_counts_with_offsets(vals, "_v", group_cols, total="_n", row_bound=row_bound)
+    counts = vals.groupBy(*group_cols, "_v").agg(F.count(F.lit(1)).alias("_w"))
+    ranked = rank_distinct(counts, "_v", "_w", group_cols, total="_n")
     end = F.col(BEFORE) + F.col("_w")
     hits, any_hit = [], None
     for p in probs:
@@ -59,122 +58,6 @@ def exact_quantiles_by_rank(
     )
 
 
-# Accuracy bounds of the sketch that brackets each target rank (rank error <= n / accuracy).
-MIN_ACCURACY = 10_000
-MAX_ACCURACY = 10_000_000
-# Values a bracket may hold before the sketch is made more accurate.
-BAND_ROWS = 2_000_000
-# Inputs up to this many present values are ranked in full (one plan, fewest jobs); larger
-# ones use bracketed selection, which avoids sorting every distinct value.
-BRACKET_MIN_ROWS = 8_000_000
-
-
-def exact_quantiles(
-    df: DataFrame, value: str, probs: list[float], group_cols: list[str] = (),
-    row_bound: int | None = None,
-) -> DataFrame:
-    """Rows (group..., p, value): the exact interpolated quantiles of ``value``.
-
-    Inputs of up to ``BRACKET_MIN_ROWS`` present values are ranked in full
-    (:func:`exact_quantiles_by_rank`).  Larger ones take two passes without sorting the
-    whole column: a mergeable quantile sketch
-    (``percentile_approx``) brackets each target rank between two values per group, then
-    only the values inside the brackets are counted and ranked exactly, offset by the number
-    of values below each bracket.  Groups whose bracket misses a target (small groups, where
-    the sketch's rank rule and the (n - 1) * p position differ by more than the padding) are
-    re-ranked in full with :func:`exact_quantiles_by_rank`, so the result is always exact.
-    NULL and NaN are skipped; groups without present values give no rows.  ``row_bound``,
-    an upper bound on the present values known to the caller, saves a counting pass.
-    """
-    from parcelframe.operators.joins import broadcast_if_small, join_null_safe
-
-    group_cols = list(group_cols)
-    probs = sorted({float(p) for p in probs})
-    vals = df.select(*group_cols, present_double(df, value).alias("_v")).where(
-        F.col("_v").isNotNull())
-    n_rows = vals.count() if row_bound is None else int(row_bound)
-    if n_rows == 0:
-        return _empty(df, group_cols)
-    if n_rows <= BRACKET_MIN_ROWS:
-        return exact_quantiles_by_rank(df, value, probs, group_cols, row_bound=n_rows)
-    accuracy = int(min(MAX_ACCURACY, max(MIN_ACCURACY, 4 * n_rows // BAND_ROWS)))
-    # Half-width of each bracket in probability: twice the sketch's rank error, plus a few
-    # ranks for the gap between the sketch's rank rule and the (n - 1) * p position.
-    eps = 2.0 / accuracy + 3.0 / n_rows
-    edge_ps = sorted({min(1.0, max(0.0, p + d)) for p in probs for d in (-eps, eps)})
-    sketch = vals.groupBy(*group_cols).agg(
-        F.count(F.lit(1)).alias("_n"),
-        F.percentile_approx("_v", edge_ps, accuracy).alias("_e"))
-    idx = {p: i for i, p in enumerate(edge_ps)}
-    bands = sketch.select(*group_cols, "_n", F.explode(F.array(*[
-        F.struct(F.lit(p).alias("p"),
-                 F.col("_e")[idx[min(1.0, max(0.0, p - eps))]].alias("lo"),
-                 F.col("_e")[idx[min(1.0, max(0.0, p + eps))]].alias("hi"))
-        for p in probs])).alias("_b")).select(
-        *group_cols, "_n", F.col("_b.p").alias("p"), F.col("_b.lo").alias("lo"),
-        F.col("_b.hi").alias("hi"))
-    bands = materialize(bands, "quantile-brackets")
-    if group_cols:
-        joined = join_null_safe(vals, broadcast_if_small(bands), group_cols)
-    else:
-        edges = bands.collect()
-        joined = vals.select("_v", F.explode(F.array(*[
-            F.struct(F.lit(r["_n"]).alias("_n"), F.lit(r["p"]).alias("p"),
-                     F.lit(r["lo"]).alias("lo"), F.lit(r["hi"]).alias("hi"))
-            for r in edges])).alias("_b")).select("_v", "_b.*")
-    keys = [*group_cols, "p"]
-    below = joined.groupBy(*keys).agg(
-        F.first("_n").alias("_n"), F.count_if(F.col("_v") < F.col("lo")).alias("_below"))
-    inband = joined.where((F.col("_v") >= F.col("lo")) & (F.col("_v") <= F.col("hi")))
-    counts = inband.groupBy(*keys, "_v").agg(F.count(F.lit(1)).alias("_w"))
-    band_rows = max(1, int(4 * eps * n_rows * len(probs)) + len(probs))
-    ranked = rank_distinct(counts, "_v", "_w", keys, row_bound=band_rows, total="_inband")
-    ranked = join_null_safe(ranked, below, keys)
-    pos = (F.col("_n") - 1).cast("double") * F.col("p")
-    lo_r, hi_r = F.floor(pos) - F.col("_below"), F.ceil(pos) - F.col("_below")
-    end = F.col(BEFORE) + F.col("_w")
-    hit_lo = (F.col(BEFORE) <= lo_r) & (lo_r < end)
-    hit_hi = (F.col(BEFORE) <= hi_r) & (hi_r < end)
-    picked = ranked.where(hit_lo | hit_hi).groupBy(*keys).agg(
-        F.max(F.when(hit_lo, F.col("_v"))).alias("_lo"),
-        F.max(F.when(hit_hi, F.col("_v"))).alias("_hi"),
-        F.max(pos - F.floor(pos)).alias("_f"))
-    result = picked.select(
-        *keys, (F.col("_lo") + (F.col("_hi") - F.col("_lo")) * F.col("_f")).alias("value"),
-        (F.col("_lo").isNotNull() & F.col("_hi").isNotNull()).alias("_ok"))
-    result = materialize(result, "quantiles")
-    good = result.where(F.col("_ok")).drop("_ok")
-    missed = join_null_safe(bands.select(*keys), good.select(*keys), keys, "left_anti")
-    if missed.limit(1).count() == 0:
-        return good
-    if not group_cols:
-        return exact_quantiles_by_rank(df, value, probs, group_cols)
-    # Re-rank in full only the groups whose bracket missed a target.
-    retry_groups = missed.select(*group_cols).distinct()
-    retry = exact_quantiles_by_rank(
-        join_null_safe(df, broadcast_if_small(retry_groups), group_cols, "left_semi"),
-        value, probs, group_cols)
-    return good.unionByName(join_null_safe(retry, missed, keys, "left_semi"))
-
-
-def _empty(df: DataFrame, group_cols: list[str]) -> DataFrame:
-    spark = df.sparkSession
-    fields = [f"`{g}` {df.schema[g].dataType.simpleString()}" for g in group_cols]
-    return spark.createDataFrame([], ", ".join(fields + ["p double", "value double"]))
-
-
 def quantile_map(df: DataFrame, value: str, probs: list[float]) -> dict[float, float]:
     """Exact global quantiles collected to the driver as {p: value} (a handful of numbers)."""
     return {float(r["p"]): r["value"] for r in exact_quantiles(df, value, probs).collect()}
-
-
-def approx_quantiles(
-    df: DataFrame, value: str, probs: list[float], rank_error: float = 0.001
-) -> list[float | None]:
-    """Approximate quantiles whose rank error is at most ``rank_error * n``.
-
-    Uses Spark's mergeable quantile summaries: one pass, bounded memory per task.
-    """
-    vals = df.select(present_double(df, value).alias("_v")).where(F.col("_v").isNotNull())
-    out = vals.approxQuantile("_v", [float(p) for p in probs], rank_error)
-    return out if out else [None] * len(probs)

@@ -1,9 +1,9 @@
 """Exact global ranks without a single-task sort.
 
-A window with no partition key sends every row to one task.  Instead, rows are cut into
-value ranges ("buckets") at approximate quantiles fixed as literals; a running sum runs
-within each (group, bucket) partition, and each bucket's offset is the total weight of the
-buckets before it.  The result is exact: the bucket boundaries only affect balance.
+A window with no partition key sends every row to one task.  Instead, rows are dealt out by
+ranges of (group, value); a running sum runs within each range, and each range's offset is the
+total weight of its group in the ranges before it.  Spark draws the range bounds from a sample
+of all partitions; they affect balance only, never the result.
 
 Inputs are weighted rows (value, weight) -- usually distinct values with their counts, so a
 value repeated a billion times is still one row.
@@ -11,132 +11,44 @@ value repeated a billion times is still one row.
 
 from __future__ import annotations
 
-import math
-
-from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Rows (an upper bound on distinct values) one window task may rank before the input is
-# split into value ranges.
-ROWS_PER_BUCKET = 8_000_000
-MAX_BUCKETS = 65_536
+from parcelframe.operators.joins import join_null_safe
+from parcelframe.session import materialize
 
-BUCKET = "_bucket"
 BEFORE = "_before"
 
 
-def bucket_count(rows: int, rows_per_bucket: int = ROWS_PER_BUCKET) -> int:
-    return max(1, min(MAX_BUCKETS, math.ceil(rows / max(1, rows_per_bucket))))
-
-
-def with_range_bucket(
-    df: DataFrame, column: str, n_buckets: int, out: str = BUCKET, offset: int = 0
-) -> DataFrame:
-    """Add ``out``: an integer non-decreasing in ``column``, splitting rows into ranges.
-
-    Boundaries are approximate quantiles of ``column`` (one small action).  NULL values get
-    bucket ``offset``; callers keep them out or give them their own segment.
-    """
-    if n_buckets <= 1:
-        return df.withColumn(out, F.lit(offset))
-    probs = [i / n_buckets for i in range(1, n_buckets)]
-    bounds = df.approxQuantile(column, probs, 1.0 / (4 * n_buckets))
-    splits = sorted({float(b) for b in bounds if b is not None and not math.isnan(b)})
-    splits = [-math.inf] + [b for b in splits if math.isfinite(b)] + [math.inf]
-    tmp = f"{out}_src"
-    bucketed = Bucketizer(
-        splits=splits, inputCol=tmp, outputCol=f"{out}_raw", handleInvalid="keep"
-    ).transform(df.withColumn(tmp, F.col(column).cast("double")))
-    return bucketed.withColumn(
-        out, (F.coalesce(F.col(f"{out}_raw"), F.lit(0.0)).cast("int") + F.lit(offset))
-    ).drop(tmp, f"{out}_raw")
-
-
 def with_rank_offsets(
-    df: DataFrame,
-    order: list[Column],
-    weight: str,
-    group_cols: list[str] = (),
-    bucket: str = BUCKET,
-    n_buckets: int = 1,
-    out: str = BEFORE,
-    total: str | None = None,
+    df: DataFrame, order: list[Column], weight: str, group_cols: list[str] = (),
+    out: str = BEFORE, total: str | None = None,
 ) -> DataFrame:
     """Add ``out``: total weight of the rows ordered strictly before each row in its group.
 
-    ``order`` must be a total order within each group (no ties), and ``bucket`` a column
-    that is non-decreasing along it.  Positions of a row's copies are ``out + 1 ..
-    out + weight`` (1-based).  With ``total``, also add the group's whole weight.
+    ``order`` must be a total order within each group (no ties).  Positions of a row's copies
+    are ``out + 1 .. out + weight`` (1-based).  With ``total``, also add the group's whole
+    weight.  There are as many ranges as the session has shuffle partitions.
     """
     group_cols = list(group_cols)
-    within = Window.partitionBy(*group_cols, bucket).orderBy(*order).rowsBetween(
-        Window.unboundedPreceding, -1
-    )
-    local = df.withColumn(out, F.coalesce(F.sum(weight).over(within), F.lit(0)).cast("long"))
-    if n_buckets <= 1:
-        if total:
-            local = local.withColumn(
-                total, F.sum(weight).over(Window.partitionBy(*group_cols, bucket)).cast("long"))
-        return local
-    totals = df.groupBy(*group_cols, bucket).agg(F.sum(weight).alias("_bucket_weight"))
-    earlier = Window.partitionBy(*group_cols).orderBy(bucket).rowsBetween(
-        Window.unboundedPreceding, -1
-    )
-    cols = [*group_cols, bucket,
-            F.coalesce(F.sum("_bucket_weight").over(earlier), F.lit(0)).cast("long").alias("_off")]
+    ranges = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # Written once, as another run of the same plan could draw other range bounds.
+    ranged = materialize(
+        df.repartitionByRange(ranges, *group_cols, *order).withColumn("_range", F.spark_partition_id()), "ranges")
+    within = Window.partitionBy(*group_cols, "_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    earlier = Window.partitionBy(*group_cols).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = ranged.groupBy(*group_cols, "_range").agg(F.sum(weight).alias("_held"))
+    columns = [*group_cols, "_range", F.coalesce(F.sum("_held").over(earlier), F.lit(0)).alias("_offset")]
     if total:
-        cols.append(F.sum("_bucket_weight").over(Window.partitionBy(*group_cols))
-                    .cast("long").alias(total))
-    offsets = totals.select(*cols)
-    from parcelframe.operators.joins import join_null_safe
-
-    return (
-        join_null_safe(local, offsets, [*group_cols, bucket])
-        .withColumn(out, F.col(out) + F.col("_off"))
-        .drop("_off")
-    )
+        columns.append(F.sum("_held").over(Window.partitionBy(*group_cols)).cast("long").alias(total))
+    local = ranged.withColumn(out, F.coalesce(F.sum(weight).over(within), F.lit(0)))
+    return join_null_safe(local, offsets.select(*columns), [*group_cols, "_range"]).withColumn(
+        out, (F.col(out) + F.col("_offset")).cast("long")).drop("_offset", "_range")
 
 
 def rank_distinct(
-    counts: DataFrame, value: str, weight: str = "_w", group_cols: list[str] = (),
-    row_bound: int | None = None, total: str | None = None,
+    counts: DataFrame, value: str, weight: str = "_w", group_cols: list[str] = (), total: str | None = None,
 ) -> DataFrame:
     """Add ``_before`` (and optionally the group ``total``) to distinct (group, value) rows
-    carrying a ``weight`` column.
-
-    ``row_bound`` is any upper bound on the number of distinct rows (such as the row count
-    before grouping); it only sizes the value ranges.  Without it the rows are counted.
-    """
-    bound = counts.count() if row_bound is None else row_bound
-    n_buckets = bucket_count(bound)
-    bucketed = with_range_bucket(counts, value, n_buckets)
-    return with_rank_offsets(
-        bucketed, [F.col(value).asc()], weight, list(group_cols), BUCKET, n_buckets, total=total
-    ).drop(BUCKET)
-
-
-def value_counts_with_offsets(
-    df: DataFrame, value: str, group_cols: list[str] = (), weight: str = "_w",
-    total: str | None = None, row_bound: int | None = None,
-) -> DataFrame:
-    """Distinct (group, value) rows with their counts, the weight before them and, with
-    ``total``, the group's whole weight.  NULL values must be removed first.
-
-    The ungrouped rows are counted once (a pass without aggregation) to size the value
-    ranges; the distinct-value aggregation itself runs once, inside the returned plan.
-    """
-    group_cols = list(group_cols)
-    bound = df.count() if row_bound is None else row_bound
-    counts = df.groupBy(*group_cols, value).agg(F.count(F.lit(1)).alias(weight))
-    return rank_distinct(counts, value, weight, group_cols, row_bound=bound, total=total)
-
-
-def midranks(
-    df: DataFrame, value: str, group_cols: list[str] = (), out: str = "midrank"
-) -> DataFrame:
-    """Distinct (group, value) rows with count ``_w`` and midrank: rows below + (ties + 1) / 2."""
-    ranked = value_counts_with_offsets(df, value, group_cols)
-    return ranked.withColumn(
-        out, F.col(BEFORE).cast("double") + (F.col("_w").cast("double") + F.lit(1.0)) / 2.0
-    )
+    carrying a ``weight`` column."""
+    return with_rank_offsets(counts, [F.col(value).asc()], weight, group_cols, total=total)

@@ -13,9 +13,7 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from parcelframe.operators.ranks import (
-    BEFORE, BUCKET, bucket_count, with_range_bucket, with_rank_offsets,
-)
+from parcelframe.operators.ranks import BEFORE, with_rank_offsets
 
 SPLITS = ("train", "validate", "test")
 # Copies of one row emitted by a single task before expansion is spread over the cluster.
@@ -79,15 +77,9 @@ def exact_split(
         weighted = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_w"))
         order_cols = list(df.columns)
     weighted = weighted.withColumn("_h", seeded_hash(seed, order_cols))
-    summary = weighted.agg(F.count(F.lit(1)), F.sum("_w")).first()
-    distinct, n = int(summary[0]), int(summary[1] or 0)
+    n = df.count()
     train_n, _, test_n = split_sizes(n, test_share, validate_share_of_rest)
-    n_buckets = bucket_count(distinct)
-    ranked = with_rank_offsets(
-        with_range_bucket(weighted, "_h", n_buckets),
-        [F.col("_h").asc(), *[F.col(c).asc() for c in order_cols]],
-        "_w", [], BUCKET, n_buckets,
-    )
+    ranked = with_rank_offsets(weighted, [F.col("_h").asc(), *[F.col(c).asc() for c in order_cols]], "_w")
     a, w = F.col(BEFORE), F.col("_w")
 
     def clamp(x):

@@ -67,7 +67,7 @@ def mann_whitney(df: DataFrame, value: str, group: str,
     counts = base.groupBy("_v").agg(
         F.count(F.lit(1)).alias("_w"), F.count_if(F.col("_g") == 0).alias("_c0")
     )
-    ranked = rank_distinct(counts, "_v", "_w", row_bound=base.count())
+    ranked = rank_distinct(counts, "_v", "_w")
     t = F.col("_w").cast("double")
     mid = F.col(BEFORE).cast("double") + (t + 1.0) / 2.0
     row = ranked.agg(
@@ -129,13 +129,12 @@ def grouped_spearman(pairs: DataFrame, x: str, y: str, group_cols: list[str]) ->
     (n, rho).
     """
     group_cols = list(group_cols)
-    bound = pairs.count()
     cells = pairs.groupBy(*group_cols, x, y).agg(F.count(F.lit(1)).alias("_pairs"))
 
     def ranks(col):
         """Each value's midrank less the mean rank, (n + 1) / 2."""
         counts = cells.groupBy(*group_cols, col).agg(F.sum("_pairs").alias("_w"))
-        ranked = rank_distinct(counts, col, "_w", group_cols, row_bound=bound, total="_n")
+        ranked = rank_distinct(counts, col, "_w", group_cols, total="_n")
         return ranked.select(*group_cols, col, (
             F.col(BEFORE) + (F.col("_w") - F.col("_n")) / 2.0).alias(f"_r{col}"))
 

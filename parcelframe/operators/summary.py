@@ -15,9 +15,7 @@ from parcelframe.functions.labels import percent
 from parcelframe.functions.missing import missing_flag, present_double, present_value
 from parcelframe.operators.quantiles import exact_quantiles
 from parcelframe.operators.split import expand_weights
-from parcelframe.operators.ranks import (
-    BEFORE, BUCKET, bucket_count, with_range_bucket, with_rank_offsets,
-)
+from parcelframe.operators.ranks import BEFORE, with_rank_offsets
 
 DESCRIBE_STATS = ["count", "mean", "std", "min", "25%", "50%", "75%", "max"]
 _QUARTILES = {0.25: "25%", 0.5: "50%", 0.75: "75%"}
@@ -48,9 +46,7 @@ def _long_values(df: DataFrame, columns: list[str], group_cols: list[str] = ())
 def describe_long(df: DataFrame, columns: list[str]) -> DataFrame:
     """(column_name, statistic, value) with count, mean, std, min, 25%, 50%, 75%, max.
 
-    One wide aggregate gives every column's moments (a few numbers per column, collected);
-    their present counts bound the long-form quantile input, so the grouped quantile plan
-    needs no counting pass of its own.
+    One wide aggregate gives every column's moments (a few numbers per column, collected).
     """
     aggs = []
     for i, c in enumerate(columns):
@@ -63,9 +59,7 @@ def describe_long(df: DataFrame, columns: list[str]) -> DataFrame:
         [(c, float(row[f"n{i}"]), row[f"a{i}"], row[f"s{i}"], row[f"lo{i}"], row[f"hi{i}"])
          for i, c in enumerate(columns)],
         "column_name string, n double, a double, s double, lo double, hi double")
-    present = sum(int(row[f"n{i}"]) for i in range(len(columns)))
-    quart = exact_quantiles(_long_values(df, columns), "value", list(_QUARTILES), ["column_name"],
-                            row_bound=present)
+    quart = exact_quantiles(_long_values(df, columns), "value", list(_QUARTILES), ["column_name"])
     qwide = quart.groupBy("column_name").agg(
         *[F.max(F.when(F.col("p") == p, F.col("value"))).alias(f"q{int(p * 100)}")
           for p in _QUARTILES]
@@ -179,26 +173,13 @@ def sort_positions(df: DataFrame, value: str, key: str, columns: list[str]) -> D
     """Number rows 1..n by ``value`` ascending (missing last), then ``key``.
 
     Exact copies share (value, key), so they are counted together and take consecutive
-    positions.  Positions come from distributed ranks: non-missing values are cut into value
-    ranges and missing ones into key ranges, so neither a global sort nor a single task is
-    needed.
+    positions.  Positions come from distributed ranks, so no single task sorts the table.
     """
     v = present_double(df, value)
     grouped = df.select(*columns, v.alias("_v")).groupBy(*columns, "_v").agg(
         F.count(F.lit(1)).alias("_w")
     )
-    summary = grouped.agg(
-        F.count_if(F.col("_v").isNotNull()), F.count_if(F.col("_v").isNull())
-    ).first()
-    n_val, n_null = int(summary[0]), int(summary[1])
-    b_val, b_null = bucket_count(n_val), bucket_count(n_null)
-    present = with_range_bucket(grouped.where(F.col("_v").isNotNull()), "_v", b_val)
-    missing = with_range_bucket(grouped.where(F.col("_v").isNull()), key, b_null, offset=b_val)
-    both = present.unionByName(missing)
-    ranked = with_rank_offsets(
-        both, [F.col("_v").asc_nulls_last(), F.col(key).asc()], "_w", [], BUCKET,
-        b_val + b_null,
-    )
+    ranked = with_rank_offsets(grouped, [F.col("_v").asc_nulls_last(), F.col(key).asc()], "_w")
     copies = expand_weights(ranked, "_w", index="_i")
     return copies.select(
         (F.col(BEFORE) + F.col("_i")).alias("position"), *columns,

@@ -175,16 +175,15 @@ def bivariate_binary(spark: SparkSession, base_dir: str) -> DataFrame:
                       (flag, "chi_square", "", "p_value", p),
                       (flag, "chi_square", "", "dof", float(dof))]
 
-    errors = base.select(TARGET).where(F.col(TARGET).isNotNull())
-    ranked = rank_distinct(errors.groupBy(TARGET).agg(F.count(F.lit(1)).alias("_w")), TARGET,
-                           "_w", row_bound=errors.count())
-    mids = ranked.select(TARGET, (F.col(BEFORE).cast("double") + (
-        F.col("_w").cast("double") + 1.0) / 2.0).alias("_rank"), "_w")
-    ties = mids.agg(F.sum(F.pow(F.col("_w").cast("double"), 3) - F.col("_w"))).first()[0] or 0.0
-    sums = base.where(F.col(TARGET).isNotNull()).join(mids.drop("_w"), on=TARGET).agg(
-        F.count(F.lit(1)).alias("n"),
-        *[F.count_if(F.col(f) == 0).alias(f"n0_{f}") for f in flags],
-        *[F.sum(F.when(F.col(f) == 0, F.col("_rank"))).alias(f"r0_{f}") for f in flags],
+    # Rows are reduced to distinct errors before these are ranked, so no row joins its rank.
+    errors = base.where(F.col(TARGET).isNotNull()).groupBy(TARGET).agg(
+        F.count(F.lit(1)).alias("_w"), *[F.count_if(F.col(f) == 0).alias(f"n0_{f}") for f in flags])
+    w = F.col("_w").cast("double")
+    rank = F.col(BEFORE) + (w + 1.0) / 2.0
+    sums = rank_distinct(errors, TARGET, "_w").agg(
+        F.sum("_w").alias("n"), F.sum(w * w * w - w).alias("ties"),
+        *[F.sum(f"n0_{f}").alias(f"n0_{f}") for f in flags],
+        *[F.sum(rank * F.col(f"n0_{f}")).alias(f"r0_{f}") for f in flags],
     ).first()
     n = int(sums["n"] or 0)
     for flag in flags:
@@ -193,7 +192,7 @@ def bivariate_binary(spark: SparkSession, base_dir: str) -> DataFrame:
         u = sigma = z = p = None
         if n0 and n1:
             u = float(sums[f"r0_{flag}"]) - n0 * (n0 + 1) / 2.0
-            var = n0 * n1 / 12.0 * ((n + 1) - float(ties) / (n * (n - 1.0)))
+            var = n0 * n1 / 12.0 * ((n + 1) - float(sums["ties"]) / (n * (n - 1.0)))
             sigma = math.sqrt(var) if var > 0 else 0.0
             if sigma > 0:
                 z = (abs(u - n0 * n1 / 2.0) - 0.5) / sigma

@@ -1,5 +1,5 @@
 """Property tests: exact quantiles, histograms, rank-sum symmetry and split counts hold for
-arbitrary small inputs, including ties, NaN, NULL and many range buckets."""
+arbitrary small inputs, including ties, NaN and NULL."""
 
 import numpy as np
 import pytest
@@ -7,7 +7,7 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
 from parcelframe.operators import distributions as dist
-from parcelframe.operators import ranks, stats
+from parcelframe.operators import stats
 from parcelframe.operators.quantiles import exact_quantiles
 from parcelframe.operators.split import exact_split, split_sizes
 
@@ -18,13 +18,8 @@ values = st.lists(st.one_of(st.integers(-5, 5).map(float), st.floats(-1e3, 1e3),
 
 
 @SETTINGS
-@given(vals=values, groups=st.integers(1, 3), per_bucket=st.integers(1, 20),
-       bracketed=st.booleans())
-def test_exact_quantiles_match_numpy(spark, monkeypatch, vals, groups, per_bucket, bracketed):
-    from parcelframe.operators import quantiles
-
-    monkeypatch.setattr(ranks, "ROWS_PER_BUCKET", per_bucket)
-    monkeypatch.setattr(quantiles, "BRACKET_MIN_ROWS", 0 if bracketed else 10 ** 9)
+@given(vals=values, groups=st.integers(1, 3))
+def test_exact_quantiles_match_numpy(spark, vals, groups):
     rows = [(i % groups, v) for i, v in enumerate(vals)]
     df = spark.createDataFrame(rows, "g int, x double")
     probs = [0.0, 0.1, 0.25, 0.5, 0.9, 1.0]

@@ -23,9 +23,7 @@ def test_matches_numpy_with_ties_nan_and_nulls(spark):
         assert got[p] == pytest.approx(np.quantile(clean, p), rel=1e-12)
 
 
-def test_grouped_and_many_buckets(spark, monkeypatch):
-    # Force several range buckets so the offset path is exercised on small input.
-    monkeypatch.setattr(ranks, "ROWS_PER_BUCKET", 7)
+def test_groups_over_several_ranges(spark):
     rng = np.random.default_rng(3)
     rows = [(int(g), float(v)) for g, v in zip(rng.integers(0, 3, 400), rng.normal(size=400))]
     df = spark.createDataFrame(rows, "g int, x double")
@@ -36,57 +34,27 @@ def test_grouped_and_many_buckets(spark, monkeypatch):
             assert out[(g, p)] == pytest.approx(np.quantile(arr, p), rel=1e-12)
 
 
-def test_midranks_with_ties(spark, monkeypatch):
-    monkeypatch.setattr(ranks, "ROWS_PER_BUCKET", 2)
-    df = spark.createDataFrame([(v,) for v in [1.0, 2.0, 2.0, 4.0, 2.0, 3.0, 5.0]], "x double")
-    got = {r["x"]: r["midrank"] for r in ranks.midranks(df, "x").collect()}
-    assert got == {1.0: 1.0, 2.0: 3.0, 3.0: 5.0, 4.0: 6.0, 5.0: 7.0}
+def test_weight_before_each_distinct_value(spark):
+    df = spark.createDataFrame([(4.0, 1), (1.0, 1), (2.0, 3), (5.0, 1), (3.0, 1)], "x double, _w long")
+    got = {r["x"]: (r[ranks.BEFORE], r["n"]) for r in ranks.rank_distinct(df, "x", total="n").collect()}
+    assert got == {1.0: (0, 7), 2.0: (1, 7), 3.0: (4, 7), 4.0: (5, 7), 5.0: (6, 7)}
 
 
-def test_brackets_find_every_target_without_full_ranking(spark, sf_dir, monkeypatch):
-    from parcelframe.operators import quantiles
-
-    def no_fallback(*args, **kwargs):
-        raise AssertionError("bracketed selection missed a target")
-
-    monkeypatch.setattr(quantiles, "exact_quantiles_by_rank", no_fallback)
-    monkeypatch.setattr(quantiles, "BRACKET_MIN_ROWS", 0)
-    props = spark.read.parquet(f"{sf_dir}/property_records.parquet")
-    est = spark.read.parquet(f"{sf_dir}/estimate_errors.parquet")
-    probs = [0.01, 0.25, 0.5, 0.75, 0.99]
-    got = {r["p"]: r["value"] for r in exact_quantiles(est, "logerror", probs).collect()}
-    arr = np.array([r[0] for r in est.select("logerror").collect()])
-    for p in probs:
-        assert got[p] == pytest.approx(np.quantile(arr, p), rel=1e-12)
-    assert len(exact_quantiles(props, "taxvaluedollarcnt", probs)
-               .collect()) == len(probs)
-
-
-def test_full_ranking_agrees_with_brackets(spark, sf_dir, monkeypatch):
-    from parcelframe.operators import quantiles
-    from parcelframe.operators.quantiles import exact_quantiles_by_rank
-
-    monkeypatch.setattr(quantiles, "BRACKET_MIN_ROWS", 0)
-    props = spark.read.parquet(f"{sf_dir}/property_records.parquet")
-    probs = [0.0, 0.3, 0.5, 1.0]
-    a = {(r["fips"], r["p"]): r["value"]
-         for r in exact_quantiles(props, "lotsizesquarefeet", probs, ["fips"]).collect()}
-    b = {(r["fips"], r["p"]): r["value"]
-         for r in exact_quantiles_by_rank(props, "lotsizesquarefeet", probs, ["fips"]).collect()}
-    assert a.keys() == b.keys()
-    assert all(a[k] == pytest.approx(b[k], rel=1e-12) for k in a)
-
-
-def test_null_group_is_its_own_group(spark, monkeypatch):
-    from parcelframe.operators import quantiles
-
-    monkeypatch.setattr(ranks, "ROWS_PER_BUCKET", 3)
-    monkeypatch.setattr(quantiles, "BRACKET_MIN_ROWS", 0)
+def test_null_group_is_its_own_group(spark):
     rows = [(None, float(v)) for v in range(9)] + [(1, float(v)) for v in range(5)]
     df = spark.createDataFrame(rows, "g int, x double")
     got = {(r["g"], r["p"]): r["value"] for r in exact_quantiles(df, "x", [0.5], ["g"]).collect()}
     assert got == {(None, 0.5): 4.0, (1, 0.5): 2.0}
-    from parcelframe.operators.quantiles import exact_quantiles_by_rank
-    got2 = {(r["g"], r["p"]): r["value"]
-            for r in exact_quantiles_by_rank(df, "x", [0.5], ["g"]).collect()}
-    assert got2 == got
+
+
+def test_groups_match_numpy_on_properties(spark, sf_dir):
+    rows = spark.read.parquet(f"{sf_dir}/property_records.parquet").select("fips", "lotsizesquarefeet")
+    got = {(r["fips"], r["p"]): r["value"]
+           for r in exact_quantiles(rows, "lotsizesquarefeet", PROBS, ["fips"]).collect()}
+    values = {}
+    for fips, v in rows.collect():
+        if v is not None and not np.isnan(v):
+            values.setdefault(fips, []).append(v)
+    assert got.keys() == {(g, p) for g in values for p in PROBS}
+    for (g, p), v in got.items():
+        assert v == pytest.approx(np.quantile(values[g], p), rel=1e-12)

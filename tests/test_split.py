@@ -1,7 +1,6 @@
 import pytest
 from pyspark.sql import functions as F
 
-from parcelframe.operators import ranks
 from parcelframe.operators.split import exact_split, seeded_split, split_sizes
 
 
@@ -20,8 +19,7 @@ def test_exact_counts_unique_key(spark, n):
     assert counts.get("test", 0) == test
 
 
-def test_same_assignment_whatever_partitioning(spark, monkeypatch):
-    monkeypatch.setattr(ranks, "ROWS_PER_BUCKET", 50)
+def test_same_assignment_whatever_partitioning(spark):
     df = spark.range(1000).withColumnRenamed("id", "k")
     a = {r["k"]: r["split"] for r in exact_split(df, ["k"], seed=5).collect()}
     b = {r["k"]: r["split"] for r in exact_split(df.repartition(7).orderBy(F.rand(1)), ["k"],
