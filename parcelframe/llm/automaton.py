@@ -6,6 +6,10 @@ leads from it along a symbol that followed it in training, with that symbol's lo
 and where none fits, a failure arc leads to the state without its first symbol, with a weight.
 One pass from left to right carries the state and adds up the weights.
 
+The model keeps all runs.  Tasks hold the most used states with all their arcs; since no state is
+used more than the one it fails to, a failure arc never leads out of them.  Steps from other states
+are weighed once for each distinct run, by joining the counts of these states.
+
 Word counts for the plain frequency score go through a shuffle like any other count; the most
 frequent words are looked up in a bounded table, and only the rest are joined.
 """
@@ -16,6 +20,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -26,7 +31,7 @@ from parcelframe.sources.tables import table_path
 
 # Symbols in a run: a state remembers one less.
 ORDER = 6
-# Arcs that the model keeps, the most used first: some 50 bytes each in every task.
+# Arcs of the most used states, which every task holds, at some 30 bytes each; others are joined.
 ARCS = 500_000
 # Frequent words that tasks look up themselves, 16 bytes each.
 COMMON_WORDS = 300_000
@@ -78,15 +83,21 @@ def runs(line: np.ndarray, offsets: np.ndarray, order: int) -> np.ndarray:
 class Automaton:
     """States, arcs and failure weights over packed runs of symbols."""
 
-    def __init__(self, grams: np.ndarray, counts: np.ndarray, order: int):
-        """``grams``: packed runs that end texts' symbols, with how often each was read."""
+    def __init__(self, grams: np.ndarray, counts: np.ndarray, order: int, all_sizes: bool = False):
+        """``grams``: packed runs that end texts' symbols, with how often each was read.
+
+        With ``all_sizes`` the shorter runs within them are given and counted, too.
+        """
         one = np.uint64(8)
         levels = []
         for size in range(order, 0, -1):
-            if size < order:
+            own = slice(None)
+            if all_sizes:
+                own = (grams >> np.uint64(8 * (size - 1)) > 0) & (grams < np.uint64(1 << 8 * size))
+            elif size < order:
                 grams = grams & np.uint64((1 << 8 * size) - 1)
-            keys, at = np.unique(grams, return_inverse=True)
-            levels.append((keys, np.bincount(at, counts, len(keys))))
+            keys, at = np.unique(grams[own], return_inverse=True)
+            levels.append((keys, np.bincount(at, counts[own], len(keys))))
         levels = levels[::-1]
         keys, seen = levels[0]
         chance = np.full(256, 1.0)
@@ -117,8 +128,24 @@ class Automaton:
         self.arcs = _Table(np.concatenate(table["key"]), np.concatenate(table["value"]))
         self.failures = _Table(np.concatenate(states), np.concatenate(weights))
 
-    def read(self, line: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-        """The log10 probability of each text of a line of symbols."""
+    def step(self, state: np.ndarray, symbol: np.ndarray) -> np.ndarray:
+        """The weight of each symbol after a state, over as many failure arcs as it takes."""
+        gained, current = np.zeros(len(state)), state.copy()
+        open_ = np.arange(len(state))
+        while len(open_):
+            value, known = self.arcs.get(current[open_] << np.uint64(8) | symbol[open_])
+            gained[open_[known]] += value[known]
+            open_ = open_[~known]
+            gained[open_] += self.failures.get(current[open_])[0]
+            current[open_] = _shorter(current[open_])
+        return gained
+
+    def read(self, line: np.ndarray, offsets: np.ndarray, left: list | None = None) -> np.ndarray:
+        """The log10 probability of each text of a line of symbols.
+
+        If ``left`` is given, steps from states that are not held add nothing; their texts'
+        numbers and their runs are put there.
+        """
         rows = np.repeat(np.arange(len(offsets) - 1), -(-np.diff(offsets) // STRETCH))
         first = np.arange(len(rows)) - np.searchsorted(rows, rows)
         begin = offsets[rows] + first * STRETCH
@@ -137,17 +164,16 @@ class Automaton:
             if step < 0:
                 state[lanes] = (state[lanes] << np.uint64(8) | symbol) & mask
                 continue
-            gained = np.zeros(len(lanes))
             current = state[lanes]
-            state[lanes] = (current << np.uint64(8) | symbol) & mask
-            open_ = np.arange(len(lanes))
-            while len(open_):
-                value, known = self.arcs.get(current[open_] << np.uint64(8) | symbol[open_])
-                gained[open_[known]] += value[known]
-                open_ = open_[~known]
-                weight, _ = self.failures.get(current[open_])
-                gained[open_] += weight
-                current[open_] = _shorter(current[open_])
+            run = current << np.uint64(8) | symbol
+            state[lanes] = run & mask
+            gained, known = self.arcs.get(run)
+            other = np.flatnonzero(~known)
+            if left is not None and len(other):
+                held = self.failures.get(current[other])[1]
+                left.append((rows[lanes[other[~held]]], run[other[~held]]))
+                other = other[held]
+            gained[other] = self.step(current[other], symbol[other])
             score[lanes] += gained
         return np.bincount(rows, score, len(offsets) - 1)
 
@@ -185,6 +211,13 @@ class _Table:
         return value, known
 
 
+def _lists(rows: np.ndarray, keys: np.ndarray, count: int) -> pa.Array:
+    """The keys of each of ``count`` rows."""
+    order = np.argsort(rows, kind="stable")
+    ends = np.cumsum(np.bincount(rows, minlength=count))
+    return pa.ListArray.from_arrays(pa.array(np.r_[0, ends], pa.int32()), pa.array(keys[order].view(np.int64)))
+
+
 def _blocks(batches: Iterator[pa.RecordBatch], size: int = 1000) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for at in range(0, batch.num_rows, size):
@@ -228,6 +261,12 @@ def _count_training(texts: DataFrame) -> DataFrame:
         F.sum("n").alias("n"))
 
 
+def _collected(rows: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """Keys and counts as arrays, without an object for each row."""
+    keys, counts = rows.toArrow().columns
+    return keys.to_numpy().view(np.uint64), counts.to_numpy().astype(np.float64)
+
+
 def _most(counts: DataFrame, kind: int, most: int) -> tuple[np.ndarray, np.ndarray]:
     """The keys with the highest counts, as many whole classes of equal counts as ``most`` admits."""
     own = counts.where(F.col("kind") == kind)
@@ -236,8 +275,60 @@ def _most(counts: DataFrame, kind: int, most: int) -> tuple[np.ndarray, np.ndarr
     # One row per distinct count, which are few.
     least = classes.withColumn("held", F.sum("keys").over(held)).where(F.col("held") <= most).agg(
         F.min("n")).first()[0]
-    rows = own.where(F.col("n") >= F.lit(least)).select("key", "n").toPandas()
-    return rows["key"].to_numpy(np.int64).view(np.uint64), rows["n"].to_numpy(np.float64)
+    return _collected(own.where(F.col("n") >= F.lit(least)).select("key", "n"))
+
+
+def _count_states(counts: DataFrame) -> DataFrame:
+    """``state, total, kinds, arcs``: how often each state was left, and along which symbols."""
+    key = F.col("key")
+    # A run that began with its text is shorter, and the same under several masks.
+    sizes = F.array_distinct(F.array(*[key.bitwiseAND(F.lit((1 << 8 * k) - 1)) for k in range(1, ORDER + 1)]))
+    every = counts.where("kind = 1").select(F.explode(sizes).alias("run"), "n").groupBy("run").agg(F.sum("n").alias("n"))
+    return every.groupBy(F.shiftright("run", 8).alias("state")).agg(
+        F.sum("n").alias("total"), F.count("*").alias("kinds"),
+        F.map_from_entries(F.collect_list(F.struct(F.col("run").bitwiseAND(F.lit(255)).cast("int"), "n"))).alias("arcs"))
+
+
+def _most_used(states: DataFrame, most: int) -> tuple[Automaton, bool]:
+    """An automaton of the most used states, with ``most`` arcs at most, and whether these are all states."""
+    classes = states.groupBy("total").agg(F.sum("kinds").alias("arcs"))
+    held = Window.orderBy(F.desc("total")).rowsBetween(Window.unboundedPreceding, 0)
+    # One row per distinct count, which are few.
+    least, arcs, every = classes.withColumn("held", F.sum("arcs").over(held)).agg(
+        F.min(F.when(F.col("held") <= most, F.col("total"))), F.max(F.when(F.col("held") <= most, F.col("held"))),
+        F.max("held")).first()
+    runs_read = states.where(F.col("total") >= F.lit(least)).select("state", F.explode("arcs").alias("symbol", "n")).select(
+        F.shiftleft("state", 8).bitwiseOR(F.col("symbol").cast("bigint")).alias("run"), "n")
+    return Automaton(*_collected(runs_read), ORDER, all_sizes=True), arcs == every
+
+
+def _weigh_runs(found: DataFrame, states: DataFrame, automaton: Broadcast) -> DataFrame:
+    """``key, weight`` of distinct runs ``key`` whose states tasks do not hold."""
+
+    def unheld(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Each run once for each of its states that is not held, with its chance after the first held one."""
+        model = automaton.value[0]
+        for batch in batches:
+            run = batch.column(0).to_numpy().view(np.uint64)
+            symbol, state, steps = run & np.uint64(255), run >> np.uint64(8), []
+            at = np.arange(len(run))
+            while len(at):
+                at = at[~model.failures.get(state[at])[1]]
+                steps.append((at, state[at]))
+                state[at] = _shorter(state[at])
+            chance = 10 ** model.step(state, symbol)
+            at = np.concatenate([a for a, _ in steps])
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(run[at].view(np.int64)), pa.array(np.concatenate([s for _, s in steps]).view(np.int64)),
+                 pa.array(chance[at])], ["key", "state", "chance"])
+
+    # A longer state is a larger number, and a state that was never read changes nothing.
+    seen = F.struct("state", F.coalesce(F.try_element_at("arcs", F.col("key").bitwiseAND(F.lit(255)).cast("int")), F.lit(0))
+                    .cast("double").alias("n"), F.col("total"), F.col("kinds"))
+    return found.mapInArrow(unheld, "key bigint, state bigint, chance double").join(states, "state", "left").groupBy("key").agg(
+        F.first("chance").alias("chance"), F.array_sort(F.collect_list(F.when(F.col("total").isNotNull(), seen))).alias("seen")
+    ).select("key", F.log10(F.aggregate(
+        "seen", F.col("chance"), lambda p, s: (s["n"] + s["kinds"] * p) / (s["total"] + s["kinds"]))).alias("weight"))
 
 
 def score_documents(
@@ -259,7 +350,9 @@ def score_documents(
     divisor = total + 0.5 * (kinds + 1)
     common, uses = _most(counts, 0, COMMON_WORDS)
     common_words = _Table(common, uses)
-    automaton = spark.sparkContext.broadcast((Automaton(*_most(counts, 1, ARCS), ORDER), common_words))
+    states = materialize(_count_states(counts), "states")
+    model, whole = _most_used(states, ARCS)
+    automaton = spark.sparkContext.broadcast((model, common_words))
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model, table = automaton.value
@@ -269,30 +362,39 @@ def score_documents(
             of = np.repeat(np.arange(batch.num_rows), np.diff(rows))
             base = np.bincount(of[known], np.log10((value[known] + 0.5) / divisor), batch.num_rows)
             base += np.log10((ends + 0.5) / divisor)
-            rare = np.bincount(of[~known], minlength=batch.num_rows)
-            other = np.split(hashes[~known].view(np.int64), np.cumsum(rare)[:-1])
+            left = None if whole else [(np.zeros(0, np.int64), np.zeros(0, np.uint64))]
+            score = model.read(*symbols(batch.column(2)), left)
+            texts, steps = (np.concatenate(part) for part in zip(*left, strict=True)) if left else (of[:0], hashes[:0])
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), batch.column(1), pa.array(np.diff(rows) + 1),
                  pa.array(np.bincount(of[known], minlength=batch.num_rows) + (ends > 0)),
-                 pa.array(base), pa.array(model.read(*symbols(batch.column(2)))),
-                 pa.array(other, pa.list_(pa.int64()))],
-                ["row", "id", "n_tokens", "n_common", "common_score", "score", "rare"])
+                 pa.array(base), pa.array(score), _lists(of[~known], hashes[~known], batch.num_rows),
+                 _lists(texts, steps, batch.num_rows)],
+                ["row", "id", "n_tokens", "n_common", "common_score", "common_steps", "rare", "steps"])
 
     source = documents.select(
         F.monotonically_increasing_id().alias("row"), F.col(id_column).alias("id"), F.col(text_column).alias("text"))
     id_type = source.schema["id"].dataType.simpleString()
     scored = materialize(source.mapInArrow(
         read, f"row bigint, id {id_type}, n_tokens bigint, n_common bigint, common_score double, "
-        "score double, rare array<bigint>"), "scored")
+        "common_steps double, rare array<bigint>, steps array<bigint>"), "scored")
     rare_words = scored.select("row", F.explode("rare").alias("key")).join(
         counts.where("kind = 0").select("key", "n"), "key", "left").groupBy("row").agg(
         F.count("n").alias("n_rare"),
         F.sum(F.log10((F.coalesce("n", F.lit(0)) + 0.5) / F.lit(float(divisor)))).alias("rare_score"))
-    return scored.drop("rare").join(rare_words, "row", "left").select(
+    result = scored.drop("rare", "steps").join(rare_words, "row", "left")
+    if whole:
+        result = result.withColumn("rare_steps", F.lit(0.0))
+    else:
+        steps = scored.select("row", F.explode("steps").alias("key"))
+        weights = _weigh_runs(steps.select("key").distinct(), states, automaton)
+        result = result.join(steps.join(weights, "key").groupBy("row").agg(F.sum("weight").alias("rare_steps")), "row", "left")
+    return result.select(
         F.col("id").alias(id_column), "n_tokens",
         (F.col("n_common") + F.coalesce("n_rare", F.lit(0))).alias("n_known"),
         F.lit(int(total)).cast("bigint").alias("train_tokens"),
-        (F.col("common_score") + F.coalesce("rare_score", F.lit(0.0))).alias("base_score"), "score")
+        (F.col("common_score") + F.coalesce("rare_score", F.lit(0.0))).alias("base_score"),
+        (F.col("common_steps") + F.coalesce("rare_steps", F.lit(0.0))).alias("score"))
 
 
 def scored_documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -257,6 +257,20 @@ def test_scores_by_word_frequency_and_automaton(documents):
     assert all(r.train_tokens == total and r.score < 0 for r in found)
 
 
+def test_scores_do_not_depend_on_the_arcs_that_tasks_hold(spark, documents, monkeypatch):
+    rare = spark.createDataFrame([(50, "жук ёж жук"), (51, "ёж и жук"), (52, "zq alpha1 ж")], "doc_id bigint, text string")
+    every = documents.select("doc_id", "text").union(rare)
+    training = every.where("doc_id is null or doc_id % 2 = 0")
+    line, offsets = automaton.symbols(pa.array([r.text for r in training.collect()], pa.string()))
+    model = automaton.Automaton(*np.unique(automaton.runs(line, offsets, automaton.ORDER), return_counts=True), automaton.ORDER)
+    rows = every.collect()
+    expected = model.read(*automaton.symbols(pa.array([r.text for r in rows], pa.string())))
+    for arcs in (300, automaton.ARCS):
+        monkeypatch.setattr(automaton, "ARCS", arcs)
+        found = automaton.score_documents(every, training).collect()
+        assert np.allclose(sorted(r.score for r in found), sorted(expected), rtol=1e-9)
+
+
 def test_automaton_probabilities_sum_to_one():
     line, offsets = automaton.symbols(pa.array(["abab cab", "abc", "cab ab"]))
     grams, counts = np.unique(automaton.runs(line, offsets, 4), return_counts=True)
