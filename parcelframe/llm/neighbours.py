@@ -7,6 +7,8 @@ bucket's vectors are compared with it exactly.
 
 For the largest inner product among vectors of different lengths, each gets one more component
 that brings it to the largest length; the nearest direction is then the largest product.
+A query that finds too few vectors in
+its buckets is compared with all.
 Equal vectors are one entry of the index, with as many of their ids as an answer can hold.  A
 bucket is dealt out in blocks of bounded size, so that its size limits no task.
 """
@@ -18,6 +20,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -76,8 +79,9 @@ def nearest_vectors(
 
     Returns ``query_id, rank`` (from 1), the found id and ``score`` (the product in double
     precision), best first and ties by smaller id.  A row is not its own neighbour.  Vectors that
-    are null or zero, hold null or non-finite components, or lack an id or the queries' number of
-    components take no part.  Rows with the same id and vector count once; an id with several
+    are null or zero, hold null or non-finite components, or lack an id take no part, and only those
+    with as many components as the query are compared with it.  If there are fewer than ``count``,
+    all are returned.  Rows with the same id and vector count once; an id with several
     vectors has the best product of them.  Other columns are not read.
     """
     value = F.col(vector_column)
@@ -88,45 +92,50 @@ def nearest_vectors(
             value, lambda x: x != 0)).select(F.col(id_column).alias("id"), value.alias("vector"))
 
     asked = usable(queries).distinct()
-    size = asked.agg(F.max(F.size("vector"))).first()[0] or 1
-    asked = asked.where(F.size("vector") == size)
+    asked = asked.where(F.size("vector") == (asked.agg(F.max(F.size("vector"))).first()[0] or 1))
+    sizes = asked.select(F.size("vector").alias("size")).distinct()
+    square = F.aggregate("vector", F.lit(0.0), lambda s, x: s + x.cast("double") * x.cast("double"))
     # Of equal vectors only the smallest ids can be in an answer, and one more for the query itself.
     own = Window.partitionBy("vector").orderBy("id")
     entries = materialize(
-        usable(vectors).where(F.size("vector") == size).distinct().withColumn("_n", F.row_number().over(own))
+        usable(vectors).distinct().withColumn("size", F.size("vector")).join(
+            F.broadcast(sizes), "size", "left_semi").withColumn("_n", F.row_number().over(own))
         .where(F.col("_n") <= count + 1).groupBy("vector").agg(F.collect_list("id").alias("ids"))
-        .select(F.array_min("ids").alias("id"), "ids", "vector"), "vectors")
-    square = F.aggregate("vector", F.lit(0.0), lambda s, x: s + x.cast("double") * x.cast("double"))
-    shortest, longest = entries.agg(F.min(square), F.max(square)).first()
-    even = longest is None or longest - shortest <= 1e-3 * longest
-    width = 1 << (size - even).bit_length()
-    buckets = 2 * width
-    looked = max(1, round(probed * buckets))
-
-    def spread(batches: Iterator[pa.RecordBatch], lift: bool, near: int) -> Iterator[pa.RecordBatch]:
-        """Each row once for each bucket, among the ``near`` nearest of every table."""
+        .select(F.array_min("ids").alias("id"), "ids", "vector", F.size("vector").alias("size"), F.lit(0).alias("range")),
+        "vectors")
+    ranges = [tuple(row) for row in entries.groupBy("size", "range").agg(F.min(square), F.max(square)).collect()]
+
+    def spread(batches: Iterator[pa.RecordBatch], stored: bool) -> Iterator[pa.RecordBatch]:
+        """Each stored row once for its bucket in every table, each query for all that it looks into."""
         for batch in batches:
-            for at in range(0, batch.num_rows, 1000):
-                part = batch.slice(at, 1000)
-                original = _matrix(part.column("vector").to_numpy(zero_copy_only=False))
-                full = np.zeros((len(original), width))
-                full[:, :size] = original
-                if lift and not even:
-                    full[:, size] = np.sqrt(np.maximum(longest - (original ** 2).sum(axis=1), 0))
-                for table in range(tables):
-                    turned = rotate(full, table)
-                    axes = np.argpartition(-np.hstack([turned, -turned]), near - 1, axis=1)[:, :near]
-                    rows = part.take(pa.array(np.repeat(np.arange(len(axes)), near)))
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array(axes.reshape(-1) + table * buckets), *rows.columns], ["bucket", *part.schema.names])
+            sizes = pc.list_value_length(batch.column("vector"))
+            for number, (size, range_, shortest, longest) in enumerate(ranges):
+                chosen = pc.equal(sizes, size)
+                if stored:
+                    chosen = pc.and_(chosen, pc.equal(batch.column("range"), range_))
+                rows = batch.filter(chosen).select(["id", "ids", "vector"] if stored else ["id", "vector"])
+                even = longest - shortest <= 1e-3 * longest
+                width = 1 << (size - even).bit_length()
+                buckets = 2 * width
+                near = 1 if stored else max(1, round(probed * buckets))
+                for at in range(0, rows.num_rows, 1000):
+                    part = rows.slice(at, 1000)
+                    original = _matrix(part.column("vector").to_numpy(zero_copy_only=False))
+                    full = np.zeros((len(original), width))
+                    full[:, :size] = original
+                    if stored and not even:
+                        full[:, size] = np.sqrt(np.maximum(longest - (original ** 2).sum(axis=1), 0))
+                    for table in range(tables):
+                        turned = rotate(full, table)
+                        axes = np.argpartition(-np.hstack([turned, -turned]), near - 1, axis=1)[:, :near]
+                        copies = part.take(pa.array(np.repeat(np.arange(len(axes)), near)))
+                        yield pa.RecordBatch.from_arrays(
+                            [pa.array(axes.reshape(-1) + table * buckets + (number << 32)), *copies.columns],
+                            ["bucket", *part.schema.names])
 
     kinds = {f.name: f.dataType.simpleString() for f in entries.schema}
-    members, member_blocks = _in_blocks(entries.mapInArrow(
-        lambda batches: spread(batches, True, 1),
-        f"bucket bigint, id {kinds['id']}, ids {kinds['ids']}, vector {kinds['vector']}"), "block")
-    looking, query_blocks = _in_blocks(asked.mapInArrow(
-        lambda batches: spread(batches, False, looked),
-        f"bucket bigint, id {kinds['id']}, vector {kinds['vector']}"), "part")
+    member = f"id {kinds['id']}, ids {kinds['ids']}, vector {kinds['vector']}"
+    query = f"id {kinds['id']}, vector {kinds['vector']}"
 
     def compare(left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
         """The best of one block for each query that looks into its bucket."""
@@ -148,12 +157,26 @@ def nearest_vectors(
         rows = rows[rows["query_id"] != rows["id"]]
         return rows.sort_values(["score", "id"], ascending=[False, True]).groupby("query_id").head(count)
 
-    keys = ["bucket", "block", "part"]
-    close = _in_every(members, query_blocks, "part").groupBy(*keys).cogroup(
-        _in_every(looking, member_blocks, "block").groupBy(*keys)).applyInPandas(
-        compare, f"query_id {kinds['id']}, id {kinds['id']}, score double")
-    # The same neighbour turns up in several tables.
-    best = close.groupBy("query_id", "id").agg(F.max("score").alias("score"))
+    def search(stored: DataFrame, looking: DataFrame) -> DataFrame:
+        """The best of each bucket's blocks for the queries in it."""
+        stored, stored_blocks = _in_blocks(stored, "block")
+        looking, looking_blocks = _in_blocks(looking, "part")
+        keys = ["bucket", "block", "part"]
+        close = _in_every(stored, looking_blocks, "part").groupBy(*keys).cogroup(
+            _in_every(looking, stored_blocks, "block").groupBy(*keys)).applyInPandas(
+            compare, f"query_id {kinds['id']}, id {kinds['id']}, score double")
+        # The same neighbour turns up in several tables.
+        return close.groupBy("query_id", "id").agg(F.max("score").alias("score"))
+
+    best = materialize(search(
+        entries.mapInArrow(lambda batches: spread(batches, True), f"bucket bigint, {member}"),
+        asked.mapInArrow(lambda batches: spread(batches, False), f"bucket bigint, {query}")), "neighbours")
+    enough = best.groupBy(F.col("query_id").alias("id")).count().where(F.col("count") >= count)
+    short = materialize(asked.join(enough, "id", "left_anti"), "short")
+    if not short.isEmpty():
+        in_all = F.size("vector").cast("bigint").alias("bucket")
+        best = best.join(enough.withColumnRenamed("id", "query_id"), "query_id", "left_semi").union(
+            search(entries.select(in_all, "id", "ids", "vector"), short.select(in_all, "id", "vector")))
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "id")
     return best.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= count).select(
         "query_id", "rank", F.col("id").alias(id_column), "score")

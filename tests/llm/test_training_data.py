@@ -243,6 +243,27 @@ def test_nearest_vectors_reach_recall(spark):
     assert all(math.isclose(s, data[q] @ data[v], rel_tol=1e-12, abs_tol=1e-12) for (q, v), s in pairs.items())
 
 
+def nearest(spark, data, asked, count):
+    """The neighbours found for each query number, and those that brute force finds."""
+    rows = [(i, [float(x) for x in v]) for i, v in enumerate(data)]
+    vectors = spark.createDataFrame(rows, "vec_id int, embedding array<double>")
+    found = {q: set() for q in asked}
+    for row in neighbours.nearest_vectors(vectors, vectors.where(vectors.vec_id.isin(asked)), count).collect():
+        found[row.query_id].add(row.vec_id)
+    expected = {}
+    for q in asked:
+        others = [i for i, v in enumerate(data) if i != q and len(v) == len(data[q])]
+        expected[q] = set(sorted(others, key=lambda i: -float(np.dot(data[i], data[q])))[:count])
+    return found, expected
+
+
+def test_few_vectors_are_all_neighbours(spark):
+    data = np.random.default_rng(7).normal(size=(15, 24))
+    data[1] = -data[0]
+    found, expected = nearest(spark, data, list(range(15)), 20)
+    assert found == expected and all(len(f) == 14 for f in found.values())
+
+
 def test_scores_by_word_frequency_and_automaton(documents):
     training = documents.where("doc_id is null or doc_id % 2 = 0")
     found = automaton.score_documents(documents, training).collect()
