@@ -6,8 +6,9 @@ query looks into the buckets of all axes that are nearly nearest, in every table
 bucket's vectors are compared with it exactly.
 
 For the largest inner product among vectors of different lengths, each gets one more component
-that brings it to the largest length; the nearest direction is then the largest product.
-A query that finds too few vectors in
+that brings it to the largest length; the nearest direction is then the largest product.  Each
+range of similar lengths has its own tables, so that a few long vectors do not crowd out the
+directions of the rest.  A query that finds too few vectors in
 its buckets is compared with all.
 Equal vectors are one entry of the index, with as many of their ids as an answer can hold.  A
 bucket is dealt out in blocks of bounded size, so that its size limits no task.
@@ -95,13 +96,15 @@ def nearest_vectors(
     asked = asked.where(F.size("vector") == (asked.agg(F.max(F.size("vector"))).first()[0] or 1))
     sizes = asked.select(F.size("vector").alias("size")).distinct()
     square = F.aggregate("vector", F.lit(0.0), lambda s, x: s + x.cast("double") * x.cast("double"))
+    # Lengths of one range differ by a factor of two at most; those near one are in the same range.
+    length = F.floor((F.log2(F.greatest(F.least(square, F.lit(1e300)), F.lit(1e-300))) + 1) / 2)
     # Of equal vectors only the smallest ids can be in an answer, and one more for the query itself.
     own = Window.partitionBy("vector").orderBy("id")
     entries = materialize(
         usable(vectors).distinct().withColumn("size", F.size("vector")).join(
             F.broadcast(sizes), "size", "left_semi").withColumn("_n", F.row_number().over(own))
         .where(F.col("_n") <= count + 1).groupBy("vector").agg(F.collect_list("id").alias("ids"))
-        .select(F.array_min("ids").alias("id"), "ids", "vector", F.size("vector").alias("size"), F.lit(0).alias("range")),
+        .select(F.array_min("ids").alias("id"), "ids", "vector", F.size("vector").alias("size"), length.alias("range")),
         "vectors")
     ranges = [tuple(row) for row in entries.groupBy("size", "range").agg(F.min(square), F.max(square)).collect()]
 

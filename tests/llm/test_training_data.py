@@ -257,6 +257,14 @@ def nearest(spark, data, asked, count):
     return found, expected
 
 
+def test_one_long_vector_does_not_hide_the_others(spark):
+    data = np.random.default_rng(6).normal(size=(1500, 24))
+    data[7] *= 1_000
+    found, expected = nearest(spark, data, list(range(0, 1500, 25)), 10)
+    assert sum(len(found[q] & expected[q]) for q in found) >= 0.9 * 600
+    assert min(len(found[q] & expected[q]) for q in found) >= 5
+
+
 def test_few_vectors_are_all_neighbours(spark):
     data = np.random.default_rng(7).normal(size=(15, 24))
     data[1] = -data[0]
