@@ -8,7 +8,7 @@ bucket's vectors are compared with it exactly.
 For the largest inner product among vectors of different lengths, each gets one more component
 that brings it to the largest length; the nearest direction is then the largest product.  Each
 range of similar lengths has its own tables, so that a few long vectors do not crowd out the
-directions of the rest.  A query that finds too few vectors in
+directions of the rest.  So has each number of components.  A query that finds too few vectors in
 its buckets is compared with all.
 Equal vectors are one entry of the index, with as many of their ids as an answer can hold.  A
 bucket is dealt out in blocks of bounded size, so that its size limits no task.
@@ -93,7 +93,6 @@ def nearest_vectors(
             value, lambda x: x != 0)).select(F.col(id_column).alias("id"), value.alias("vector"))
 
     asked = usable(queries).distinct()
-    asked = asked.where(F.size("vector") == (asked.agg(F.max(F.size("vector"))).first()[0] or 1))
     sizes = asked.select(F.size("vector").alias("size")).distinct()
     square = F.aggregate("vector", F.lit(0.0), lambda s, x: s + x.cast("double") * x.cast("double"))
     # Lengths of one range differ by a factor of two at most; those near one are in the same range.

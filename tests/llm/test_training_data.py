@@ -272,6 +272,12 @@ def test_few_vectors_are_all_neighbours(spark):
     assert found == expected and all(len(f) == 14 for f in found.values())
 
 
+def test_queries_with_another_number_of_components_do_not_matter(spark):
+    data = [*np.random.default_rng(8).normal(size=(12, 8)), np.ones(9), np.ones(3), np.full(3, 2.0)]
+    found, expected = nearest(spark, data, [0, 5, 12, 13], 20)
+    assert found == expected and [len(found[q]) for q in (0, 5, 12, 13)] == [11, 11, 0, 1]
+
+
 def test_scores_by_word_frequency_and_automaton(documents):
     training = documents.where("doc_id is null or doc_id % 2 = 0")
     found = automaton.score_documents(documents, training).collect()
