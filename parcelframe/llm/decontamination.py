@@ -28,7 +28,6 @@ UNITS = [
 
 # Template words in a window.  Shorter items can't be told from chance and match nothing.
 WINDOW = 5
-LARGEST_STRIDE = 8
 # Share of an item's template that must agree at one place.
 LEAST_SHARE = 0.8
 # Benchmark windows that may be broadcast, at some 30 bytes each; more are joined by a shuffle.
@@ -51,14 +50,18 @@ def _template(tokens: Column) -> Column:
     return F.transform(tokens, slot)
 
 
-def _windows(template: Column, stride: int) -> Column:
-    """Hashes of windows that start at every ``stride``-th template word.
+def _windows(words: Column) -> Column:
+    """Hashes of the windows that start at each template word, from the words' own hashes.
 
-    ``template`` is a column, not an expression, which would be evaluated for every window.
+    ``words`` is a column, not an expression, which would be evaluated for every window.
     """
-    last = F.size(template) - WINDOW
+    last = F.size(words) - WINDOW
     return F.when(last >= 0, F.transform(
-        F.sequence(F.lit(0), last, F.lit(stride)), lambda i: F.xxhash64(F.slice(template, i + 1, WINDOW))))
+        F.sequence(F.lit(0), last), lambda i: F.xxhash64(*[F.get(words, i + k) for k in range(WINDOW)])))
+
+
+def _hashes(template: Column) -> Column:
+    return F.transform(template, lambda word: F.xxhash64(word))
 
 
 def find_benchmark_items(
@@ -76,20 +79,19 @@ def find_benchmark_items(
     items = materialize(benchmark.select(
         F.col(item_column).alias("item"), _tokens(F.col(item_text_column)).alias("words")).distinct().withColumn(
         "template", _template(F.col("words"))).where(F.size("template") >= WINDOW), "items")
-    known = items.agg(F.min(F.size("template")), F.sum(F.size("template") - WINDOW + 1)).first()
-    # Every window of an item is known, so every stride-th of a document finds any whole item.
-    stride = min(LARGEST_STRIDE, (known[0] or WINDOW) - WINDOW + 1)
-    parts = items.select("item", F.posexplode(_windows(F.col("template"), 1)).alias("at", "window"))
-    if (known[1] or 0) <= BROADCAST_WINDOWS:
+    known = items.agg(F.sum(F.size("template") - WINDOW + 1)).first()[0] or 0
+    parts = items.select("item", _hashes(F.col("template")).alias("hashes")).select(
+        "item", F.posexplode(_windows(F.col("hashes"))).alias("at", "window"))
+    if known <= BROADCAST_WINDOWS:
         parts = F.broadcast(parts)
 
     source = documents.select(
         F.col(id_column).alias("id"), F.col(text_column).alias("text"), F.xxhash64(text_column).alias("key"))
     places = materialize(
-        source.select("key", _template(_tokens(F.col("text"))).alias("template"))
-        .select("key", F.posexplode(_windows(F.col("template"), stride)).alias("k", "window"))
+        source.select("key", _hashes(_template(_tokens(F.col("text")))).alias("hashes"))
+        .select("key", F.posexplode(_windows(F.col("hashes"))).alias("k", "window"))
         .join(parts, "window")
-        .select("key", "item", (F.col("k") * stride - F.col("at")).alias("start")).distinct(), "places")
+        .select("key", "item", (F.col("k") - F.col("at")).alias("start")).distinct(), "places")
 
     # The texts concerned, laid against the items.
     texts = source.join(places.select("key").distinct(), "key", "left_semi").select(

@@ -152,6 +152,15 @@ def test_benchmark_items_are_found_with_other_values(spark):
     assert found[0].changed == 0 and found[1].changed > 0 and found[1].item_id == 1
 
 
+def test_benchmark_items_with_changed_words_are_found_anywhere(spark):
+    item = "each morning the old baker carries warm bread from his oven to a small shop near the river and rests"
+    benchmark = spark.createDataFrame([(1, item)], "item_id int, text string")
+    texts = ["well " * pad + edited(item, 6, 13) for pad in range(8)]
+    documents = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
+    found = decontamination.find_benchmark_items(documents, benchmark).collect()
+    assert sorted((r.doc_id, r.start) for r in found) == [(pad, pad) for pad in range(8)]
+
+
 def test_languages_are_told_apart(spark):
     rng = random.Random(0)
     kinds = {"aa": "ka ti mo ru ne".split(), "bb": "sch pf ung heit zu".split()}
