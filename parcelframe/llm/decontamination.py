@@ -2,14 +2,15 @@
 
 Texts become templates: names, numbers and units turn into typed slots, and other words are
 lower-cased.  Windows of template words from the documents are joined by hash with those of the
-benchmark.  Where one agrees, the whole item is laid against the document at that place: enough
-of its template must agree, and its slots must be filled consistently, each value of the item
+benchmark.  Where one agrees, the whole item is laid against the document at that place, and at
+those nearby where others agree, since a changed value may have more or fewer words: enough of its
+template must agree, and its slots must be filled consistently, each value of the item
 standing for one value in the document.  All steps are DataFrame functions.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from parcelframe.session import materialize
@@ -30,6 +31,8 @@ UNITS = [
 WINDOW = 5
 # Share of an item's template that must agree at one place.
 LEAST_SHARE = 0.8
+# Template words by which parts of an item may be shifted against each other.
+REACH = 8
 # Benchmark windows that may be broadcast, at some 30 bytes each; more are joined by a shuffle.
 BROADCAST_WINDOWS = 1_000_000
 
@@ -96,22 +99,47 @@ def find_benchmark_items(
     # The texts concerned, laid against the items.
     texts = source.join(places.select("key").distinct(), "key", "left_semi").select(
         "id", "key", _tokens(F.col("text")).alias("said"))
-    laid = (texts.withColumn("said_template", _template(F.col("said"))).join(places, "key").join(items, "item")
-            .withColumn("pairs", F.transform(
-                F.sequence(F.greatest(F.lit(0), -F.col("start")),
-                           F.least(F.size("template"), F.size("said_template") - F.col("start")) - 1),
-                lambda i: F.struct(
-                    (F.get("template", i) == F.get("said_template", i + F.col("start"))).alias("same"),
-                    F.get("template", i).startswith("<").alias("slot"),
-                    F.get("words", i).alias("a"), F.get("said", i + F.col("start")).alias("b")))))
+    near = Window.partitionBy("key", "item").orderBy("start").rangeBetween(-REACH, REACH)
+    starts = places.withColumn("starts", F.collect_list("start").over(near))
+
+    def agree(i: Column, start: Column) -> Column:
+        return F.get("template", i) == F.get("said_template", i + start)
+
+    def best_start(i: Column) -> Column:
+        """Of the starts nearby, the one that agrees at a word and most around it."""
+        return F.array_max(F.transform("starts", lambda s: F.struct(
+            F.coalesce(agree(i, s), F.lit(False)).alias("here"),
+            F.size(F.filter(F.sequence(i - 2, i + 2), lambda j: agree(j, s))).alias("around"), s.alias("start"))))["start"]
+
+    def own_part(i: Column, a: Column, b: Column) -> Column:
+        """A name at an item's edge without the words before or behind the item that it merged with."""
+        words, count = F.split(b, " "), F.least(F.size(F.split(a, " ")), F.size(F.split(b, " ")))
+        return (F.when(i == 0, F.array_join(F.slice(words, -count, count), " "))
+                .when(i == F.size("template") - 1, F.array_join(F.slice(words, F.lit(1), count), " ")).otherwise(b))
+
+    every = F.sequence(F.lit(0), F.size("template") - 1)
+    laid = (texts.withColumn("said_template", _template(F.col("said"))).join(starts, "key").join(items, "item")
+            .withColumn("at", F.when(F.size("starts") == 1, F.transform(every, lambda i: F.col("start")))
+                        .otherwise(F.transform(every, best_start)))
+            .withColumn("pairs", F.transform(every, lambda i: F.struct(
+                agree(i, F.get("at", i)).alias("same"), F.get("template", i).startswith("<").alias("slot"),
+                F.get("words", i).alias("a"), F.get("said", i + F.get("at", i)).alias("b"),
+                own_part(i, F.get("words", i), F.get("said", i + F.get("at", i))).alias("part")))))
     same = F.filter("pairs", lambda p: p["same"])
     filled = F.filter("pairs", lambda p: p["same"] & p["slot"])
     values = F.array_distinct(F.transform(filled, lambda p: p["a"]))
-    fillings = F.array_distinct(F.transform(filled, lambda p: F.concat_ws("\n", p["a"], p["b"])))
+
+    def consistent(value: str) -> Column:
+        fillings = F.array_distinct(F.transform(filled, lambda p: F.concat_ws("\n", p["a"], p[value])))
+        return F.size(values) == F.size(fillings)
+
+    def changed(value: str) -> Column:
+        return F.size(F.filter(filled, lambda p: p["a"] != p[value]))
+
     return (laid.select(
-        "id", "item", "start", (F.size(same) / F.size("template")).alias("share"),
-        F.size(F.filter(filled, lambda p: p["a"] != p["b"])).alias("changed"),
-        (F.size(values) == F.size(fillings)).alias("consistent"))
+        "id", "item", F.get("at", F.lit(0)).alias("start"), (F.size(same) / F.size("template")).alias("share"),
+        F.when(consistent("part"), changed("part")).otherwise(changed("b")).alias("changed"),
+        (consistent("part") | consistent("b")).alias("consistent"))
         .where((F.col("share") >= LEAST_SHARE) & F.col("consistent"))
         .groupBy(F.col("id").alias(id_column), F.col("item").alias(item_column))
         .agg(F.max(F.struct("share", -F.col("changed"), -F.col("start"))).alias("best"))

@@ -161,6 +161,18 @@ def test_benchmark_items_with_changed_words_are_found_anywhere(spark):
     assert sorted((r.doc_id, r.start) for r in found) == [(pad, pad) for pad in range(8)]
 
 
+def test_benchmark_items_are_found_with_longer_values_and_merged_names(spark):
+    trip = "Anna takes 12 apples to New York and gives 5 apples to her friends. How many apples does Anna keep after that?"
+    shop = "The old baker sells 12 loaves each day. The young baker sells 7 loaves. How many loaves do both sell?"
+    benchmark = spark.createDataFrame([(1, trip), (2, shop)], "item_id int, text string")
+    texts = [trip.replace("New York", "Rio de Janeiro"), trip.replace("gives 5", "gladly gives 5"), f"Answer {shop}",
+             trip.replace("Anna", "Maria Clara"), trip.replace("Anna keep", "Greta keep")]
+    documents = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
+    found = decontamination.find_benchmark_items(documents, benchmark).collect()
+    assert sorted((r.doc_id, r.item_id) for r in found) == [(0, 1), (1, 1), (2, 2), (3, 1)]
+    assert {r.doc_id: r.changed for r in found}[2] == 0
+
+
 def test_languages_are_told_apart(spark):
     rng = random.Random(0)
     kinds = {"aa": "ka ti mo ru ne".split(), "bb": "sch pf ung heit zu".split()}
