@@ -32,7 +32,7 @@ from parcelframe.sources.tables import table_path
 # Symbols in a run: a state remembers one less.
 ORDER = 6
 # Arcs of the most used states, which every task holds, at some 30 bytes each; others are joined.
-ARCS = 500_000
+ARCS = 900_000
 # Frequent words that tasks look up themselves, 16 bytes each.
 COMMON_WORDS = 300_000
 # Texts are read side by side in stretches of this many symbols.
