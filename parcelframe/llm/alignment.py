@@ -2,9 +2,9 @@
 
 Both token sequences of a text end at byte offsets.  Where tokens of both end together, a group
 ends.  Long stretches of one-to-one groups are jumped: the two arrays of ends are compared at the
-current shift between their indexes, in slices that double while they agree and halve when they
-do not.  Only the irregular group behind a stretch is walked token by token, which gives the
-shift for the next one.
+current shift between their indexes, in slices that double while they agree; the first bit that
+differs ends the stretch.  The irregular group behind a stretch is resolved on the few ends next to it, which gives
+the shift for the next stretch.
 
 Pairs of overlapping tokens are weighed by the number of documents that hold them.  Documents
 are kept in blocks of a few megabytes, one row each; a block sends each distinct pair out once,
@@ -14,38 +14,32 @@ so neither a frequent pair nor a long text makes a large group.
 from __future__ import annotations
 
 import hashlib
-import re
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from parcelframe.llm.tokens import REMEMBERED_WORDS, vocabulary_path
+from parcelframe.llm.tokens import vocabulary_path
 from parcelframe.session import materialize
 from parcelframe.sources.tables import table_path
 
 BYTE_VOCABULARY = "byte_bpe_50k.json"
 PIECE_VOCABULARY = "piece_bpe_32k.model"
+# How the byte-level vocabulary's tokenizer splits text before it joins bytes.
+BYTE_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # Characters of text in one block.
 BLOCK_CHARS = 4 << 20
-# Longer units are encoded each time they occur.
-LONGEST_REMEMBERED = 48
-
-_UNEVEN_SPACE = re.compile(r"\s\s|\A\s|\s\Z")
-_CUT = re.compile(r"(?<=\S) (?!\Z)")
 
 
 class TwoTokenizers:
-    """Token ids of texts in a byte-level and in a piece vocabulary.
-
-    Neither tokenizer joins characters across a blank that follows another character, so texts
-    are cut there and each distinct unit is encoded once.
-    """
+    """Token ids of texts in a byte-level vocabulary (A) and in a piece vocabulary (B)."""
 
     def __init__(self, byte_path: str, piece_path: str):
         from sentencepiece import SentencePieceProcessor
+        from tiktoken import Encoding
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_file(byte_path)
@@ -56,52 +50,42 @@ class TwoTokenizers:
         vocabulary = self._tokenizer.get_vocab(with_added_tokens=False)
         self.a_tokens = [b""] * (max(vocabulary.values()) + 1)
         for token, i in vocabulary.items():
-            # Bytes that no text holds have letters of their own; which is which makes no difference.
-            self.a_tokens[i] = bytes(letters.get(letter, 0xFF) for letter in token)
+            self.a_tokens[i] = bytes(letters[letter] for letter in token)
+        # The ids rank the joins, which is all that this faster encoder needs.
+        self._encoding = Encoding("bytes", pat_str=BYTE_PATTERN, special_tokens={},
+                                  mergeable_ranks={t: i for i, t in enumerate(self.a_tokens) if t})
         self.b_tokens = [self._piece_bytes(i) for i in range(self._pieces.get_piece_size())]
         self.a_sizes = np.array([len(t) for t in self.a_tokens], dtype=np.uint32)
         self.b_sizes = np.array([len(t) for t in self.b_tokens], dtype=np.uint32)
-        self._known: dict[str, tuple[bytes, bytes, bool]] = {}
+        # Each id with the mark behind it: first within a group, then at the end of its side.
+        self.a_text = np.array([f"{i}{mark}" for mark in ",|" for i in range(len(self.a_tokens))], dtype=object)
+        self.b_text = np.array([f"{i}{mark}" for mark in ",;" for i in range(len(self.b_tokens))], dtype=object)
 
     def _piece_bytes(self, i: int) -> bytes:
         piece = self._pieces.id_to_piece(i)
         return bytes([int(piece[3:5], 16)]) if self._pieces.is_byte(i) else piece.replace("\u2581", " ").encode()
 
-    def _encode_units(self, units: list[str]) -> list[tuple[bytes, bytes, bool]]:
-        """Ids of each unit with a blank before it in both vocabularies, and whether they spell it."""
-        found = []
-        encoded = self._tokenizer.encode_batch([" " + u for u in units], add_special_tokens=False)
-        for unit, a, b in zip(units, encoded, self._pieces.encode(units, num_threads=1), strict=True):
-            whole = (" " + unit).encode()
-            same = b"".join([self.a_tokens[i] for i in a.ids]) == whole == b"".join([self.b_tokens[i] for i in b])
-            found.append((np.array(a.ids, "<u4").tobytes(), np.array(b, "<u4").tobytes(), same))
-        return found
+    def _byte_ids(self, text: str) -> np.ndarray:
+        try:
+            return self._encoding.encode_to_numpy(text, disallowed_special=())
+        except BaseException as error:
+            # Its pattern search gives up on very long runs of white space.
+            if isinstance(error, (KeyboardInterrupt, SystemExit, MemoryError)):
+                raise
+            return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids)
 
     def encode(self, text: str) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of a blank and the text in both vocabularies; none if the tokens do not spell it."""
-        if not text:
-            return _NO_IDS, _NO_IDS
-        units = _CUT.split(text) if _UNEVEN_SPACE.search(text) else text.split(" ")
-        known = self._known
-        new = [u for u in dict.fromkeys(units) if u not in known]
-        if new:
-            if len(known) > REMEMBERED_WORDS:
-                known.clear()
-                new = list(dict.fromkeys(units))
-            known.update(zip(new, self._encode_units(new), strict=True))
-        found = [known[u] for u in units]
-        for unit in new:
-            if len(unit) > LONGEST_REMEMBERED:
-                del known[unit]
-        a, b = (np.frombuffer(b"".join([f[k] for f in found]), "<u4") for k in (0, 1))
-        if not all([f[2] for f in found]):
-            whole = (" " + text).encode()
-            if not (b"".join([self.a_tokens[i] for i in a]) == whole == b"".join([self.b_tokens[i] for i in b])):
-                return _NO_IDS, _NO_IDS
-        return a, b
-
-
-_NO_IDS = np.zeros(0, dtype="<u4")
+        """The ids of a blank and the text in both vocabularies; none if the tokens do not spell it.
+
+        Bytes are all spelled; pieces spell all but their own sign for a blank, which is longer.
+        """
+        if text:
+            a, b = self._byte_ids(" " + text).astype(np.int64), np.array(self._pieces.encode(text), dtype=np.int64)
+            if self.a_sizes[a].sum() == self.b_sizes[b].sum() == len(text.encode()) + 1:
+                return a, b
+        return np.zeros(0, dtype=np.int64), np.zeros(0, dtype=np.int64)
+
+
 _tokenizers: dict[tuple[str, str], TwoTokenizers] = {}
 
 
@@ -113,44 +97,82 @@ def two_tokenizers(byte_path: str, piece_path: str) -> TwoTokenizers:
 
 
 def _byte_letters() -> dict[str, int]:
-    """The byte that each letter of a byte-level vocabulary stands for, for all bytes of UTF-8."""
+    """The byte that each letter of a byte-level vocabulary stands for."""
     from tokenizers.pre_tokenizers import ByteLevel
 
     spell = ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str
     # These characters' encodings hold every byte that UTF-8 uses.
     samples = [*range(0x800), *range(0x800, 0xD800, 64), *range(0xE000, 0x110000, 64)]
-    return {letter: byte for c in samples for byte, letter in zip(chr(c).encode(), spell(chr(c))[0][0], strict=True)}
+    letters = {letter: byte for c in samples for byte, letter in zip(chr(c).encode(), spell(chr(c))[0][0], strict=True)}
+    # No text holds the other bytes, so it makes no difference which letter has which of them.
+    spare = sorted(set(ByteLevel.alphabet()) - set(letters))
+    return letters | dict(zip(spare, sorted(set(range(256)) - set(letters.values())), strict=True))
 
 
-def align(a_ends: np.ndarray, b_ends: np.ndarray) -> Iterator[tuple[int, int, int, list[tuple[int, int]]]]:
-    """Walk two rising arrays of ends with the same last value.
+@dataclass
+class Alignment:
+    """The irregular groups of two token sequences; all other tokens pair off in order.
 
-    Yields ``i, j, n, links``: ``n`` one-to-one groups from places ``i`` and ``j`` on, and the
-    overlapping places of the irregular group behind them (empty at the end).
+    ``a_bounds`` and ``b_bounds`` hold a begin and an end for each irregular group, ``a_links``
+    and ``b_links`` the places of the tokens that overlap in them.
     """
+
+    sizes: tuple[int, int]
+    a_bounds: np.ndarray
+    b_bounds: np.ndarray
+    a_links: np.ndarray | None = None
+    b_links: np.ndarray | None = None
+
+    def _side(self, size: int, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Which tokens are in no irregular group, and which end a group."""
+        steps = np.zeros(size + 1, dtype=np.int32)
+        steps[bounds[:, 0]] += 1
+        steps[bounds[:, 1]] -= 1
+        regular = np.cumsum(steps[:size]) == 0
+        last = regular.copy()
+        last[bounds[:, 1] - 1] = True
+        return regular, last
+
+    def sides(self) -> tuple[tuple[np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]]:
+        return self._side(self.sizes[0], self.a_bounds), self._side(self.sizes[1], self.b_bounds)
+
+
+def align(a_ends: np.ndarray, b_ends: np.ndarray) -> Alignment:
+    """Align two rising arrays of ends with the same last value."""
     a, b = a_ends.astype("<u4").tobytes(), b_ends.astype("<u4").tobytes()
-    a_end, b_end = memoryview(a).cast("I"), memoryview(b).cast("I")
-    i = j = 0
-    while i < len(a_end):
-        begin, shift = 4 * i, 4 * (j - i)
-        at, step, growing = begin, 4, True
-        while step >= 4 and at < len(a):
-            if a[at:at + step] == b[at + shift:at + shift + step]:
-                at += step
-                step = step * 2 if growing else step // 2
-            else:
-                growing = False
-                step //= 2
-        n = min(at, len(a)) // 4 - i
-        start, links = (i, j), []
-        i, j = i + n, j + n
-        while i < len(a_end):
-            links.append((i, j))
-            behind = a_end[i] - b_end[j]
-            i, j = i + (behind <= 0), j + (behind >= 0)
-            if not behind:
-                break
-        yield *start, n, links
+    a_end, b_end = a_ends.tolist(), b_ends.tolist()
+    size, a_bounds, b_bounds = len(a), [], []
+    at = shift = 0
+    while at < size:
+        # One-to-one groups up to the first end that differs; places are counted in bytes here.
+        step = 32
+        while at < size and (left := a[at:at + step]) == (right := b[at + shift:at + shift + step]):
+            at += step
+            step *= 2
+        if at >= size:
+            break
+        differing = int.from_bytes(left, "little") ^ int.from_bytes(right, "little")
+        at += ((differing & -differing).bit_length() - 1) // 32 * 4
+        i, j = at // 4, (at + shift) // 4
+        a_bounds.append(i)
+        b_bounds.append(j)
+        # The irregular group ends at the next end that both have.
+        near = 8
+        while not (shared := set(a_end[i:i + near]).intersection(b_end[j:j + near])):
+            near *= 2
+        end = min(shared)
+        i, j = a_end.index(end, i) + 1, b_end.index(end, j) + 1
+        a_bounds.append(i)
+        b_bounds.append(j)
+        at, shift = 4 * i, 4 * (j - i)
+    bounds = [np.array(x, dtype=np.int64).reshape(-1, 2) for x in (a_bounds, b_bounds)]
+    found = Alignment((len(a_end), len(b_end)), *bounds)
+    # Each stretch between neighbouring ends in an irregular group is the overlap of one pair.
+    odd = [np.flatnonzero(~regular) for regular, _ in found.sides()]
+    ends = [a_ends[odd[0]], b_ends[odd[1]]]
+    cuts = np.union1d(*ends)
+    found.a_links, found.b_links = (o[np.searchsorted(e, cuts)] for o, e in zip(odd, ends, strict=True))
+    return found
 
 
 class _Block:
@@ -164,24 +186,22 @@ class _Block:
         self.links: list[np.ndarray] = []
 
     def add(self, doc_id, text: str) -> None:
+        known = self.tokenizers
         self.chars += len(text)
         self.ids.append(doc_id)
-        a, b = self.tokenizers.encode(text)
-        a_list, b_list = a.tolist(), b.tolist()
-        a_text, b_text = list(map(str, a_list)), list(map(str, b_list))
-        a_links, b_links, groups = [], [], []
-        for i, j, n, links in align(np.cumsum(self.tokenizers.a_sizes[a]), np.cumsum(self.tokenizers.b_sizes[b])):
-            a_links += a_list[i:i + n]
-            b_links += b_list[j:j + n]
-            groups += map("|".join, zip(a_text[i:i + n], b_text[j:j + n], strict=True))
-            if links:
-                a_links += [a_list[x] for x, _ in links]
-                b_links += [b_list[y] for _, y in links]
-                (x, y), (x_last, y_last) = links[0], links[-1]
-                groups.append(",".join(a_text[x:x_last + 1]) + "|" + ",".join(b_text[y:y_last + 1]))
-        digest = hashlib.sha256(";".join(groups).encode()).hexdigest() if groups else ""
-        self.rows.append((len(a), len(b), len(groups), len(a_links), digest))
-        self.links.append(np.array(a_links, dtype=np.int64) << 32 | np.array(b_links, dtype=np.int64))
+        a, b = known.encode(text)
+        found = align(np.cumsum(known.a_sizes[a]), np.cumsum(known.b_sizes[b]))
+        (a_regular, a_last), (b_regular, b_last) = found.sides()
+        links = np.concatenate([a[a_regular] << 32 | b[b_regular], a[found.a_links] << 32 | b[found.b_links]])
+        self.links.append(links)
+        # A group's tokens of A come before its tokens of B.
+        a_ends, b_ends = np.flatnonzero(a_last) + 1, np.flatnonzero(b_last) + 1
+        text_parts = np.empty(len(a) + len(b), dtype=object)
+        before = np.concatenate([[0], b_ends])
+        text_parts[np.arange(len(a)) + before[np.cumsum(a_last) - a_last]] = known.a_text[a + a_last * len(known.a_tokens)]
+        text_parts[np.arange(len(b)) + a_ends[np.cumsum(b_last) - b_last]] = known.b_text[b + b_last * len(known.b_tokens)]
+        digest = hashlib.sha256("".join(text_parts.tolist())[:-1].encode()).hexdigest() if len(a) else ""
+        self.rows.append((len(a), len(b), len(a_ends), len(links), digest))
 
     def row(self, number: int, id_type: pa.DataType) -> pa.RecordBatch:
         """The distinct pairs with their documents; per document its pairs' places and numbers."""
@@ -249,14 +269,11 @@ def align_documents(
                 a_ids, b_ids, groups = [], [], []
                 for text in part.column(1):
                     a, b = tokenizers.encode(text.as_py() or "")
-                    sizes = []
-                    for _, _, n, links in align(np.cumsum(tokenizers.a_sizes[a]), np.cumsum(tokenizers.b_sizes[b])):
-                        sizes += [{"a": 1, "b": 1}] * n
-                        if links:
-                            sizes.append({"a": links[-1][0] - links[0][0] + 1, "b": links[-1][1] - links[0][1] + 1})
+                    found = align(np.cumsum(tokenizers.a_sizes[a]), np.cumsum(tokenizers.b_sizes[b]))
+                    sizes = [np.diff(np.flatnonzero(last), prepend=-1).tolist() for _, last in found.sides()]
                     a_ids.append(a.astype(np.int32))
                     b_ids.append(b.astype(np.int32))
-                    groups.append(sizes)
+                    groups.append([{"a": x, "b": y} for x, y in zip(*sizes, strict=True)])
                 pair = pa.struct([("a", pa.int32()), ("b", pa.int32())])
                 yield pa.RecordBatch.from_arrays(
                     [part.column(0), pa.array(a_ids, pa.list_(pa.int32())), pa.array(b_ids, pa.list_(pa.int32())),

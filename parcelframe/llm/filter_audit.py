@@ -129,9 +129,9 @@ def quality_flags(documents: DataFrame, labels: DataFrame) -> DataFrame:
     measured = materialize(
         documents.select("doc_id", F.col("source").alias("part"), text.alias("_text")).select(
             "doc_id", "part", F.length("_text").alias("_length"), capitals.alias("_capitals"),
-            F.col("_text").rlike(r"[#$%&*|]").alias("D"), F.sha2("_text", 256).alias("_copy"),
-            F.transform(F.array(words), lambda w: F.struct(
-                F.size(w).alias("n"), F.size(F.array_distinct(w)).alias("distinct")))[0].alias("_words")),
+            F.col("_text").rlike(r"[#$%&*|]").alias("D"), F.sha2("_text", 256).alias("_copy"), words.alias("_list")).select(
+            "doc_id", "part", "_length", "_capitals", "D", "_copy", F.size("_list").alias("_words"),
+            F.size(F.array_distinct("_list")).alias("_distinct")),
         "flags")
     # The first document of each text; ids are nearly unique, so no text's copies meet in one task.
     first = measured.groupBy("_copy").agg(F.min("doc_id").alias("doc_id")).where("doc_id is not null").withColumn(
@@ -139,8 +139,8 @@ def quality_flags(documents: DataFrame, labels: DataFrame) -> DataFrame:
     marks = labels.where("doc_id is not null").groupBy("doc_id").agg(
         F.max(F.col("quality") == 1).alias("good"), F.max(F.col("toxic") == 1).alias("toxic"))
     return measured.join(first, ["doc_id", "_copy"], "left").join(marks, "doc_id", "left").select(
-        "part", (F.col("_words.n") < 50).alias("A"),
-        (100 * F.col("_words.distinct").cast("bigint") < 65 * F.col("_words.n").cast("bigint")).alias("B"),
+        "part", (F.col("_words") < 50).alias("A"),
+        (100 * F.col("_distinct").cast("bigint") < 65 * F.col("_words").cast("bigint")).alias("B"),
         (100 * F.col("_capitals").cast("bigint") > 5 * F.col("_length").cast("bigint")).alias("C"), "D",
         (F.col("doc_id").isNotNull() & F.col("_first").isNull()).alias("E"), "good", "toxic")
 

@@ -42,7 +42,7 @@ def tokenizers():
 
 @settings(max_examples=300, deadline=None)
 @given(st.text(st.sampled_from("ab T.,'1\n\t  é東\x1c-s"), max_size=30) | st.text(max_size=20))
-def test_units_give_the_ids_of_whole_texts(text):
+def test_ids_equal_those_of_the_vocabularies_own_tokenizers(text):
     tokenizers = two_tokenizers(vocabulary_path(BYTE_VOCABULARY), vocabulary_path(PIECE_VOCABULARY))
     a, b = tokenizers.encode(text)
     expected = plain_ids(text)
@@ -60,11 +60,19 @@ def test_alignment_equals_a_plain_walk(case):
     a_ends, b_ends = sorted(a | {n}), sorted(b | {n})
     overlaps = [(i, j) for i, e in enumerate(a_ends) for j, f in enumerate(b_ends)
                 if max(([0, *a_ends])[i], ([0, *b_ends])[j]) < min(e, f)]
-    found = []
-    for i, j, size, links in align(np.array(a_ends), np.array(b_ends)):
-        found += [(i + k, j + k) for k in range(size)] + links
-        assert all(a_ends[i + k] == b_ends[j + k] for k in range(size))
-    assert found == overlaps
+    found = align(np.array(a_ends), np.array(b_ends))
+    (a_regular, a_last), (b_regular, b_last) = found.sides()
+    pairs = list(zip(np.flatnonzero(a_regular), np.flatnonzero(b_regular), strict=True))
+    assert sorted(pairs + list(zip(found.a_links, found.b_links, strict=True))) == overlaps
+    shared = sorted(set(a_ends) & set(b_ends))
+    assert np.array(a_ends)[a_last].tolist() == np.array(b_ends)[b_last].tolist() == shared
+
+
+def test_very_long_runs_are_encoded(tokenizers):
+    for text in (" " * 2_000_000 + "x", "é" * 300_000):
+        a, b = tokenizers.encode(text)
+        assert tokenizers.a_sizes[a].sum() == tokenizers.b_sizes[b].sum() == len(text.encode()) + 1
+        assert align(np.cumsum(tokenizers.a_sizes[a]), np.cumsum(tokenizers.b_sizes[b])).sizes == (len(a), len(b))
 
 
 def test_weights_equal_brute_force(spark, tokenizers):
