@@ -67,7 +67,7 @@ class TwoTokenizers:
 
     def _byte_ids(self, text: str) -> np.ndarray:
         try:
-            return self._encoding.encode_to_numpy(text, disallowed_special=())
+            return np.array(self._encoding.encode_ordinary(text))
         except BaseException as error:
             # Its pattern search gives up on very long runs of white space.
             if isinstance(error, (KeyboardInterrupt, SystemExit, MemoryError)):
