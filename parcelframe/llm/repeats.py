@@ -5,9 +5,9 @@ with one anchor form a passage.  Passages whose anchor stands in one document on
 and go no further; the others meet where their anchor sends them.  There, shards of passages are
 sorted into Burrows-Wheeler transforms of their own, which are then merged without sorting their
 suffixes again: each round reads the transforms in the order that the round before gave, deals
-their bytes to buckets, and so refines how the shards interleave by one more byte.  After 50
-rounds, suffixes with no border between them share 50 bytes, and the smallest id among their
-documents is the one that keeps them.
+their bytes to buckets, a pair at a time, and so refines how the shards interleave by two more
+bytes.  After 25 rounds, suffixes with no border between them share 50 bytes, and the smallest id
+among their documents is the one that keeps them.
 
 Texts stay in compressed blocks of about two megabytes, one row each; only anchors, repeated
 passages and the places to remove travel.
@@ -35,7 +35,7 @@ STRIDE = 1 << 20
 COMMON_ANCHOR = 2_000
 # Bytes of passages that are merged at once, and the shards that they are cut into.
 MERGED_BYTES = 1 << 20
-SHARDS = 4
+SHARDS = 2
 # Ends a passage: UTF-8 has no such byte.
 END = 0xFF
 LAST_ID = np.iinfo(np.int64).max
@@ -96,24 +96,30 @@ def suffix_order(text: np.ndarray) -> np.ndarray:
         length *= 2
 
 
-def merge_transforms(transforms: list[np.ndarray], depth: int) -> tuple[np.ndarray, np.ndarray]:
-    """Interleave the suffixes of several Burrows-Wheeler transforms by their first ``depth`` bytes.
+def pair_transform(text: np.ndarray, order: np.ndarray) -> np.ndarray:
+    """The two bytes before each suffix, in the order of the suffixes."""
+    return (text[order - 2].astype(np.uint16) << 8) | text[order - 1]
 
-    Returns which transform each suffix of the merged order comes from, and a number that
-    suffixes share if their first ``depth`` bytes are equal.
+
+def merge_transforms(transforms: list[np.ndarray], rounds: int) -> tuple[np.ndarray, np.ndarray]:
+    """Interleave the suffixes of several texts, given as pair transforms, by two bytes a round.
+
+    Returns which text each suffix of the merged order comes from, and a number that suffixes
+    share if no round found a border between them.
     """
     source = np.repeat(np.arange(len(transforms), dtype=np.uint8), [len(t) for t in transforms])
-    group = np.zeros(len(source), dtype=np.int32)
-    before = np.empty(len(source), dtype=np.uint8)
-    for _ in range(depth):
+    border = np.zeros(len(source), dtype=bool)
+    before = np.empty(len(source), dtype=np.uint16)
+    for _ in range(rounds):
         for number, transform in enumerate(transforms):
             before[source == number] = transform
-        # A stable sort of single bytes deals them to buckets in one pass.
+        # A stable sort of short numbers deals them to buckets without comparing any.
         dealt = np.argsort(before, kind="stable")
-        source, group, byte = source[dealt], group[dealt], before[dealt]
-        group[1:] = np.cumsum((byte[1:] != byte[:-1]) | (group[1:] != group[:-1]))
-        group[0] = 0
-    return source, group
+        group = np.cumsum(border, dtype=np.int32)[dealt]
+        source, pair = source[dealt], before[dealt]
+        np.not_equal(group[1:], group[:-1], out=border[1:])
+        border[1:] |= pair[1:] != pair[:-1]
+    return source, np.cumsum(border)
 
 
 def first_documents(texts: pa.Array, documents: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -133,7 +139,7 @@ def first_documents(texts: pa.Array, documents: np.ndarray) -> tuple[np.ndarray,
         owner = np.repeat(documents[part], np.diff(rows) + 1)
         begins.append(rows[:-1] + np.arange(len(part)) + sum(len(f[0]) for f in found))
         found.append((text, order, owner))
-    source, group = merge_transforms([text[order - 1] for text, order, _ in found], WINDOW)
+    source, group = merge_transforms([pair_transform(text, order) for text, order, _ in found], WINDOW // 2)
     owner = np.empty(len(source), dtype=np.int64)
     for number, (_, order, owners) in enumerate(found):
         owner[source == number] = owners[order]

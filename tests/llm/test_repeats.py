@@ -56,7 +56,7 @@ def test_kept_bytes_equal_brute_force(spark, rows, monkeypatch, common):
 def test_merged_transforms_equal_a_sort():
     texts = [np.frombuffer(some_bytes(k, 200 + k, "ab").encode() + b"\xff", np.uint8) for k in range(3)]
     orders = [repeats.suffix_order(t) for t in texts]
-    source, group = repeats.merge_transforms([t[o - 1] for t, o in zip(texts, orders, strict=True)], 6)
+    source, group = repeats.merge_transforms([repeats.pair_transform(t, o) for t, o in zip(texts, orders, strict=True)], 3)
     heads = [[bytes(np.roll(t, -i)[:6]) for i in o] for t, o in zip(texts, orders, strict=True)]
     merged = [heads[s].pop(0) for s in source]
     assert merged == sorted(merged)
