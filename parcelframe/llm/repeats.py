@@ -30,11 +30,11 @@ WINDOW = 50
 ANCHOR = 20
 BLOCK_BYTES = 2 << 20
 # Bytes for which anchors are found at a time, whatever the texts' lengths.
-STRIDE = 1 << 20
+STRIDE = 1 << 19
 # Windows of an anchor that stands in more documents than this are dealt out one by one.
 COMMON_ANCHOR = 2_000
-# Bytes of passages that are merged at once, and the shards that they are cut into.
-MERGED_BYTES = 1 << 20
+# Bytes of passages that are merged at once, few enough for fast memory, and the shards that they are cut into.
+MERGED_BYTES = 1 << 17
 SHARDS = 2
 # Ends a passage: UTF-8 has no such byte.
 END = 0xFF
@@ -204,7 +204,7 @@ def _merge_passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
 
 
 def _in_parts(rows: pa.Table) -> Iterator[pa.RecordBatch]:
-    """Removals from whole routes, about a megabyte of them at a time."""
+    """Removals from whole routes, about ``MERGED_BYTES`` of them at a time."""
     route = rows.column("route").to_numpy()
     ends = np.cumsum(rows.column("length").to_numpy())
     at = 0
