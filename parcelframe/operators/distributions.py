@@ -164,23 +164,34 @@ def density_by_group(df: DataFrame, value: str, group_cols: list[str],
     ).select(*group_cols, F.col("point").cast("int"), "x", "density")
 
 
+def joint_bins(df: DataFrame, columns: list[str], group: str, bins: int = 10,
+               names: list[str] | None = None) -> DataFrame:
+    """(group, one bin per column, count) for every non-empty cell of a grid with ``bins`` bins on
+    each axis.
+
+    Rows with all ``columns`` present count, and each axis spans them all, whatever their group.
+    A row's bins form one cell number, so any number of axes is counted in one aggregate.
+    """
+    names = names or [f"{c}_bin" for c in columns]
+    if bins ** len(columns) >= 2 ** 63:
+        raise ValueError(f"{len(columns)} axes of {bins} bins have more cells than a number can tell apart")
+    values = [present_double(df, c).alias(f"_x{i}") for i, c in enumerate(columns)]
+    base = df.select(F.col(group), *values).dropna(subset=[f"_x{i}" for i in range(len(columns))])
+    ends = base.agg(*[end(f"_x{i}") for i in range(len(columns)) for end in (F.min, F.max)]).first()
+    cell = F.lit(0).cast("long")
+    for i in range(len(columns)):
+        lo, hi = bin_range(ends[2 * i], ends[2 * i + 1]) if ends[0] is not None else (0.0, 1.0)
+        cell = cell * bins + bin_index(F.col(f"_x{i}"), lo, hi, bins)
+    counts = base.groupBy(group, cell.alias("_cell")).agg(F.count(F.lit(1)).alias("count"))
+    axes = [F.pmod(F.expr(f"_cell div {bins ** (len(columns) - 1 - i)}L"), F.lit(bins)).cast("int").alias(name)
+            for i, name in enumerate(names)]
+    return counts.select(group, *axes, "count")
+
+
 def scatter_bins(df: DataFrame, x: str, y: str, group: str, bins: int = 10,
                  names: tuple[str, str] = ("x_bin", "y_bin")) -> DataFrame:
     """(group, x_bin, y_bin, count) on a bins x bins grid fitted over all complete rows."""
-    base = df.select(F.col(group), present_double(df, x).alias("_x"),
-                     present_double(df, y).alias("_y")).where(
-        F.col("_x").isNotNull() & F.col("_y").isNotNull())
-    row = base.agg(F.min("_x"), F.max("_x"), F.min("_y"), F.max("_y")).first()
-    if row[0] is None:
-        return df.sparkSession.createDataFrame(
-            [], f"`{group}` {df.schema[group].dataType.simpleString()}, {names[0]} int, "
-                f"{names[1]} int, count bigint")
-    xlo, xhi = bin_range(row[0], row[1])
-    ylo, yhi = bin_range(row[2], row[3])
-    return base.groupBy(
-        group, bin_index(F.col("_x"), xlo, xhi, bins).alias(names[0]),
-        bin_index(F.col("_y"), ylo, yhi, bins).alias(names[1]),
-    ).agg(F.count(F.lit(1)).alias("count"))
+    return joint_bins(df, [x, y], group, bins, list(names))
 
 
 def pair_bins(df: DataFrame, columns: list[str], bins: int = 10,

@@ -78,3 +78,34 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: list[str],
     if how in ("left_semi", "left_anti", "semi", "anti"):
         return out
     return out.drop(*[f"_rk_{k}" for k in keys])
+
+
+def audit_keys(tables: dict[str, DataFrame], relations: list[tuple[str, str, str]]) -> DataFrame:
+    """What each relation's join would lose: (child, key_column, parent) and four counts.
+
+    ``num_rows`` are the child's rows, ``null_rows`` those without a key, ``unmatched_rows`` those
+    whose key no parent row has, and ``unmatched_keys`` the distinct such keys.  The parent's
+    column has the same name.  Every table is read once: its rows state, for each relation it
+    takes part in, a key and the side it stands on, and one aggregate brings both sides together.
+    No rows are joined, so keys that repeat on either side, or are mostly null, cost nothing.
+    """
+    types = {tables[t].schema[key].dataType.simpleString() for child, key, parent in relations for t in (child, parent)}
+    key_type = types.pop() if len(types) == 1 else "string"
+    sides = None
+    for name in dict.fromkeys(t for child, _, parent in relations for t in (child, parent)):
+        stated = [F.struct(F.lit(i).alias("relation"), F.col(key).cast(key_type).alias("key"), F.lit(is_child).alias("is_child"))
+                  for i, (child, key, parent) in enumerate(relations)
+                  for is_child, table in ((True, child), (False, parent)) if table == name]
+        rows = tables[name].select(F.explode(F.array(*stated)).alias("_s")).select("_s.*")
+        sides = rows if sides is None else sides.unionByName(rows)
+    keys = sides.groupBy("relation", "key").agg(
+        F.count_if("is_child").alias("rows"), F.bool_or(~F.col("is_child")).alias("in_parent"))
+    lost = F.col("key").isNotNull() & ~F.col("in_parent")
+    counts = keys.groupBy("relation").agg(
+        F.sum("rows").alias("num_rows"), F.sum(F.when(F.col("key").isNull(), F.col("rows"))).alias("null_rows"),
+        F.sum(F.when(lost, F.col("rows"))).alias("unmatched_rows"), F.count_if(lost).alias("unmatched_keys"))
+    names = sides.sparkSession.createDataFrame(
+        [(i, *r) for i, r in enumerate(relations)], "relation int, child string, key_column string, parent string")
+    return names.join(counts, "relation", "left").select(
+        "child", "key_column", "parent", *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in (
+            "num_rows", "null_rows", "unmatched_rows", "unmatched_keys")])

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark import StorageLevel
 
 from parcelframe.functions.labels import prefix_label
+from parcelframe.functions.missing import missing_flag
 
 Centroids = list[tuple[float, ...]]
 
@@ -44,7 +45,7 @@ def assign(df: DataFrame, columns: list[str], centroids: Centroids,
     """Append the nearest centroid's id (and Euclidean distance); any missing feature gives NULL."""
     complete = F.lit(True)
     for c in columns:
-        complete = complete & F.col(c).isNotNull()
+        complete = complete & ~missing_flag(df, c)
     near = F.when(complete, _nearest(columns, centroids))
     out = df.withColumn("_near", near).withColumn(cluster, F.col("_near.id"))
     if distance:

@@ -6,7 +6,7 @@ Every report is one pass over the table: per-column missing counts are a single
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from parcelframe.functions.missing import is_floating, missing_flag, present_double
@@ -92,14 +92,25 @@ def _present_counts(df: DataFrame) -> tuple[int, dict[str, int]]:
     return int(row["_rows"]), {c: int(row[f"p{i}"]) for i, c in enumerate(df.columns)}
 
 
+def present_columns(df: DataFrame, columns: list[str]) -> Column:
+    """How many of ``columns`` have a value in each row."""
+    return sum(((~missing_flag(df, c)).cast("int") for c in columns), F.lit(0)).cast("double")
+
+
 def _keep_rows(df: DataFrame, keys: list[str], kept: list[str], min_present: float) -> DataFrame:
-    present = F.lit(0)
-    for c in kept:
-        present = present + (~missing_flag(df, c)).cast("int")
-    return df.where(present.cast("double") >= F.lit(float(min_present))).select(
+    return df.where(present_columns(df, kept) >= F.lit(float(min_present))).select(
         *keys, *[c for c in kept if c not in keys])
 
 
+def dense_columns(df: DataFrame, max_missing_col: float = 0.5, max_missing_row: float = 0.7,
+                  keys: list[str] = ()) -> tuple[list[str], float]:
+    """The columns that :func:`drop_sparse_allowed` keeps, and the values a row must have in them."""
+    counted = df.drop(*keys) if keys else df
+    rows, present = _present_counts(counted)
+    kept = [c for c in counted.columns if present[c] >= (1 - max_missing_col) * rows]
+    return kept, (1 - max_missing_row) * len(kept)
+
+
 def drop_sparse_allowed(df: DataFrame, max_missing_col: float = 0.5,
                         max_missing_row: float = 0.7, keys: list[str] = ()) -> DataFrame:
     """Keep columns with at least (1 - pc) * rows values, then rows with at least
@@ -108,11 +119,7 @@ def drop_sparse_allowed(df: DataFrame, max_missing_col: float = 0.5,
     ``keys`` are always kept and are not counted as columns.
     """
     keys = list(keys)
-    counted = df.drop(*keys) if keys else df
-    rows, present = _present_counts(counted)
-    col_need = (1 - max_missing_col) * rows
-    kept = [c for c in counted.columns if present[c] >= col_need]
-    return _keep_rows(df, keys, kept, (1 - max_missing_row) * len(kept))
+    return _keep_rows(df, keys, *dense_columns(df, max_missing_col, max_missing_row, keys))
 
 
 def drop_sparse_required(df: DataFrame, min_present_col: float = 0.5,

@@ -1,18 +1,48 @@
 """Exact quantiles.
 
-They interpolate linearly at position (n - 1) * p among the n sorted present
-values (the rule of pandas, NumPy's default and DuckDB's ``quantile_cont``).  They are
-computed from distributed ranks (see :mod:`parcelframe.operators.ranks`), so neither a group
-nor the whole column ever has to fit in one task.
+They interpolate linearly at position (n - 1) * p among the n sorted present values (the rule of
+pandas, NumPy's default and DuckDB's ``quantile_cont``).  A first pass draws a mergeable sketch
+of each group, which gives a narrow bracket around every wanted quantile.  A second pass counts
+the values between the brackets and ranks only those inside, so no column is sorted or written,
+whatever its size.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from parcelframe.functions.missing import present_double
-from parcelframe.operators.ranks import BEFORE, rank_distinct
+from parcelframe.operators.joins import join_null_safe
+from parcelframe.session import materialize
+
+# Size of a group's sketch.  Its ranks are then off by less than 0.02 % of the rows in 99 of 100
+# cases; the brackets reach four times as far.
+SKETCH_SIZE = 32_768
+MARGIN = 0.0008
+
+
+def _total(flags: list[Column]) -> Column:
+    return sum((f.cast("int") for f in flags), F.lit(0))
+
+
+def _with_brackets(vals: DataFrame, group_cols: list[str], probs: list[float]) -> DataFrame:
+    """Add each group's size ``_n`` and ``_cuts``: for each probability a value below its quantile,
+    then for each one a value above it."""
+    ranks = [min(max(p + side * MARGIN, 0.0), 1.0) for side in (-1, 1) for p in probs]
+    sketched = vals.groupBy(*group_cols).agg(
+        F.count("_v").alias("_n"), F.min("_v").alias("_min"), F.max("_v").alias("_max"),
+        F.kll_sketch_agg_double("_v", SKETCH_SIZE).alias("_sketch")).where("_n > 0").withColumn(
+        "_all", F.kll_sketch_get_quantile_double("_sketch", F.array(*[F.lit(r) for r in ranks])))
+    # The outermost brackets are closed by the true ends, which a sketch may miss.
+    ends = F.array(*[F.col("_min") if r == 0 else F.col("_max") if r == 1 else F.col("_all")[i] for i, r in enumerate(ranks)])
+    brackets = sketched.select(*group_cols, "_n", ends.alias("_cuts"))
+    # The brackets are fixed before they are used, as a sketch drawn anew would cut elsewhere.
+    if group_cols:
+        return join_null_safe(vals, materialize(brackets, "brackets"), group_cols)
+    row = brackets.first()
+    n, cuts = (row["_n"], row["_cuts"]) if row else (0, [0.0] * len(ranks))
+    return vals.withColumns({"_n": F.lit(n).cast("bigint"), "_cuts": F.array(*[F.lit(float(c)) for c in cuts])})
 
 
 def exact_quantiles(
@@ -20,42 +50,45 @@ def exact_quantiles(
 ) -> DataFrame:
     """Rows (group..., p, value): the exact interpolated quantiles of ``value``.
 
-    Distinct values are counted, then ranked; only those at a target position go on.
-
-    NULL and NaN are skipped; groups without present values give no rows.  The target
-    positions (n - 1) * p are expressions of each group's size, which the ranking adds.
+    NULL and NaN are skipped; groups without present values give no rows.  One task ranks what
+    lies in a group's brackets: the distinct values of about one in 600 rows per quantile.  Should
+    a bracket ever miss its quantile, the query fails rather than return another value.
     """
     group_cols = list(group_cols)
     probs = sorted({float(p) for p in probs})
-    vals = df.select(*group_cols, present_double(df, value).alias("_v")).where(
-        F.col("_v").isNotNull()
-    )
-    counts = vals.groupBy(*group_cols, "_v").agg(F.count(F.lit(1)).alias("_w"))
-    ranked = rank_distinct(counts, "_v", "_w", group_cols, total="_n")
-    end = F.col(BEFORE) + F.col("_w")
-    hits, any_hit = [], None
+    vals = df.select(*group_cols, present_double(df, value).alias("_v")).where(F.col("_v").isNotNull())
+    k = len(probs)
+    entered = _total([F.col("_v") >= F.col("_cuts")[i] for i in range(k)])
+    left = _total([F.col("_v") > F.col("_cuts")[k + i] for i in range(k)])
+    # Both numbers rise with the value, so a cell is a range of values, in a bracket or between two.
+    cells = _with_brackets(vals, group_cols, probs).select(
+        *group_cols, "_n", "_v", entered.alias("_entered"), left.alias("_left")).select(
+        *group_cols, "_n", (F.col("_entered") + F.col("_left")).alias("_cell"),
+        F.when(F.col("_entered") > F.col("_left"), F.col("_v")).alias("_inner"), "_v").groupBy(
+        *group_cols, "_cell", "_inner").agg(
+        F.count("*").alias("_w"), F.min("_v").alias("_first"), F.max("_v").alias("_last"), F.max("_n").alias("_n"))
+    upward = Window.partitionBy(*group_cols).orderBy("_cell", "_inner").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    ranked = cells.withColumn("_end", F.sum("_w").over(upward))
+    end, before = F.col("_end"), F.col("_end") - F.col("_w")
+
+    def value_at(place: Column) -> Column:
+        # A quantile's neighbour may be the first or last value between two brackets.
+        return (F.when(F.col("_inner").isNotNull() | (place == before), F.col("_first")).when(place == end - 1, F.col("_last"))
+                .otherwise(F.raise_error(F.lit("a sketch missed its quantile; run the query again")).cast("double")))
+
+    hits = []
     for p in probs:
-        pos = (F.col("_n") - 1).cast("double") * F.lit(p)
-        lo, hi = F.floor(pos), F.ceil(pos)
-        frac = pos - lo
-        for kind, r in (("lo", lo), ("hi", hi)):
-            cond = (F.col(BEFORE) <= r) & (r < end)
-            hits.append(F.when(cond, F.struct(F.lit(p).alias("p"), F.lit(kind).alias("k"),
-                                              frac.alias("f"))))
-            any_hit = cond if any_hit is None else (any_hit | cond)
-    picked = ranked.where(any_hit)
-    exploded = picked.select(
-        *group_cols, "_v", F.explode(F.filter(F.array(*hits), lambda h: h.isNotNull())).alias("h")
-    )
-    agg = exploded.groupBy(*group_cols, F.col("h.p").alias("p")).agg(
-        F.max(F.when(F.col("h.k") == "lo", F.col("_v"))).alias("_lo"),
-        F.max(F.when(F.col("h.k") == "hi", F.col("_v"))).alias("_hi"),
-        F.max("h.f").alias("_f"),
-    )
-    return agg.select(
-        *group_cols, "p",
-        (F.col("_lo") + (F.col("_hi") - F.col("_lo")) * F.col("_f")).alias("value"),
-    )
+        place = (F.col("_n") - 1).cast("double") * F.lit(p)
+        low, high = F.floor(place), F.ceil(place)
+        has_low, has_high = ((before <= r) & (r < end) for r in (low, high))
+        hits.append(F.when(has_low | has_high, F.struct(
+            F.lit(p).alias("p"), F.when(has_low, value_at(low)).alias("low"), F.when(has_high, value_at(high)).alias("high"),
+            (place - low).alias("part"))))
+    found = ranked.select(*group_cols, F.explode(F.filter(F.array(*hits), lambda h: h.isNotNull())).alias("h"))
+    return found.groupBy(*group_cols, F.col("h.p").alias("p")).agg(
+        F.max("h.low").alias("_low"), F.max("h.high").alias("_high"), F.max("h.part").alias("_part"),
+    ).select(*group_cols, "p", (F.col("_low") + (F.col("_high") - F.col("_low")) * F.col("_part")).alias("value"))
 
 
 def quantile_map(df: DataFrame, value: str, probs: list[float]) -> dict[float, float]:

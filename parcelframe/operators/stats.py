@@ -9,7 +9,7 @@ from __future__ import annotations
 import itertools
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from parcelframe.functions.missing import present_double
@@ -198,3 +198,27 @@ def pairwise_regression(df: DataFrame, columns: list[str]) -> DataFrame:
     return vals.agg(*aggs).selectExpr(
         f"stack({len(cells)}, {', '.join(cells)}) AS (x, y, slope, intercept, r2)"
     )
+
+
+def welch_tests(df: DataFrame, value: str, tests: dict[str, tuple[Column, Column]]) -> DataFrame:
+    """Compare the mean of ``value`` between two groups per test, without assuming equal variances.
+
+    A test names the conditions of its groups a and b; null conditions count as false.  Returns
+    (test, n_a, n_b, mean_a, mean_b, t, dof, p_value).  One aggregate gives the moments of all
+    groups.  The last three are NULL when a group has under two rows or neither varies.
+    """
+    x = present_double(df, value)
+    groups = [F.when(condition, x) for pair in tests.values() for condition in pair]
+    row = df.agg(*[f(g) for g in groups for f in (F.count, F.avg, F.var_samp)]).first()
+    out = []
+    for i, name in enumerate(tests):
+        (n_a, mean_a, var_a), (n_b, mean_b, var_b) = (row[3 * g:3 * g + 3] for g in (2 * i, 2 * i + 1))
+        t = dof = p = None
+        if n_a > 1 and n_b > 1 and var_a + var_b > 0:
+            v_a, v_b = var_a / n_a, var_b / n_b
+            t = (mean_a - mean_b) / math.sqrt(v_a + v_b)
+            dof = (v_a + v_b) ** 2 / (v_a ** 2 / (n_a - 1) + v_b ** 2 / (n_b - 1))
+            p = t_two_sided(t, dof)
+        out.append((name, n_a, n_b, mean_a, mean_b, t, dof, p))
+    return df.sparkSession.createDataFrame(out, (
+        "test string, n_a bigint, n_b bigint, mean_a double, mean_b double, t double, dof double, p_value double"))

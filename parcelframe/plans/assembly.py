@@ -5,9 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from parcelframe.operators import assemble
+from parcelframe.operators.joins import audit_keys
 from parcelframe.session import job_dir, source_tag
 from parcelframe.sources.snapshots import write_parquet_snapshot
-from parcelframe.sources.tables import read_lookups, read_table
+from parcelframe.sources.tables import LOOKUPS, read_lookups, read_table
+
+# Every key that the assembly joins on: child table, key column, parent table.
+JOINED_KEYS = [("estimate_errors", "parcelid", "property_records"), ("property_records", "parcelid", "unique_parcels"),
+               *[("property_records", code, table) for table, code, _ in LOOKUPS]]
 
 # DuckDB text of the sale-date rule: the three accepted spellings, else NULL.
 SALE_DATE_SQL = (
@@ -60,6 +65,14 @@ FROM (SELECT *, {SALE_DATE_SQL} AS d FROM estimate_errors) WHERE d IS NOT NULL
 GROUP BY parcelid
 """
 
+# Reference SQL: rows and keys without a partner, per joined key.
+AUDIT_JOIN_KEYS_SQL = " UNION ALL ".join(f"""
+SELECT '{child}' AS child, '{key}' AS key_column, '{parent}' AS parent, count(*) AS num_rows,
+       count(*) FILTER ({key} IS NULL) AS null_rows,
+       count(*) FILTER ({key} IS NOT NULL AND {key} NOT IN (SELECT {key} FROM {parent})) AS unmatched_rows,
+       count(DISTINCT {key}) FILTER ({key} NOT IN (SELECT {key} FROM {parent})) AS unmatched_keys
+FROM {child}""" for child, key, parent in JOINED_KEYS)
+
 
 def build_entities(spark: SparkSession, base_dir: str, sale_year: int = 2017) -> DataFrame:
     """The assembled entity table as a lazy plan (nothing written)."""
@@ -89,6 +102,12 @@ def assemble_transactions_table(spark: SparkSession, base_dir: str) -> DataFrame
     )
 
 
+def audit_join_keys(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rows that the assembly's joins drop or leave without a description, per key."""
+    names = ["property_records", "estimate_errors", "unique_parcels", *[t for t, _, _ in LOOKUPS]]
+    return audit_keys({t: read_table(spark, base_dir, t) for t in names}, JOINED_KEYS)
+
+
 def latest_transaction_table(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each parcel's most recent sale row."""
     estimates = assemble.with_sale_date(read_table(spark, base_dir, "estimate_errors"))

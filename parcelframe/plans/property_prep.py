@@ -3,13 +3,14 @@ removal, quartile labels, splits and the full cleaning recipe."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from parcelframe.functions.missing import present_double
+from parcelframe.functions.missing import missing_flag, present_double
 from parcelframe.operators import encode, missing, outliers, split
 from parcelframe.operators.assemble import assemble_entities
-from parcelframe.operators.columns import select_by_type
+from parcelframe.operators.columns import drop_columns, select_by_type
+from parcelframe.operators.funnel import count_steps
 from parcelframe.operators.scale import fit_standard
 from parcelframe.session import materialize
 from parcelframe.sources.tables import read_lookups, read_table
@@ -41,6 +42,11 @@ STANDARDIZED_MEASURES = [
 CLEANING_DROPS = ["id", "calculatedbathnbr", "finishedsquarefeet12", "fullbathcnt",
                   "heatingorsystemtypeid", "propertycountylandusecode", "propertylandusetypeid",
                   "propertyzoningdesc", "censustractandblock", "propertylandusedesc"]
+# Columns that the recipe fills or removes, so that gaps in them drop no row.
+MAY_BE_MISSING = [*CLEANING_DROPS, "unitcnt", "heatingorsystemdesc", "lotsizesquarefeet", "buildingqualitytypeid"]
+# Columns that no later analysis reads.
+UNUSED_COLUMNS = ["id", "calculatedbathnbr", "finishedsquarefeet12", "fullbathcnt", "heatingorsystemtypeid",
+                  "propertycountylandusecode", "propertylandusetypeid", "propertyzoningdesc", "censustractandblock"]
 HOME_VALUE_CAP = 5_000_000
 AS_OF_YEAR = 2021
 
@@ -54,14 +60,19 @@ def single_unit_homes(df: DataFrame) -> DataFrame:
 
     Missing bedroom, bathroom or area values fail their test; a missing unit count passes.
     """
+    return df.where(_is_single_use() & _is_livable(df))
+
+
+def _is_single_use() -> Column:
+    return F.col("propertylandusetypeid").isin(SINGLE_USE_CODES)
+
+
+def _is_livable(df: DataFrame) -> Column:
     units = present_double(df, "unitcnt")
-    return df.where(
-        F.col("propertylandusetypeid").isin(SINGLE_USE_CODES)
-        & (present_double(df, "bedroomcnt") > 0)
-        & (present_double(df, "bathroomcnt") > 0)
-        & (present_double(df, "calculatedfinishedsquarefeet") > 350)
-        & (units.isNull() | (units <= 1))
-    )
+    return ((present_double(df, "bedroomcnt") > 0)
+            & (present_double(df, "bathroomcnt") > 0)
+            & (present_double(df, "calculatedfinishedsquarefeet") > 350)
+            & (units.isNull() | (units <= 1)))
 
 
 def filter_single_unit_homes(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -171,6 +182,31 @@ def clean_entities(spark: SparkSession, base_dir: str) -> DataFrame:
     return clean_entity_table(entities)
 
 
+def drop_unused_columns(spark: SparkSession, base_dir: str, columns: list[str] = UNUSED_COLUMNS) -> DataFrame:
+    """Property records without the named columns; fails if the table lacks one of them."""
+    return drop_columns(_props(spark, base_dir), list(columns))
+
+
+def cleaning_funnel(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rows left after each step of the cleaning recipe (see ``clean_entities``).
+
+    The assembled rows are written once; one pass over them finds the sparse columns, and one
+    more counts all steps.
+    """
+    df = materialize(assemble_entities(
+        _props(spark, base_dir), read_table(spark, base_dir, "estimate_errors"),
+        read_table(spark, base_dir, "unique_parcels"), read_lookups(spark, base_dir)), "entities")
+    kept, least_present = missing.dense_columns(single_unit_homes(df), 0.5, 0.7, keys=["parcelid"])
+    required = [c for c in kept if c not in MAY_BE_MISSING]
+    has_all = F.lit(True)
+    for c in required:
+        has_all = has_all & ~missing_flag(df, c)
+    value = present_double(df, "taxvaluedollarcnt") < HOME_VALUE_CAP if "taxvaluedollarcnt" in kept else F.lit(True)
+    return count_steps(df, [
+        ("assembled", F.lit(True)), ("single_use", _is_single_use()), ("livable", _is_livable(df)),
+        ("sparse", missing.present_columns(df, kept) >= least_present), ("value_cap", value), ("complete", has_all)])
+
+
 def split_and_standardize(spark: SparkSession, base_dir: str, seed: int = 123) -> DataFrame:
     """Split complete records 56/24/20 by exact counts and z-score sixteen measures
     with train mean and population deviation."""

@@ -111,6 +111,12 @@ def cluster_specimens(spark: SparkSession, base_dir: str) -> DataFrame:
                            kmeans.label_column("cluster_id").alias("cluster"))
 
 
+def cluster_joint_bins(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How the three clustered measures of each specimen cluster spread over a common grid."""
+    return dist.joint_bins(cluster_specimens(spark, base_dir), ["petal_width", "sepal_length", "petal_length"],
+                           "cluster", 10)
+
+
 # Reference SQL for the specimen jobs (DuckDB).
 UNPIVOT_MEASURES_SQL = " UNION ALL ".join(
     f"SELECT sample_id, species, '{m}' AS measurement, {m} AS value FROM specimens"

@@ -43,8 +43,8 @@ def test_histogram_counts_sum_to_n(spark, vals, bins):
     lo, hi = dist.bin_range(min(vals), max(vals))
     w = (hi - lo) / bins
     for r in rows:
-        inside = [v for v in vals if lo + r["bin"] * w <= v < lo + (r["bin"] + 1) * w
-                  or (r["bin"] == bins - 1 and v == hi)]
+        # The last bin also takes the top edge, and what rounding puts beyond it.
+        inside = [v for v in vals if lo + r["bin"] * w <= v and (r["bin"] == bins - 1 or v < lo + (r["bin"] + 1) * w)]
         assert r["count"] == len(inside)
 
 
