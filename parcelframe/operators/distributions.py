@@ -13,7 +13,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from parcelframe.functions.missing import present_double
+from parcelframe.operators.joins import broadcast_if_small
 from parcelframe.operators.quantiles import exact_quantiles, quantile_map
+from parcelframe.session import materialize
 
 # Sub-groups a sampled group is salted into before its top rows are taken.
 SAMPLE_SALTS = 64
@@ -138,30 +140,26 @@ def density_by_group(df: DataFrame, value: str, group_cols: list[str],
                      points: int = 100) -> DataFrame:
     """Gaussian kernel density on a ``points`` grid per group (groups with n >= 2 and s > 0).
 
-    Bandwidth h = s * n^(-1/5); the grid runs from min - 2h to max + 2h.  Values are first
-    reduced to distinct values with counts, so work is distinct values x grid points per
-    group, and each group's grid is generated next to its values (no cross join).
+    Bandwidth h = s * n^(-1/5); the grid runs from min - 2h to max + 2h.  Each group's size and
+    spread travel to its values, as one row per group, and every task adds up all grid points of
+    the values it holds; only these sums are shuffled.
     """
     x = present_double(df, value)
     base = df.select(*group_cols, x.alias("_x")).where(F.col("_x").isNotNull())
-    stats = base.groupBy(*group_cols).agg(
-        F.count(F.lit(1)).alias("_n"), F.stddev_samp("_x").alias("_s"),
-        F.min("_x").alias("_lo"), F.max("_x").alias("_hi"),
-    ).where((F.col("_n") >= 2) & (F.col("_s") > 0))
-    h = F.col("_s") * F.pow(F.col("_n").cast("double"), F.lit(-0.2))
-    stats = stats.withColumn("_h", h).withColumn("_g0", F.col("_lo") - 2 * F.col("_h")).withColumn(
-        "_step", (F.col("_hi") - F.col("_lo") + 4 * F.col("_h")) / F.lit(float(points - 1)))
-    distinct = base.groupBy(*group_cols, "_x").agg(F.count(F.lit(1)).alias("_w"))
-    joined = distinct.join(stats, on=group_cols, how="inner")
-    grid = joined.withColumn("point", F.explode(F.sequence(F.lit(0), F.lit(points - 1))))
-    gx = F.when(F.col("point") == points - 1, F.col("_hi") + 2 * F.col("_h")).otherwise(
-        F.col("_g0") + F.col("point") * F.col("_step"))
-    u = (gx - F.col("_x")) / F.col("_h")
-    kernel = F.col("_w") * F.exp(-0.5 * u * u) / F.lit(math.sqrt(2 * math.pi))
-    return grid.groupBy(*group_cols, "point").agg(
-        F.first(gx).alias("x"),
-        (F.sum(kernel) / (F.first("_n") * F.first("_h"))).alias("density"),
-    ).select(*group_cols, F.col("point").cast("int"), "x", "density")
+    spread = materialize(base.groupBy(*group_cols).agg(
+        F.count(F.lit(1)).alias("_n"), F.stddev_samp("_x").alias("_s"), F.min("_x").alias("_lo"), F.max("_x").alias("_hi"),
+    ).where((F.col("_n") >= 2) & (F.col("_s") > 0)).withColumn(
+        "_h", F.col("_s") * F.pow(F.col("_n").cast("double"), F.lit(-0.2))), "spread")
+    last = F.col("_hi") + 2 * F.col("_h")
+    step = (F.col("_hi") - F.col("_lo") + 4 * F.col("_h")) / F.lit(float(points - 1))
+    grid = [F.col("_lo") - 2 * F.col("_h") + i * step for i in range(points - 1)] + [last]
+    held = base.join(broadcast_if_small(spread), on=group_cols, how="inner")
+    kernels = [F.sum(F.exp(-0.5 * F.pow((g - F.col("_x")) / F.col("_h"), 2))).alias(f"_{i}") for i, g in enumerate(grid)]
+    figures = [F.max(c).alias(c) for c in ("_n", "_lo", "_hi", "_h")]
+    scale = F.col("_n") * F.col("_h") * F.lit(math.sqrt(2 * math.pi))
+    cells = F.array(*[F.struct(g.alias("x"), (F.col(f"_{i}") / scale).alias("density")) for i, g in enumerate(grid)])
+    return held.groupBy(*group_cols).agg(*figures, *kernels).select(*group_cols, F.posexplode(cells)).select(
+        *group_cols, F.col("pos").cast("int").alias("point"), "col.x", "col.density")
 
 
 def joint_bins(df: DataFrame, columns: list[str], group: str, bins: int = 10,

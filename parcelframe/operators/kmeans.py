@@ -2,27 +2,28 @@
 
 Centroids are tiny (k x d numbers), so each step ships them as literals inside the plan:
 assignment is a per-row expression and the centroid update is one ``groupBy`` over k keys
-with map-side partial aggregation.  Fitting seeds each start with k-means++ on a bounded
-sample, then runs exact Lloyd steps over all rows until no centroid moves, so the result is
-a true local optimum: every row is nearest its own centroid and each centroid is the mean of
-its rows.  Many fits (restarts, an elbow sweep over k) share one aggregate per step.
-MLlib's k-means|| is available as :func:`fit_mllib`.
+with map-side partial aggregation.  Equal rows are counted once and carry a weight.  Fitting
+draws candidates from all rows in a few rounds, each time in proportion to the distance from the
+candidates so far, so that small far clusters are found too.  The candidates, weighed by the rows
+nearest to them, are reduced to starting centroids; exact Lloyd steps over all rows then run until
+no centroid moves, so the result is a true local optimum: every row is nearest its own centroid
+and each centroid is the mean of its rows.  Many fits (an elbow sweep over k) share one aggregate
+per step.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark import StorageLevel
 
 from parcelframe.functions.labels import prefix_label
-from parcelframe.functions.missing import missing_flag
+from parcelframe.functions.missing import missing_flag, present_double
 
 Centroids = list[tuple[float, ...]]
+WEIGHT = "_weight"
 
 
 def _nearest(columns: list[str], centroids: Centroids) -> Column:
@@ -60,8 +61,14 @@ def inertia(df: DataFrame, columns: list[str], centroids: Centroids) -> tuple[in
     return int(row[0]), float(row[1] or 0.0)
 
 
+def _weighted_rows(df: DataFrame, columns: list[str]) -> DataFrame:
+    """The distinct complete rows of ``columns`` as doubles, with the number of their copies."""
+    values = df.select(*[present_double(df, c).alias(c) for c in columns]).dropna()
+    return values.groupBy(*columns).agg(F.count(F.lit(1)).cast("double").alias(WEIGHT))
+
+
 def lloyd_step(df: DataFrame, columns: list[str], centroids: Centroids):
-    """One exact step: assign, then move each centroid to its rows' mean (empty ones stay).
+    """One exact step over weighted rows: assign, then move each centroid to its rows' mean (empty ones stay).
 
     Returns (new centroids, sizes in this step's assignment).
     """
@@ -75,7 +82,7 @@ def lloyd(df: DataFrame, columns: list[str], centroids: Centroids, steps: int |
 
     Returns (centroids, sizes of the last assignment).
     """
-    feats = df.select(*columns).dropna().persist(StorageLevel.MEMORY_AND_DISK)
+    feats = _weighted_rows(df, columns).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         current = [tuple(float(v) for v in c) for c in centroids]
         sizes: list[int] = []
@@ -90,61 +97,73 @@ def lloyd(df: DataFrame, columns: list[str], centroids: Centroids, steps: int |
         feats.unpersist()
 
 
-# Rows collected to seed k-means++ starting centroids (a bounded sample, not the fit data).
-INIT_SAMPLE_ROWS = 5_000
+# Rounds of candidate draws, and candidates per round for each wanted cluster.
+DRAW_ROUNDS = 4
+DRAWN_PER_CLUSTER = 8
 # Relative centroid movement below which a configuration counts as converged.
 TOLERANCE = 1e-12
 
 
-def _kmeanspp(points: np.ndarray, k: int, rng: np.random.Generator) -> np.ndarray:
-    """k-means++ seeding: each next centre drawn with probability proportional to d^2."""
-    n = len(points)
-    centers = [points[rng.integers(n)]]
-    d2 = ((points - centers[0]) ** 2).sum(axis=1)
-    for _ in range(1, k):
-        total = d2.sum()
-        idx = rng.integers(n) if total <= 0 else rng.choice(n, p=d2 / total)
-        centers.append(points[idx])
-        d2 = np.minimum(d2, ((points - points[idx]) ** 2).sum(axis=1))
-    return np.array(centers, dtype=float)
+def _draw(feats: DataFrame, columns: list[str], centers: np.ndarray, n: int, seed: int) -> np.ndarray:
+    """``n`` distinct rows, drawn in proportion to weight times squared distance to ``centers``.
 
+    The rows with the largest log(u) / mass are such a draw.  u comes from a hash of the row's
+    values, so the draw does not depend on partitioning, and each task sends on n rows at most.
+    """
+    uniform = (F.xxhash64(F.lit(seed), *columns).bitwiseAND(F.lit((1 << 53) - 1)) + 1) / F.lit(float((1 << 53) + 1))
 
-def _refine_on_sample(points: np.ndarray, centers: np.ndarray, steps: int = 100):
-    """Lloyd iterations on the in-memory sample; returns (centers, sample inertia)."""
-    k, dims = centers.shape
+    def best(batches):
+        held = None
+        for pdf in batches:
+            x = pdf[columns].to_numpy(dtype=float)
+            d2 = np.full(len(x), 1.0 if not len(centers) else np.inf)
+            for center in centers:
+                np.minimum(d2, ((x - center) ** 2).sum(axis=1), out=d2)
+            pdf = pdf[d2 > 0]
+            key = np.log(pdf["_u"].to_numpy()) / (pdf[WEIGHT].to_numpy() * d2[d2 > 0])
+            held = pd.concat([held, pdf[columns].assign(_key=key)]).nlargest(n, "_key")
+        if held is not None:
+            yield held
+
+    schema = ", ".join(f"`{c}` double" for c in columns) + ", _key double"
+    rows = feats.withColumn("_u", uniform).mapInPandas(best, schema).orderBy(F.desc("_key"), *columns).limit(n).collect()
+    return np.array([[r[c] for c in columns] for r in rows], dtype=float).reshape(-1, len(columns))
+
+
+def draw_candidates(feats: DataFrame, columns: list[str], k: int, seed: int) -> tuple[np.ndarray, np.ndarray]:
+    """Candidates for ``k`` starting centroids, and the number of rows nearest to each."""
+    centers = _draw(feats, columns, np.empty((0, len(columns))), 1, seed)
+    for r in range(DRAW_ROUNDS if len(centers) else 0):
+        centers = np.vstack([centers, _draw(feats, columns, centers, DRAWN_PER_CLUSTER * k, seed + r + 1)])
+    if not len(centers):
+        return centers, np.zeros(0)
+    _, sizes, _ = _batched_step(feats, columns, {0: [tuple(c) for c in centers]})[0]
+    return centers, np.array(sizes, dtype=float)
+
+
+def _reduce(points: np.ndarray, weights: np.ndarray, k: int, rng: np.random.Generator, steps: int = 100):
+    """Weighted k-means of the candidates from one start; returns (centers, inertia)."""
+    centers = points[[rng.choice(len(points), p=weights / weights.sum())]]
+    while len(centers) < k:
+        mass = weights * ((points[:, None] - centers[None]) ** 2).sum(axis=2).min(axis=1)
+        if mass.sum() <= 0:
+            break
+        centers = np.vstack([centers, points[rng.choice(len(points), p=mass / mass.sum())]])
     for _ in range(steps):
-        d2 = ((points[:, None, :] - centers[None, :, :]) ** 2).sum(axis=2)
-        labels = d2.argmin(axis=1)
-        counts = np.bincount(labels, minlength=k)
-        new = centers.copy()
-        filled = counts > 0
-        for d in range(dims):
-            sums = np.bincount(labels, weights=points[:, d], minlength=k)
-            new[filled, d] = sums[filled] / counts[filled]
-        if np.allclose(new, centers, rtol=1e-9, atol=1e-12):
-            centers = new
+        d2 = ((points[:, None] - centers[None]) ** 2).sum(axis=2)
+        nearest = d2.argmin(axis=1)
+        held = np.bincount(nearest, weights=weights, minlength=len(centers))
+        sums = np.stack([np.bincount(nearest, weights=weights * x, minlength=len(centers)) for x in points.T], axis=1)
+        moved = np.where(held[:, None] > 0, sums / np.maximum(held, 1)[:, None], centers)
+        if np.allclose(moved, centers, rtol=1e-9, atol=1e-12):
             break
-        centers = new
-    d2 = ((points[:, None, :] - centers[None, :, :]) ** 2).sum(axis=2)
-    return centers, float(d2.min(axis=1).sum())
-
+        centers = moved
+    return centers, float((weights * d2.min(axis=1)).sum())
 
-def init_sample(feats: DataFrame, columns: list[str], seed: int) -> np.ndarray:
-    """At most INIT_SAMPLE_ROWS complete rows for seeding, drawn from all rows alike."""
-    rows = feats.orderBy(F.rand(seed)).limit(INIT_SAMPLE_ROWS).collect()
-    return np.array([[float(r[c]) for c in columns] for r in rows], dtype=float)
 
-
-def initial_centroids(points: np.ndarray, k: int, seeds: list[int]) -> np.ndarray:
-    """Starting centroids: k-means++ per seed, run to convergence on the sample, and the
-    start with the least sample inertia kept."""
-    best = None
-    for seed in seeds:
-        rng = np.random.default_rng(seed)
-        cents, cost = _refine_on_sample(points, _kmeanspp(points, min(k, len(points)), rng))
-        if best is None or cost < best[1]:
-            best = (cents, cost)
-    return best[0]
+def initial_centroids(points: np.ndarray, weights: np.ndarray, k: int, seeds: list[int]) -> np.ndarray:
+    """Starting centroids: the best weighted reduction of the candidates over all seeds."""
+    return min((_reduce(points, weights, k, np.random.default_rng(s)) for s in seeds), key=lambda found: found[1])[0]
 
 
 def _partial_sums(columns: list[str], configs: dict[int, Centroids]):
@@ -160,7 +179,7 @@ def _partial_sums(columns: list[str], configs: dict[int, Centroids]):
         acc = {j: (np.zeros(len(c)), np.zeros(len(c)), np.zeros((len(c), dims)))
                for j, c in sets}
         for pdf in batches:
-            x = pdf[columns].to_numpy(dtype=float)
+            x, weight = pdf[columns].to_numpy(dtype=float), pdf[WEIGHT].to_numpy()
             if not len(x):
                 continue
             for j, cents in sets:
@@ -168,10 +187,10 @@ def _partial_sums(columns: list[str], configs: dict[int, Centroids]):
                 lab = d2.argmin(axis=1)
                 near = d2[np.arange(len(x)), lab]
                 n, cost, sums = acc[j]
-                n += np.bincount(lab, minlength=len(cents))
-                cost += np.bincount(lab, weights=near, minlength=len(cents))
+                n += np.bincount(lab, weights=weight, minlength=len(cents))
+                cost += np.bincount(lab, weights=weight * near, minlength=len(cents))
                 for d in range(dims):
-                    sums[:, d] += np.bincount(lab, weights=x[:, d], minlength=len(cents))
+                    sums[:, d] += np.bincount(lab, weights=weight * x[:, d], minlength=len(cents))
         rows = []
         for j, cents in sets:
             n, cost, sums = acc[j]
@@ -217,21 +236,20 @@ def fit_many(df: DataFrame, columns: list[str], ks: list[int], restarts: int = 1
              seed: int = 42, max_steps: int = 10_000):
     """Fit k-means for every k in ``ks``, all at once.
 
-    Each k gets ``restarts`` k-means++ starts run to convergence on a bounded sample; the
-    best is then refined over all rows.  Every full-data Lloyd step of every k is one shared
+    All share one set of candidates (see :func:`draw_candidates`); for each k the best of
+    ``restarts`` reductions of it is refined over all rows.  Every full-data Lloyd step of every k is one shared
     job over one persisted feature table, so a whole elbow sweep costs about as many jobs as
     its slowest fit.  Runs until no centroid moves, and fails if one still does after
     ``max_steps``.  Returns {k: (centroids, sizes, inertia)}.
     """
-    feats = df.select(*[F.col(c).cast("double").alias(c) for c in columns]).dropna()
-    feats = feats.persist(StorageLevel.MEMORY_AND_DISK)
+    feats = _weighted_rows(df, columns).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         configs, owner = {}, {}
-        points = init_sample(feats, columns, seed)
+        points, weights = draw_candidates(feats, columns, max(ks), seed)
         if not len(points):
             raise ValueError("no complete rows to cluster")
         for k in ks:
-            start = initial_centroids(points, k, [seed + r for r in range(restarts)])
+            start = initial_centroids(points, weights, k, [seed + r for r in range(restarts)])
             j = len(configs)
             configs[j] = [tuple(float(v) for v in c) for c in start]
             owner[j] = k
@@ -265,29 +283,6 @@ def fit(df: DataFrame, columns: list[str], k: int, seed: int = 42, restarts: int
     return fit_many(df, columns, [k], restarts, seed, max_steps)[k]
 
 
-def fit_mllib(df: DataFrame, columns: list[str], k: int, seed: int = 42, restarts: int = 1,
-              max_iter: int = 100) -> tuple[Centroids, list[int], float]:
-    """Fit with MLlib's k-means|| (best of ``restarts`` seeds), then exact Lloyd steps to
-    convergence.  Returns (centroids, sizes, inertia)."""
-    feats = df.select(*[F.col(c).cast("double").alias(c) for c in columns]).dropna()
-    vec = VectorAssembler(inputCols=columns, outputCol="_features").transform(feats)
-    vec = vec.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        best = None
-        for r in range(restarts):
-            model = KMeans(k=k, seed=seed + r, maxIter=max_iter, tol=0.0,
-                           featuresCol="_features", initMode="k-means||").fit(vec)
-            cost = model.summary.trainingCost
-            if best is None or cost < best[0]:
-                best = (cost, [tuple(float(x) for x in c) for c in model.clusterCenters()])
-        centroids = best[1]
-    finally:
-        vec.unpersist()
-    centroids, sizes = lloyd(feats, columns, centroids)
-    _, cost = inertia(feats, columns, centroids)
-    return centroids, sizes, cost
-
-
 def order_centroids(centroids: Centroids, sizes: list[int] | None = None):
     """Renumber clusters by ascending centroid coordinates (first feature, then the next...).
 

@@ -2,9 +2,10 @@
 
 Estimate rows are read as a file stream.  A stateful aggregation per parcel keeps the
 running result in Spark's checkpointed state store, and every micro-batch upserts the
-touched parcels into a merge-on-read result table (see :mod:`parcelframe.streaming.upsert`).
-Offsets, state and the result folders are all tied to the batch id, so a restarted query
-resumes from its saved progress and never counts a row twice.  Both results are max/count
+touched parcels into a partitioned result table (see :mod:`parcelframe.streaming.upsert`).
+A restarted query resumes from its saved progress and never counts a row twice.  Saved
+progress holds only as long as the files it has read are there and unchanged; otherwise the
+stream begins anew.  Both results are max/count
 aggregates, so they do not depend on arrival order or batch sizes.
 """
 
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 from parcelframe.functions.dates import parse_sale_date
 from parcelframe.session import job_dir, source_tag
 from parcelframe.sources.tables import ESTIMATE_SCHEMA
-from parcelframe.streaming.upsert import COMPACT_EVERY, file_version, is_file, read_latest, upsert_batch
+from parcelframe.streaming.upsert import exists, is_file, read_result, upsert_batch
 
 MAXIMA_SCHEMA = ("parcelid bigint, zestimateerror double, transactiondate date, "
                  "estimate_rows bigint")
@@ -59,11 +60,10 @@ def latest_transaction_updates(stream: DataFrame) -> DataFrame:
 
 
 def run_upsert_stream(updates: DataFrame, result_path: str, checkpoint_path: str,
-                      schema: str, keys: list[str], available_now: bool = True,
-                      compact_every: int = COMPACT_EVERY):
+                      schema: str, keys: list[str], available_now: bool = True):
     """Start the stream; each micro-batch upserts its updated keys into the result table."""
     def sink(batch: DataFrame, batch_id: int) -> None:
-        upsert_batch(batch, batch_id, result_path, keys, schema, compact_every)
+        upsert_batch(batch, result_path, keys, schema)
 
     writer = (updates.writeStream.outputMode("update").foreachBatch(sink)
               .option("checkpointLocation", checkpoint_path))
@@ -72,21 +72,37 @@ def run_upsert_stream(updates: DataFrame, result_path: str, checkpoint_path: str
     return writer.start()
 
 
-def _paths(spark: SparkSession, name: str, source: str) -> tuple[str, str]:
-    # A folder's new files continue its stream; a file that was replaced begins a new one.
-    tag = source_tag(f"{source}#{file_version(spark, source)}")
-    # The folder names the result layout, so a query never resumes into another layout.
-    base = job_dir(spark, "streams", f"{name}-merge-on-read", tag)
-    return os.path.join(base, "result"), os.path.join(base, "checkpoint")
+def _source_files(spark: SparkSession, source: str) -> DataFrame:
+    """Name, length and time of change of each file, without its content."""
+    return spark.read.format("binaryFile").option("pathGlobFilter", "*.parquet").load(source).select(
+        "path", "length", "modificationTime")
+
+
+def _generation(spark: SparkSession, base: str, files: DataFrame) -> str:
+    """The folder of the last run whose files are all still there, or a new one.
+
+    New files continue a stream.  If a file that it has read was changed or removed, its sums
+    hold rows that are gone, and nothing can take them out again.
+    """
+    number = 0
+    while exists(spark, f"{base}/{number}/files"):
+        seen = spark.read.parquet(f"{base}/{number}/files")
+        if seen.join(files, seen.columns, "left_anti").isEmpty():
+            break
+        number += 1
+    return f"{base}/{number}"
 
 
 def _run(spark: SparkSession, source: str, name: str, build, schema: str,
          max_files_per_trigger: int | None) -> DataFrame:
-    result, checkpoint = _paths(spark, name, source)
+    files = _source_files(spark, source)
+    place = _generation(spark, job_dir(spark, "streams", name, source_tag(source)), files)
+    # Each run adds its own list, so a list is never overwritten while it is read.
+    files.coalesce(1).write.mode("append").parquet(f"{place}/files")
     query = run_upsert_stream(build(read_estimate_stream(spark, source, max_files_per_trigger)),
-                              result, checkpoint, schema, ["parcelid"])
+                              f"{place}/result", f"{place}/checkpoint", schema, ["parcelid"])
     query.awaitTermination()
-    return read_latest(spark, result, schema, ["parcelid"])
+    return read_result(spark, f"{place}/result", schema)
 
 
 def stream_parcel_maxima(spark: SparkSession, base_dir: str,

@@ -1,101 +1,61 @@
-"""An upsert table for streaming results, built on plain Parquet (merge on read).
+"""A result table that a stream keeps up to date, in plain Parquet.
 
-Each micro-batch carries the complete current row of every key it touched (the stateful
-aggregation emits updated keys in full).  A batch writes only those rows, as the delta
-folder ``delta-<batch id>``; the table's current content is, per key, the row of the latest
-delta at or after the latest compacted base.  Every ``compact_every`` batches the current
-content is written as a new base ``base-<batch id>``, so reads stay cheap.
-
-Writes cost the size of the batch, not of the table.  A replayed batch rewrites the same
-folders from the same inputs, so retries never apply an update twice, and a folder counts
-only once its write has finished (a ``_SUCCESS`` marker is present).
+Rows are spread over partitions by a hash of their key.  A micro-batch carries the complete
+current row of every key it touched; it rewrites the partitions of these keys and leaves the
+others alone, with Spark's dynamic partition overwrite.  A replayed batch writes the same rows
+again, so retries never apply an update twice.
 """
 
 from __future__ import annotations
 
-import re
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-_FOLDER = re.compile(r"^(base|delta)-(\d+)$")
-# Batches between two compactions of the deltas into a new base.
-COMPACT_EVERY = 20
+BUCKET = "_bucket"
+# Partitions of a result table: the share of it that one touched key makes a batch rewrite.
+BUCKETS = 32
+
 
+def _path(spark: SparkSession, path: str):
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hadoop_path
 
-def _fs_and_path(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs, hpath, jvm
+
+def exists(spark: SparkSession, path: str) -> bool:
+    files, hadoop_path = _path(spark, path)
+    return files.exists(hadoop_path)
 
 
 def is_file(spark: SparkSession, path: str) -> bool:
     """True when ``path`` names a single file on its file system (local, HDFS or object store)."""
-    fs, hpath, _ = _fs_and_path(spark, path)
-    return fs.exists(hpath) and fs.getFileStatus(hpath).isFile()
-
-
-def file_version(spark: SparkSession, path: str) -> str:
-    """A single file's length and time of change, or an empty text for a folder."""
-    fs, hpath, _ = _fs_and_path(spark, path)
-    if not fs.exists(hpath) or not fs.getFileStatus(hpath).isFile():
-        return ""
-    status = fs.getFileStatus(hpath)
-    return f"{status.getLen()}-{status.getModificationTime()}"
-
-
-def committed(spark: SparkSession, table_path: str) -> dict[str, list[int]]:
-    """Batch ids of finished base and delta folders: {'base': [...], 'delta': [...]}."""
-    fs, root, jvm = _fs_and_path(spark, table_path)
-    out = {"base": [], "delta": []}
-    if not fs.exists(root):
-        return out
-    for status in fs.listStatus(root):
-        m = _FOLDER.match(status.getPath().getName())
-        if m and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-            out[m.group(1)].append(int(m.group(2)))
-    return {k: sorted(v) for k, v in out.items()}
-
-
-def folder(table_path: str, kind: str, batch_id: int) -> str:
-    return f"{table_path.rstrip('/')}/{kind}-{batch_id}"
-
-
-def read_latest(spark: SparkSession, table_path: str, schema: str, keys: list[str],
-                up_to: int | None = None) -> DataFrame:
-    """The table's current content (optionally as of batch ``up_to``), or an empty table."""
-    done = committed(spark, table_path)
-    bases = [b for b in done["base"] if up_to is None or b <= up_to]
-    base_id = bases[-1] if bases else -1
-    deltas = [d for d in done["delta"] if d > base_id and (up_to is None or d <= up_to)]
-    parts = []
-    if bases:
-        parts.append(spark.read.parquet(folder(table_path, "base", base_id))
-                     .withColumn("_batch", F.lit(base_id)))
-    for d in deltas:
-        parts.append(spark.read.parquet(folder(table_path, "delta", d))
-                     .withColumn("_batch", F.lit(d)))
-    if not parts:
+    files, hadoop_path = _path(spark, path)
+    return files.exists(hadoop_path) and files.getFileStatus(hadoop_path).isFile()
+
+
+def _stored(spark: SparkSession, table_path: str, schema: str) -> DataFrame:
+    return spark.read.schema(f"{schema}, {BUCKET} int").parquet(table_path)
+
+
+def read_result(spark: SparkSession, table_path: str, schema: str) -> DataFrame:
+    """The table's current content; empty before the first batch."""
+    if not exists(spark, table_path):
         return spark.createDataFrame([], schema)
-    rows = parts[0]
-    for p in parts[1:]:
-        rows = rows.unionByName(p)
-    if not deltas:
-        return rows.drop("_batch")
-    value_cols = [c for c in rows.columns if c not in keys and c != "_batch"]
-    latest = rows.groupBy(*keys).agg(
-        F.max_by(F.struct(*value_cols), F.col("_batch")).alias("_row"))
-    return latest.select(*keys, *[F.col(f"_row.{c}").alias(c) for c in value_cols])
-
-
-def upsert_batch(updates: DataFrame, batch_id: int, table_path: str, keys: list[str],
-                 schema: str, compact_every: int = COMPACT_EVERY) -> None:
-    """Record ``updates`` (full rows of touched keys) as batch ``batch_id``; compact the
-    deltas into a new base every ``compact_every`` batches."""
+    return _stored(spark, table_path, schema).drop(BUCKET)
+
+
+def upsert_batch(updates: DataFrame, table_path: str, keys: list[str], schema: str, buckets: int = BUCKETS) -> None:
+    """Put ``updates``, the full rows of the keys they touch, in place of these keys' rows."""
     spark = updates.sparkSession
-    updates.write.mode("overwrite").parquet(folder(table_path, "delta", batch_id))
-    if compact_every and (batch_id + 1) % compact_every == 0:
-        current = read_latest(spark, table_path, schema, keys, up_to=batch_id)
-        current.repartition(*keys).write.mode("overwrite").parquet(
-            folder(table_path, "base", batch_id))
+    fresh = updates.withColumn(BUCKET, F.pmod(F.xxhash64(*keys), F.lit(buckets)).cast("int")).persist()
+    try:
+        touched = [r[0] for r in fresh.select(BUCKET).distinct().collect()]
+        if not touched:
+            return
+        rows = fresh
+        if exists(spark, table_path):
+            held = _stored(spark, table_path, schema).where(F.col(BUCKET).isin(touched))
+            rows = held.join(fresh.select(*keys), keys, "left_anti").unionByName(fresh)
+        rows.repartition(BUCKET).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
+            BUCKET).parquet(table_path)
+    finally:
+        fresh.unpersist()

@@ -105,18 +105,16 @@ def test_stream_in_batches_and_out_of_order(spark, odd_dir, tmp_path):
         str(src))
     maxima = parcels.parcel_maxima_updates(parcels.read_estimate_stream(spark, str(src), 1))
     result, ckpt = str(tmp_path / "result"), str(tmp_path / "ckpt")
-    q = parcels.run_upsert_stream(maxima, result, ckpt, parcels.MAXIMA_SCHEMA, ["parcelid"],
-                                  compact_every=2)
+    q = parcels.run_upsert_stream(maxima, result, ckpt, parcels.MAXIMA_SCHEMA, ["parcelid"])
     q.awaitTermination()
-    got = parcels.read_latest(spark, result, parcels.MAXIMA_SCHEMA, ["parcelid"])
+    got = parcels.read_result(spark, result, parcels.MAXIMA_SCHEMA)
     batch = parcels.parcel_maxima_updates(est)
     assert_same_rows(spark_rows(got), spark_rows(batch))
     latest = parcels.latest_transaction_updates(parcels.read_estimate_stream(spark, str(src), 1))
     q = parcels.run_upsert_stream(latest, str(tmp_path / "r2"), str(tmp_path / "c2"),
                                   parcels.LATEST_SCHEMA, ["parcelid"])
     q.awaitTermination()
-    got2 = parcels.read_latest(spark, str(tmp_path / "r2"), parcels.LATEST_SCHEMA,
-                               ["parcelid"])
+    got2 = parcels.read_result(spark, str(tmp_path / "r2"), parcels.LATEST_SCHEMA)
     exp2 = assembly.latest_transaction_table(spark, odd_dir)
     assert_same_rows(spark_rows(got2), spark_rows(exp2))
 
@@ -142,3 +140,23 @@ def test_stream_notices_a_replaced_file(spark, small_dir, tmp_path):
         part.to_parquet(path)
         found = parcels.stream_parcel_maxima(spark, str(tmp_path))
         assert {r["parcelid"] for r in found.collect()} == set(part["parcelid"])
+
+
+def test_stream_begins_anew_when_its_files_are_rewritten(spark, small_dir, tmp_path):
+    rows = spark.read.parquet(f"{small_dir}/estimate_errors.parquet")
+    folder = str(tmp_path / "estimate_errors.parquet")
+
+    def counted():
+        return sum(r.estimate_rows for r in parcels.stream_parcel_maxima(spark, str(tmp_path)).collect())
+
+    rows.write.parquet(folder)
+    assert counted() == rows.count()
+    rows.repartition(2).write.mode("overwrite").parquet(folder)
+    assert counted() == rows.count()
+    # New files continue the stream.
+    rows.limit(7).write.mode("append").parquet(folder)
+    assert counted() == rows.count() + 7
+    kept = rows.limit(9).toPandas()
+    spark.createDataFrame(kept, rows.schema).write.mode("overwrite").parquet(folder)
+    assert {r.parcelid for r in parcels.stream_latest_transaction(spark, str(tmp_path)).collect()} <= set(kept.parcelid)
+    assert counted() == 9

@@ -54,3 +54,20 @@ def test_density_integrates_to_one(spark):
     ys = np.array([r["density"] for r in rows])
     assert len(rows) == 100
     assert np.trapezoid(ys, xs) == pytest.approx(1.0, abs=0.02)
+
+
+def test_starts_find_small_far_clusters(spark):
+    rng = np.random.default_rng(1)
+    points = np.vstack([rng.normal(size=(20_000, 2)), rng.normal(size=(3, 2)) * 0.1 + 500, rng.normal(size=(2, 2)) * 0.1 - 900])
+    df = spark.createDataFrame(points.tolist(), "x double, y double")
+    fits = [kmeans.fit(d, ["x", "y"], 3, restarts=3) for d in (df, df.repartition(7))]
+    assert all(sorted(sizes) == [2, 3, 20_000] for _, sizes, _ in fits)
+    assert np.allclose(sorted(fits[0][0]), sorted(fits[1][0]))
+
+
+def test_fit_with_fewer_points_than_clusters(spark):
+    df = spark.createDataFrame([(1.0,)] * 5 + [(2.0,)] * 3 + [(None,), (float("nan"),)], "x double")
+    centroids, sizes, cost = kmeans.fit(df, ["x"], 4)
+    assert (sorted(centroids), sorted(sizes), cost) == ([(1.0,), (2.0,)], [3, 5], 0.0)
+    labelled = kmeans.assign(df, ["x"], centroids).where("x is null or isnan(x)").collect()
+    assert [(r.cluster, r.distance) for r in labelled] == [(None, None)] * 2

@@ -8,8 +8,9 @@ import pytest
 from conftest import spark_rows
 
 from parcelframe.functions.special import chi2_sf, normal_sf
+from parcelframe.operators import encode
 from parcelframe.operators.split import split_sizes
-from parcelframe.plans import property_prep, shoppers, specimens
+from parcelframe.plans import property_prep, property_profile, shoppers, specimens
 
 
 @pytest.fixture(scope="module")
@@ -145,6 +146,41 @@ def test_elbow_decreasing_and_close_to_restarts(spark, odd_dir):
     curve = {r["k"]: r["inertia"] for r in shoppers.kmeans_elbow(spark, odd_dir).collect()}
     assert sorted(curve) == list(range(2, 12))
     assert curve[2] > curve[11] > 0
+    rows = pd.read_parquet(f"{odd_dir}/mall_customers.parquet")[["age", "spending_score"]].dropna().to_numpy(dtype=float)
+    z = (rows - rows.mean(axis=0)) / rows.std(axis=0)
+    rng = np.random.default_rng(5)
+    for k, inertia in curve.items():
+        best = np.inf
+        for _ in range(10):
+            centers = z[rng.choice(len(z), k, replace=False)]
+            for _ in range(60):
+                nearest = ((z[:, None] - centers) ** 2).sum(axis=2).argmin(axis=1)
+                centers = np.array([z[nearest == c].mean(axis=0) if (nearest == c).any() else centers[c] for c in range(k)])
+            best = min(best, ((z[:, None] - centers) ** 2).sum(axis=2).min(axis=1).sum())
+        assert inertia <= 1.05 * best
+
+
+def test_scaling_effect_counts_every_complete_shopper(spark, odd_dir, mall):
+    cells = shoppers.kmeans_scaling_effect(spark, odd_dir).collect()
+    assert sum(r["count"] for r in cells) == len(mall.dropna(subset=["age", "spending_score"]))
+    sizes = shoppers.cluster_profile(spark, odd_dir).collect()
+    by_scaled = {}
+    for r in cells:
+        by_scaled[f"cluster_{r['scaled_cluster']}"] = by_scaled.get(f"cluster_{r['scaled_cluster']}", 0) + r["count"]
+    assert by_scaled == {r["cluster"]: r["size"] for r in sizes}
+
+
+def test_quantile_labels_refuse_equal_edges(spark):
+    df = spark.createDataFrame([(1.0,)] * 9 + [(2.0,)], "x double")
+    with pytest.raises(ValueError):
+        encode.quantile_bins(df, "x", "label", q=4)
+
+
+def test_approximate_quantiles_are_near_in_rank(spark, odd_dir):
+    errors = np.sort(pd.read_parquet(f"{odd_dir}/estimate_errors.parquet")["logerror"].dropna())
+    for r in property_profile.approx_column_quantiles(spark, odd_dir).where("column_name = 'logerror'").collect():
+        low, high = np.searchsorted(errors, r["value"], "left"), np.searchsorted(errors, r["value"], "right")
+        assert low - 0.01 * len(errors) - 1 <= r["p"] * len(errors) <= high + 0.01 * len(errors) + 1
 
 
 def test_kmeans_fixed_steps_bruteforce(spark, odd_dir, spec):
