@@ -141,24 +141,23 @@ def density_by_group(df: DataFrame, value: str, group_cols: list[str],
     """Gaussian kernel density on a ``points`` grid per group (groups with n >= 2 and s > 0).
 
     Bandwidth h = s * n^(-1/5); the grid runs from min - 2h to max + 2h.  Each group's size and
-    spread travel to its values, as one row per group, and every task adds up all grid points of
-    the values it holds; only these sums are shuffled.
+    spread travel to its distinct values, as one row per group, and every task adds up all grid
+    points of the values it holds; only these sums are shuffled.
     """
     x = present_double(df, value)
     base = df.select(*group_cols, x.alias("_x")).where(F.col("_x").isNotNull())
     spread = materialize(base.groupBy(*group_cols).agg(
         F.count(F.lit(1)).alias("_n"), F.stddev_samp("_x").alias("_s"), F.min("_x").alias("_lo"), F.max("_x").alias("_hi"),
-    ).where((F.col("_n") >= 2) & (F.col("_s") > 0)).withColumn(
-        "_h", F.col("_s") * F.pow(F.col("_n").cast("double"), F.lit(-0.2))), "spread")
-    last = F.col("_hi") + 2 * F.col("_h")
-    step = (F.col("_hi") - F.col("_lo") + 4 * F.col("_h")) / F.lit(float(points - 1))
-    grid = [F.col("_lo") - 2 * F.col("_h") + i * step for i in range(points - 1)] + [last]
-    held = base.join(broadcast_if_small(spread), on=group_cols, how="inner")
-    kernels = [F.sum(F.exp(-0.5 * F.pow((g - F.col("_x")) / F.col("_h"), 2))).alias(f"_{i}") for i, g in enumerate(grid)]
-    figures = [F.max(c).alias(c) for c in ("_n", "_lo", "_hi", "_h")]
-    scale = F.col("_n") * F.col("_h") * F.lit(math.sqrt(2 * math.pi))
-    cells = F.array(*[F.struct(g.alias("x"), (F.col(f"_{i}") / scale).alias("density")) for i, g in enumerate(grid)])
-    return held.groupBy(*group_cols).agg(*figures, *kernels).select(*group_cols, F.posexplode(cells)).select(
+    ).where("_n >= 2 and _s > 0").withColumn("_h", F.expr("_s * pow(_n, -0.2D)")).select(
+        *group_cols, "_n", "_h", F.expr("_lo - 2 * _h").alias("_first"), F.expr("_hi + 2 * _h").alias("_last"),
+        F.expr(f"(_hi - _lo + 4 * _h) / {points - 1}").alias("_step")), "spread")
+    values = base.groupBy(*group_cols, "_x").agg(F.count(F.lit(1)).alias("_w"))
+    grid = [f"_first + {i} * _step" for i in range(points - 1)] + ["_last"]
+    sums = [F.expr(f"sum(_w * exp(-0.5D * pow(({g} - _x) / _h, 2)))").alias(f"_{i}") for i, g in enumerate(grid)]
+    figures = ["_n", "_h", "_first", "_last", "_step"]
+    cells = ", ".join(f"struct({g} as x, _{i} / (_n * _h * sqrt(2 * pi())) as density)" for i, g in enumerate(grid))
+    return values.join(broadcast_if_small(spread), on=group_cols, how="inner").groupBy(*group_cols, *figures).agg(
+        *sums).select(*group_cols, F.expr(f"posexplode(array({cells}))")).select(
         *group_cols, F.col("pos").cast("int").alias("point"), "col.x", "col.density")
 
 

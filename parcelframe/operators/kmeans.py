@@ -99,7 +99,7 @@ def lloyd(df: DataFrame, columns: list[str], centroids: Centroids, steps: int |
 
 # Rounds of candidate draws, and candidates per round for each wanted cluster.
 DRAW_ROUNDS = 4
-DRAWN_PER_CLUSTER = 8
+DRAWN_PER_CLUSTER = 20
 # Relative centroid movement below which a configuration counts as converged.
 TOLERANCE = 1e-12
 

@@ -158,16 +158,12 @@ def fill_constants(df: DataFrame, values: dict[str, object]) -> DataFrame:
 def fill_median(df: DataFrame, columns: list[str]) -> DataFrame:
     """Fill missing values with each column's exact median over its present values.
 
-    All medians come from one grouped quantile plan over the columns in long form; they are
-    pasted in as constants.  A column with no present value stays missing.  Integer columns
-    are widened to double.
+    All medians come from the same passes over the table and are pasted in as constants.  A
+    column with no present value stays missing.  Integer columns are widened to double.
     """
-    from parcelframe.operators.quantiles import exact_quantiles
+    from parcelframe.operators.quantiles import column_quantiles
 
-    long = df.select(*[present_double(df, c).alias(c) for c in columns]).unpivot(
-        [], list(columns), "_column", "_x")
-    fills = {r["_column"]: r["value"]
-             for r in exact_quantiles(long, "_x", [0.5], ["_column"]).collect()}
+    fills = {c: q[0.5] for c, q in column_quantiles(df, columns, [0.5]).items() if q}
     out = {}
     for c in columns:
         col = F.col(c) if is_floating(df.schema[c].dataType) else F.col(c).cast("double")

@@ -4,11 +4,14 @@ They interpolate linearly at position (n - 1) * p among the n sorted present val
 pandas, NumPy's default and DuckDB's ``quantile_cont``).  A first pass draws a mergeable sketch
 of each group, which gives a narrow bracket around every wanted quantile.  A second pass counts
 the values between the brackets and ranks only those inside, so no column is sorted or written,
-whatever its size.
+whatever its size.  Quantiles of whole columns share these passes: any number of columns is read
+side by side.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -20,12 +23,65 @@ from parcelframe.session import materialize
 # cases; the brackets reach four times as far.
 SKETCH_SIZE = 32_768
 MARGIN = 0.0008
+# Wider brackets, for columns so short that a quantile's neighbours would fall outside.
+WIDER_MARGINS = (MARGIN, 0.004, 0.02, 0.1)
 
 
 def _total(flags: list[Column]) -> Column:
     return sum((f.cast("int") for f in flags), F.lit(0))
 
 
+def column_quantiles(df: DataFrame, columns: list[str], probs: list[float]) -> dict[str, dict[float, float]]:
+    """The exact interpolated quantiles {column: {p: value}} of several columns, on the driver.
+
+    NULL and NaN are skipped; a column without present values has no entries.  Three aggregates
+    read the table, however many columns there are: the sketches, the values below each bracket,
+    and the few values inside.
+    """
+    names, probs = list(dict.fromkeys(columns)), sorted({float(p) for p in probs})
+    vals = df.select(*[present_double(df, c).alias(f"_{i}") for i, c in enumerate(names)])
+    ranks = sorted({r for p in probs for m in WIDER_MARGINS for r in (p - m, p + m) if 0 < r < 1}) or [0.5]
+    sketches = vals.agg(*[f(f"_{i}").alias(f"{name}{i}") for i in range(len(names)) for name, f in (
+        ("n", F.count), ("low", F.min), ("high", F.max), ("sketch", lambda c: F.kll_sketch_agg_double(c, SKETCH_SIZE)))])
+    row = sketches.select(*[c for c in sketches.columns if not c.startswith("sketch")], *[
+        F.when(F.col(f"n{i}") > 0, F.kll_sketch_get_quantile_double(f"sketch{i}", F.array(*[F.lit(r) for r in ranks]))).alias(f"cuts{i}")
+        for i in range(len(names))]).first()
+    # One bracket per column and probability: the values between two cuts, both included.
+    brackets = []
+    for i in range(len(names)):
+        n = row[f"n{i}"]
+        for p in probs if n else []:
+            margin = next((m for m in WIDER_MARGINS if m >= MARGIN + 2 / n), 1.0)
+            low, high = (row[f"cuts{i}"][ranks.index(r)] if 0 < r < 1 else row[f"{end}{i}"]
+                         for r, end in ((p - margin, "low"), (p + margin, "high")))
+            place = (n - 1) * p
+            brackets.append((i, p, low, high, math.floor(place), math.ceil(place), place - math.floor(place)))
+    if not brackets:
+        return {c: {} for c in names}
+    below = vals.agg(*[F.count_if(F.col(f"_{i}") < F.lit(low)) for i, _, low, *_ in brackets]).first()
+    inside = F.array(*[F.when(F.col(f"_{i}").between(F.lit(low), F.lit(high)), F.struct(
+        F.lit(b).alias("bracket"), F.col(f"_{i}").alias("value"))) for b, (i, _, low, high, *_) in enumerate(brackets)])
+    counts = vals.select(F.explode(F.filter(inside, lambda v: v.isNotNull())).alias("_v")).groupBy(
+        "_v.bracket", "_v.value").count()
+    upward = Window.partitionBy("bracket").orderBy("value").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ranked = counts.withColumn("end", F.sum("count").over(upward))
+
+    def holds(places: list[int]) -> Column:
+        place = F.array(*[F.lit(p - n).cast("long") for p, n in zip(places, below)])[F.col("bracket")]
+        return (F.col("end") > place) & (F.col("end") - F.col("count") <= place)
+
+    is_low, is_high = holds([b[4] for b in brackets]), holds([b[5] for b in brackets])
+    hits = ranked.where(is_low | is_high).select("bracket", "value", is_low.alias("is_low"), is_high.alias("is_high")).collect()
+    ends = {(h["bracket"], side): h["value"] for h in hits for side in ("is_low", "is_high") if h[side]}
+    if len(ends) < 2 * len(brackets):
+        raise RuntimeError("a sketch missed a quantile; run the job again")
+    found: dict[str, dict[float, float]] = {c: {} for c in names}
+    for b, (i, p, *_, part) in enumerate(brackets):
+        low, high = ends[b, "is_low"], ends[b, "is_high"]
+        found[names[i]][p] = low + (high - low) * part
+    return found
+
+
 def _with_brackets(vals: DataFrame, group_cols: list[str], probs: list[float]) -> DataFrame:
     """Add each group's size ``_n`` and ``_cuts``: for each probability a value below its quantile,
     then for each one a value above it."""
@@ -37,12 +93,8 @@ def _with_brackets(vals: DataFrame, group_cols: list[str], probs: list[float]) -
     # The outermost brackets are closed by the true ends, which a sketch may miss.
     ends = F.array(*[F.col("_min") if r == 0 else F.col("_max") if r == 1 else F.col("_all")[i] for i, r in enumerate(ranks)])
     brackets = sketched.select(*group_cols, "_n", ends.alias("_cuts"))
-    # The brackets are fixed before they are used, as a sketch drawn anew would cut elsewhere.
-    if group_cols:
-        return join_null_safe(vals, materialize(brackets, "brackets"), group_cols)
-    row = brackets.first()
-    n, cuts = (row["_n"], row["_cuts"]) if row else (0, [0.0] * len(ranks))
-    return vals.withColumns({"_n": F.lit(n).cast("bigint"), "_cuts": F.array(*[F.lit(float(c)) for c in cuts])})
+    # The brackets are written before they are used, as a sketch drawn anew would cut elsewhere.
+    return join_null_safe(vals, materialize(brackets, "brackets"), group_cols)
 
 
 def exact_quantiles(
@@ -55,6 +107,8 @@ def exact_quantiles(
     a bracket ever miss its quantile, the query fails rather than return another value.
     """
     group_cols = list(group_cols)
+    if not group_cols:
+        return df.sparkSession.createDataFrame(list(quantile_map(df, value, probs).items()), "p double, value double")
     probs = sorted({float(p) for p in probs})
     vals = df.select(*group_cols, present_double(df, value).alias("_v")).where(F.col("_v").isNotNull())
     k = len(probs)
@@ -93,4 +147,4 @@ def exact_quantiles(
 
 def quantile_map(df: DataFrame, value: str, probs: list[float]) -> dict[float, float]:
     """Exact global quantiles collected to the driver as {p: value} (a handful of numbers)."""
-    return {float(r["p"]): r["value"] for r in exact_quantiles(df, value, probs).collect()}
+    return column_quantiles(df, [value], probs)[value]

@@ -1,23 +1,27 @@
 """Table profiles: shape and types, describe statistics, counts, crosstabs, orderings.
 
-Moments (count, mean, deviation, min, max) of many columns come from one wide aggregate;
-quartiles come from exact distributed quantiles over the columns reshaped to long form, so
-each column is one group of one plan.
+Moments and exact quartiles of many columns come from aggregates that read a few columns side by
+side, however many rows there are.
 """
 
 from __future__ import annotations
 
+from multiprocessing.pool import ThreadPool
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from parcelframe.functions.labels import percent
 from parcelframe.functions.missing import missing_flag, present_double, present_value
-from parcelframe.operators.quantiles import exact_quantiles
+from parcelframe.operators.quantiles import column_quantiles, exact_quantiles
 from parcelframe.operators.split import expand_weights
 from parcelframe.operators.ranks import BEFORE, with_rank_offsets
 
 DESCRIBE_STATS = ["count", "mean", "std", "min", "25%", "50%", "75%", "max"]
+# Columns whose figures one aggregate computes, and aggregates that run side by side.
+COLUMNS_AT_ONCE = 6
+JOBS_AT_ONCE = 8
 _QUARTILES = {0.25: "25%", 0.5: "50%", 0.75: "75%"}
 
 
@@ -36,35 +40,24 @@ def table_info(df: DataFrame) -> DataFrame:
              F.col("total_rows").cast("long"))
 
 
-def _long_values(df: DataFrame, columns: list[str], group_cols: list[str] = ()) -> DataFrame:
-    """(group..., column_name, value) with NaN as NULL, all values as double."""
-    group_cols = list(group_cols)
-    cast = df.select(*group_cols, *[present_double(df, c).alias(c) for c in columns])
-    return cast.unpivot(group_cols, columns, "column_name", "value")
-
-
 def describe_long(df: DataFrame, columns: list[str]) -> DataFrame:
     """(column_name, statistic, value) with count, mean, std, min, 25%, 50%, 75%, max.
 
-    One wide aggregate gives every column's moments (a few numbers per column, collected).
+    Columns are read a few at a time, side by side, so that each aggregate stays small enough to
+    be compiled; a columnar table is still read once per pass.
     """
-    aggs = []
-    for i, c in enumerate(columns):
-        x = present_double(df, c)
-        aggs += [F.count(x).alias(f"n{i}"), F.avg(x).alias(f"a{i}"),
-                 F.stddev_samp(x).alias(f"s{i}"), F.min(x).alias(f"lo{i}"),
-                 F.max(x).alias(f"hi{i}")]
-    row = df.agg(*aggs).first()
-    moments = df.sparkSession.createDataFrame(
-        [(c, float(row[f"n{i}"]), row[f"a{i}"], row[f"s{i}"], row[f"lo{i}"], row[f"hi{i}"])
-         for i, c in enumerate(columns)],
-        "column_name string, n double, a double, s double, lo double, hi double")
-    quart = exact_quantiles(_long_values(df, columns), "value", list(_QUARTILES), ["column_name"])
-    qwide = quart.groupBy("column_name").agg(
-        *[F.max(F.when(F.col("p") == p, F.col("value"))).alias(f"q{int(p * 100)}")
-          for p in _QUARTILES]
-    )
-    joined = moments.join(qwide, on="column_name", how="left")
+    def figures(part: list[str]) -> list[tuple]:
+        x = {c: present_double(df, c) for c in part}
+        row = df.agg(*[f(x[c]) for c in part for f in (F.count, F.avg, F.stddev_samp, F.min, F.max)]).first()
+        quart = column_quantiles(df, part, list(_QUARTILES))
+        return [(c, float(row[5 * i]), *row[5 * i + 1:5 * i + 5], *[quart[c].get(p) for p in _QUARTILES])
+                for i, c in enumerate(part)]
+
+    with ThreadPool(JOBS_AT_ONCE) as pool:
+        parts = pool.map(figures, [columns[i:i + COLUMNS_AT_ONCE] for i in range(0, len(columns), COLUMNS_AT_ONCE)])
+    joined = df.sparkSession.createDataFrame(
+        [row for part in parts for row in part],
+        "column_name string, n double, a double, s double, lo double, hi double, q25 double, q50 double, q75 double")
     stats = F.array(
         *[F.struct(F.lit(name).alias("statistic"), expr.alias("value")) for name, expr in [
             ("count", F.col("n")), ("mean", F.col("a")), ("std", F.col("s")),

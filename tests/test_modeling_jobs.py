@@ -178,9 +178,9 @@ def test_quantile_labels_refuse_equal_edges(spark):
 
 def test_approximate_quantiles_are_near_in_rank(spark, odd_dir):
     errors = np.sort(pd.read_parquet(f"{odd_dir}/estimate_errors.parquet")["logerror"].dropna())
-    for r in property_profile.approx_column_quantiles(spark, odd_dir).where("column_name = 'logerror'").collect():
+    for r in property_profile.approx_column_quantiles(spark, odd_dir).where("variable = 'logerror'").collect():
         low, high = np.searchsorted(errors, r["value"], "left"), np.searchsorted(errors, r["value"], "right")
-        assert low - 0.01 * len(errors) - 1 <= r["p"] * len(errors) <= high + 0.01 * len(errors) + 1
+        assert low - 0.001 * len(errors) - 1 <= r["p"] * len(errors) <= high + 0.001 * len(errors) + 1
 
 
 def test_kmeans_fixed_steps_bruteforce(spark, odd_dir, spec):
