@@ -15,10 +15,6 @@ def drop_columns(df: DataFrame, columns: list[str]) -> DataFrame:
     return df.drop(*columns)
 
 
-def rename_columns(df: DataFrame, mapping: dict[str, str]) -> DataFrame:
-    return df.withColumnsRenamed(mapping)
-
-
 def string_columns(df: DataFrame) -> list[str]:
     return [f.name for f in df.schema.fields if isinstance(f.dataType, T.StringType)]
 

@@ -8,7 +8,6 @@ passed as connection properties, never inside the URL.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 
 def read_query(spark: SparkSession, url: str, query: str,
@@ -49,16 +48,3 @@ def read_table_partitioned(spark: SparkSession, url: str, table: str, column: st
     return spark.read.jdbc(url, table, column=column, lowerBound=int(lower),
                            upperBound=int(upper) + 1, numPartitions=max(1, num_partitions),
                            properties=props)
-
-
-def write_table(df: DataFrame, url: str, table: str,
-                properties: dict[str, str] | None = None, batch_size: int = 10_000) -> None:
-    """Load ``df`` into a database table, replacing it (used to publish results)."""
-    (df.write.format("jdbc").option("url", url).option("dbtable", table)
-     .option("batchsize", str(batch_size)).options(**(properties or {}))
-     .mode("overwrite").save())
-
-
-def normalize_column_names(df: DataFrame) -> DataFrame:
-    """Lower-case column names (databases often return them upper-cased)."""
-    return df.select(*[F.col(f"`{c}`").alias(c.lower()) for c in df.columns])
