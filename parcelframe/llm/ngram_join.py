@@ -18,7 +18,8 @@ so only documents with a common n-gram in their prefixes are compared.
    So no link between components is lost.
 
 Before two sets are fetched, short bitmaps of them are compared: the bits that differ are never
-more than the n-grams that do.
+more than the n-grams that do.  Tasks then read the texts again and pass on only the sets of nodes
+in the pairs that are left, so that the sets of most documents never leave their task.
 """
 
 from __future__ import annotations
@@ -41,6 +42,10 @@ ORDERED_GRAMS = 1 << 18
 REPEATS = 2
 # 64-bit words in a set's bitmap.
 BITMAP_WORDS = 16
+# Bits in the filter by which tasks tell the nodes whose sets are compared: 8 MB at any size of input.
+FILTER_BITS = 1 << 26
+# Larger sets are compared by whole hashes, others by half of each.
+HALVED_SET = 1 << 13
 # Times that another hub is tried for n-grams that join several components.
 HUB_TURNS = 1
 
@@ -169,7 +174,9 @@ def similar_documents(
         rows.where("n > 0").join(postings.select("grp").distinct(), "grp", "left_semi")
         .unionByName(_uneven_groups(rows)).groupBy("grp", "node", "n").agg(F.first("bits").alias("bits")), "nodes")
     heads = nodes.groupBy("grp").agg(F.min("node").alias("head"))
-    sets = materialize(_sets_of(source, nodes, words), "sets")
+
+    def links(pairs: DataFrame) -> DataFrame:
+        return _links(pairs, source.select("text"), words, percent)
 
     inside = nodes.join(heads, "grp").select(F.col("node").alias("a"), F.col("head").alias("b"))
     across = (postings.where("first <> grp").select("grp", "first").distinct()
@@ -180,16 +187,15 @@ def similar_documents(
              .withColumnRenamed("node", s) for s in "ab"]
     near = inside.unionByName(across).where("a <> b").distinct().join(sides[0], "a").join(
         sides[1], "b").where(_may_link(percent)).select("a", "b")
-    members = materialize(connected_components(_links(near, sets, percent)), "members")
+    members = materialize(connected_components(links(near)), "members")
     for turn in range(HUB_TURNS):
-        more = materialize(_links(_hub_pairs(
-            _open_postings(postings, nodes, members), turn, percent), sets, percent), "hubs")
+        more = materialize(links(_hub_pairs(
+            _open_postings(postings, nodes, members), turn, percent)), "hubs")
         if more.isEmpty():
             break
         members = merge_components(members, more)
 
-    rest = materialize(_links(_open_pairs(
-        _open_postings(postings, nodes, members), percent), sets, percent), "rest")
+    rest = materialize(links(_open_pairs(_open_postings(postings, nodes, members), percent)), "rest")
     if not rest.isEmpty():
         members = merge_components(members, rest)
 
@@ -269,53 +275,70 @@ def _uneven_groups(rows: DataFrame) -> DataFrame:
     return rows.join(mixed, "grp", "left_semi")
 
 
-def _sets_of(source: DataFrame, nodes: DataFrame, words: int) -> DataFrame:
-    """``node, grams``: the sets of the given nodes, as 32-bit parts of their hashes."""
+def _node_filter(nodes: DataFrame) -> np.ndarray:
+    """A table of bits, as 64-bit words, in which the bit of each ``node`` is set."""
+    place = F.col("node").bitwiseAND(F.lit(FILTER_BITS - 1))
+    found = nodes.select(F.shiftright(place, 6).alias("at"), F.expr("shiftleft(1L, int(node & 63))").alias("bit")).groupBy(
+        "at").agg(F.bit_or("bit").alias("bits")).toArrow()
+    bits = np.zeros(FILTER_BITS // 64, dtype=np.int64)
+    bits[found["at"].to_numpy()] = found["bits"].to_numpy()
+    return bits
+
+
+def _sets_of(texts: DataFrame, nodes: DataFrame, words: int) -> DataFrame:
+    """``node, grams``: the sets of the given nodes, and of a few others that the filter lets pass."""
+    wanted = _node_filter(nodes)
 
     def sets_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()
         for batch in _slices(batches):
             sets = document_sets(batch.column(0), words)
-            ids = node_ids(sets).tolist()
+            ids = node_ids(sets)
+            place = ids & (FILTER_BITS - 1)
             new = []
-            for i, node in enumerate(ids):
-                if len(sets[i]) and node not in seen:
+            for i in np.flatnonzero(wanted[place >> 6] >> (place & 63) & 1):
+                if len(sets[i]) and int(ids[i]) not in seen:
                     new.append(i)
                     if len(seen) < 1_000_000:
-                        seen.add(node)
+                        seen.add(int(ids[i]))
             yield pa.RecordBatch.from_arrays(
-                [pa.array([ids[i] for i in new], pa.int64()),
-                 pa.array([(sets[i] >> np.uint64(32)).astype(np.uint32).tobytes() for i in new],
-                          pa.binary())],
-                ["node", "grams"])
+                [pa.array(ids[new]), pa.array([_packed(sets[i]) for i in new], pa.binary())], ["node", "grams"])
+
+    return texts.mapInArrow(sets_of, "node bigint, grams binary").groupBy("node").agg(F.first("grams").alias("grams"))
 
-    every = source.select("text").mapInArrow(sets_of, "node bigint, grams binary")
-    wanted = nodes.select("node").distinct()
-    return every.join(wanted, "node", "left_semi").groupBy("node").agg(F.first("grams").alias("grams"))
+
+def _packed(grams: np.ndarray) -> bytes:
+    """A sorted set as bytes: the upper halves of its hashes, or whole hashes if it is large."""
+    return (grams if len(grams) > HALVED_SET else (grams >> np.uint64(32)).astype(np.uint32)).tobytes()
+
+
+def _unpacked(left: pa.Buffer, right: pa.Buffer) -> list[np.ndarray]:
+    """Two packed sets, both by whole hashes or both by halves, in order."""
+    sets = [np.frombuffer(x, np.uint64 if x.size > 4 * HALVED_SET else np.uint32) for x in (left, right)]
+    if sets[0].dtype != sets[1].dtype:
+        sets = [s if s.dtype == np.uint32 else (s >> np.uint64(32)).astype(np.uint32) for s in sets]
+    return sets
 
 
-def _links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+def _links(pairs: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
     """The pairs ``a, b`` whose sets are similar enough."""
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             near = []
             for x, y in zip(batch.column(2), batch.column(3), strict=True):
-                # Both are sorted, as the upper halves of sorted hashes.
-                left, right = (np.frombuffer(s.as_buffer(), np.uint32) for s in (x, y))
-                total = len(left) + len(right)
-                both = np.concatenate([left, right])
+                both = np.concatenate(_unpacked(x.as_buffer(), y.as_buffer()))
+                total = len(both)
                 both.sort(kind="stable")
                 common = int(np.count_nonzero(both[1:] == both[:-1]))
                 near.append(100 * common >= percent * (total - common))
             yield batch.select([0, 1]).filter(pa.array(near, pa.bool_()))
 
-    distinct = pairs.where("a <> b").select(
-        F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+    distinct = materialize(pairs.where("a <> b").select(
+        F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), "pairs")
+    sets = materialize(_sets_of(texts, distinct.select(F.explode(F.array("a", "b")).alias("node")), words), "sets")
     return (distinct.join(sets.select(F.col("node").alias("a"), F.col("grams").alias("x")), "a")
             .join(sets.select(F.col("node").alias("b"), F.col("grams").alias("y")), "b")
-            .where(F.least(F.length("x"), F.length("y")) * 100
-                   >= F.greatest(F.length("x"), F.length("y")) * percent)
             .select("a", "b", "x", "y").mapInArrow(compare, "a bigint, b bigint"))
 
 
