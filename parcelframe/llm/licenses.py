@@ -3,8 +3,9 @@
 Every pair of neighbouring words is hashed and joined to the places where a known notice has
 the same pair.  Place in the text minus place in the notice is the diagonal: the pairs of one
 notice all vote for the same one, or for close ones where words were added or left out.  Votes
-on diagonals that lie close together are summed, and a span counts if it covers enough of the
-notice.  Short legal phrases must stand word for word.
+on diagonals that lie close together are merged, with each place of the notice counted once, so
+that a pair which a text repeats adds nothing.  A span counts if it covers enough of the notice.
+Short legal phrases must stand word for word.
 """
 
 from __future__ import annotations
@@ -26,7 +27,7 @@ PHRASES = {
     "all rights reserved": "reserved",
 }
 
-# Opening words of common notices, and their labels.
+# Opening words of common notices, at most 64 pairs each, and their labels.
 NOTICES = {
     "licensed under the apache license version 2 0": "apache-2.0",
     "licensed under cc by nc 4 0": "cc-by-nc",
@@ -35,6 +36,9 @@ NOTICES = {
     "permission is hereby granted free of charge to any person obtaining a copy of this software": "mit",
     "redistribution and use in source and binary forms with or without modification are permitted": "bsd",
     "this source code form is subject to the terms of the mozilla public license": "mpl",
+    "permission to use copy modify and or distribute this software for any purpose with or without fee": "isc",
+    "this is free and unencumbered software released into the public domain": "unlicense",
+    "the accompanying materials are made available under the terms of the eclipse public license": "epl",
 }
 
 # Words that may be added or left out between two parts of a notice.
@@ -86,15 +90,12 @@ def find_licenses(documents: DataFrame, id_column: str = "doc_id", text_column:
     votes = places.join(F.broadcast(_notice_pairs(documents.sparkSession)), "gram").groupBy(
         "row", "id", "n_words", "notice", "pairs", "exact", "label",
         F.when(F.col("notice").isNotNull(), F.col("place") - F.col("at")).alias("diagonal")).agg(
-        F.count("*").alias("votes"))
-
-    near = Window.partitionBy("row", "notice").orderBy("diagonal")
-    shift = F.when(F.col("exact"), 0).otherwise(LARGEST_SHIFT)
-    apart = F.coalesce(F.col("diagonal") - F.lag("diagonal").over(near) > shift, F.lit(True))
-    spans = votes.withColumn("span", F.sum(apart.cast("int")).over(near)).groupBy(
-        "row", "id", "n_words", "notice", "exact", "label", "span").agg(
-        F.min("diagonal").alias("start"),
-        F.least(F.lit(1.0), F.sum("votes") / F.max("pairs")).alias("coverage"))
+        F.expr("bit_or(shiftleft(1L, at))").alias("held"))
+
+    # Each span starts at one diagonal and takes in those that a few added or missing words lead to.
+    near = Window.partitionBy("row", "notice").orderBy("diagonal").rangeBetween(0, LARGEST_SHIFT)
+    held = F.when(F.col("exact"), F.col("held")).otherwise(F.bit_or("held").over(near))
+    spans = votes.withColumn("coverage", F.bit_count(held) / F.col("pairs"))
     phrase = F.col("exact") & (F.col("coverage") == 1)
     found = phrase | (~F.col("exact") & (F.col("coverage") >= LEAST_COVERAGE))
 
@@ -103,8 +104,8 @@ def find_licenses(documents: DataFrame, id_column: str = "doc_id", text_column:
 
     return spans.groupBy("row", F.col("id").alias(id_column), "n_words").agg(
         F.count(F.when(phrase, 1)).alias("n_base"),
-        F.min(F.when(phrase, F.col("start"))).cast("bigint").alias("first_word"),
-        F.max(F.when(phrase, F.col("start"))).cast("bigint").alias("last_word"),
+        F.min(F.when(phrase, F.col("diagonal"))).cast("bigint").alias("first_word"),
+        F.max(F.when(phrase, F.col("diagonal"))).cast("bigint").alias("last_word"),
         labels(phrase).alias("base_labels"), labels(found).alias("labels"),
         F.coalesce(F.max(F.when(found, F.col("coverage"))), F.lit(0.0)).alias("score")).drop("row")
 

@@ -140,6 +140,15 @@ def test_license_phrases_equal_brute_force(spark):
     assert (labels[5], labels[6], labels[7]) == ("mit", "apache-2.0", "")
 
 
+def test_license_notices_need_their_words_in_place(spark):
+    texts = ["He looked under the table, under the bed, under the chair.",
+             "Released under the table. " * 40 + "The license of the MIT is under the bed.",
+             "under the table, under the bed, released under the MIT license",
+             "Permission to use, copy, modify, and/or distribute this software for any purpose is granted with or without fee"]
+    documents = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
+    assert {r.doc_id: r.labels for r in licenses.find_licenses(documents).collect()} == {0: "", 1: "", 2: "mit", 3: "isc"}
+
+
 def test_benchmark_items_are_found_with_other_values(spark):
     item = "Anna has 12 apples and gives 5 apples to Paul. How many apples does Anna keep after that?"
     benchmark = spark.createDataFrame([(1, item), (2, "Too short"), (3, None), (1, item)], "item_id int, text string")
