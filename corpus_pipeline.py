@@ -20,40 +20,56 @@ from parcelframe.sources.tables import table_path
 LEAST_LANGUAGE_SCORE = 0.5
 
 
-def _with_row(docs: DataFrame) -> DataFrame:
-    """Documents with a number for each row, as ids may repeat or be null."""
-    return docs.withColumn("_row", F.monotonically_increasing_id())
+def _numbered(docs: DataFrame) -> tuple[DataFrame, str]:
+    """Documents with a number for each row, as ids may repeat or be null, and that column's name.
 
+    The numbers depend on how the rows are dealt to tasks, so they are written with the rows:
+    every later read finds the same ones, whatever cores or executors it has.
+    """
+    name = "row_number"
+    while name in {c.lower() for c in docs.columns}:
+        name += "_"
+    return materialize(docs.withColumn(name, F.monotonically_increasing_id()), "numbered"), name
 
-def _without_rows(docs: DataFrame, numbered: DataFrame, dropped: DataFrame) -> DataFrame:
-    return numbered.join(dropped.select("_row").distinct(), "_row", "left_anti").select(docs.columns)
+
+def _without(numbered: DataFrame, dropped: DataFrame, number: str) -> DataFrame:
+    """The rows whose numbers are not in ``dropped``, with the columns they came with."""
+    # Once written, the dropped numbers have a known size, and few of them spare the texts a shuffle.
+    numbers = materialize(dropped.select(number).distinct(), "dropped")
+    return numbered.join(numbers, number, "left_anti").drop(number)
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without letters and those whose language is in doubt."""
-    numbered = _with_row(docs)
-    found = identify_languages(numbered, fit_languages(docs.select("text", "lang")), id_column="_row")
+    """Drop documents without letters and those whose language is in doubt.
+
+    An empty table stays empty; where no row names a language, no document can be placed and all go.
+    """
+    numbered, number = _numbered(docs)
+    found = identify_languages(numbered, fit_languages(numbered.select("text", "lang")), id_column=number)
     rejected = found.where((F.col("lang_pred") == "und") | (F.col("score") < LEAST_LANGUAGE_SCORE))
-    return _without_rows(docs, numbered, rejected)
+    return _without(numbered, rejected, number)
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group of near copies; texts without words have no copies."""
-    numbered = _with_row(docs)
-    groups = similar_documents(numbered, id_column="_row")
-    return _without_rows(docs, numbered, groups.where("component_id <> _row"))
+    """Keep one document of each group of near copies; texts without words have no copies.
+
+    An empty table stays empty.
+    """
+    numbered, number = _numbered(docs)
+    groups = similar_documents(numbered, id_column=number)
+    return _without(numbered, groups.where(F.col("component_id") != F.col(number)), number)
 
 
 def drop_benchmark_items(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that hold an item of the benchmark."""
-    numbered = _with_row(docs)
-    found = find_benchmark_items(numbered, spark.read.parquet(table_path(sf_dir, "benchmark")), id_column="_row")
-    return _without_rows(docs, numbered, found)
+    """Drop documents that hold an item of the benchmark; an empty table stays empty."""
+    numbered, number = _numbered(docs)
+    found = find_benchmark_items(numbered, spark.read.parquet(table_path(sf_dir, "benchmark")), id_column=number)
+    return _without(numbered, found, number)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Pack the documents into sequences of 2048 tokens."""
-    return pack_documents(docs)
+    """Pack the documents, with their token ids, into sequences of 2048 tokens; no documents give none."""
+    return pack_documents(docs, keep_ids=True)
 
 
 STAGES = [
