@@ -7,6 +7,9 @@ optional.  The result is the host's wrapper, an expression without alternatives
 pages fit, with the amount of text that each slot held.  It says which element holds the
 articles of this host, also where no page alone would show it.
 
+A slot of the article that holds the same text on most of the host's pages belongs to its frame, such
+as a notice or an advert, whatever its element is called.
+
 Equal streams are counted first, so a host's wrapper costs as much as it has kinds of pages.
 """
 
@@ -14,8 +17,10 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from collections.abc import Iterator
 from difflib import SequenceMatcher
+from hashlib import blake2b
 
 import pandas as pd
 import pyarrow as pa
@@ -27,7 +32,7 @@ from parcelframe.sources.tables import table_path
 
 TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)|<(script|style|template|noscript|textarea|select|svg|title)\b.*?(?:</\1\s*>|\Z)"
-    r"|<(/?)([a-z][a-z0-9]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>", re.I | re.S)
+    r"|<(/?)([a-z][a-z0-9]*)((?>=\s*(?:\"[^\"]*\"|'[^']*')|[^>])*+)>|<[!?][^>]*>", re.I | re.S)
 NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 
 # Elements that stand within a line of text.
@@ -44,7 +49,11 @@ ASIDE_NAMES = set(
     "ad ads advert adverts advertisement banner breadcrumb breadcrumbs comment comments consent cookie cookies "
     "footer menu nav navbar navigation newsletter notice notices popup promo related share sharing sidebar "
     "social sponsored subscribe widget".split())
+# A class that opens with one of these tells what stands beside an element, not what it is.
+BESIDE = {"with", "has", "without", "no"}
 ARTICLE = {"article", "main"}
+# Pages of a host that must share a text before it can count as part of the frame.
+LEAST_REPEATS = 3
 # Kinds of pages that are aligned in one group; groups are aligned with each other then.
 GROUPS = 16
 
@@ -85,10 +94,12 @@ def text_slots(page: str) -> list[tuple[str, str]]:
             stack.pop()
         if name in VOID:
             continue
-        words = {w.lower() for n in NAMES.findall(token.group(4)) for w in re.split(r"[^A-Za-z]+", "".join(n))}
+        classes = [re.split(r"[^a-z]+", c) for n in NAMES.findall(token.group(4)) for c in "".join(n).lower().split()]
+        words = {w for c in classes for w in c}
+        kinds = {w for c in classes if c[0] not in BESIDE for w in c}
         inside = any(n in ARTICLE for n, _ in stack)
         aside = name in ASIDE or (name == "header" and not inside) or (
-            name not in ("html", "body", *ARTICLE) and words & ASIDE_NAMES)
+            name not in ("html", "body", *ARTICLE) and kinds & ASIDE_NAMES)
         named = "." + "-".join(sorted(words - {""})) if words - {""} and name not in ARTICLE else ""
         stack.append((name, ("!" if aside else "") + name + named))
     said.append(page[at:])
@@ -186,13 +197,43 @@ def infer_wrappers(pages: DataFrame) -> DataFrame:
     return parts.applyInPandas(_wrapper_rows, schema).groupBy("host").applyInPandas(_wrapper_rows, schema)
 
 
+def _slot_key(path: str, text: str) -> int:
+    """A 64-bit hash of a slot and its text, equal in all tasks."""
+    return int.from_bytes(blake2b(f"{path}\n{text}".encode("utf-8", "replace"), digest_size=8).digest(), "little", signed=True)
+
+
+def repeated_slots(pages: DataFrame) -> DataFrame:
+    """``host, fixed``: the slots that hold the same text on more than half of a host's pages.
+
+    A host has fewer than twice as many of them as its pages have slots on average.
+    """
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            seen: Counter = Counter()
+            for host, page in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
+                # A null stands for the page itself.
+                seen.update({(host, None)} | {
+                    (host, _slot_key(*slot)) for slot in text_slots(page.as_py() or "") if "!" not in slot[0]})
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([h for h, _ in seen], pa.string()), pa.array([k for _, k in seen], pa.int64()),
+                 pa.array(list(seen.values()), pa.int64())], ["host", "slot", "n"])
+
+    counts = materialize(pages.select("host", "html").mapInArrow(count, "host string, slot bigint, n bigint").groupBy(
+        "host", "slot").agg(F.sum("n").alias("n")).where(F.col("slot").isNull() | (F.col("n") >= LEAST_REPEATS)), "slots")
+    totals = counts.where("slot is null").select("host", F.col("n").alias("pages"))
+    return counts.where("slot is not null").join(totals, "host").where(F.col("n") * 2 > F.col("pages")).groupBy(
+        "host").agg(F.collect_list("slot").alias("fixed"))
+
+
 def extract_articles(
     pages: DataFrame, id_column: str = "page_id", url_column: str = "url", html_column: str = "html",
 ) -> DataFrame:
     """The main text of each page: blocks in page order, joined by line feeds.
 
     Returns per input row the id, the url, ``text`` and ``n_chars``.  A page that lacks its host's
-    article element gives its own one.  A null or empty page, or one without an article, has an
+    article element gives its own one.  Text that most pages of a host repeat is left out, unless the
+    page has no other: then it is a copy.  A null or empty page, or one without an article, has an
     empty text.  Pages without a host share a wrapper.  Rows may repeat; other columns are not read.
     """
     source = pages.select(
@@ -206,24 +247,28 @@ def extract_articles(
                      for paths, sizes in zip(batch.column(1).to_pylist(), batch.column(2).to_pylist(), strict=True)]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found, pa.string())], ["host", "element"])
 
-    elements = wrappers.select("host", "paths", "sizes").mapInArrow(places, "host string, element string")
+    elements = wrappers.select("host", "paths", "sizes").mapInArrow(places, "host string, element string").join(
+        repeated_slots(source), "host", "left")
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = []
-            for page, element in zip(batch.column(2), batch.column(3), strict=True):
+            for page, element, fixed in zip(*batch.columns[2:], strict=True):
                 slots = text_slots(page.as_py() or "")
                 element = element.as_py() or ""
                 if not any((path + "/").startswith(element + "/") for path, _ in slots if "!" not in path):
                     element = article_element([(path, len(text), "") for path, text in slots])
-                texts.append("\n".join(text for path, text in slots
-                                       if "!" not in path and (not element or (path + "/").startswith(element + "/"))))
+                slots = [(path, text) for path, text in slots
+                         if "!" not in path and (not element or (path + "/").startswith(element + "/"))]
+                frame = set(fixed.as_py() or ())
+                own = [slot for slot in slots if _slot_key(*slot) not in frame] if frame else slots
+                texts.append("\n".join(text for _, text in own or slots))
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), batch.column(1), pa.array(texts, pa.string()),
                  pa.array([len(t) for t in texts], pa.int64())], ["id", "url", "text", "n_chars"])
 
     id_type = source.schema["id"].dataType.simpleString()
-    return source.join(elements, "host", "left").select("id", "url", "html", "element").mapInArrow(
+    return source.join(elements, "host", "left").select("id", "url", "html", "element", "fixed").mapInArrow(
         extract, f"id {id_type}, url string, text string, n_chars bigint").withColumnRenamed("id", id_column)
 
 

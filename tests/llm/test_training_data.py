@@ -249,6 +249,15 @@ def test_articles_without_what_surrounds_them(spark):
     assert texts == {1: "A & B\nOne two three\nFour", 2: "", 3: "A long first paragraph of text.\nSecond.", 4: "", 5: "loose"}
 
 
+def test_text_that_a_host_repeats_is_no_article(spark):
+    offer = "<p>Subscribe now for only one euro!</p>"
+    rows = [(i, "http://a.org/x", f"<div class='post with-sidebar'><p class=it's>{some_text(i, 20)}</p>{offer}<p>{some_text(i + 50, 9)}</p></div>")
+            for i in range(6)] + [(6 + i, "http://copies.org/", f"<article><p>{some_text(9, 20)}</p></article>") for i in range(4)]
+    found = pages.extract_articles(spark.createDataFrame(rows, "page_id int, url string, html string")).collect()
+    assert {r.page_id: r.text for r in found} == {
+        **{i: f"{some_text(i, 20)}\n{some_text(i + 50, 9)}" for i in range(6)}, **{6 + i: some_text(9, 20) for i in range(4)}}
+
+
 def test_wrappers_fold_and_align():
     one = pages.fold([("a", 1, ""), ("p", 2, ""), ("p", 3, ""), ("f", 1, "")])
     assert one == [("a", 1, ""), ("p", 5, "+"), ("f", 1, "")]
