@@ -247,8 +247,9 @@ def extract_articles(
                      for paths, sizes in zip(batch.column(1).to_pylist(), batch.column(2).to_pylist(), strict=True)]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found, pa.string())], ["host", "element"])
 
-    elements = wrappers.select("host", "paths", "sizes").mapInArrow(places, "host string, element string").join(
-        repeated_slots(source), "host", "left")
+    # Once written, this table has a known size, so pages need no shuffle while it is small.
+    elements = materialize(wrappers.select("host", "paths", "sizes").mapInArrow(
+        places, "host string, element string").join(repeated_slots(source), "host", "left"), "elements")
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
