@@ -6,6 +6,9 @@ the same columns; the last one returns packed sequences.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,7 +16,7 @@ from parcelframe.llm.decontamination import find_benchmark_items
 from parcelframe.llm.language import fit_languages, identify_languages
 from parcelframe.llm.ngram_join import similar_documents
 from parcelframe.llm.packing import pack_documents
-from parcelframe.session import materialize
+from parcelframe.session import materialize, materialize_result
 from parcelframe.sources.tables import table_path
 
 # A document whose most likely language is less likely than this is rejected.
@@ -32,10 +35,11 @@ def _numbered(docs: DataFrame) -> tuple[DataFrame, str]:
     return materialize(docs.withColumn(name, F.monotonically_increasing_id()), "numbered"), name
 
 
-def _without(numbered: DataFrame, dropped: DataFrame, number: str) -> DataFrame:
-    """The rows whose numbers are not in ``dropped``, with the columns they came with."""
+def _without(numbered: DataFrame, find: Callable[[], DataFrame], number: str) -> DataFrame:
+    """The rows whose numbers ``find`` does not return, with the columns they came with."""
     # Once written, the dropped numbers have a known size, and few of them spare the texts a shuffle.
-    numbers = materialize(dropped.select(number).distinct(), "dropped")
+    # What was written to find them is of no more use, and goes before the next stage needs room.
+    numbers = materialize_result(lambda: find().select(number).distinct(), "dropped")
     return numbered.join(numbers, number, "left_anti").drop(number)
 
 
@@ -45,8 +49,11 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     An empty table stays empty; where no row names a language, no document can be placed and all go.
     """
     numbered, number = _numbered(docs)
-    found = identify_languages(numbered, fit_languages(numbered.select("text", "lang")), id_column=number)
-    rejected = found.where((F.col("lang_pred") == "und") | (F.col("score") < LEAST_LANGUAGE_SCORE))
+
+    def rejected() -> DataFrame:
+        found = identify_languages(numbered, fit_languages(numbered.select("text", "lang")), id_column=number)
+        return found.where((F.col("lang_pred") == "und") | (F.col("score") < LEAST_LANGUAGE_SCORE))
+
     return _without(numbered, rejected, number)
 
 
@@ -56,15 +63,15 @@ def keep_one_of_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
     An empty table stays empty.
     """
     numbered, number = _numbered(docs)
-    groups = similar_documents(numbered, id_column=number)
-    return _without(numbered, groups.where(F.col("component_id") != F.col(number)), number)
+    return _without(numbered, lambda: similar_documents(numbered, id_column=number).where(
+        F.col("component_id") != F.col(number)), number)
 
 
 def drop_benchmark_items(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that hold an item of the benchmark; an empty table stays empty."""
     numbered, number = _numbered(docs)
-    found = find_benchmark_items(numbered, spark.read.parquet(table_path(sf_dir, "benchmark")), id_column=number)
-    return _without(numbered, found, number)
+    benchmark = spark.read.parquet(table_path(sf_dir, "benchmark"))
+    return _without(numbered, lambda: find_benchmark_items(numbered, benchmark, id_column=number), number)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -84,5 +91,5 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """All stages over the folder's documents; each stage's result is written and read again."""
     docs = spark.read.parquet(table_path(sf_dir, "documents"))
     for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir), name.replace(" ", "-"))
+        docs = materialize_result(partial(stage, spark, docs, sf_dir), name.replace(" ", "-"))
     return docs

@@ -14,8 +14,10 @@ so only documents with a common n-gram in their prefixes are compared.
    member with its group's smallest member.  Groups of near copies become components this
    way without comparing all their pairs.
    Where an n-gram still joins nodes of different components, another hub is tried.
-6. If it joins different components even then, all pairs across those components are compared.
-   So no link between components is lost.
+6. If it joins different components even then, all pairs across those components are compared
+   for which it can be the first n-gram in common: enough others must follow it in both sets.
+   Every link has such a first n-gram, so none between components is lost, while very common
+   n-grams, which stand last, join next to nothing.
 
 Before two sets are fetched, short bitmaps of them are compared: the bits that differ are never
 more than the n-grams that do.  Tasks then read the texts again and pass on only the sets of nodes
@@ -24,7 +26,8 @@ in the pairs that are left, so that the sets of most documents never leave their
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -33,7 +36,7 @@ from pyspark.sql import functions as F
 
 from parcelframe.llm.components import connected_components, merge_components
 from parcelframe.llm.words import WHITE_SPACE, gram_hashes, mix, word_hashes
-from parcelframe.session import materialize
+from parcelframe.session import materialize, materialize_result
 from parcelframe.sources.tables import table_path
 
 # The most frequent n-grams kept for ordering: 8 bytes each in every task.
@@ -87,6 +90,12 @@ def _may_link(percent: int) -> Column:
         apart * (100 + percent) <= (F.col("n_a") + F.col("n_b")) * (100 - percent))
 
 
+def _can_be_first(n_a: Column | str, left: Column | str, n_b: Column | str, percent: int) -> Column:
+    """Whether a set of ``n_a`` n-grams, ``left`` of them from a place on, can have enough there in common."""
+    n_a, left, n_b = (F.col(c) if isinstance(c, str) else c for c in (n_a, left, n_b))
+    return left * (100 + percent) >= (n_a + n_b) * percent
+
+
 def _slices(batches: Iterator[pa.RecordBatch], size: int = 2000) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for at in range(0, batch.num_rows, size):
@@ -187,17 +196,16 @@ def similar_documents(
              .withColumnRenamed("node", s) for s in "ab"]
     near = inside.unionByName(across).where("a <> b").distinct().join(sides[0], "a").join(
         sides[1], "b").where(_may_link(percent)).select("a", "b")
-    members = materialize(connected_components(links(near)), "members")
-    for turn in range(HUB_TURNS):
-        more = materialize(links(_hub_pairs(
-            _open_postings(postings, nodes, members), turn, percent)), "hubs")
-        if more.isEmpty():
-            break
-        members = merge_components(members, more)
-
-    rest = materialize(links(_open_pairs(_open_postings(postings, nodes, members), percent)), "rest")
-    if not rest.isEmpty():
-        members = merge_components(members, rest)
+    # The tables that each step needs are deleted once its links are written.
+    members = materialize_result(lambda: connected_components(links(near)), "members")
+
+    def links_between(pairs_of: Callable[..., DataFrame]) -> DataFrame:
+        return links(pairs_of(_open_postings(postings, nodes, members, percent), percent=percent))
+
+    for pairs_of in (*(partial(_hub_pairs, turn=turn) for turn in range(HUB_TURNS)), _open_pairs):
+        more = materialize_result(partial(links_between, pairs_of), "more")
+        if not more.isEmpty():
+            members = materialize_result(partial(merge_components, members, more), "members")
 
     # A component's smallest document id; nodes without links are their own component.
     labelled = rows.select("id", "n", "node").join(
@@ -211,24 +219,24 @@ def similar_documents(
 
 
 def _shared_postings(rows: DataFrame) -> DataFrame:
-    """``gram, grp, n, first``: prefix n-grams that two groups or more hold.
+    """``gram, grp, at, first``: prefix n-grams that two groups or more hold, and their places in the order.
 
     ``first`` is the smallest group of the n-gram within the task's range.  An n-gram at the
     edge of a range is kept in any case, as its other groups may lie in the next range.
     """
     flat = rows.where("prefix is not null").select(
-        F.explode("prefix").alias("gram"), "grp", F.col("n").cast("int").alias("n"))
+        F.posexplode("prefix").alias("at", "gram"), "grp").select("gram", "grp", "at")
 
     def shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: tuple[np.ndarray, ...] | None = None
         opening = True
         hub = None  # the n-gram that the last output ended within, and its smallest group
 
-        def runs(gram, group, n, closing):
+        def runs(gram, group, at, closing):
             nonlocal opening, hub
             fresh = np.ones(len(gram), dtype=bool)
             fresh[1:] = (gram[1:] != gram[:-1]) | (group[1:] != group[:-1])
-            gram, group, n = gram[fresh], group[fresh], n[fresh]
+            gram, group, at = gram[fresh], group[fresh], at[fresh]
             starts = np.flatnonzero(np.r_[True, gram[1:] != gram[:-1]])
             sizes = np.diff(np.r_[starts, len(gram)])
             firsts = group[starts].copy()
@@ -243,8 +251,8 @@ def _shared_postings(rows: DataFrame) -> DataFrame:
             opening, hub = False, (gram[-1], firsts[-1])
             keep = np.repeat(keep, sizes)
             return pa.RecordBatch.from_arrays(
-                [pa.array(x[keep]) for x in (gram, group, n, np.repeat(firsts, sizes))],
-                ["gram", "grp", "n", "first"])
+                [pa.array(x[keep]) for x in (gram, group, at, np.repeat(firsts, sizes))],
+                ["gram", "grp", "at", "first"])
 
         for batch in batches:
             part = tuple(batch.column(i).to_numpy(zero_copy_only=False) for i in range(3))
@@ -265,7 +273,7 @@ def _shared_postings(rows: DataFrame) -> DataFrame:
 
     count = max(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), 1)
     return flat.repartitionByRange(count, "gram", "grp").sortWithinPartitions("gram", "grp").mapInArrow(
-        shared, "gram bigint, grp bigint, n int, first bigint")
+        shared, "gram bigint, grp bigint, at int, first bigint")
 
 
 def _uneven_groups(rows: DataFrame) -> DataFrame:
@@ -342,19 +350,26 @@ def _links(pairs: DataFrame, texts: DataFrame, words: int, percent: int) -> Data
             .select("a", "b", "x", "y").mapInArrow(compare, "a bigint, b bigint"))
 
 
-def _open_postings(postings: DataFrame, nodes: DataFrame, members: DataFrame) -> DataFrame:
-    """The nodes of each prefix n-gram, or group, that joins several components."""
+def _open_postings(postings: DataFrame, nodes: DataFrame, members: DataFrame, percent: int) -> DataFrame:
+    """The nodes of each prefix n-gram, or group, that joins several components.
+
+    ``left`` counts a node's n-grams from this one on.  A node ``leads`` if that is enough for
+    links with sets of its own size or more; the smaller set of every link does.
+    """
     placed = nodes.join(members, "node", "left").select(
         "grp", "node", "n", "bits", F.coalesce("component", "node").alias("component"))
-    held = placed.groupBy("grp").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+    held = placed.groupBy("grp").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.first("n").alias("n"))
     # Members of one group share their whole prefix, so the group counts as an n-gram, too.
-    shared = postings.select("gram", "grp").unionByName(
-        held.where("low <> high").select(F.col("grp").alias("gram"), "grp"))
+    shared = postings.select("gram", "grp", "at").unionByName(
+        held.where("low <> high").select(F.col("grp").alias("gram"), "grp", F.lit(0).alias("at")))
+    left = F.col("n") - F.col("at")
+    leads = _can_be_first("n", left, "n", percent)
     mixed = (shared.join(held, "grp").groupBy("gram").agg(
-        F.min("low").alias("low"), F.max("high").alias("high")).where("low <> high").select("gram"))
+        F.min("low").alias("low"), F.max("high").alias("high"), F.bool_or(leads).alias("led"))
+        .where("low <> high and led").select("gram"))
     return materialize(
         shared.join(mixed, "gram", "left_semi").join(placed, "grp")
-        .select("gram", "component", "node", "n", "bits"), "open")
+        .select("gram", "component", "node", "n", left.alias("left"), leads.alias("leads"), "bits"), "open")
 
 
 def _hub_pairs(open_postings: DataFrame, turn: int, percent: int) -> DataFrame:
@@ -368,21 +383,25 @@ def _hub_pairs(open_postings: DataFrame, turn: int, percent: int) -> DataFrame:
 
 
 def _open_pairs(open_postings: DataFrame, percent: int) -> DataFrame:
-    """All pairs of nodes that share an n-gram but lie in different components."""
+    """All pairs of nodes in different components for which a shared n-gram can be the first one."""
+    # The smaller set of a pair is on side a.
+    sides = {"a": open_postings.where("leads"), "b": open_postings}
     # Components that share an n-gram first, then their nodes: pairs within one never arise.
-    spans = open_postings.groupBy("gram", "component").agg(
-        F.min("n").alias("low"), F.max("n").alias("high"))
-    left, right = (spans.select("gram", *(F.col(c).alias(f"{c}_{s}") for c in ("component", "low", "high")))
-                   for s in "ab")
-    couples = left.join(right, "gram").where(
-        (F.col("component_a") < F.col("component_b"))
+    spans = [rows.groupBy("gram", F.col("component").alias(f"component_{s}")).agg(
+        F.min("n").alias(f"low_{s}"), F.max("n").alias(f"high_{s}"),
+        # The largest set that one of these nodes can link with here.
+        F.max(F.col("left") * (100 + percent) - F.col("n") * percent).alias(f"reach_{s}")) for s, rows in sides.items()]
+    couples = spans[0].join(spans[1], "gram").where(
+        (F.col("component_a") != F.col("component_b")) & (F.col("high_b") >= F.col("low_a"))
         & (F.col("high_a") * 100 >= F.col("low_b") * percent)
-        & (F.col("high_b") * 100 >= F.col("low_a") * percent)).select(
+        & (F.col("reach_a") >= F.col("low_b") * percent) & (F.col("reach_b") >= F.col("low_a") * percent)).select(
         "gram", "component_a", "component_b")
-    a, b = (open_postings.select("gram", *(F.col(c).alias(f"{c}_{s}") for c in ("component", "n", "bits")),
-                                 F.col("node").alias(s)) for s in "ab")
+    a, b = (rows.select("gram", *(F.col(c).alias(f"{c}_{s}") for c in ("component", "n", "left", "bits")),
+                        F.col("node").alias(s)) for s, rows in sides.items())
     return couples.join(a, ["gram", "component_a"]).join(b, ["gram", "component_b"]).where(
-        _may_link(percent)).select("a", "b")
+        ((F.col("n_a") < F.col("n_b")) | ((F.col("n_a") == F.col("n_b")) & (F.col("a") < F.col("b"))))
+        & _can_be_first("n_a", "left_a", "n_b", percent) & _can_be_first("n_b", "left_b", "n_a", percent)
+        & _may_link(percent)).select("a", "b")
 
 
 def linked_documents(spark: SparkSession, folder: str) -> DataFrame:

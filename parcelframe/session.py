@@ -9,10 +9,15 @@ from __future__ import annotations
 
 import os
 import tempfile
+import threading
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
+SHUFFLE_CLEANUP_CONF = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def build_session(
@@ -92,6 +97,11 @@ def job_dir(spark: SparkSession, *parts: str) -> str:
 
 # Folders that this process has written for intermediate results.
 _stages: list[str] = []
+# Those written since the innermost :func:`materialize_result` began.
+_passing: ContextVar[list[str] | None] = ContextVar("_passing", default=None)
+_cleanup_lock = threading.Lock()
+_cleanup_users = 0
+_cleanup_before: str | None = None
 
 
 def delete_stages(spark: SparkSession) -> int:
@@ -99,14 +109,57 @@ def delete_stages(spark: SparkSession) -> int:
 
     Results are read from them lazily, so call this only after all results in use are saved.
     """
-    jvm = spark.sparkContext._jvm
     done = 0
     while _stages:
-        path = jvm.org.apache.hadoop.fs.Path(_stages.pop())
-        done += path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+        done += _delete(spark, _stages.pop())
     return done
 
 
+def _delete(spark: SparkSession, folder: str) -> bool:
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    return path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+
+
+@contextmanager
+def _shuffles_cleaned(spark: SparkSession) -> Iterator[None]:
+    """Delete the shuffle files of each query that runs meanwhile as soon as it has ended.
+
+    Otherwise they stay until the driver collects the garbage that refers to them.
+    """
+    global _cleanup_users, _cleanup_before
+    with _cleanup_lock:
+        if not _cleanup_users:
+            _cleanup_before = spark.conf.get(SHUFFLE_CLEANUP_CONF, "false")
+            spark.conf.set(SHUFFLE_CLEANUP_CONF, "true")
+        _cleanup_users += 1
+    try:
+        yield
+    finally:
+        with _cleanup_lock:
+            _cleanup_users -= 1
+            if not _cleanup_users:
+                spark.conf.set(SHUFFLE_CLEANUP_CONF, _cleanup_before)
+
+
+def materialize_result(make: Callable[[], DataFrame], name: str = "stage") -> DataFrame:
+    """Write the table that ``make`` returns, then delete the intermediate tables that it wrote.
+
+    Nothing else may read those tables later.
+    """
+    passing: list[str] = []
+    token = _passing.set(passing)
+    try:
+        df = make()
+    finally:
+        _passing.reset(token)
+    result = materialize(df, name)
+    for path in passing:
+        if path in _stages:
+            _stages.remove(path)
+            _delete(df.sparkSession, path)
+    return result
+
+
 def materialize(df, name: str = "stage"):
     """Write ``df`` as Parquet under the shared checkpoint folder and return the reloaded copy.
 
@@ -114,12 +167,16 @@ def materialize(df, name: str = "stage"):
     instead of recomputing the whole lineage, and a lost executor costs a re-read, not a
     recomputation.  Unlike ``DataFrame.checkpoint``, the rows are computed once.  Each call
     writes a fresh folder, so concurrent jobs never share one; :func:`delete_stages` removes
-    them once results are saved.
+    them once results are saved.  What the write shuffled is deleted when it ends.
     """
     import uuid
 
     spark = df.sparkSession
     path = job_dir(spark, "stages", f"{name}-{uuid.uuid4().hex}")
     _stages.append(path)
-    df.write.mode("overwrite").parquet(path)
+    passing = _passing.get()
+    if passing is not None:
+        passing.append(path)
+    with _shuffles_cleaned(spark):
+        df.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)

@@ -3,8 +3,11 @@
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline as pipeline
+from parcelframe import session
+from parcelframe.llm import ngram_join
 
 ENGLISH = "the house of that old man was near the river and they would often walk there with him when it was warm".split()
 GERMAN = "das haus von dem alten mann war nahe am fluss und sie gingen oft dort mit ihm wenn es warm war und still".split()
@@ -63,3 +66,31 @@ def test_the_finished_corpus_holds_token_ids(spark, folder):
     docs = spark.read.parquet(f"{folder}/documents.parquet").limit(3)
     assert all(len(r.ids) == r.length for r in pipeline.pack_sequences(spark, docs, folder).collect())
     assert pipeline.pack_sequences(spark, docs.limit(0), folder).isEmpty()
+
+
+def test_stages_leave_only_the_tables_that_their_result_reads(spark, folder):
+    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    before = set(session._stages)
+    result = pipeline.keep_one_of_similar(spark, docs, folder)
+    left = [path.rsplit("/", 1)[1].split("-")[0] for path in set(session._stages) - before]
+    assert sorted(left) == ["dropped", "numbered"]
+    assert result.count() > 0
+
+
+def test_common_last_ngrams_join_no_pairs(spark):
+    """A sentence that all texts share, but too short to make any two of them similar."""
+    shared = prose(93, ENGLISH, 12)
+    texts = [f"{shared} {' '.join(f'w{i}x{k}' for k in range(60))}" for i in range(50)]
+    documents = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    sets = documents.select(F.col("doc_id").alias("node"), F.lit(72).alias("n"), F.array(F.lit(0)).alias("bits"))
+    nodes = sets.withColumn("grp", F.col("node"))
+    members = sets.select("node", F.col("node").alias("component"))
+
+    def open_rows(at: int) -> int:
+        postings = nodes.select(F.lit(-1).alias("gram"), "grp", F.lit(at).alias("at"))
+        return ngram_join._open_postings(postings, nodes, members, 85).count()
+
+    # At the end of a prefix of 11, too few n-grams follow for two sets of 72 to be similar.
+    assert open_rows(0) == 50
+    assert open_rows(10) == 0
+    assert ngram_join.similar_documents(documents, 4, 85).where("doc_id = component_id").count() == 50
