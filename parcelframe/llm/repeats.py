@@ -19,6 +19,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -157,8 +158,11 @@ def _removals(rows: pa.Table) -> pa.RecordBatch:
     """Ranges of each block's bytes that an earlier document holds too, from whole anchors."""
     encoded = rows.column("content").combine_chunks().dictionary_encode()
     texts, text_of = encoded.dictionary, encoded.indices.to_numpy()
+    places, holders = (rows.column(c).combine_chunks() for c in ("places", "documents"))
+    held = np.diff(places.offsets.to_numpy())
+    place, document = places.flatten().to_numpy().astype(np.int64), holders.flatten().to_numpy()
     documents = np.full(len(texts), LAST_ID)
-    np.minimum.at(documents, text_of, rows.column("first").to_numpy())
+    np.minimum.at(documents, np.repeat(text_of, held), document)
     firsts, begins = first_documents(texts.cast(pa.large_binary()), documents)
     # Cut each text's windows where their first document changes.
     sizes = np.diff(np.append(begins, len(firsts))) - WINDOW
@@ -170,10 +174,7 @@ def _removals(rows: pa.Table) -> pa.RecordBatch:
     pieces = np.bincount(text[cut], minlength=len(texts))
     piece_begin = np.cumsum(pieces) - pieces
     # All places of each text, with each of its pieces.
-    places = rows.column("places").combine_chunks()
-    held = np.diff(places.offsets.to_numpy())
     of_text, block = np.repeat(text_of, held), np.repeat(rows.column("block").to_numpy(), held)
-    place, document = places.flatten().to_numpy(), rows.column("documents").combine_chunks().flatten().to_numpy()
     times = pieces[of_text]
     which = np.repeat(np.arange(len(place)), times)
     piece = np.arange(len(which)) - np.repeat(np.cumsum(times) - times, times) + piece_begin[of_text[which]]
@@ -206,7 +207,7 @@ def _merge_passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
 def _in_parts(rows: pa.Table) -> Iterator[pa.RecordBatch]:
     """Removals from whole routes, about ``MERGED_BYTES`` of them at a time."""
     route = rows.column("route").to_numpy()
-    ends = np.cumsum(rows.column("length").to_numpy())
+    ends = np.cumsum(pc.binary_length(rows.column("content")).to_numpy().astype(np.int64))
     at = 0
     while at < len(route):
         reached = int(np.searchsorted(ends, (ends[at - 1] if at else 0) + MERGED_BYTES))
@@ -299,14 +300,12 @@ def _repeated_passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordB
                     else:
                         held[1].append(b)
                         held[2].append(d)
-                longs = pa.list_(pa.int64())
                 yield pa.RecordBatch.from_arrays(
                     [pa.array([f[0] for f in found.values()], pa.int64()), pa.array(list(found), pa.binary()),
-                     pa.array([len(c) for c in found], pa.int64()),
-                     pa.array([min(f[2]) for f in found.values()], pa.int64()),
                      pa.array(np.full(len(found), batch.column("block")[at].as_py())),
-                     pa.array([f[1] for f in found.values()], longs), pa.array([f[2] for f in found.values()], longs)],
-                    ["route", "content", "length", "first", "block", "places", "documents"])
+                     pa.array([f[1] for f in found.values()], pa.list_(pa.int32())),
+                     pa.array([f[2] for f in found.values()], pa.list_(pa.int64()))],
+                    ["route", "content", "block", "places", "documents"])
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -352,15 +351,15 @@ def remove_repeats(documents: DataFrame, id_column: str = "doc_id", text_column:
     anchors = blocks.drop("ids").mapInArrow(_anchors, "anchor bigint, block bigint, rows int").withColumn(
         "rows", F.sum("rows").over(Window.partitionBy("anchor"))).where("rows > 1")
     is_common = F.col("rows") > COMMON_ANCHOR
-    by_block = anchors.groupBy("block").agg(
+    # Each step is written, so that what it shuffled is gone before the next one shuffles more.
+    by_block = materialize(anchors.groupBy("block").agg(
         F.collect_list(F.when(~is_common, F.col("anchor"))).alias("repeated"),
-        F.collect_list(F.when(is_common, F.col("anchor"))).alias("common"))
+        F.collect_list(F.when(is_common, F.col("anchor"))).alias("common")), "anchors")
     found = blocks.join(by_block, "block").mapInArrow(_repeated_passages, (
-        "route bigint, content binary, length bigint, first bigint, block bigint, places array<bigint>, "
-        "documents array<bigint>"))
-    removed = found.repartition("route").sortWithinPartitions("route").mapInArrow(
+        "route bigint, content binary, block bigint, places array<int>, documents array<bigint>"))
+    removed = materialize(found.repartition("route").sortWithinPartitions("route").mapInArrow(
         _merge_passages, "block bigint, begin bigint, end bigint").groupBy("block").agg(
-        F.collect_list(F.struct("begin", "end")).alias("removed"))
+        F.collect_list(F.struct("begin", "end")).alias("removed")), "removed")
     return blocks.join(removed, "block", "left").mapInArrow(_cut, (
         f"id {id_type}, n_bytes bigint, removed array<struct<begin:bigint,end:bigint>>, kept binary"
     )).withColumnRenamed("id", id_column)

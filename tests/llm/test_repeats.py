@@ -61,3 +61,10 @@ def test_merged_transforms_equal_a_sort():
     merged = [heads[s].pop(0) for s in source]
     assert merged == sorted(merged)
     assert [len(set(merged[:i + 1])) - 1 for i in range(len(merged))] == group.tolist()
+
+
+def test_steps_before_the_last_are_written(spark):
+    """So that their shuffle files are gone when the result is read."""
+    documents = spark.createDataFrame([(1, some_bytes(1, 90)), (2, some_bytes(1, 90))], "doc_id bigint, text string")
+    plan = repeats.remove_repeats(documents)._jdf.queryExecution().optimizedPlan().toString()
+    assert "Window" not in plan and "Aggregate" not in plan
