@@ -175,6 +175,15 @@ def align(a_ends: np.ndarray, b_ends: np.ndarray) -> Alignment:
     return found
 
 
+def _packed(numbers: np.ndarray) -> bytes:
+    """Small numbers as compressed bytes: most of a block's row, which tasks hold many of at once."""
+    return pa.compress(numbers.astype(np.int32).tobytes(), "zstd", asbytes=True)
+
+
+def _unpacked(packed: pa.BinaryScalar, count: int) -> np.ndarray:
+    return np.frombuffer(pa.decompress(packed.as_buffer(), 4 * count, "zstd") if count else b"", dtype=np.int32)
+
+
 class _Block:
     """The aligned documents of one block, as a row of the block table."""
 
@@ -210,12 +219,13 @@ class _Block:
         pairs, places, documents = np.unique(held, return_inverse=True, return_counts=True)
         columns = list(zip(*self.rows, strict=True))
         longs = pa.list_(pa.int64())
+        times = np.concatenate([n for _, n in per_document])
         return pa.RecordBatch.from_arrays(
             [pa.array([number]), pa.array([self.ids], pa.list_(id_type)),
              *[pa.array([list(c)], longs) for c in columns[:4]], pa.array([list(columns[4])], pa.list_(pa.string())),
              pa.array([pairs], longs), pa.array([documents], longs),
-             pa.array([[len(p) for p, _ in per_document]], longs), pa.array([places.astype(np.int32)], pa.list_(pa.int32())),
-             pa.array([np.concatenate([n for _, n in per_document]).astype(np.int32)], pa.list_(pa.int32()))], BLOCK_COLUMNS)
+             pa.array([[len(p) for p, _ in per_document]], longs), pa.array([_packed(places)], pa.binary()),
+             pa.array([_packed(times)], pa.binary())], BLOCK_COLUMNS)
 
 
 BLOCK_COLUMNS = ["block", "ids", "n_a", "n_b", "n_groups", "n_links", "groups_sha256", "pairs", "documents",
@@ -245,7 +255,7 @@ def _aligned_blocks(documents: DataFrame, byte_path: str, piece_path: str) -> Da
     return documents.mapInArrow(blocks, (
         f"block bigint, ids array<{id_type}>, n_a array<bigint>, n_b array<bigint>, n_groups array<bigint>, "
         "n_links array<bigint>, groups_sha256 array<string>, pairs array<bigint>, documents array<bigint>, "
-        "held array<bigint>, places array<int>, times array<int>"))
+        "held array<bigint>, places binary, times binary"))
 
 
 def align_documents(
@@ -313,16 +323,18 @@ def weigh_links(
     def totals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at in range(batch.num_rows):
-                row = {name: batch.column(name).slice(at, 1).flatten() for name in batch.schema.names if name != "block"}
+                row = {name: batch.column(name).slice(at, 1).flatten() for name in batch.schema.names
+                       if name not in ("block", "places", "times")}
                 size = len(row["weights"])
                 count, best = np.zeros(size, dtype=np.int64), np.zeros(size, dtype=np.int64)
                 if size:
                     place = row["weights"].field("place").to_numpy()
                     count[place] = row["weights"].field("count").to_numpy()
                     best[place] = row["weights"].field("best").to_numpy(zero_copy_only=False)
-                places, times = row["places"].to_numpy(), row["times"].to_numpy().astype(np.int64)
-                ends = np.cumsum(row["held"].to_numpy())
-                starts = ends - row["held"].to_numpy()
+                held = row["held"].to_numpy()
+                ends = np.cumsum(held)
+                starts = ends - held
+                places, times = (_unpacked(batch.column(name)[at], int(held.sum())) for name in ("places", "times"))
                 sums = []
                 for weight in (best, count):
                     running = np.concatenate([[0], np.cumsum(weight[places] * times)])

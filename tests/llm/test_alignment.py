@@ -8,11 +8,12 @@ import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from parcelframe.llm.alignment import (
-    BYTE_VOCABULARY, PIECE_VOCABULARY, align, align_documents, two_tokenizers, weigh_links,
+    BYTE_VOCABULARY, PIECE_VOCABULARY, _aligned_blocks, align, align_documents, two_tokenizers, weigh_links,
 )
 from parcelframe.llm.tokens import vocabulary_path
 
@@ -104,3 +105,12 @@ def test_weights_equal_brute_force(spark, tokenizers):
     assert weigh_links(documents.limit(0)).count() == 0
     for row in align_documents(documents).collect():
         assert (sum(g.a for g in row.groups), sum(g.b for g in row.groups)) == (len(row.a_ids), len(row.b_ids))
+
+
+def test_rows_of_blocks_stay_small(spark):
+    documents = spark.createDataFrame([(i, "The quick brown fox, it's 12345 times over. " * 20) for i in range(50)],
+                                      "id bigint, text string").coalesce(1)
+    rows = _aligned_blocks(documents, vocabulary_path(BYTE_VOCABULARY), vocabulary_path(PIECE_VOCABULARY)).select(
+        "held", F.octet_length("places").alias("places"), F.octet_length("times").alias("times")).collect()
+    for row in rows:
+        assert row["places"] + row["times"] < 4 * sum(row["held"])
