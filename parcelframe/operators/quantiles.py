@@ -11,6 +11,7 @@ side by side.
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -27,8 +28,12 @@ MARGIN = 0.0008
 WIDER_MARGINS = (MARGIN, 0.004, 0.02, 0.1)
 
 
-def _total(flags: list[Column]) -> Column:
-    return sum((f.cast("int") for f in flags), F.lit(0))
+def _number_passed(passed: Callable[[int], Column], low: int, high: int) -> Column:
+    """How many of the first ``high`` rising limits a value passes, at least ``low``, by halving."""
+    if low == high:
+        return F.lit(low)
+    middle = (low + high) // 2
+    return F.when(passed(middle), _number_passed(passed, middle + 1, high)).otherwise(_number_passed(passed, low, middle))
 
 
 def column_quantiles(df: DataFrame, columns: list[str], probs: list[float]) -> dict[str, dict[float, float]]:
@@ -112,8 +117,8 @@ def exact_quantiles(
     probs = sorted({float(p) for p in probs})
     vals = df.select(*group_cols, present_double(df, value).alias("_v")).where(F.col("_v").isNotNull())
     k = len(probs)
-    entered = _total([F.col("_v") >= F.col("_cuts")[i] for i in range(k)])
-    left = _total([F.col("_v") > F.col("_cuts")[k + i] for i in range(k)])
+    entered = _number_passed(lambda i: F.col("_v") >= F.col("_cuts")[i], 0, k)
+    left = _number_passed(lambda i: F.col("_v") > F.col("_cuts")[k + i], 0, k)
     # Both numbers rise with the value, so a cell is a range of values, in a bracket or between two.
     cells = _with_brackets(vals, group_cols, probs).select(
         *group_cols, "_n", "_v", entered.alias("_entered"), left.alias("_left")).select(

@@ -1,7 +1,8 @@
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from parcelframe.operators import ranks
+from parcelframe.operators import quantiles, ranks
 from parcelframe.operators.quantiles import exact_quantiles, quantile_map
 
 PROBS = [0.0, 0.01, 0.25, 0.5, 0.75, 0.99, 1.0]
@@ -58,3 +59,16 @@ def test_groups_match_numpy_on_properties(spark, sf_dir):
     assert got.keys() == {(g, p) for g in values for p in PROBS}
     for (g, p), v in got.items():
         assert v == pytest.approx(np.quantile(values[g], p), rel=1e-12)
+
+
+def test_limits_passed_are_found_by_halving(spark):
+    """A value is compared with few of many limits, and the number is that of comparing all."""
+    compared = []
+
+    def passed(i):
+        compared.append(i)
+        return F.col("id") > i
+
+    found = spark.range(50).select("id", quantiles._number_passed(passed, 0, 43).alias("n")).collect()
+    assert sorted(compared) == list(range(43))
+    assert [r["n"] for r in found] == [min(r["id"], 43) for r in found]
