@@ -150,7 +150,8 @@ def split_seeded(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def clean_entity_table(entities: DataFrame) -> DataFrame:
     """The property cleaning recipe applied to assembled entities (see ``clean_entities``)."""
-    df = single_unit_homes(entities)
+    # Two passes follow, one to find the sparse columns; the joins behind the rows run once.
+    df = materialize(single_unit_homes(entities), "homes")
     df = missing.drop_sparse_allowed(df, 0.5, 0.7, keys=["parcelid"])
     df = df.withColumn("county", encode.recode_values(present_double(df, "fips"), COUNTY_CODES, 2)
                        .cast("int"))
