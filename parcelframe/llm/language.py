@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from parcelframe.llm.tokens import vocabulary_path
 from parcelframe.llm.words import byte_values, mix, powers, separators, span_hashes, text_bytes, word_spans
+from parcelframe.session import frugal_settings
 from parcelframe.sources.tables import table_path
 
 PIECE_VOCABULARY = "byte_bpe_multi_50k.tiktoken"
@@ -197,8 +198,9 @@ def fit_languages(
                 [pa.array(piece), pa.array(language), pa.array(uses[piece, language])], ["piece", "language", "uses"])
 
         # At most one row per piece and language reaches the driver.
-        found = sample.mapInArrow(count, "piece bigint, language bigint, uses double").groupBy(
-            "piece", "language").agg(F.sum("uses").alias("uses")).toPandas()
+        with frugal_settings(labelled.sparkSession):
+            found = sample.mapInArrow(count, "piece bigint, language bigint, uses double").groupBy(
+                "piece", "language").agg(F.sum("uses").alias("uses")).toPandas()
         uses = np.full_like(model.chances, 0.01)
         uses[found["piece"], found["language"]] += found["uses"]
         model.chances = uses / uses.sum(axis=0)

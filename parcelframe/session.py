@@ -17,7 +17,13 @@ from contextvars import ContextVar
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
-SHUFFLE_CLEANUP_CONF = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+# Settings under which large steps run.
+FRUGAL_CONF = {
+    # Shuffle files go as soon as the query has ended, not when the driver collects the garbage that refers to them.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # Rows may hold long texts: by number of rows alone, a batch for a Python worker could take any amount of memory.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
+}
 
 
 def build_session(
@@ -99,9 +105,9 @@ def job_dir(spark: SparkSession, *parts: str) -> str:
 _stages: list[str] = []
 # Those written since the innermost :func:`materialize_result` began.
 _passing: ContextVar[list[str] | None] = ContextVar("_passing", default=None)
-_cleanup_lock = threading.Lock()
-_cleanup_users = 0
-_cleanup_before: str | None = None
+_frugal_lock = threading.Lock()
+_frugal_users = 0
+_settings_before: dict[str, str | None] = {}
 
 
 def delete_stages(spark: SparkSession) -> int:
@@ -121,24 +127,26 @@ def _delete(spark: SparkSession, folder: str) -> bool:
 
 
 @contextmanager
-def _shuffles_cleaned(spark: SparkSession) -> Iterator[None]:
-    """Delete the shuffle files of each query that runs meanwhile as soon as it has ended.
-
-    Otherwise they stay until the driver collects the garbage that refers to them.
-    """
-    global _cleanup_users, _cleanup_before
-    with _cleanup_lock:
-        if not _cleanup_users:
-            _cleanup_before = spark.conf.get(SHUFFLE_CLEANUP_CONF, "false")
-            spark.conf.set(SHUFFLE_CLEANUP_CONF, "true")
-        _cleanup_users += 1
+def frugal_settings(spark: SparkSession) -> Iterator[None]:
+    """Run queries with ``FRUGAL_CONF``, and restore the session's own settings after the last of them."""
+    global _frugal_users
+    with _frugal_lock:
+        if not _frugal_users:
+            for name, value in FRUGAL_CONF.items():
+                _settings_before[name] = spark.conf.get(name, None)
+                spark.conf.set(name, value)
+        _frugal_users += 1
     try:
         yield
     finally:
-        with _cleanup_lock:
-            _cleanup_users -= 1
-            if not _cleanup_users:
-                spark.conf.set(SHUFFLE_CLEANUP_CONF, _cleanup_before)
+        with _frugal_lock:
+            _frugal_users -= 1
+            if not _frugal_users:
+                for name, value in _settings_before.items():
+                    if value is None:
+                        spark.conf.unset(name)
+                    else:
+                        spark.conf.set(name, value)
 
 
 def materialize_result(make: Callable[[], DataFrame], name: str = "stage") -> DataFrame:
@@ -177,6 +185,6 @@ def materialize(df, name: str = "stage"):
     passing = _passing.get()
     if passing is not None:
         passing.append(path)
-    with _shuffles_cleaned(spark):
+    with frugal_settings(spark):
         df.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)

@@ -2,6 +2,7 @@
 
 import random
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -94,3 +95,17 @@ def test_common_last_ngrams_join_no_pairs(spark):
     assert open_rows(0) == 50
     assert open_rows(10) == 0
     assert ngram_join.similar_documents(documents, 4, 85).where("doc_id = component_id").count() == 50
+
+
+def test_long_texts_reach_workers_in_small_batches(spark):
+    """However long the texts are, and with the session's own settings unchanged afterwards."""
+    def sizes(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([pa.array([batch.nbytes])], ["bytes"])
+
+    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
+    before = spark.conf.get(setting, None)
+    texts = spark.range(0, 400, 1, 1).select(F.repeat(F.lit("made-up text "), 4_000).alias("text"))
+    found = session.materialize(texts.mapInArrow(sizes, "bytes bigint"), "sizes")
+    assert found.agg(F.max("bytes")).first()[0] < 5_000_000
+    assert spark.conf.get(setting, None) == before
