@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from parcelframe.llm.words import mix, text_bytes
-from parcelframe.session import materialize
+from parcelframe.session import materialize, materialize_result
 from parcelframe.sources.tables import table_path
 
 WINDOW = 50
@@ -37,6 +37,8 @@ COMMON_ANCHOR = 2_000
 # Bytes of passages that are merged at once, few enough for fast memory, and the shards that they are cut into.
 MERGED_BYTES = 1 << 17
 SHARDS = 2
+# Passages of a block that are held as objects at a time.
+HELD_PASSAGES = 50_000
 # Ends a passage: UTF-8 has no such byte.
 END = 0xFF
 LAST_ID = np.iinfo(np.int64).max
@@ -290,22 +292,32 @@ def _repeated_passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordB
                     own = mix(own + words[alone + shift])
                 begin = np.concatenate([begin[kept], alone])
                 stop = np.concatenate([stop[kept], alone + 1]) + WINDOW - 1
-                route = np.concatenate([anchor[kept], own]).view(np.int64).tolist()
-                document = ids[np.searchsorted(rows, begin, side="right") - 1].tolist()
-                found: dict[bytes, tuple[int, list[int], list[int]]] = {}
-                for r, b, s, d in zip(route, begin.tolist(), stop.tolist(), document, strict=True):
-                    held = found.get(text[b:s])
-                    if held is None:
-                        found[text[b:s]] = (r, [b], [d])
-                    else:
-                        held[1].append(b)
-                        held[2].append(d)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array([f[0] for f in found.values()], pa.int64()), pa.array(list(found), pa.binary()),
-                     pa.array(np.full(len(found), batch.column("block")[at].as_py())),
-                     pa.array([f[1] for f in found.values()], pa.list_(pa.int32())),
-                     pa.array([f[2] for f in found.values()], pa.list_(pa.int64()))],
-                    ["route", "content", "block", "places", "documents"])
+                route = np.concatenate([anchor[kept], own]).view(np.int64)
+                document = ids[np.searchsorted(rows, begin, side="right") - 1]
+                for first in range(0, len(begin), HELD_PASSAGES):
+                    part = slice(first, first + HELD_PASSAGES)
+                    yield _distinct_passages(
+                        text, batch.column("block")[at].as_py(), *(x[part].tolist() for x in (route, begin, stop, document)))
+
+
+def _distinct_passages(
+    text: bytes, block: int, route: list[int], begin: list[int], stop: list[int], document: list[int],
+) -> pa.RecordBatch:
+    """One row per distinct passage, with all its places and their documents."""
+    found: dict[bytes, tuple[int, list[int], list[int]]] = {}
+    for r, b, s, d in zip(route, begin, stop, document, strict=True):
+        held = found.get(text[b:s])
+        if held is None:
+            found[text[b:s]] = (r, [b], [d])
+        else:
+            held[1].append(b)
+            held[2].append(d)
+    return pa.RecordBatch.from_arrays(
+        [pa.array([f[0] for f in found.values()], pa.int64()), pa.array(list(found), pa.binary()),
+         pa.array(np.full(len(found), block)),
+         pa.array([f[1] for f in found.values()], pa.list_(pa.int32())),
+         pa.array([f[2] for f in found.values()], pa.list_(pa.int64()))],
+        ["route", "content", "block", "places", "documents"])
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -336,6 +348,18 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                  pa.ListArray.from_arrays(pa.array(places), spans), texts.cast(pa.binary())], ["id", "n_bytes", "removed", "kept"])
 
 
+def _with_repeated_anchors(documents: DataFrame) -> DataFrame:
+    """Blocks of texts with their anchors that stand in several documents, very common ones apart."""
+    blocks = materialize(_blocks(documents), "texts")
+    anchors = blocks.drop("ids").mapInArrow(_anchors, "anchor bigint, block bigint, rows int").withColumn(
+        "rows", F.sum("rows").over(Window.partitionBy("anchor"))).where("rows > 1")
+    is_common = F.col("rows") > COMMON_ANCHOR
+    by_block = materialize(anchors.groupBy("block").agg(
+        F.collect_list(F.when(~is_common, F.col("anchor"))).alias("repeated"),
+        F.collect_list(F.when(is_common, F.col("anchor"))).alias("common")), "anchors")
+    return blocks.join(by_block, "block", "left")
+
+
 def remove_repeats(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """Take out every byte covered by 50 bytes that also stand in a document with a smaller id.
 
@@ -345,21 +369,16 @@ def remove_repeats(documents: DataFrame, id_column: str = "doc_id", text_column:
     id counts as larger than all others, and rows with equal ids take nothing from each other.
     Null texts are empty, and an empty table gives an empty result.  Other columns are not read.
     """
-    blocks = materialize(_blocks(documents.select(
-        F.col(id_column).alias("id"), F.col(text_column).alias("text"))), "blocks")
     id_type = documents.schema[id_column].dataType.simpleString()
-    anchors = blocks.drop("ids").mapInArrow(_anchors, "anchor bigint, block bigint, rows int").withColumn(
-        "rows", F.sum("rows").over(Window.partitionBy("anchor"))).where("rows > 1")
-    is_common = F.col("rows") > COMMON_ANCHOR
     # Each step is written, so that what it shuffled is gone before the next one shuffles more.
-    by_block = materialize(anchors.groupBy("block").agg(
-        F.collect_list(F.when(~is_common, F.col("anchor"))).alias("repeated"),
-        F.collect_list(F.when(is_common, F.col("anchor"))).alias("common")), "anchors")
-    found = blocks.join(by_block, "block").mapInArrow(_repeated_passages, (
+    blocks = materialize_result(lambda: _with_repeated_anchors(documents.select(
+        F.col(id_column).alias("id"), F.col(text_column).alias("text"))), "blocks")
+    found = blocks.where("repeated is not null").mapInArrow(_repeated_passages, (
         "route bigint, content binary, block bigint, places array<int>, documents array<bigint>"))
     removed = materialize(found.repartition("route").sortWithinPartitions("route").mapInArrow(
         _merge_passages, "block bigint, begin bigint, end bigint").groupBy("block").agg(
         F.collect_list(F.struct("begin", "end")).alias("removed")), "removed")
+    blocks = blocks.drop("repeated", "common")
     return blocks.join(removed, "block", "left").mapInArrow(_cut, (
         f"id {id_type}, n_bytes bigint, removed array<struct<begin:bigint,end:bigint>>, kept binary"
     )).withColumnRenamed("id", id_column)

@@ -4,6 +4,7 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from parcelframe.llm import repeats
@@ -68,3 +69,17 @@ def test_steps_before_the_last_are_written(spark):
     documents = spark.createDataFrame([(1, some_bytes(1, 90)), (2, some_bytes(1, 90))], "doc_id bigint, text string")
     plan = repeats.remove_repeats(documents)._jdf.queryExecution().optimizedPlan().toString()
     assert "Window" not in plan and "Aggregate" not in plan
+
+
+def test_windows_of_common_anchors_are_passed_on_in_parts():
+    """Each window is an object for a while, so a block's windows are never all held at once."""
+    data = some_bytes(1, 150_000, "abcdefgh").encode()
+    block = pa.RecordBatch.from_pylist([{"block": 7, "ids": [1], "data": pa.compress(data, "zstd", asbytes=True)}])
+    block = block.append_column("rows", pa.array([[0, len(data)]], pa.list_(pa.int64())))
+    anchors = pa.concat_arrays([b.column("anchor") for b in repeats._anchors([block])])
+    for name, held in (("repeated", []), ("common", anchors.to_pylist())):
+        block = block.append_column(name, pa.array([held], pa.list_(pa.int64())))
+    parts = list(repeats._repeated_passages([block]))
+    assert max(p.num_rows for p in parts) <= 50_000
+    assert Counter(x for p in parts for x in p.column("content").to_pylist()) == Counter(
+        data[i:i + 50] for i in range(len(data) - 49))
