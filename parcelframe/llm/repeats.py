@@ -5,8 +5,8 @@ with one anchor form a passage.  Passages whose anchor stands in one document on
 and go no further; the others meet where their anchor sends them.  There, shards of passages are
 sorted into Burrows-Wheeler transforms of their own, which are then merged without sorting their
 suffixes again: each round reads the transforms in the order that the round before gave, deals
-their bytes to buckets, a pair at a time, and so refines how the shards interleave by two more
-bytes.  After 25 rounds, suffixes with no border between them share 50 bytes, and the smallest id
+their bytes to buckets, five at a time, and so refines how the shards interleave by five more
+bytes.  After ten rounds, suffixes with no border between them share 50 bytes, and the smallest id
 among their documents is the one that keeps them.
 
 Texts stay in compressed blocks of about two megabytes, one row each; only anchors, repeated
@@ -37,6 +37,8 @@ COMMON_ANCHOR = 2_000
 # Bytes of passages that are merged at once, few enough for fast memory, and the shards that they are cut into.
 MERGED_BYTES = 1 << 17
 SHARDS = 2
+# Bytes by which a round refines the merged order; they divide a window.
+ROUND_BYTES = 5
 # Passages of a block that are held as objects at a time.
 HELD_PASSAGES = 50_000
 # Ends a passage: UTF-8 has no such byte.
@@ -84,44 +86,62 @@ def passages(data: np.ndarray, rows: np.ndarray) -> Iterator[tuple[np.ndarray, n
 
 def suffix_order(text: np.ndarray) -> np.ndarray:
     """The order of all rotations of ``text``, by doubling the length that is sorted."""
-    key = np.zeros(len(text), dtype=np.uint64)
+    n = len(text)
+    key = np.zeros(n, dtype=np.uint64)
     for i in range(8):
         key = key << np.uint64(8) | np.roll(text, -i).astype(np.uint64)
     length = 8
+    order = np.argsort(key)
+    key = key[order]
+    rank = np.empty(n, dtype=np.int64)
+    # Places in the order that are not settled yet; only these are sorted again.
+    tied = np.arange(n)
     while True:
-        order = np.argsort(key)
-        ordered = key[order]
-        rank = np.empty(len(text), dtype=np.int64)
-        rank[order] = np.concatenate([[0], np.cumsum(ordered[1:] != ordered[:-1])])
-        if rank[order[-1]] == len(text) - 1:
+        new = np.concatenate([[True], key[1:] != key[:-1]])
+        rank[order[tied]] = np.maximum.accumulate(np.where(new, tied, 0))
+        tied = tied[~(new & np.append(new[1:], True))]
+        if not len(tied):
             return order
-        key = rank * len(text) + np.roll(rank, -length)
+        own = order[tied]
+        key = rank[own] * n + rank[(own + length) % n]
+        again = np.argsort(key)
+        order[tied], key = own[again], key[again]
         length *= 2
 
 
-def pair_transform(text: np.ndarray, order: np.ndarray) -> np.ndarray:
-    """The two bytes before each suffix, in the order of the suffixes."""
-    return (text[order - 2].astype(np.uint16) << 8) | text[order - 1]
+def pair_transform(text: np.ndarray, order: np.ndarray, size: int = 2) -> np.ndarray:
+    """The bytes before each suffix as one number, in the order of the suffixes: a pair, or ``size`` of them."""
+    before = np.zeros(len(text), dtype=np.uint64)
+    for back in range(size, 0, -1):
+        before = before << np.uint64(8) | np.roll(text, back)
+    return before[order]
 
 
 def merge_transforms(transforms: list[np.ndarray], rounds: int) -> tuple[np.ndarray, np.ndarray]:
-    """Interleave the suffixes of several texts, given as pair transforms, by two bytes a round.
+    """Interleave the suffixes of several texts, given as transforms, by one number of those a round.
 
     Returns which text each suffix of the merged order comes from, and a number that suffixes
     share if no round found a border between them.
     """
     source = np.repeat(np.arange(len(transforms), dtype=np.uint8), [len(t) for t in transforms])
     border = np.zeros(len(source), dtype=bool)
-    before = np.empty(len(source), dtype=np.uint16)
+    # Numbered without gaps, in the same order, most transforms fit into 16 bits.
+    kinds, numbers = np.unique(np.concatenate(transforms), return_inverse=True)
+    wide = len(kinds) > 1 << 16
+    numbers = numbers.astype(np.uint32 if wide else np.uint16)
+    numbers = np.split(numbers, np.cumsum([len(t) for t in transforms])[:-1])
+    before = np.empty(len(source), dtype=numbers[0].dtype)
     for _ in range(rounds):
-        for number, transform in enumerate(transforms):
+        for number, transform in enumerate(numbers):
             before[source == number] = transform
         # A stable sort of short numbers deals them to buckets without comparing any.
-        dealt = np.argsort(before, kind="stable")
+        dealt = np.argsort(before.astype(np.uint16), kind="stable")
+        if wide:
+            dealt = dealt[np.argsort((before >> 16).astype(np.uint16)[dealt], kind="stable")]
         group = np.cumsum(border, dtype=np.int32)[dealt]
-        source, pair = source[dealt], before[dealt]
+        source, dealt_bytes = source[dealt], before[dealt]
         np.not_equal(group[1:], group[:-1], out=border[1:])
-        border[1:] |= pair[1:] != pair[:-1]
+        border[1:] |= dealt_bytes[1:] != dealt_bytes[:-1]
     return source, np.cumsum(border)
 
 
@@ -142,7 +162,8 @@ def first_documents(texts: pa.Array, documents: np.ndarray) -> tuple[np.ndarray,
         owner = np.repeat(documents[part], np.diff(rows) + 1)
         begins.append(rows[:-1] + np.arange(len(part)) + sum(len(f[0]) for f in found))
         found.append((text, order, owner))
-    source, group = merge_transforms([pair_transform(text, order) for text, order, _ in found], WINDOW // 2)
+    source, group = merge_transforms(
+        [pair_transform(text, order, ROUND_BYTES) for text, order, _ in found], WINDOW // ROUND_BYTES)
     owner = np.empty(len(source), dtype=np.int64)
     for number, (_, order, owners) in enumerate(found):
         owner[source == number] = owners[order]

@@ -64,6 +64,18 @@ def test_merged_transforms_equal_a_sort():
     assert [len(set(merged[:i + 1])) - 1 for i in range(len(merged))] == group.tolist()
 
 
+def test_transforms_of_more_bytes_merge_as_pairs_do():
+    """Also where they are of more kinds than 16 bits can number."""
+    texts = [np.frombuffer(some_bytes(k, 40_000, "abcdefgh").encode() + b"\xff", np.uint8) for k in range(2)]
+    orders = [repeats.suffix_order(t) for t in texts]
+    pairs, fives, eights = (
+        [repeats.pair_transform(t, o, size) for t, o in zip(texts, orders, strict=True)] for size in (2, 5, 8))
+    assert len(np.unique(np.concatenate(eights))) > 1 << 16
+    for transforms, rounds, same in ((fives, 2, 5), (eights, 1, 4)):
+        for found, expected in zip(repeats.merge_transforms(transforms, rounds), repeats.merge_transforms(pairs, same), strict=True):
+            assert found.tolist() == expected.tolist()
+
+
 def test_steps_before_the_last_are_written(spark):
     """So that their shuffle files are gone when the result is read."""
     documents = spark.createDataFrame([(1, some_bytes(1, 90)), (2, some_bytes(1, 90))], "doc_id bigint, text string")
