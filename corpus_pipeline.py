@@ -21,6 +21,15 @@ from parcelframe.sources.tables import table_path
 
 # A document whose most likely language is less likely than this is rejected.
 LEAST_LANGUAGE_SCORE = 0.5
+# Keys of dropped rows that may be broadcast, at some 100 bytes each; more are joined by a shuffle.
+BROADCAST_KEYS = 200_000
+
+
+def _free_name(docs: DataFrame, name: str) -> str:
+    """``name``, or one like it that no column has."""
+    while name in {c.lower() for c in docs.columns}:
+        name += "_"
+    return name
 
 
 def _numbered(docs: DataFrame) -> tuple[DataFrame, str]:
@@ -29,18 +38,28 @@ def _numbered(docs: DataFrame) -> tuple[DataFrame, str]:
     The numbers depend on how the rows are dealt to tasks, so they are written with the rows:
     every later read finds the same ones, whatever cores or executors it has.
     """
-    name = "row_number"
-    while name in {c.lower() for c in docs.columns}:
-        name += "_"
+    name = _free_name(docs, "row_number")
     return materialize(docs.withColumn(name, F.monotonically_increasing_id()), "numbered"), name
 
 
-def _without(numbered: DataFrame, find: Callable[[], DataFrame], number: str) -> DataFrame:
-    """The rows whose numbers ``find`` does not return, with the columns they came with."""
-    # Once written, the dropped numbers have a known size, and few of them spare the texts a shuffle.
+def _with_digest(docs: DataFrame) -> tuple[DataFrame, str]:
+    """Documents with a digest of the text, and that column's name.
+
+    It stands for the row where the text alone decides, so that no copy of all texts is written.
+    Null texts have the digest of empty ones.
+    """
+    name = _free_name(docs, "digest")
+    return docs.withColumn(name, F.sha2(F.coalesce("text", F.lit("")), 256)), name
+
+
+def _without(docs: DataFrame, find: Callable[[], DataFrame], key: str) -> DataFrame:
+    """The rows whose keys ``find`` does not return, with the columns they came with."""
+    # Few dropped keys spare the texts a shuffle.
     # What was written to find them is of no more use, and goes before the next stage needs room.
-    numbers = materialize_result(lambda: find().select(number).distinct(), "dropped")
-    return numbered.join(numbers, number, "left_anti").drop(number)
+    dropped = materialize_result(lambda: find().select(key).distinct(), "dropped")
+    if dropped.count() <= BROADCAST_KEYS:
+        dropped = F.broadcast(dropped)
+    return docs.join(dropped, key, "left_anti").drop(key)
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -48,13 +67,13 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
     An empty table stays empty; where no row names a language, no document can be placed and all go.
     """
-    numbered, number = _numbered(docs)
+    texts, digest = _with_digest(docs)
 
     def rejected() -> DataFrame:
-        found = identify_languages(numbered, fit_languages(numbered.select("text", "lang")), id_column=number)
+        found = identify_languages(texts, fit_languages(docs.select("text", "lang")), id_column=digest)
         return found.where((F.col("lang_pred") == "und") | (F.col("score") < LEAST_LANGUAGE_SCORE))
 
-    return _without(numbered, rejected, number)
+    return _without(texts, rejected, digest)
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -69,9 +88,9 @@ def keep_one_of_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def drop_benchmark_items(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that hold an item of the benchmark; an empty table stays empty."""
-    numbered, number = _numbered(docs)
+    texts, digest = _with_digest(docs)
     benchmark = spark.read.parquet(table_path(sf_dir, "benchmark"))
-    return _without(numbered, lambda: find_benchmark_items(numbered, benchmark, id_column=number), number)
+    return _without(texts, lambda: find_benchmark_items(texts, benchmark, id_column=digest), digest)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -126,7 +126,7 @@ def pack_pieces(pieces: DataFrame, capacity: int, open_sequences: int = OPEN_SEQ
                 [*batch.columns, pa.array([first + s for s, _ in placed], pa.int64()),
                  pa.array([o for _, o in placed], pa.int64())], schema.names)
 
-    return (pieces.repartition(tasks, F.xxhash64(*[c for c in pieces.columns if c != "ids"]))
+    return (pieces.repartition(tasks, F.xxhash64(*pieces.columns))
             .sortWithinPartitions(F.desc("length")).mapInArrow(pack, schema))
 
 
@@ -139,10 +139,13 @@ def pack_documents(
     with ``keep_ids``, the token ids to write at that place.  Repeated rows and repeated or
     null ids are packed like any others; other columns are not read.
     """
-    pieces = materialize(
-        token_pieces(documents, capacity, vocabulary or vocabulary_path(WORD_VOCABULARY), keep_ids=keep_ids),
-        "pieces")
-    return pack_pieces(pieces, capacity)
+    pieces = token_pieces(documents, capacity, vocabulary or vocabulary_path(WORD_VOCABULARY), keep_ids=keep_ids)
+    if not keep_ids:
+        return pack_pieces(materialize(pieces, "pieces"), capacity)
+    # The few tasks that pack sort all their pieces, so they get lengths alone, and ids are joined to the places.
+    pieces = materialize(pieces.withColumn("row", F.monotonically_increasing_id()), "pieces")
+    places = materialize(pack_pieces(pieces.select("row", "length"), capacity).drop("length"), "places")
+    return pieces.join(places, "row").drop("row")
 
 
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:

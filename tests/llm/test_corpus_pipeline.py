@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline as pipeline
 from parcelframe import session
-from parcelframe.llm import ngram_join
+from parcelframe.llm import ngram_join, packing
 
 ENGLISH = "the house of that old man was near the river and they would often walk there with him when it was warm".split()
 GERMAN = "das haus von dem alten mann war nahe am fluss und sie gingen oft dort mit ihm wenn es warm war und still".split()
@@ -78,6 +78,38 @@ def test_stages_leave_only_the_tables_that_their_result_reads(spark, folder):
     assert result.count() > 0
 
 
+def test_stages_that_judge_texts_alone_write_no_copy_of_them(spark, folder):
+    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    for stage in (pipeline.keep_known_languages, pipeline.drop_benchmark_items):
+        before = set(session._stages)
+        result = stage(spark, docs, folder)
+        assert [path.rsplit("/", 1)[1].split("-")[0] for path in set(session._stages) - before] == ["dropped"]
+        assert result.count() > 0
+
+
+def test_token_ids_do_not_pass_through_the_tasks_that_pack(spark, folder, monkeypatch):
+    """These are few and sort all that they get, so that ids would take memory that grows with the corpus."""
+    packed = []
+    pack = packing.pack_pieces
+    monkeypatch.setattr(packing, "pack_pieces", lambda pieces, *more: packed.append(pieces.columns) or pack(pieces, *more))
+    result = pipeline.pack_sequences(spark, spark.read.parquet(f"{folder}/documents.parquet"), folder)
+    assert packed == [["row", "length"]]
+    ends = {}
+    for r in sorted(result.collect(), key=lambda r: (r.sequence_id, r.offset)):
+        assert r.offset == ends.get(r.sequence_id, 0) and len(r.ids) == r.length
+        ends[r.sequence_id] = r.offset + r.length
+
+
+def test_few_dropped_rows_spare_the_texts_a_shuffle(spark, folder):
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        result = pipeline.keep_one_of_similar(spark, spark.read.parquet(f"{folder}/documents.parquet"), folder)
+        assert "SortMergeJoin" not in result._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
 def test_common_last_ngrams_join_no_pairs(spark):
     """A sentence that all texts share, but too short to make any two of them similar."""
     shared = prose(93, ENGLISH, 12)
