@@ -15,7 +15,8 @@ so only documents with a common n-gram in their prefixes are compared.
    way without comparing all their pairs.
    Where an n-gram still joins nodes of different components, another hub is tried.
 6. If it joins different components even then, all pairs across those components are compared
-   for which it can be the first n-gram in common: enough others must follow it in both sets.
+   for which it can be the first n-gram in common: enough others must follow it in both sets, and
+   the shared n-grams right before it must differ.
    Every link has such a first n-gram, so none between components is lost, while very common
    n-grams, which stand last, join next to nothing.
 
@@ -31,7 +32,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from parcelframe.llm.components import connected_components, merge_components
@@ -354,7 +355,8 @@ def _open_postings(postings: DataFrame, nodes: DataFrame, members: DataFrame, pe
     """The nodes of each prefix n-gram, or group, that joins several components.
 
     ``left`` counts a node's n-grams from this one on.  A node ``leads`` if that is enough for
-    links with sets of its own size or more; the smaller set of every link does.
+    links with sets of its own size or more; the smaller set of every link does.  ``before`` is the
+    n-gram before this one among those returned for the node, or the node itself at the first one.
     """
     placed = nodes.join(members, "node", "left").select(
         "grp", "node", "n", "bits", F.coalesce("component", "node").alias("component"))
@@ -367,9 +369,12 @@ def _open_postings(postings: DataFrame, nodes: DataFrame, members: DataFrame, pe
     mixed = (shared.join(held, "grp").groupBy("gram").agg(
         F.min("low").alias("low"), F.max("high").alias("high"), F.bool_or(leads).alias("led"))
         .where("low <> high and led").select("gram"))
+    # A group's own entry comes first.
+    in_order = Window.partitionBy("grp").orderBy("at", F.col("gram") != F.col("grp"))
     return materialize(
-        shared.join(mixed, "gram", "left_semi").join(placed, "grp")
-        .select("gram", "component", "node", "n", left.alias("left"), leads.alias("leads"), "bits"), "open")
+        shared.join(mixed, "gram", "left_semi").withColumn("before", F.lag("gram").over(in_order)).join(placed, "grp")
+        .select("gram", "component", "node", "n", left.alias("left"), leads.alias("leads"),
+                F.coalesce("before", "node").alias("before"), "bits"), "open")
 
 
 def _hub_pairs(open_postings: DataFrame, turn: int, percent: int) -> DataFrame:
@@ -383,23 +388,30 @@ def _hub_pairs(open_postings: DataFrame, turn: int, percent: int) -> DataFrame:
 
 
 def _open_pairs(open_postings: DataFrame, percent: int) -> DataFrame:
-    """All pairs of nodes in different components for which a shared n-gram can be the first one."""
+    """All pairs of nodes in different components for which a shared n-gram can be the first one.
+
+    It is not if the same n-gram stands before it in both: a passage that many documents share
+    makes pairs at its first n-gram, not at each one.
+    """
     # The smaller set of a pair is on side a.
     sides = {"a": open_postings.where("leads"), "b": open_postings}
     # Components that share an n-gram first, then their nodes: pairs within one never arise.
     spans = [rows.groupBy("gram", F.col("component").alias(f"component_{s}")).agg(
         F.min("n").alias(f"low_{s}"), F.max("n").alias(f"high_{s}"),
+        F.min("before").alias(f"from_{s}"), F.max("before").alias(f"to_{s}"),
         # The largest set that one of these nodes can link with here.
         F.max(F.col("left") * (100 + percent) - F.col("n") * percent).alias(f"reach_{s}")) for s, rows in sides.items()]
     couples = spans[0].join(spans[1], "gram").where(
-        (F.col("component_a") != F.col("component_b")) & (F.col("high_b") >= F.col("low_a"))
+        (F.col("component_a") != F.col("component_b")) & (F.least("from_a", "from_b") != F.greatest("to_a", "to_b"))
+        & (F.col("high_b") >= F.col("low_a"))
         & (F.col("high_a") * 100 >= F.col("low_b") * percent)
         & (F.col("reach_a") >= F.col("low_b") * percent) & (F.col("reach_b") >= F.col("low_a") * percent)).select(
         "gram", "component_a", "component_b")
-    a, b = (rows.select("gram", *(F.col(c).alias(f"{c}_{s}") for c in ("component", "n", "left", "bits")),
+    a, b = (rows.select("gram", *(F.col(c).alias(f"{c}_{s}") for c in ("component", "n", "left", "before", "bits")),
                         F.col("node").alias(s)) for s, rows in sides.items())
     return couples.join(a, ["gram", "component_a"]).join(b, ["gram", "component_b"]).where(
         ((F.col("n_a") < F.col("n_b")) | ((F.col("n_a") == F.col("n_b")) & (F.col("a") < F.col("b"))))
+        & (F.col("before_a") != F.col("before_b"))
         & _can_be_first("n_a", "left_a", "n_b", percent) & _can_be_first("n_b", "left_b", "n_a", percent)
         & _may_link(percent)).select("a", "b")
 

@@ -82,6 +82,20 @@ def test_similar_documents_equal_brute_force(documents):
     assert Counter((r.doc_id, r.n_shingles, r.component_id) for r in found.collect()) == expected
 
 
+def test_a_shared_passage_makes_each_pair_once(spark):
+    # Nodes 1 and 2 share three n-grams in a row; node 3 shares the last two of them, behind one of its own.
+    places = {1: [11, 12, 13], 2: [11, 12, 13], 3: [10, 12, 13], 4: [10]}
+    postings = spark.createDataFrame(
+        [(gram, group, at, 1) for group, grams in places.items() for at, gram in enumerate(grams)],
+        "gram bigint, grp bigint, at int, first bigint")
+    nodes = spark.createDataFrame(
+        [(group, group, 100, [0] * ngram_join.BITMAP_WORDS) for group in places],
+        "grp bigint, node bigint, n bigint, bits array<bigint>")
+    members = spark.createDataFrame([], "node bigint, component bigint")
+    pairs = ngram_join._open_pairs(ngram_join._open_postings(postings, nodes, members, 85), 85)
+    assert sorted((r["a"], r["b"]) for r in pairs.collect()) == [(1, 2), (1, 3), (2, 3), (3, 4)]
+
+
 def test_packing_keeps_every_token(documents):
     capacity = 64
     encode = Tokenizer.from_file(vocabulary_path(WORD_VOCABULARY)).encode
